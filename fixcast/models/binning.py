@@ -1,0 +1,23 @@
+"""Quantile bins, which let the tree learners choose splits from histograms instead of rows."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from fixcast.models.training import TrainingSet
+
+
+def bin_edges(data: TrainingSet, bins: int) -> list[np.ndarray]:
+    """Per feature, the greatest value of each bin but the last. The minimum gets a bin to itself."""
+    if not 2 <= bins <= 255:
+        raise ValueError("The number of bins must be between 2 and 255.")
+    shares = F.expr(f"array({', '.join(f'{step / (bins - 1)!r}D' for step in range(bins - 1))})")
+    quantiles = data.rows.agg(*[F.percentile_approx(name, shares) for name in data.features]).collect()[0]
+    return [np.unique(values) for values in quantiles]
+
+
+def to_bins(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """The feature matrix as bin numbers."""
+    columns = [np.searchsorted(edge, column) for edge, column in zip(edges, x.T, strict=True)]
+    return np.column_stack(columns).astype(np.uint8)

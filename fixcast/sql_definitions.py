@@ -1,8 +1,9 @@
-"""Plain DuckDB statements of what the jobs return.
+"""Plain DuckDB statements of what the queries return.
 
-The jobs never run these. Each ``sql/<name>.sql`` file beside a job states its result in the
-most direct way, and the tests compare the two. A file names the other definitions that it reads
-in a ``-- needs:`` line.
+The jobs never run these. Each ``sql/<name>.sql`` file beside a query states its result in the
+most direct way, and the tests compare the two. A file lists the definitions that it reads in a
+``-- needs:`` line, and may go by another name with ``-- as:``. Writing ``{name}`` repeats a whole
+definition in place, so that it reads the tables which the surrounding statement puts in scope.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ def with_definitions(names: list[str], statement: str) -> str:
     texts: dict[str, str] = {}
 
     def add(name: str) -> None:
-        if name not in texts:
-            text = _FILES[name].read_text(encoding="utf-8")
-            for needed in needs(text):
-                add(needed)
-            texts[name] = text
+        text = _FILES[name].read_text(encoding="utf-8")
+        for needed in _declared("needs", text):
+            add(needed)
+        (alias,) = _declared("as", text) or [name]
+        texts.setdefault(alias, re.sub(r"\{(\w+)\}", lambda found: sql_definition(found[1]), text))
 
     for name in names:
         add(name)
@@ -35,7 +36,6 @@ def with_definitions(names: list[str], statement: str) -> str:
     return f"WITH {parts}\n{statement}"
 
 
-def needs(text: str) -> list[str]:
-    """The definitions that a statement declares in its ``-- needs:`` line."""
-    line = re.search(r"^-- needs: (.+)$", text, re.MULTILINE)
-    return line.group(1).split(", ") if line else []
+def _declared(word: str, text: str) -> list[str]:
+    line = re.search(rf"^-- {word}: (.+)$", text, re.MULTILINE)
+    return line[1].split(", ") if line else []

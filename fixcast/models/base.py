@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fixcast.models.training import TrainingSet
 from fixcast.operators.skew import spread
 
+_SCORE = "struct<model: string, score: double, prediction: int>"
+
 
 class Model(ABC):
     """A fitted classifier, as column expressions over its features."""
@@ -56,8 +58,8 @@ def score_with_all(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
     for index, (name, model) in enumerate(models.items()):
         margin = F.col(f"margin_{index}")
         margins.append(model.margin().alias(f"margin_{index}"))
-        outputs.append(F.struct(F.lit(name), model.probability(margin), model.prediction(margin)))
-    scores = F.array(*outputs).cast("array<struct<model: string, score: double, prediction: int>>")
+        outputs.append(F.struct(F.lit(name), model.probability(margin), model.prediction(margin)).cast(_SCORE))
+    scores = F.array(*outputs).cast(f"array<{_SCORE}>")
     bugs = ["bug_id", "split", "label"]
     return spread(rows, "bug_id").select(*bugs, *margins).select(*bugs, F.inline(scores))
 

@@ -1,4 +1,9 @@
-"""Prediction files: one folder per model, each of its files headed by the model's accuracy."""
+"""Prediction files: one folder per model, each of its files headed by the model's accuracy.
+
+    # ACCURACY: 75.0000%
+    # BugID,Prediction
+    4711,1
+"""
 
 from __future__ import annotations
 
@@ -12,20 +17,25 @@ from fixcast.operators.skew import lookup
 from fixcast.session import concurrently
 from fixcast.sources.files import Folder
 
+# The two header lines of every file, and the ending of a model's folder name.
 _ACCURACY = "# ACCURACY: "
+_COLUMNS = "# BugID,Prediction"
+_SUFFIX = "Predictions.out"
+# The low 33 bits of ``monotonically_increasing_id`` number the rows of a partition from 0.
+_IDS_PER_PARTITION = 2**33
 
 
 def write_prediction_files(scores: DataFrame, accuracy_texts: Mapping[str, str], folder: str) -> None:
     """Write ``<Model>Predictions.out`` under ``folder`` for each model in ``accuracy_texts``.
 
-    The accuracy line is part of the CSV header, which every task puts at the top of its own file,
-    so the rows need no shuffle.
+    Every task writes one file and puts the header before its first row, so the rows need no shuffle.
     """
 
     def write(model: str, accuracy: str) -> None:
-        rows = scores.where(F.col("model") == model).select("bug_id", "prediction")
-        headed = rows.toDF(f"{_ACCURACY}{accuracy}\n# BugID", "Prediction")
-        headed.write.csv(f"{folder}/{model.replace(' ', '')}Predictions.out", header=True, quote="")
+        is_first = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+        header = F.when(is_first, f"{_ACCURACY}{accuracy}\n{_COLUMNS}\n").otherwise("")
+        lines = scores.where(F.col("model") == model).select(F.concat(header, "bug_id", F.lit(","), "prediction"))
+        lines.write.option("maxRecordsPerFile", 0).text(f"{folder}/{model.replace(' ', '')}{_SUFFIX}")
 
     Folder(scores.sparkSession, folder).create()
     concurrently(scores.sparkSession, [partial(write, *entry) for entry in accuracy_texts.items()])

@@ -23,9 +23,9 @@ def encode(text: Column, codes: Mapping[str, int], default: int | None = None) -
     return F.coalesce(F.try_element_at(dictionary.cast("map<string,int>"), text), F.lit(default))
 
 
-def label(outcome: str = "outcome") -> Column:
-    """What the classifiers predict: 1 for a fixed bug, else 0."""
-    return encode(F.col(outcome), {FIXED: 1}, default=0)
+def label() -> Column:
+    """What the classifiers predict: 1 for a bug whose ``outcome`` is a fix, else 0."""
+    return encode(F.col("outcome"), {FIXED: 1}, default=0).alias("label")
 
 
 def first_keyword(text: Column, keywords: Iterable[str]) -> Column:

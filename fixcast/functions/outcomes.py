@@ -12,18 +12,18 @@ FIXED = "FIXED"
 
 
 def is_closed() -> Column:
-    return F.col("current_status").isin(*CLOSED_STATUSES)
+    return F.expr(f"current_status IN {CLOSED_STATUSES}")
 
 
 def is_open() -> Column:
     """Any report that is not known to be closed, also one without a status."""
-    return F.col("current_status").isNull() | ~is_closed()
+    return F.expr("current_status IS NULL") | ~is_closed()
 
 
 def has_own_outcome() -> Column:
     """A closed report with a resolution of its own. A duplicate's fate is another bug's."""
-    return is_closed() & (F.col("current_resolution") != DUPLICATE)
+    return is_closed() & F.expr(f"current_resolution != '{DUPLICATE}'")
 
 
 def is_fixed(resolution: str = "outcome") -> Column:
-    return F.col(resolution) == FIXED
+    return F.expr(f"{resolution} = '{FIXED}'")

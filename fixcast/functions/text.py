@@ -36,7 +36,8 @@ def list_entries(text: Column) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only, so that the result does not depend on a locale."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def percent_text(part: Column, whole: Column) -> Column:

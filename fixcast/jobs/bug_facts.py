@@ -1,12 +1,12 @@
 """Condense reports and change logs into one row per bug.
 
 Every log is aggregated before it is joined, so each join sees at most one row per key however
-long a bug's history is.
+long a bug's history is. Logs that are aggregated by the same key share one shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixcast.functions.outcomes import has_own_outcome
@@ -20,63 +20,73 @@ REQUIRED = ["opening", "reporter_id", "assignee_id"]
 CLOSED_COLUMNS = ["bug_id", "outcome", "opening", "closing", "reporter_id", "assignee_id"]
 BUG_COLUMNS = [*CLOSED_COLUMNS, "assignments", "cc", "product", "os", "component", "social"]
 
+# Conditions on the rows of ``bug_facts``.
+IS_COMPLETE = "(opening IS NOT NULL AND reporter_id IS NOT NULL AND assignee_id IS NOT NULL)"
+HAS_ACTIVITY = "(assignments IS NOT NULL)"
+HAS_SNAPSHOT = "(product IS NOT NULL AND os IS NOT NULL AND product_rows = 1 AND os_rows = 1)"
+HAS_REPEATED_FILING = "(product_rows > 1 OR os_rows > 1)"
+COUNTS_FOR_PAIR = f"({IS_COMPLETE} AND component IS NOT NULL)"
+IS_USABLE = f"({COUNTS_FOR_PAIR} AND {HAS_ACTIVITY} AND {HAS_SNAPSHOT})"
 
-def resolved_reports(tracker: Tracker) -> DataFrame:
-    """Finished, non-duplicate reports with the time and author of their last resolution.
 
-    That author counts as the bug's assignee. The ``REQUIRED`` columns may still be null.
-    """
+def finished_reports(tracker: Tracker) -> DataFrame:
+    """The closed reports that are no duplicates, with their resolution as ``outcome``."""
     reports = tracker.reports.where(has_own_outcome())
-    return reports.join(latest_change(tracker.table("resolution_log"), "who"), "bug_id").selectExpr(
-        "bug_id",
-        "current_resolution AS outcome",
-        "opening",
-        "changed_at AS closing",
-        "reporter AS reporter_id",
-        "who AS assignee_id",
-    )
+    return reports.selectExpr("bug_id", "current_resolution AS outcome", "opening", "reporter AS reporter_id")
+
+
+def resolutions(tracker: Tracker) -> DataFrame:
+    """Per bug, when it was last resolved and by whom. That account counts as the bug's assignee."""
+    return latest_change(tracker.table("resolution_log"), "who").toDF("bug_id", "closing", "assignee_id")
+
+
+def resolved_reports(tracker: Tracker) -> DataFrame:
+    """The ``finished_reports`` with their ``resolutions``. The ``REQUIRED`` columns may still be null."""
+    return finished_reports(tracker).join(resolutions(tracker), "bug_id").selectExpr(*CLOSED_COLUMNS)
 
 
 def closed(tracker: Tracker) -> DataFrame:
     """The ``resolved_reports`` that have all required values."""
-    return resolved_reports(tracker).where(is_complete())
+    return resolved_reports(tracker).where(IS_COMPLETE)
 
 
 def activity(tracker: Tracker) -> DataFrame:
     """Per bug in both logs, its ``assignments`` and its watchers (``cc``) beyond the filing row."""
-    assignments = tracker.table("assigned_to_log").groupBy("bug_id").agg(F.count("*").alias("assignments"))
-    watchers = tracker.table("cc_log").groupBy("bug_id").agg((F.count("what") - 1).alias("cc"))
-    return assignments.join(watchers, "bug_id")
+    assignments = tracker.table("assigned_to_log").selectExpr("bug_id", "1 AS assigned", "NULL AS watched")
+    watchers = tracker.table("cc_log").selectExpr("bug_id", "NULL AS assigned", "int(what IS NOT NULL) AS watched")
+    return (
+        assignments.union(watchers)
+        .groupBy("bug_id")
+        .agg(F.expr("sum(assigned) AS assignments"), F.expr("sum(watched) - 1 AS cc"))
+        .where("assignments IS NOT NULL AND cc IS NOT NULL")
+    )
 
 
 def filings(tracker: Tracker) -> DataFrame:
     """What an account logged for a bug's product and system within one second, if it logged both.
 
     Joined on ``FILING``, this is the state in which a bug was filed. For ``product`` and ``os``
-    alike there are a value, the number of ``_rows``, how many are ``_nulls``, and whether the
-    rows are in ``_conflict``.
+    alike there are the greatest value, the ``_least``, the number of ``_rows`` and of ``_nulls``.
     """
-
-    def entries(log: str, field: str) -> DataFrame:
-        rows, values = F.count("*"), F.count("what")
-        conflict = (values > 0) & ((values < rows) | (F.min("what") != F.max("what")))
-        moments = tracker.table(log).groupBy(
-            "bug_id", F.col("who").alias("reporter_id"), F.col("changed_at").alias("opening")
-        )
-        return moments.agg(
-            F.max("what").alias(field),
-            rows.alias(f"{field}_rows"),
-            (rows - values).alias(f"{field}_nulls"),
-            conflict.alias(f"{field}_conflict"),
+    entries = tracker.logs(["product_log", "op_sys_log"]).selectExpr(
+        "bug_id", "who AS reporter_id", "changed_at AS opening", "what", "log_name = 'product_log' AS is_product"
+    )
+    measures = [
+        F.expr(measure)
+        for field, is_own in (("product", "is_product"), ("os", "NOT is_product"))
+        for measure in (
+            f"max(if({is_own}, what, NULL)) AS {field}",
+            f"min(if({is_own}, what, NULL)) AS {field}_least",
+            f"count_if({is_own}) AS {field}_rows",
+            f"count_if({is_own} AND what IS NULL) AS {field}_nulls",
         )
-
-    return entries("product_log", "product").join(entries("op_sys_log", "os"), FILING)
+    ]
+    return entries.groupBy(*FILING).agg(*measures).where("product_rows > 0 AND os_rows > 0")
 
 
 def components(tracker: Tracker) -> DataFrame:
     """Per bug, its last ``component`` and when it was moved there (``moved_at``)."""
-    latest = latest_change(tracker.table("component_log"), "what")
-    return latest.selectExpr("bug_id", "what AS component", "changed_at AS moved_at")
+    return latest_change(tracker.table("component_log"), "what").toDF("bug_id", "moved_at", "component")
 
 
 def placements(tracker: Tracker) -> DataFrame:
@@ -86,49 +96,27 @@ def placements(tracker: Tracker) -> DataFrame:
 
 
 def bug_facts(tracker: Tracker) -> DataFrame:
-    """Each of the ``resolved_reports`` with whatever ``components``, ``activity`` and ``filings`` know."""
+    """Each of the ``resolved_reports`` with whatever ``filings``, ``components`` and ``activity`` know."""
     return (
-        resolved_reports(tracker)
+        finished_reports(tracker)
+        .join(filings(tracker).drop("product_least", "os_least"), FILING, "left")
+        .join(resolutions(tracker), "bug_id")
         .join(components(tracker), "bug_id", "left")
         .join(activity(tracker), "bug_id", "left")
-        .join(filings(tracker).drop("product_conflict", "os_conflict"), FILING, "left")
     )
 
 
-def is_complete() -> Column:
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED))
-
-
-def has_activity() -> Column:
-    return F.col("assignments").isNotNull()
-
-
-def has_snapshot() -> Column:
-    """Exactly one filing row in each of the two logs, and both have a value."""
-    return F.expr("product IS NOT NULL AND os IS NOT NULL AND product_rows = 1 AND os_rows = 1")
-
-
-def has_repeated_filing() -> Column:
-    return F.expr("product_rows > 1 OR os_rows > 1")
-
-
-def counts_for_pair() -> Column:
-    return is_complete() & F.col("component").isNotNull()
-
-
-def first_of_each_pair(facts: DataFrame) -> DataFrame:
-    """Per assignee and reporter, the row of their smallest bug, with their number of bugs as ``social``."""
-    others = [name for name in facts.columns if name not in PAIR]
-    first = F.min_by(F.struct(*others), "bug_id").alias("first")
-    pairs = facts.where(counts_for_pair()).groupBy(*PAIR).agg(first, F.count("*").alias("social"))
-    return pairs.select(*PAIR, "first.*", "social")
+def first_of_each_pair(facts: DataFrame, *columns: str) -> DataFrame:
+    """Per assignee and reporter, these expressions for their smallest bug, and their number of bugs as ``social``."""
+    first = F.expr(f"min_by(struct({', '.join(columns)}), bug_id) AS first")
+    pairs = facts.where(COUNTS_FOR_PAIR).groupBy(*PAIR).agg(first, F.expr("count(*) AS social"))
+    return pairs.selectExpr(*PAIR, "first.*", "social")
 
 
 def bug_rows(facts: DataFrame) -> DataFrame:
     """The bugs table: each pair's first bug, if its activity and its state at filing are known."""
-    usable = (has_activity() & has_snapshot()).alias("usable")
-    candidates = facts.select(*[name for name in BUG_COLUMNS if name != "social"], usable)
-    return first_of_each_pair(candidates).where("usable").select(BUG_COLUMNS)
+    own = [name for name in BUG_COLUMNS if name not in (*PAIR, "social")]
+    return first_of_each_pair(facts, *own, f"{IS_USABLE} AS usable").where("usable").selectExpr(*BUG_COLUMNS)
 
 
 def violations(facts: DataFrame) -> DataFrame:
@@ -137,16 +125,14 @@ def violations(facts: DataFrame) -> DataFrame:
     ``facts`` are ``resolved_reports`` joined to any of the other parts of ``bug_facts``; the rules
     of the parts that are present apply. Bugs that merely lack history break no rule.
     """
-    rules = {("not_null", name): F.col(name).isNull() for name in REQUIRED}
+    broken = {(name, "not_null"): f"{name} IS NULL" for name in REQUIRED}
     if "product" in facts.columns:
-        rules["not_null", "product"] = is_complete() & (F.col("product_nulls") > 0)
-        rules["not_null", "os"] = is_complete() & (F.col("os_nulls") > 0)
-        rules["unique", "bug_id"] = is_complete() & has_repeated_filing()
+        broken["product", "not_null"] = f"{IS_COMPLETE} AND product_nulls > 0"
+        broken["os", "not_null"] = f"{IS_COMPLETE} AND os_nulls > 0"
+        broken["bug_id", "unique"] = f"{IS_COMPLETE} AND {HAS_REPEATED_FILING}"
     if "component" in facts.columns:
-        rules["not_null", "component"] = is_complete() & F.expr("moved_at IS NOT NULL AND component IS NULL")
-    found = [
-        F.when(broken, F.expr(f"named_struct('column_name', '{column}', 'rule', '{rule}')"))
-        for (rule, column), broken in rules.items()
-    ]
-    offenders = facts.where(F.coalesce(*found).isNotNull())
-    return offenders.select("bug_id", F.inline(F.array_compact(F.array(*found))))
+        broken["component", "not_null"] = f"{IS_COMPLETE} AND moved_at IS NOT NULL AND component IS NULL"
+    checks = ", ".join(f"'{column}', '{rule}', {condition}" for (column, rule), condition in broken.items())
+    offenders = facts.where(" OR ".join(broken.values()))
+    found = offenders.selectExpr("bug_id", f"stack({len(broken)}, {checks}) AS (column_name, rule, is_broken)")
+    return found.where("is_broken").drop("is_broken")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from fixcast.errors import MissingTableError
 from fixcast.jobs import bug_facts, rates
-from fixcast.operators import constraints
+from fixcast.operators.constraints import Keyed, enforce
 from fixcast.sources.scratch import materialize, scratch_scope
 from fixcast.sources.tracker import Tracker
 from fixcast.sources.warehouse import Change, Table, Warehouse
@@ -31,6 +31,8 @@ STAGES = ("bugs", "rates", "checks")
 
 @dataclass(frozen=True)
 class BugTables:
+    """One row per bug, and the success rates of their assignees and reporters."""
+
     bugs: DataFrame
     assignees: DataFrame
     reporters: DataFrame
@@ -38,30 +40,41 @@ class BugTables:
     @classmethod
     def stored(cls, warehouse: Warehouse) -> BugTables:
         """The tables of a finished build."""
-        if not is_finished(warehouse):
+        if finished_source(warehouse) is None:
             raise MissingTableError(f"There is no finished build of the bug tables in {warehouse.path}.")
-        return cls(warehouse.read(BUGS), warehouse.read(ASSIGNEES), warehouse.read(REPORTERS))
-
-    @classmethod
-    def of(cls, bugs: DataFrame) -> BugTables:
-        """``bugs`` with the rates among them."""
-        bugs = materialize(bugs, "bugs")
-        return cls(bugs, rates.success_rates(bugs, "assignee"), rates.success_rates(bugs, "reporter"))
+        return _read(warehouse)
 
     @classmethod
     def derived(cls, tracker: Tracker) -> BugTables:
         """What a build would store, for a one-off analysis without a warehouse."""
-        return cls.of(bug_facts.bug_rows(bug_facts.bug_facts(tracker)))
+        bugs = materialize(bug_facts.bug_rows(bug_facts.bug_facts(tracker)), "bugs")
+        return cls(bugs, rates.success_rates(bugs, "assignee"), rates.success_rates(bugs, "reporter"))
 
     def with_rates(self) -> DataFrame:
+        """Each bug with its assignee's and its reporter's success rate."""
         return rates.with_rates(self.bugs, self.assignees, self.reporters)
 
+    def constraints(self) -> list[Keyed]:
+        """Keys are unique, no value is null, and every bug's accounts have rates."""
+        return [
+            Keyed(BUGS.name, self.bugs, "bug_id"),
+            Keyed(ASSIGNEES.name, self.assignees, "assignee_id", children=self.bugs),
+            Keyed(REPORTERS.name, self.reporters, "reporter_id", children=self.bugs),
+        ]
 
-def is_finished(warehouse: Warehouse) -> bool:
-    return warehouse.mark("build", {}).get("done") == list(STAGES)
 
+def finished_source(warehouse: Warehouse) -> str | int | None:
+    """The ``source`` of the warehouse's build, or None if there is no finished one."""
+    progress = warehouse.mark("build", {})
+    return progress["source"] if progress.get("done") == list(STAGES) else None
+
+
+def mark_done(change: Change, source: str | int, stage: str = STAGES[-1]) -> None:
+    """Note that the stages up to this one are done for ``source``."""
+    change.mark("build", {"source": source, "done": list(STAGES[: STAGES.index(stage) + 1])})
 
-def build(tracker: Tracker, warehouse: Warehouse, source: str, stop_after: str = STAGES[-1]) -> list[str]:
+
+def build(tracker: Tracker, warehouse: Warehouse, source: str | int, stop_after: str = STAGES[-1]) -> list[str]:
     """Run the ``STAGES`` that are not done yet, up to ``stop_after``, and return their names.
 
     Each stage commits its tables together with the note that it is done. So a stopped build goes
@@ -79,29 +92,20 @@ def build(tracker: Tracker, warehouse: Warehouse, source: str, stop_after: str =
             elif stage == "rates":
                 store_rates(change, warehouse.read(BUGS))
             else:
-                check_constraints(warehouse)
-            change.mark("build", {"source": source, "done": list(STAGES[: STAGES.index(stage) + 1])})
+                enforce(_read(warehouse).constraints())
+            mark_done(change, source, stage)
     return list(pending)
 
 
-def _store_bugs(change: Change, facts: DataFrame) -> None:
-    change.replace(BUGS, bug_facts.bug_rows(facts))
-    change.replace(QUARANTINED_BUGS, bug_facts.violations(facts))
-
-
 def store_rates(change: Change, bugs: DataFrame) -> None:
     for role, table in RATE_TABLES.items():
         change.replace(table, rates.success_rates(bugs, role))
 
 
-def check_constraints(warehouse: Warehouse) -> None:
-    """Raise unless keys are unique, no value is null, and every bug's accounts have rates."""
-    stored = {table: warehouse.read(table) for table in (BUGS, ASSIGNEES, REPORTERS)}
-    offenders = {}
-    for table, rows in stored.items():
-        offenders[f"repeated keys in {table.name}"] = constraints.repeated_keys(rows, table.key)
-        offenders[f"rows with nulls in {table.name}"] = constraints.rows_with_nulls(rows)
-    for table in RATE_TABLES.values():
-        missing = constraints.missing_parents(stored[BUGS], stored[table], table.key[0], "bug_id")
-        offenders[f"accounts missing from {table.name}"] = missing
-    constraints.require_none(offenders)
+def _store_bugs(change: Change, facts: DataFrame) -> None:
+    change.replace(BUGS, bug_facts.bug_rows(facts))
+    change.replace(QUARANTINED_BUGS, bug_facts.violations(facts))
+
+
+def _read(warehouse: Warehouse) -> BugTables:
+    return BugTables(warehouse.read(BUGS), warehouse.read(ASSIGNEES), warehouse.read(REPORTERS))

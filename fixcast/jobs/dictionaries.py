@@ -16,14 +16,14 @@ CATEGORY_CODES = Table("category_codes", "field string, value string, code int",
 def learn_codes(bugs: DataFrame) -> DataFrame:
     """Number each field's values from 0, by the smallest bug that has them."""
     values = bugs.unpivot("bug_id", FIELDS, "field", "value").groupBy("field", "value")
-    seen = values.agg(F.min("bug_id").alias("first_bug_id"), F.count("*").alias("bugs"))
+    seen = values.agg(F.expr("min(bug_id) AS first_bug_id"), F.expr("count(*) AS bugs"))
     return _numbered(seen, "first_bug_id").select("field", "value", "code", "first_bug_id", "bugs")
 
 
 def code_dimensions(codes: DataFrame) -> list[tuple[DataFrame, str]]:
     """``lookup`` dimensions that add ``product_code`` and ``component_code``."""
     return [
-        (codes.where(F.col("field") == field).selectExpr(f"value AS {field}", f"code AS {field}_code"), field)
+        (codes.where(f"field = '{field}'").selectExpr(f"value AS {field}", f"code AS {field}_code"), field)
         for field in FIELDS
     ]
 
@@ -42,15 +42,15 @@ def extend_codes(warehouse: Warehouse, records: DataFrame) -> None:
     """
     stored = warehouse.read(CATEGORY_CODES)
     delivered = records.where(F.col("source_table").isin(FIELDS) & F.col("what").isNotNull())
-    position = F.expr("CAST(file_id AS decimal(19, 0)) * 10000000000000000000BD + line_no")
     values = delivered.groupBy(F.col("source_table").alias("field"), F.col("what").alias("value"))
-    unknown = values.agg(F.min(position).alias("position")).join(stored, ["field", "value"], "left_anti")
+    first = values.agg(F.expr("min(struct(file_id, line_no)) AS first")).select("field", "value", "first.*")
+    unknown = first.join(stored, ["field", "value"], "left_anti")
     taken = stored.groupBy("field").agg(F.count("*").alias("taken"))
-    added = lookup(_numbered(unknown, "position"), (taken, "field"), how="left")
+    added = lookup(_numbered(unknown, "file_id", "line_no"), (taken, "field"), how="left")
     with warehouse.change() as change:
         change.append(CATEGORY_CODES, added.withColumn("code", F.expr("code + coalesce(taken, 0)")))
 
 
-def _numbered(values: DataFrame, order: str) -> DataFrame:
-    numbered = with_running(values, ["field"], order, code=sum_before(F.lit(1)))
-    return numbered.withColumn("code", F.col("code").cast("int"))
+def _numbered(values: DataFrame, *order: str) -> DataFrame:
+    numbered = with_running(values, ["field"], order, earlier=sum_before("1"))
+    return numbered.selectExpr(*values.columns, "int(earlier) AS code")

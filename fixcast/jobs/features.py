@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,57 +12,58 @@ from pyspark.sql import functions as F
 from fixcast.functions.encoding import OS_FAMILIES, encode_by_keyword, label
 from fixcast.jobs import dictionaries, rates
 from fixcast.jobs.build import BugTables
+from fixcast.models.naive_bayes import NaiveBayesModel
+from fixcast.operators.moments import GroupedMoments
 from fixcast.operators.scaling import Scaler
 from fixcast.operators.skew import lookup
-from fixcast.operators.splitting import with_split
+from fixcast.operators.splitting import TRAIN_BUCKETS, with_split
 from fixcast.sources.scratch import materialize
 
-FEATURES = [
-    "open_time",
-    "assignments",
-    "cc",
-    "product",
-    "os",
-    "success_assignee",
-    "success_reporter",
-    "component",
-    "social",
-    "equal",
-]
+# Each feature in order, and what it is in terms of the bugs table with its rates and codes.
+_DEFINITIONS = {
+    "open_time": "closing - opening",
+    "assignments": "assignments",
+    "cc": "cc",
+    "product": "product_code",
+    "os": "os_code",
+    "success_assignee": "success_assignee",
+    "success_reporter": "success_reporter",
+    "component": "component_code",
+    "social": "social",
+    "equal": "int(reporter_id = assignee_id)",
+}
+FEATURES = list(_DEFINITIONS)
 
 
 def feature_rows(tables: BugTables, *extra: str) -> DataFrame:
     """Per bug, its ``label`` and ``FEATURES``, and any ``extra`` expressions over the bugs table."""
     enriched = lookup(
-        tables.bugs,
+        tables.bugs.select("*", label(), encode_by_keyword(F.col("os"), OS_FAMILIES).alias("os_code")).drop("os"),
         *dictionaries.code_dimensions(dictionaries.learn_codes(tables.bugs)),
         rates.rate_dimension(tables.assignees, "assignee"),
         rates.rate_dimension(tables.reporters, "reporter"),
         how="left",
     )
-    derived = {
-        "open_time": F.col("closing") - F.col("opening"),
-        "product": F.col("product_code"),
-        "os": encode_by_keyword(F.col("os"), OS_FAMILIES),
-        "component": F.col("component_code"),
-        "equal": (F.col("reporter_id") == F.col("assignee_id")).cast("int"),
-    }
-    features = [derived.get(name, F.col(name)).alias(name) for name in FEATURES]
-    return enriched.select("bug_id", label().alias("label"), *features, *map(F.expr, extra))
+    features = [f"{definition} AS {name}" for name, definition in _DEFINITIONS.items()]
+    return enriched.selectExpr("bug_id", "label", *features, *extra)
 
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """Stored ``feature_rows`` with ``bucket``, ``split`` and ``product_name``, and their scaling."""
+    """Stored ``feature_rows`` with ``bucket``, ``split`` and ``product_name``, and their scaling.
+
+    ``moments`` are those of the unscaled features, by bucket and label.
+    """
 
     raw: DataFrame
+    moments: GroupedMoments
     scaler: Scaler
 
     @classmethod
     def fitted_on_all(cls, tables: BugTables) -> FeatureSet:
         """Rates and scaling come from all bugs, so each bug's own label leaks into its rates."""
-        raw = materialize(with_split(feature_rows(tables, "product AS product_name")), "features")
-        return cls(raw, Scaler.fit(raw, FEATURES))
+        raw, moments = _measured(feature_rows(tables, "product AS product_name"))
+        return cls(raw, moments, Scaler.from_moments(moments.pooled()))
 
     @classmethod
     def fitted_on_train(cls, tables: BugTables) -> FeatureSet:
@@ -74,8 +76,9 @@ class FeatureSet:
         bugs = tables.bugs.where(F.lit(overall is not None))
         honest = BugTables(bugs, rates.success_rates(train, "assignee"), rates.success_rates(train, "reporter"))
         rows = feature_rows(honest, "product AS product_name")
-        raw = materialize(with_split(rows.fillna(overall or 0.0, rates.RATE_COLUMNS)), "features")
-        return cls(raw, Scaler.fit(raw.where("split = 'train'"), FEATURES))
+        raw, moments = _measured(rows.fillna(overall or 0.0, rates.RATE_COLUMNS))
+        in_train = moments.where(lambda group: group.bucket in TRAIN_BUCKETS)
+        return cls(raw, moments, Scaler.from_moments(in_train.pooled()))
 
     @cached_property
     def standardised(self) -> DataFrame:
@@ -84,3 +87,12 @@ class FeatureSet:
     def part(self, *splits: str) -> DataFrame:
         """The ``standardised`` rows of these splits."""
         return self.standardised.where(F.col("split").isin(*splits))
+
+    def naive_bayes(self, buckets: Collection[int] = TRAIN_BUCKETS) -> NaiveBayesModel | None:
+        """The model of the ``standardised`` rows in these buckets. It needs no further scan."""
+        return NaiveBayesModel.from_moments(self.moments.where(lambda group: group.bucket in buckets), self.scaler)
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, GroupedMoments]:
+    stored = materialize(with_split(rows), "features")
+    return stored, GroupedMoments.of(stored, FEATURES, ["bucket", "label"])

@@ -47,14 +47,14 @@ def adjusted_rates(stored: DataFrame, withdrawn: DataFrame, added: DataFrame, ro
 
 def rate_dimension(rates: DataFrame, role: str) -> tuple[DataFrame, str]:
     """A ``lookup`` dimension that adds ``success_<role>``."""
-    return rates.select(f"{role}_id", F.col("success_rate").alias(f"success_{role}")), f"{role}_id"
+    return rates.selectExpr(f"{role}_id", f"success_rate AS success_{role}"), f"{role}_id"
 
 
 def with_rates(bugs: DataFrame, assignees: DataFrame, reporters: DataFrame) -> DataFrame:
     """``bugs`` with ``success_assignee`` and ``success_reporter``; null for an unknown account."""
     dimensions = rate_dimension(assignees, "assignee"), rate_dimension(reporters, "reporter")
-    return lookup(bugs, *dimensions, how="left").select(*bugs.columns, *RATE_COLUMNS)
+    return lookup(bugs, *dimensions, how="left").selectExpr(*bugs.columns, *RATE_COLUMNS)
 
 
 def _with_ratio(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("success_rate", F.try_divide("fixed_bugs", "total"))
+    return counts.selectExpr("*", "try_divide(fixed_bugs, total) AS success_rate")

@@ -2,52 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fixcast.functions.dates import utc_year
 from fixcast.functions.encoding import label
+from fixcast.models.naive_bayes import NaiveBayesModel, predict_each
+from fixcast.operators import metrics
+from fixcast.operators.moments import GroupedMoments
 from fixcast.operators.ordered import GroupOrder, max_before, sum_before
-from fixcast.operators.skew import find_hot_keys, salted_join
+from fixcast.sources.scratch import materialize
 
+# Whose past can be asked for, and the two numbers that identify one of them.
+SUBJECTS = {"assignee": "assignee_id, 0L", "reporter": "reporter_id, 0L", "pair": "reporter_id, assignee_id"}
+_OWN_COLUMNS = ["assignee_id", "reporter_id", "opening", "closing", "label"]
 
-def with_past(bugs: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Closed ``bugs`` with, for each name in ``groups``, a struct that sums up their past.
 
-    A bug's past is the other bugs that agree with it in the group's columns and closed strictly
-    before it opened. The struct holds their number (``bugs``), how many were ``fixed``, and their
-    ``last_closing``. No pairs of bugs are formed: each group gets a timeline of running totals.
-    ``bugs`` is read several times, so it should be stored.
+def with_past(closed: DataFrame, subjects: Sequence[str]) -> DataFrame:
+    """Closed bugs with their ``label`` and, for each of these ``SUBJECTS``, a summary of its past.
+
+    The past is the subject's other bugs that closed strictly before this one opened: their number
+    (``<subject>_bugs``), how many were ``_fixed``, and their ``_last_closing``. No pairs of bugs are
+    formed. Openings and closings are put on one timeline per subject, with running totals.
     """
-    # A closing that is stamped before its own opening is on the timeline, and is taken out again.
-    own = (F.col("closing") < F.col("opening")).cast("int")
-    is_own_last = (own == 1) & (F.col("last.moment") == F.col("closing")) & (F.col("last.closings") == 1)
-    past = F.struct(
-        (F.col("closed_before") - own).alias("bugs"),
-        (F.col("fixed_before") - own * label()).alias("fixed"),
-        F.when(is_own_last, F.col("last.closing_before")).otherwise(F.col("last.moment")).alias("last_closing"),
+    kinds = [
+        f"{SUBJECTS[subject]}, {number}, {moment}, {is_closing}"
+        for number, subject in enumerate(subjects)
+        for is_closing, moment in enumerate(["opening", "closing"])
+    ]
+    events = materialize(closed.select("*", label()).drop("outcome"), "closed-bugs").selectExpr(
+        "*", f"stack({len(kinds)}, {', '.join(kinds)}) AS (person, partner, subject, moment, is_closing)"
+    )
+    timelines = GroupOrder.planned(events, ["person", "partner", "subject"], ["moment", "is_closing", "bug_id"])
+    totals = timelines.add(
+        events,
+        closings=sum_before("is_closing"),
+        fixes=sum_before("is_closing * label"),
+        last=max_before("if(is_closing = 1, struct(moment, bug_id), NULL)"),
     )
-    result = bugs
-    for name, columns in groups.items():
-        joined = salted_join(result, _timeline(bugs, columns), find_hot_keys(bugs, [*columns, "opening"]))
-        result = joined.select(*result.columns, past.alias(name))
-    return result
 
+    # A closing that is stamped before its own opening is in that opening's totals, and is taken out
+    # again. If it is the last closing there, its own row knows the one before.
+    summaries = []
+    for number, subject in enumerate(subjects):
+        at_opening = f"FILTER (WHERE subject = {number} AND is_closing = 0)"
+        summaries += [
+            f"max(closings - int(closing < opening)) {at_opening} AS {subject}_bugs",
+            f"max(fixes - int(closing < opening) * label) {at_opening} AS {subject}_fixed",
+            f"max(last.moment) FILTER (WHERE subject = {number} AND last.bug_id != bug_id) AS {subject}_last_closing",
+        ]
+    own = [f"max({name}) AS {name}" for name in _OWN_COLUMNS]
+    return totals.where("is_closing = 0 OR closing < opening").groupBy("bug_id").agg(*map(F.expr, own + summaries))
 
-def _timeline(bugs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per group and second in which one of its bugs opened, the totals of the closings before it."""
-    events = bugs.withColumn("label", label()).selectExpr(
-        *columns, "stack(2, opening, 1, 0, 0, closing, 0, 1, label) AS (moment, openings, closings, fixes)"
-    )
-    order = GroupOrder(events, columns, "moment")
-    totals = [F.sum(name).alias(name) for name in ("openings", "closings", "fixes")]
-    moments = order.add(
-        order.gather(events).groupBy(*columns, "moment").agg(*totals),
-        closed_before=sum_before(F.col("closings")),
-        fixed_before=sum_before(F.col("fixes")),
-        closing_before=max_before(F.expr("if(closings > 0, moment, NULL)")),
+
+def yearly_backtest(closed: DataFrame) -> DataFrame:
+    """Per year, the accuracy on its new bugs of naive Bayes fitted on the bugs closed before it.
+
+    The features are the track records that the people involved had when a bug was filed.
+    """
+    features = {
+        "assignee_rate": "coalesce(try_divide(assignee_fixed, assignee_bugs), 0.5)",
+        "reporter_rate": "coalesce(try_divide(reporter_fixed, reporter_bugs), 0.5)",
+        "past_social": "pair_bugs",
+    }
+    rows = with_past(closed, list(SUBJECTS)).select(
+        utc_year(F.col("opening")).alias("opening_year"),
+        utc_year(F.col("closing")).alias("closing_year"),
+        "label",
+        *[F.expr(f"{value} AS {name}") for name, value in features.items()],
     )
-    last = max_before(F.expr("if(closings > 0, struct(moment, closings, closing_before), NULL)"))
-    opened = order.add(moments, last=last).where("openings > 0")
-    return opened.selectExpr(*columns, "moment AS opening", "closed_before", "fixed_before", "last")
+    rows = materialize(rows, "track-records")
+    moments = GroupedMoments.of(rows, list(features), ["opening_year", "closing_year", "label"])
+
+    def model(year: int) -> NaiveBayesModel | None:
+        known = moments.where(lambda group: group.closing_year < year and group.opening_year != year)
+        return NaiveBayesModel.from_moments(known)
+
+    models = {year: model(year) for year in sorted({cell.opening_year for cell in moments.cells})}
+    return metrics.accuracy(predict_each(models, rows, "opening_year"), ["opening_year", "train_bugs"])

@@ -61,7 +61,12 @@ def score_with_all(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
         outputs.append(F.struct(F.lit(name), model.probability(margin), model.prediction(margin)).cast(_SCORE))
     scores = F.array(*outputs).cast(f"array<{_SCORE}>")
     bugs = ["bug_id", "split", "label"]
-    return spread(rows, "bug_id").select(*bugs, *margins).select(*bugs, F.inline(scores))
+    return spread_for_scoring(rows).select(*bugs, *margins).select(*bugs, F.inline(scores))
+
+
+def spread_for_scoring(rows: DataFrame) -> DataFrame:
+    """A row takes a thousand trees far longer to score than Spark to read, so even few deserve all cores."""
+    return spread(rows, "bug_id", bytes_per_task=50_000)
 
 
 def logistic(log_odds: Column) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fixcast.models.base import Model
 from fixcast.models.training import TrainingSet
-from fixcast.operators.scaling import moments
+from fixcast.operators.moments import GroupedMoments
+from fixcast.operators.scaling import Scaler
 
 PARAMETER_SCHEMA = "label int, feature string, n bigint, prior double, mean double, variance double"
 # Every variance is raised by this share of the largest one, so that none is zero.
@@ -26,22 +27,34 @@ class NaiveBayesModel(Model):
     counts: tuple[int, int]
     normals: dict[str, list[tuple[float, float]]]
 
-    def margin(self) -> Column:
-        """The log odds of label 1. A null feature is unknown and counts for neither label."""
-        total = F.lit(math.log(self.counts[1] / self.counts[0]))
-        for feature, ((mean0, variance0), (mean1, variance1)) in self.normals.items():
-            distance0 = f"(`{feature}` - {mean0!r}D) * (`{feature}` - {mean0!r}D) / {variance0!r}D"
-            distance1 = f"(`{feature}` - {mean1!r}D) * (`{feature}` - {mean1!r}D) / {variance1!r}D"
-            evidence = f"({distance0} - {distance1} + {math.log(variance0 / variance1)!r}D) / 2"
-            total += F.expr(f"coalesce({evidence}, 0)")
-        return total
-
-    def prediction(self, margin: Column) -> Column:
-        return margin > 0
+    @classmethod
+    def from_moments(cls, moments: GroupedMoments, scaler: Scaler | None = None) -> NaiveBayesModel | None:
+        """The model of training rows that were measured by ``label``, as they are after ``scaler``.
+
+        None if the rows lack a label or vary in no feature.
+        """
+        zeros = moments.where(lambda group: group.label == 0).pooled()
+        ones = moments.where(lambda group: group.label == 1).pooled()
+        if scaler:
+            zeros, ones = scaler.apply_to_moments(zeros), scaler.apply_to_moments(ones)
+        counts = tuple(max(found.count for found in side.values()) for side in (zeros, ones))
+        widest = max((zeros[name] + ones[name]).variance for name in moments.columns)
+        if not all(counts) or not widest:
+            return None
+        normals = {
+            name: [(side[name].mean, side[name].variance + _SMOOTHING * widest) for side in (zeros, ones)]
+            for name in moments.columns
+        }
+        return cls(counts, normals)
 
-    def only(self, features: Iterable[str]) -> NaiveBayesModel:
-        """The model for rows in which only these features are known."""
-        return NaiveBayesModel(self.counts, {feature: self.normals[feature] for feature in features})
+    @classmethod
+    def from_parameters(cls, rows: Iterable[Row]) -> NaiveBayesModel | None:
+        """The model whose ``parameters`` these rows are; None if there are none."""
+        counts, normals = {}, defaultdict(list)
+        for row in sorted(rows):
+            counts[row.label] = row.n
+            normals[row.feature].append((row.mean, row.variance))
+        return cls((counts[0], counts[1]), dict(normals)) if counts else None
 
     def parameters(self) -> list[tuple]:
         """The model as rows of ``PARAMETER_SCHEMA``."""
@@ -51,58 +64,51 @@ class NaiveBayesModel(Model):
             for feature, normals in self.normals.items()
         ]
 
-    @classmethod
-    def from_parameters(cls, rows: Iterable[Row]) -> NaiveBayesModel | None:
-        counts, normals = {}, defaultdict(list)
-        for row in sorted(rows):
-            counts[row.label] = row.n
-            normals[row.feature].append((row.mean, row.variance))
-        return cls((counts[0], counts[1]), dict(normals)) if counts else None
-
+    def margin(self) -> Column:
+        """The log odds of label 1. A null feature is unknown and counts for neither label."""
+        return F.expr(_log_odds(list(self.normals), self.constants()))
 
-class NaiveBayes:
-    def fit(self, data: TrainingSet) -> NaiveBayesModel | None:
-        return fit(data.rows, data.features)
+    def prediction(self, margin: Column) -> Column:
+        return margin > 0
 
+    def only(self, features: Iterable[str]) -> NaiveBayesModel:
+        """The model for rows in which only these features are known."""
+        return NaiveBayesModel(self.counts, {feature: self.normals[feature] for feature in features})
 
-def fit(train: DataFrame, features: Sequence[str]) -> NaiveBayesModel | None:
-    """The model, or None if the rows lack a label or vary in no feature."""
-    return fit_each(train.withColumn("_group", F.lit(0)), features, "_group").get(0)
+    def constants(self) -> list[str]:
+        """The numbers in the log odds as SQL literals: the prior's, then five for each feature."""
+        numbers = [math.log(self.counts[1] / self.counts[0])]
+        for (mean0, variance0), (mean1, variance1) in self.normals.values():
+            numbers += [mean0, variance0, mean1, variance1, math.log(variance0 / variance1)]
+        return [f"{number!r}D" for number in numbers]
 
 
-def fit_each(train: DataFrame, features: Sequence[str], group: str) -> dict[object, NaiveBayesModel]:
-    """A model for each of a few groups, such as folds or years, from one scan."""
-    classes = defaultdict(dict)
-    summary = train.groupBy(group, "label").agg(F.count("*").alias("n"), *map(moments, features))
-    for row in summary.collect():
-        classes[row[group]][row.label] = row
-    models = {key: _from_moments(rows[0], rows[1], features) for key, rows in classes.items() if len(rows) == 2}
-    return {key: model for key, model in models.items() if model}
+class NaiveBayes:
+    def fit(self, data: TrainingSet) -> NaiveBayesModel | None:
+        return NaiveBayesModel.from_moments(GroupedMoments.of(data.rows, data.features, ["label"]))
 
 
-def predict_each(models: Mapping[object, NaiveBayesModel], rows: DataFrame, group: str) -> DataFrame:
+def predict_each(models: Mapping[int, NaiveBayesModel | None], rows: DataFrame, group: str) -> DataFrame:
     """The rows whose group has a model, with its ``prediction`` and its number of ``train_bugs``."""
-    chosen = F.when(F.lit(False), F.lit(None))
-    for key, model in models.items():
-        outcome = F.struct(model.prediction(model.margin()), F.lit(sum(model.counts)).cast("bigint"))
-        chosen = chosen.when(F.col(group) == key, outcome)
-    known = rows.where(F.col(group).isin(list(models)))
-    predicted = known.withColumn("_outcome", chosen.cast("struct<prediction: int, train_bugs: bigint>"))
-    return predicted.select(*rows.columns, "_outcome.*")
-
-
-def _from_moments(zeros: Row, ones: Row, features: Sequence[str]) -> NaiveBayesModel | None:
-    prior = ones.n / (zeros.n + ones.n)
-    widest = max(
-        (1 - prior) * zeros[name].variance
-        + prior * ones[name].variance
-        + prior * (1 - prior) * (ones[name].mean - zeros[name].mean) ** 2
-        for name in features
+    models = {key: model for key, model in models.items() if model}
+    if not models:
+        return rows.selectExpr("*", "int(NULL) AS prediction", "bigint(NULL) AS train_bugs").where("false")
+    entries = [
+        f"{key}, struct({sum(model.counts)}L AS size, array({', '.join(model.constants())}) AS constants)"
+        for key, model in models.items()
+    ]
+    example = next(iter(models.values()))
+    constants = [f"_model.constants[{index}]" for index in range(len(example.constants()))]
+    known = rows.selectExpr("*", f"try_element_at(map({', '.join(entries)}), {group}) AS _model")
+    return known.where("_model IS NOT NULL").selectExpr(
+        *rows.columns, f"int({_log_odds(list(example.normals), constants)} > 0) AS prediction", "_model.size AS train_bugs"
     )
-    if not widest:
-        return None
-    normals = {
-        name: [(side[name].mean, side[name].variance + _SMOOTHING * widest) for side in (zeros, ones)]
-        for name in features
-    }
-    return NaiveBayesModel((zeros.n, ones.n), normals)
+
+
+def _log_odds(features: Sequence[str], constants: Sequence[str]) -> str:
+    terms = [constants[0]]
+    for index, name in enumerate(features):
+        mean0, variance0, mean1, variance1, log_ratio = constants[1 + 5 * index : 6 + 5 * index]
+        distances = f"pow(`{name}` - {mean0}, 2) / {variance0} - pow(`{name}` - {mean1}, 2) / {variance1}"
+        terms.append(f"coalesce(({distances} + {log_ratio}) / 2, 0)")
+    return " + ".join(terms)

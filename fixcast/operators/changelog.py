@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixcast.operators.ordered import GroupOrder, next_row, previous_row, sum_before
-from fixcast.operators.skew import lookup
+from fixcast.operators.skew import find_hot_keys, lookup
+from fixcast.sources.scratch import materialize
 
 
 def timed(log: DataFrame) -> DataFrame:
-    return log.where(F.col("changed_at").isNotNull())
+    return log.where("changed_at IS NOT NULL")
 
 
 def greatest_row(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -24,7 +25,7 @@ def greatest_row(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
 
     This is an aggregate and not a window, so each task sends one row per group to the shuffle.
     """
-    return rows.groupBy(*by).agg(F.max(F.struct(*columns)).alias("row")).select(*by, "row.*")
+    return rows.groupBy(*by).agg(F.expr(f"max(struct({', '.join(columns)})) AS row")).selectExpr(*by, "row.*")
 
 
 def latest_change(log: DataFrame, *columns: str) -> DataFrame:
@@ -34,7 +35,7 @@ def latest_change(log: DataFrame, *columns: str) -> DataFrame:
 
 def latest_value(log: DataFrame, name: str) -> DataFrame:
     """Per bug, the field's last value as column ``name``. An older value never stands in for null."""
-    return latest_change(log, "what").select("bug_id", F.col("what").alias(name))
+    return latest_change(log, "what").selectExpr("bug_id", f"what AS {name}")
 
 
 def values_as_of(logs: DataFrame, moments: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -44,7 +45,7 @@ def values_as_of(logs: DataFrame, moments: DataFrame, fields: Mapping[str, str])
     """
     known = lookup(timed(logs).drop("who"), (moments, "bug_id")).where("changed_at <= as_of")
     values = [
-        F.max(F.when(F.col("log_name") == log, F.struct("changed_at", "what")))["what"].alias(name)
+        F.expr(f"max(if(log_name = '{log}', struct(changed_at, what), NULL)).what AS {name}")
         for name, log in fields.items()
     ]
     return known.groupBy("bug_id").agg(*values)
@@ -55,19 +56,31 @@ def value_intervals(log: DataFrame, by: Sequence[str] = ("bug_id",)) -> DataFram
 
     An interval lasts from ``valid_from`` until before ``valid_to``, when ``next_value`` takes over;
     both are null in the last one. ``interval_no`` counts from 1 within each group.
+
+    Ordinary histories take one shuffle. The few that are too long for one task are set apart,
+    reduced to a row per second, and cut into ranges of time.
     """
-    changes = timed(log).select(*by, "changed_at", "what")
-    history = GroupOrder(changes, by, "changed_at")
-    moments = history.gather(changes).groupBy(*by, "changed_at").agg(F.max("what").alias("value"))
-    starts = history.add(moments, before=previous_row("value")).where(
-        F.col("before").isNull() | ~F.col("before.value").eqNullSafe(F.col("value"))
-    )
-    numbered = history.add(starts, earlier=sum_before(F.lit(1)), after=next_row("changed_at", "value"))
-    return numbered.select(
-        *by,
-        (F.col("earlier") + 1).cast("int").alias("interval_no"),
+    changes = timed(log).selectExpr(*by, "changed_at", "what")
+    hot, in_time = find_hot_keys(changes, by), GroupOrder(by, ["changed_at"])
+    if not hot:
+        return _intervals(_moments(changes.repartition(*by), by), in_time)
+    ordinary = _intervals(_moments(changes.where(~hot.is_hot).repartition(*by), by), in_time)
+    long = materialize(_moments(changes.where(hot.is_hot), by), "long-histories")
+    return ordinary.union(_intervals(long, GroupOrder.planned(long, by, ["changed_at"])))
+
+
+def _moments(changes: DataFrame, by: Sequence[str]) -> DataFrame:
+    return changes.groupBy(*by, "changed_at").agg(F.expr("max(what) AS value"))
+
+
+def _intervals(moments: DataFrame, history: GroupOrder) -> DataFrame:
+    starts = history.add(moments, before=previous_row("value")).where("before IS NULL OR NOT before.value <=> value")
+    numbered = history.add(starts, earlier=sum_before("1"), after=next_row("changed_at", "value"))
+    return numbered.selectExpr(
+        *history.by,
+        "int(earlier + 1) AS interval_no",
         "value",
-        F.col("changed_at").alias("valid_from"),
-        F.col("after.changed_at").alias("valid_to"),
-        F.col("after.value").alias("next_value"),
+        "changed_at AS valid_from",
+        "after.changed_at AS valid_to",
+        "after.value AS next_value",
     )

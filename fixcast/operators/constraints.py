@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,54 @@ from pyspark.sql import functions as F
 
 from fixcast.errors import ConstraintError
 
+FAULTS = ("repeated_keys", "rows_with_nulls", "missing_keys")
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that several rows claim, with their ``count``."""
-    return rows.groupBy(*key).count().where(F.col("count") > 1)
 
+@dataclass(frozen=True)
+class Keyed:
+    """A table without nulls that holds each ``key`` once, among them all that its ``children`` use."""
 
-def rows_with_nulls(rows: DataFrame) -> DataFrame:
-    return rows.where(" OR ".join(f"`{name}` IS NULL" for name in rows.columns))
+    name: str
+    rows: DataFrame
+    key: str
+    children: DataFrame | None = None
+
+
+def audit(tables: Sequence[Keyed]) -> DataFrame:
+    """Per table that has rows or children, its ``row_count`` and how many of each of the ``FAULTS`` it has.
+
+    All checks share one aggregation by key, so a parent with very many children costs one row per task.
+    """
+    entries = []
+    for table in tables:
+        identity = f"'{table.name}' AS table_name", f"{table.key} AS key"
+        has_null = " OR ".join(f"`{name}` IS NULL" for name in table.rows.columns)
+        entries.append(table.rows.selectExpr(*identity, "1 AS rows", f"int({has_null}) AS nulls"))
+        if table.children is not None:
+            entries.append(table.children.selectExpr(*identity, "0 AS rows", "0 AS nulls"))
+    keys = reduce(DataFrame.union, entries).groupBy("table_name", "key")
+    return (
+        keys.agg(F.expr("sum(rows) AS rows"), F.expr("sum(nulls) AS nulls"))
+        .groupBy("table_name")
+        .agg(
+            F.expr("sum(rows) AS row_count"),
+            F.expr("count_if(rows > 1) AS repeated_keys"),
+            F.expr("sum(nulls) AS rows_with_nulls"),
+            F.expr("count_if(rows = 0) AS missing_keys"),
+        )
+    )
+
+
+def enforce(tables: Sequence[Keyed]) -> None:
+    """Raise a ``ConstraintError`` that lists every fault, if there is one."""
+    found = [
+        f"{row.table_name} has {row[fault]} {fault.replace('_', ' ')}"
+        for row in sorted(audit(tables).collect())
+        for fault in FAULTS
+        if row[fault]
+    ]
+    if found:
+        raise ConstraintError("; ".join(found))
 
 
 def missing_parents(children: DataFrame, parents: DataFrame, key: str, child_id: str) -> DataFrame:
@@ -27,11 +68,3 @@ def missing_parents(children: DataFrame, parents: DataFrame, key: str, child_id:
     """
     counted = children.groupBy(key).agg(F.count("*").alias("children"), F.min(child_id).alias("first_child"))
     return counted.join(parents, key, "left_anti")
-
-
-def require_none(violations: Mapping[str, DataFrame]) -> None:
-    """Count all the named sets of offending rows in one query, and raise if any has rows."""
-    named = [rows.select(F.lit(name).alias("rule")) for name, rows in violations.items()]
-    broken = reduce(DataFrame.union, named).groupBy("rule").count().collect()
-    if broken:
-        raise ConstraintError("; ".join(f"{rule}: {count}" for rule, count in sorted(broken)))

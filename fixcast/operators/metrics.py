@@ -140,8 +140,8 @@ def _sweep(scores: DataFrame, tallies: dict[str, Column]) -> DataFrame:
     """Per model and distinct score, how many rows meet each condition: at it, above it and in all."""
     counts = [F.count_if(condition).alias(name) for name, condition in tallies.items()]
     levels = scores.groupBy("model", "score").agg(*counts).withColumn("descending", -F.col("score"))
-    running = {"higher_scores": sum_before(F.lit(1))}
+    running = {"higher_scores": sum_before("1")}
     for name in tallies:
-        running[f"{name}_above"] = sum_before(F.col(name))
-        running[f"all_{name}"] = sum_overall(F.col(name))
-    return with_running(levels, ["model"], "descending", **running)
+        running[f"{name}_above"] = sum_before(name)
+        running[f"all_{name}"] = sum_overall(name)
+    return with_running(levels, ["model"], ["descending"], **running)

@@ -1,65 +1,60 @@
 """Running totals and neighbouring rows within groups of any size.
 
 A plain window sorts each group in one task. Here a group that is too large for that is cut into
-ranges of its order column. Each range gets a window of its own and hands one summary row to the
-others, which makes the result equal to that of the plain window.
+ranges of its order. Each range gets a window of its own and hands one summary row to the others,
+which makes the result equal to that of the plain window.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fixcast.operators.skew import find_hot_keys, sized
-
-_MAX_RANGES = 8192
+from fixcast.operators.skew import HotKeys, probe, sized
 
 
 @dataclass(frozen=True)
 class Running:
-    """A window expression, and how to carry it from one range of a group to the next."""
+    """A window expression, and how to carry it from one range of a group to the next.
+
+    ``summarise`` reduces a range's values, given the order, to one. ``over`` is applied to the
+    values within a range and to the summaries across ranges, and ``combine`` joins the two results.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
-    summarise: Callable[[Column, str], Column]
+    summarise: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def sum_before(value: Column) -> Running:
-    """The sum over the group's earlier rows; 0 in its first row."""
+def sum_before(value: str) -> Running:
+    """The sum of an expression over the group's earlier rows; 0 in its first row."""
     return Running(
-        value,
+        F.expr(value),
         over=lambda column, window: F.coalesce(F.sum(column).over(_before(window)), F.lit(0)),
         summarise=lambda column, order: F.sum(column),
         combine=lambda inside, carried: inside + F.coalesce(carried, F.lit(0)),
     )
 
 
-def sum_overall(value: Column) -> Running:
-    """The sum over the whole group."""
+def sum_overall(value: str) -> Running:
+    """The sum of an expression over the whole group."""
     return Running(
-        value,
+        F.expr(value),
         over=lambda column, window: F.sum(column).over(_whole(window)),
         summarise=lambda column, order: F.sum(column),
         combine=lambda inside, carried: F.coalesce(carried, inside),
     )
 
 
-def max_before(value: Column) -> Running:
-    """The greatest non-null value among the group's earlier rows."""
+def max_before(value: str) -> Running:
+    """The greatest non-null value of an expression among the group's earlier rows."""
     return Running(
-        value,
+        F.expr(value),
         over=lambda column, window: F.max(column).over(_before(window)),
         summarise=lambda column, order: F.max(column),
         combine=F.greatest,
@@ -76,64 +71,79 @@ def next_row(*columns: str) -> Running:
     return Running(F.struct(*columns), lambda row, window: F.lead(row).over(window), F.min_by, F.coalesce)
 
 
+@dataclass(frozen=True)
 class GroupOrder:
-    """The rows of each group ``by``, in ascending order of the numeric column ``order``.
+    """The rows of each group ``by``, ascending in the numeric columns ``order``.
 
-    The ranges are planned from ``like``, and suit any DataFrame that is filtered or aggregated
-    from it. Neither ``by`` nor ``order`` may hold nulls.
+    No two rows of a group may tie in the order, and none of the columns may hold nulls. ``ranges``
+    numbers a row's range from 1 in a large group, and is 0 in the others. Without it, all groups are
+    taken to be small.
     """
 
-    def __init__(self, like: DataFrame, by: Sequence[str], order: str):
-        self.by, self.order = list(by), order
-        self._hot = find_hot_keys(like, by)
-        if self._hot:
-            ranges = min(sum(self._hot.pieces_by_hash.values()), _MAX_RANGES)
-            shares = [step / ranges for step in range(1, ranges)]
-            cuts = like.where(self._hot.is_hot).approxQuantile(order, shares, 0.25 / ranges)
-            position = _count_at_most(sorted(set(cuts)), F.col(order))
-            self._range = F.when(self._hot.is_hot, position).otherwise(0)
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each group together if all are small, so that later steps share one shuffle."""
-        return rows if self._hot else rows.repartition(*self.by)
+    by: Sequence[str]
+    order: Sequence[str]
+    ranges: Column | None = None
+
+    @classmethod
+    def planned(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> GroupOrder:
+        """An order whose ranges suit ``rows``, and anything that is filtered from them."""
+        probed = probe(rows.select(*by, *order))
+        if not probed:
+            return cls(by, order)
+        selection, per_range = probed
+        place = F.struct(F.xxhash64(*by).alias("group_hash"), *order)
+        number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        numbered = selection.select(place.alias("place"), number.alias("number"))
+        cuts = sorted(row.place for row in numbered.where(F.col("number") % per_range == 0).collect())
+        if not cuts:
+            return cls(by, order)
+        large = HotKeys(by, Counter(cut.group_hash for cut in cuts))
+        position = _count_at_most(cuts, numbered.schema["place"].dataType.simpleString(), place)
+        return cls(by, order, F.when(large.is_hot, position + 1).otherwise(0))
 
     def add(self, rows: DataFrame, **values: Running) -> DataFrame:
-        """``rows``, which hold each order value once per group, with a column for each value."""
-        if not self._hot:
-            group = Window.partitionBy(*self.by).orderBy(self.order)
-            return rows.withColumns({name: run.over(run.value, group) for name, run in values.items()})
+        """``rows`` with a column for each of the running values."""
+        if self.ranges is None:
+            group = Window.partitionBy(*self.by).orderBy(*self.order)
+            return rows.select("*", *[run.over(run.value, group).alias(name) for name, run in values.items()])
 
         keys = [*self.by, "_range"]
-        ranged = rows.withColumn("_range", self._range)
-        inside = Window.partitionBy(*keys).orderBy(self.order)
-        results = {
-            name: run.combine(run.over(run.value, inside), F.col("_carried")[name])
-            for name, run in values.items()
-        }
-        joined = ranged.join(self._carried(ranged, values), keys, "left")
-        return joined.withColumns(results).select(*rows.columns, *values)
+        ranged = rows.withColumn("_range", self.ranges)
+        inside = Window.partitionBy(*keys).orderBy(*self.order)
+        partial = ranged.select("*", *[run.over(run.value, inside).alias(name) for name, run in values.items()])
+        whole = [run.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, run in values.items()]
+        return partial.join(self._carried(ranged, values), keys, "left").select(*rows.columns, *whole)
 
     def _carried(self, ranged: DataFrame, values: dict[str, Running]) -> DataFrame:
-        """One row per range of a hot group, with what the group's other ranges contribute."""
-        summaries = [run.summarise(run.value, self.order).alias(name) for name, run in values.items()]
+        """One row per range of a large group, with what the group's other ranges contribute."""
+        summaries = [run.summarise(run.value, F.struct(*self.order)).alias(name) for name, run in values.items()]
         across = Window.partitionBy(*self.by).orderBy("_range")
         carried = F.struct(*[run.over(F.col(name), across).alias(name) for name, run in values.items()])
-        ranges = ranged.where(self._hot.is_hot).groupBy(*self.by, "_range").agg(*summaries)
+        ranges = ranged.where("_range > 0").groupBy(*self.by, "_range").agg(*summaries)
         return ranges.select(*self.by, "_range", carried.alias("_carried"))
 
 
-def with_running(rows: DataFrame, by: Sequence[str], order: str, **values: Running) -> DataFrame:
-    """Plan the ranges from ``rows`` themselves and add the running values."""
+def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
+    """Store ``rows`` unless they are small, plan their ranges, and add the running values."""
     rows = sized(rows)
-    return GroupOrder(rows, by, order).add(rows, **values)
+    return GroupOrder.planned(rows, by, order).add(rows, **values)
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _count_at_most(cuts: list[float], value: Column) -> Column:
-    """How many of the sorted cuts are at most ``value``, by binary search."""
-    table = F.expr(f"array({', '.join(f'{cut!r}D' for cut in cuts)})")
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(cuts).bit_length()))])
+def _count_at_most(cuts: Sequence[tuple], cut_type: str, place: Column) -> Column:
+    """How many of the sorted cuts are at most ``place``, by binary search in a constant array."""
+    texts = ", ".join(f"struct{tuple(map(str, cut))}" for cut in cuts)
+    table = F.expr(f"CAST(array({texts}) AS array<{cut_type}>)")
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
 
     def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(table, count + stride - 1) <= value, count + stride).otherwise(count)
+        return F.when(F.get(table, count + stride - 1) <= place, count + stride).otherwise(count)
 
     return F.aggregate(strides, F.lit(0), advance)

@@ -10,42 +10,50 @@ from pyspark.sql import functions as F
 
 from fixcast.session import small_frame
 
+_COUNTS = ["row_count", "repeated_rows", "null_count", "empty_count", "distinct_count"]
+
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column, for tables of integers and texts.
 
-    Equal rows are counted first, then equal values, so no step groups by a column's name alone
-    before the data has shrunk. Every table is scanned once.
+    Equal rows and equal values are merged first, so no step groups by a column's name alone before
+    the data has shrunk. Neighbouring integers share one 64-bit set, which shrinks dense ids further.
     """
-    cells = reduce(DataFrame.union, [_cells(index, rows) for index, rows in enumerate(tables.values())])
-    values = cells.groupBy("table_no", "column_no", "number", "text").agg(
-        F.sum("count").alias("rows"), F.count("*").alias("distinct_rows")
+    numbered = list(enumerate(tables.values()))
+    cells = reduce(DataFrame.union, [_cells(table_no, rows) for table_no, rows in numbered])
+    values = cells.groupBy("table_no", "column_no", F.expr("number >> 6 AS block"), "text").agg(
+        F.expr("count(*) AS rows"), F.expr("bit_or(1L << int(number & 63)) AS members")
     )
-    counts = {
-        "row_count": "sum(rows)",
-        "repeated_rows": "sum(rows - distinct_rows)",
-        "null_count": "sum(rows) FILTER (WHERE number IS NULL AND text IS NULL)",
-        "empty_count": "sum(rows) FILTER (WHERE text = '')",
-        "distinct_count": "count(number) + count(text)",
-    }
     columns = values.groupBy("table_no", "column_no").agg(
-        *[F.expr(text).alias(name) for name, text in counts.items()], F.max(F.length("text")).alias("max_length")
+        F.expr("sum(rows) AS row_count"),
+        F.expr("sum(rows) FILTER (WHERE block IS NULL AND text IS NULL) AS null_count"),
+        F.expr("sum(rows) FILTER (WHERE text = '') AS empty_count"),
+        F.expr("coalesce(sum(bit_count(members)), count(text)) AS distinct_count"),
+        F.expr("max(length(text)) AS max_length"),
     )
+    distinct = [rows.distinct().selectExpr(f"{table_no} AS table_no") for table_no, rows in numbered]
+    sizes = reduce(DataFrame.union, distinct).groupBy("table_no").agg(F.expr("count(*) AS distinct_rows"))
+
     names = [
         (table_no, column_no, table, column)
         for table_no, (table, rows) in enumerate(tables.items())
         for column_no, column in enumerate(rows.columns)
     ]
-    schema = "table_no int, column_no int, table_name string, column_name string"
-    named = small_frame(cells.sparkSession, names, schema).join(columns, ["table_no", "column_no"], "left")
-    return named.fillna(0, list(counts)).drop("table_no", "column_no")
+    return (
+        small_frame(cells.sparkSession, names, "table_no int, column_no int, table_name string, column_name string")
+        .join(columns, ["table_no", "column_no"], "left")
+        .join(sizes, "table_no", "left")
+        .withColumn("repeated_rows", F.expr("row_count - distinct_rows"))
+        .select("table_name", "column_name", *_COUNTS, "max_length")
+        .fillna(0, _COUNTS)
+    )
 
 
 def _cells(table_no: int, rows: DataFrame) -> DataFrame:
-    """One row per distinct row and column, with the value as ``number`` or ``text``."""
+    """One row per row and column, with the value as ``number`` or ``text``."""
     slots = [
         f"{index}, bigint(NULL), `{name}`" if kind == "string" else f"{index}, bigint(`{name}`), string(NULL)"
         for index, (name, kind) in enumerate(rows.dtypes)
     ]
     stacked = f"stack({len(slots)}, {', '.join(slots)}) AS (column_no, number, text)"
-    return rows.groupBy(*rows.columns).count().selectExpr(f"{table_no} AS table_no", stacked, "count")
+    return rows.selectExpr(f"{table_no} AS table_no", stacked)

@@ -29,8 +29,8 @@ def exact_quantiles(
 
     The quantile at share p lies at position p * (n - 1) of the sorted values, interpolated linearly.
     """
-    count = F.col("count")
-    ranked = GroupOrder(counts, by, "value").add(counts, below=sum_before(count), size=sum_overall(count))
+    order = GroupOrder.planned(counts, by, ["value"])
+    ranked = order.add(counts, below=sum_before("count"), size=sum_overall("count"))
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.col("below") <= position, F.col("value").cast("double")))
@@ -41,7 +41,7 @@ def exact_quantiles(
         return low + (high - low) * F.max(position % 1)
 
     quantiles = [quantile(share).alias(name) for name, share in shares.items()]
-    return ranked.groupBy(*by).agg(F.sum(count).alias("n"), *quantiles, *totals)
+    return ranked.groupBy(*by).agg(F.sum("count").alias("n"), *quantiles, *totals)
 
 
 def box_statistics(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -2,44 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def moments(name: str) -> Column:
-    """An aggregate with a column's ``mean`` and population ``variance``, exact if it is constant."""
-    constant = f"min(`{name}`) = max(`{name}`)"
-    return F.expr(
-        f"struct(if({constant}, min(`{name}`), avg(`{name}`)) AS mean, "
-        f"if({constant}, 0, var_pop(`{name}`)) AS variance)"
-    ).alias(name)
+from fixcast.operators.moments import GroupedMoments, Moments
 
 
 @dataclass(frozen=True)
 class Scaler:
-    """Each column's mean and population standard deviation."""
+    """Each column's mean and population standard deviation. MLlib's scaler uses the sample deviation."""
 
     means: dict[str, float]
     deviations: dict[str, float]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
-        found = rows.agg(*map(moments, columns)).collect()[0]
-        means = {name: found[name].mean or 0.0 for name in columns}
-        return cls(means, {name: (found[name].variance or 0.0) ** 0.5 for name in columns})
+        return cls.from_moments(GroupedMoments.of(rows, columns).pooled())
 
-    def scaled(self, name: str) -> Column:
-        """The column at zero mean and unit variance. A constant one gives 0, and null stays null."""
-        if not self.deviations[name]:
-            return F.when(F.col(name).isNotNull(), 0.0)
-        return (F.col(name) - self.means[name]) / self.deviations[name]
+    @classmethod
+    def from_moments(cls, moments: Mapping[str, Moments]) -> Scaler:
+        return cls(
+            {name: found.mean for name, found in moments.items()},
+            {name: found.variance**0.5 for name, found in moments.items()},
+        )
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: self.scaled(name) for name in rows.columns if name in self.means})
+        """``rows`` with the known columns at zero mean and unit variance. A constant gives 0; null stays."""
+
+        def scaled(name: str) -> str:
+            if not self.deviations[name]:
+                return f"if(`{name}` IS NULL, NULL, 0D) AS `{name}`"
+            return f"(`{name}` - {self.means[name]!r}D) / {self.deviations[name]!r}D AS `{name}`"
+
+        return rows.selectExpr(*[scaled(name) if name in self.means else f"`{name}`" for name in rows.columns])
+
+    def apply_to_moments(self, moments: Mapping[str, Moments]) -> dict[str, Moments]:
+        """The moments that the same values have after ``apply``."""
+        factors = {name: 1 / deviation if deviation else 0.0 for name, deviation in self.deviations.items()}
+        return {
+            name: Moments(raw.count, (raw.mean - self.means[name]) * factors[name], raw.variance * factors[name] ** 2)
+            for name, raw in moments.items()
+        }
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,7 +58,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     varying = [name for name in columns if scaler.deviations[name]]
     cells = {(name, name): "1D" for name in varying}
     for a, b in combinations(varying, 2):
-        cells[a, b] = cells[b, a] = f"greatest(-1D, least(1D, avg(`{a}` * `{b}`)))"
+        cells[a, b] = cells[b, a] = f"greatest(-1D, least(1D, sum(`{a}` * `{b}`) / count(*)))"
     matrix = ", ".join(
         f"struct('{a}' AS feature_a, '{b}' AS feature_b, {cells.get((a, b), 'double(NULL)')} AS r)"
         for a, b in product(columns, repeat=2)

@@ -9,25 +9,32 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fixcast.session import concurrently
 from fixcast.sources.scratch import materialize
 
-# A key with more rows than this setting is spread over several tasks.
+# A key with more rows than this setting is cut into pieces of that size. In a huge table the pieces
+# grow, so that there are never more than MAX_PIECES of them and the plan stays small.
 HOT_KEY_ROWS = "spark.fixcast.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 200_000
-# A key outside the largest 1,024 holds under a thousandth of the rows; the plain plan suits it.
-_MAX_HOT_KEYS = 1024
-_MAX_PIECES = 4096
-_PROBES_PER_HOT_KEY = 200
+_DEFAULT_HOT_KEY_ROWS = 100_000
+MAX_PIECES = 16_384
+_PROBES_PER_PIECE = 100
+# With this many bytes per core, a scan has enough row groups to keep all cores busy.
+_AMPLE_BYTES_PER_CORE = 32 * 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate: the size of the files for stored rows, and far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Catalyst's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -35,9 +42,25 @@ def sized(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, "sized")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small table, which Spark would read in one task, over all cores before costly work."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if is_small(rows) else rows
+def spread(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
+    """Deal a table that Spark would read in a few tasks over more of them, before costly work per row."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if not bytes_per_task < size < cores * _AMPLE_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(min(cores, math.ceil(size / bytes_per_task)), key)
+
+
+def probe(rows: DataFrame) -> tuple[DataFrame, int] | None:
+    """A thin random selection to plan from, and how many of its rows stand for one piece.
+
+    Range partitioning plans in the same way. None if all the rows are few enough for one task.
+    """
+    if is_small(rows):
+        return None
+    size = rows.count()
+    piece = max(int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))), size // MAX_PIECES)
+    probes = min(piece, _PROBES_PER_PIECE)
+    return (rows.sample(probes / piece, seed=0), probes) if size > piece else None
 
 
 @dataclass(frozen=True)
@@ -52,25 +75,27 @@ class HotKeys:
 
     @property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.pieces_by_hash)
+        return F.expr(f"{self._hash} IN ({', '.join(f'{key}L' for key in self.pieces_by_hash)})")
 
     @property
     def pieces(self) -> Column:
         """The number of tasks for a row's key, which is 1 for an ordinary key."""
         entries = ", ".join(f"{key}L, {pieces}" for key, pieces in self.pieces_by_hash.items())
-        return F.when(self.is_hot, F.expr(f"map({entries})")[F.xxhash64(*self.columns)]).otherwise(1)
+        return F.when(self.is_hot, F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(self.columns)})"
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Estimate the keys' sizes from a thin probe of the key columns, as range partitioning does."""
-    if is_small(rows):
+    """The keys that hold more than one piece of ``rows``. There can be no more than ``MAX_PIECES``."""
+    probed = probe(rows.select(*columns))
+    if not probed:
         return HotKeys(columns, {})
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    share = min(1.0, _PROBES_PER_HOT_KEY / hot_rows)
-    probe = rows.select(F.xxhash64(*columns).alias("key")).sample(share, seed=0)
-    loads = probe.groupBy("key").agg((F.count("*") / (share * hot_rows)).alias("load"))
-    hot = loads.where("load > 1").orderBy(F.desc("load")).take(_MAX_HOT_KEYS)
-    return HotKeys(columns, {row.key: min(math.ceil(row.load), _MAX_PIECES) for row in hot})
+    selection, per_piece = probed
+    keys = selection.groupBy(F.xxhash64(*columns)).count().where(F.col("count") > per_piece)
+    return HotKeys(columns, {key: math.ceil(count / per_piece) for key, count in sorted(keys.collect())})
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
@@ -83,26 +108,22 @@ def salted_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str =
         return facts.join(dimension, list(hot.columns), how)
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), hot.pieces)
     key_types = {name: F.col(name).cast(facts.schema[name].dataType) for name in hot.columns}
-    copies = dimension.withColumns(key_types).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1))
-    )
+    copies = dimension.withColumns(key_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return facts.withColumn("_salt", salt).join(copies, [*hot.columns, "_salt"], how).drop("_salt")
 
 
-def lookup(
-    facts: DataFrame, *dimensions: tuple[DataFrame, str | Sequence[str]], how: str = "inner"
-) -> DataFrame:
+def lookup(facts: DataFrame, *dimensions: tuple[DataFrame, str | Sequence[str]], how: str = "inner") -> DataFrame:
     """Join ``facts`` to each ``(dimension, key)``, where a dimension holds each key once.
 
     A dimension is broadcast if it is known to be small, or turns out so once it is stored.
     Otherwise the join is a shuffle in which the facts' hot keys are salted.
     """
+    tables = concurrently(facts.sparkSession, [partial(sized, table) for table, _ in dimensions])
     joined = facts
-    for dimension, key in dimensions:
+    for table, (_, key) in zip(tables, dimensions, strict=True):
         columns = [key] if isinstance(key, str) else list(key)
-        dimension = sized(dimension)
-        if is_small(dimension):
-            joined = joined.join(F.broadcast(dimension), columns, how)
+        if is_small(table):
+            joined = joined.join(F.broadcast(table), columns, how)
         else:
-            joined = salted_join(joined, dimension, find_hot_keys(facts, columns), how)
+            joined = salted_join(joined, table, find_hot_keys(facts, columns), how)
     return joined

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 SEED = 29
 BUCKETS = 4
+TRAIN_BUCKETS = (0, 1)
 _BITS_PER_SCAN = 12
 
 
 def with_split(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``bucket`` (0 to 3) and ``split``. Both depend on ``bug_id`` alone, never on other bugs."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("bug_id").cast("string")))
-    bucket = (F.conv(digest.substr(1, 8), 16, 10).cast("bigint") % BUCKETS).cast("int")
-    split = F.when(F.col("bucket") == 2, "cv").when(F.col("bucket") == 3, "test").otherwise("train")
-    return rows.withColumn("bucket", bucket).withColumn("split", split)
+    bucket = f"int(bigint(conv(left(md5('{seed}:' || bug_id), 8), 16, 10)) % {BUCKETS}) AS bucket"
+    split = f"CASE WHEN bucket IN {TRAIN_BUCKETS} THEN 'train' WHEN bucket = 2 THEN 'cv' ELSE 'test' END AS split"
+    return rows.selectExpr("*", bucket).selectExpr("*", split)
 
 
 def with_exact_split(rows: DataFrame, seed: int = SEED) -> DataFrame:

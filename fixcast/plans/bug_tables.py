@@ -11,6 +11,7 @@ from fixcast.jobs import bug_facts, build, rates
 from fixcast.jobs.adhoc import run_query
 from fixcast.jobs.build import BugTables
 from fixcast.operators.skew import lookup
+from fixcast.plans.inputs import built_warehouse, derived_tables
 from fixcast.sources.scratch import materialize
 from fixcast.sources.tracker import Tracker, fingerprint
 from fixcast.sources.warehouse import Warehouse
@@ -29,7 +30,7 @@ def closed_bugs(spark: SparkSession, data_dir: str, target: str | None = None) -
     Bugs without an opening time, a reporter or a resolver are quarantined in ``target``.
     """
     facts = bug_facts.resolved_reports(Tracker.in_folder(spark, data_dir))
-    return _screened(facts, "closed_bugs", target).where(bug_facts.is_complete())
+    return _screened(facts, "closed_bugs", target).where(bug_facts.IS_COMPLETE)
 
 
 def bug_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +47,13 @@ def creation_snapshot(spark: SparkSession, data_dir: str, target: str | None = N
     tracker = Tracker.in_folder(spark, data_dir)
     facts = bug_facts.closed(tracker).join(bug_facts.filings(tracker), bug_facts.FILING)
     screened = _screened(facts.drop("outcome", "closing"), "creation_snapshot", target)
-    return screened.where(bug_facts.has_snapshot()).select("bug_id", "product", "os")
+    return screened.where(bug_facts.HAS_SNAPSHOT).select("bug_id", "product", "os")
 
 
 def latest_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component that each bug was last moved to, and when."""
-    return bug_facts.components(Tracker.in_folder(spark, data_dir)).withColumnRenamed("moved_at", "changed_at")
+    latest = bug_facts.components(Tracker.in_folder(spark, data_dir))
+    return latest.selectExpr("bug_id", "component", "moved_at AS changed_at")
 
 
 def pair_collaborations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -62,7 +64,7 @@ def pair_collaborations(spark: SparkSession, data_dir: str, target: str | None =
     tracker = Tracker.in_folder(spark, data_dir)
     facts = bug_facts.closed(tracker).join(bug_facts.components(tracker), "bug_id")
     screened = _screened(facts.drop("outcome", "closing"), "pair_collaborations", target)
-    return bug_facts.first_of_each_pair(screened).select(*bug_facts.PAIR, "bug_id", "component", "social")
+    return bug_facts.first_of_each_pair(screened, "bug_id", "component")
 
 
 def build_bug_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -84,7 +86,7 @@ def person_success_rates(spark: SparkSession, data_dir: str, target: str | None
     """Store the share of fixed bugs of every assignee and reporter, and read both tables back."""
     warehouse = Warehouse.open(spark, target)
     with warehouse.change() as change:
-        build.store_rates(change, BugTables.derived(Tracker.in_folder(spark, data_dir)).bugs)
+        build.store_rates(change, derived_tables(spark, data_dir).bugs)
     assignees, reporters = (
         warehouse.read(table).select(F.lit(role).alias("role"), "*").withColumnRenamed(f"{role}_id", "person_id")
         for role, table in build.RATE_TABLES.items()
@@ -94,10 +96,10 @@ def person_success_rates(spark: SparkSession, data_dir: str, target: str | None
 
 def all_closed_bug_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bugs table with every usable closed bug, not just the first of each assignee and reporter."""
-    facts = bug_facts.bug_facts(Tracker.in_folder(spark, data_dir)).where(bug_facts.counts_for_pair())
+    facts = bug_facts.bug_facts(Tracker.in_folder(spark, data_dir)).where(bug_facts.COUNTS_FOR_PAIR)
     facts = materialize(facts, "facts")
     social = facts.groupBy(*bug_facts.PAIR).agg(F.count("*").alias("social"))
-    usable = facts.where(bug_facts.has_activity() & bug_facts.has_snapshot())
+    usable = facts.where(bug_facts.IS_USABLE)
     dimensions = [rates.rate_dimension(rates.success_rates(usable, role), role) for role in rates.ROLES]
     enriched = lookup(usable, (social, bug_facts.PAIR), *dimensions)
     return enriched.select(*bug_facts.BUG_COLUMNS, *rates.RATE_COLUMNS)
@@ -108,13 +110,6 @@ def query_bug_tables(spark: SparkSession, data_dir: str, query: str = BUGS_WITH_
     return run_query(built_warehouse(spark, data_dir), query)
 
 
-def built_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> Warehouse:
-    """The warehouse at ``target``, holding a finished build from the tables in ``data_dir``."""
-    warehouse = Warehouse.open(spark, target)
-    build.build(Tracker.in_folder(spark, data_dir), warehouse, fingerprint(spark, data_dir))
-    return warehouse
-
-
 def _screened(facts: DataFrame, step: str, target: str | None) -> DataFrame:
     """Compute ``facts`` once, and store the rules that they break as ``quarantined_<step>``."""
     facts = materialize(facts, step)

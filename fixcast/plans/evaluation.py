@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from fixcast.functions.dates import utc_year
-from fixcast.functions.encoding import label
-from fixcast.jobs.bug_facts import PAIR
-from fixcast.jobs.features import FEATURES, FeatureSet
-from fixcast.jobs.track_record import with_past
-from fixcast.models import naive_bayes
-from fixcast.models.base import score_with
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fixcast.jobs import baselines, bug_facts, track_record
 from fixcast.operators import metrics
-from fixcast.operators.splitting import BUCKETS
-from fixcast.plans.features import derived_tables, feature_set
-from fixcast.plans.history import stored_closed_bugs
-from fixcast.session import concurrently
+from fixcast.plans.inputs import derived_tables, feature_set
 from fixcast.sources.prediction_files import read_prediction_files, write_prediction_files
 from fixcast.sources.scratch import materialize
+from fixcast.sources.tracker import Tracker
 from fixcast.sources.warehouse import Warehouse
 
 
 def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out bugs scored by either success rate and by naive Bayes: the marks to beat."""
-    return _baselines(spark, data_dir, "cv", "test").drop("product")
+    return baselines.scores(feature_set(spark, data_dir), "cv", "test").drop("product")
 
 
 def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +27,12 @@ def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95 percent bootstrap interval around each baseline's test accuracy."""
-    return metrics.accuracy_intervals(_baselines(spark, data_dir, "test"))
+    return metrics.accuracy_intervals(_test_scores(spark, data_dir))
 
 
 def confusion_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which products each baseline goes wrong on the test set, and in which direction."""
-    return metrics.confusion(_baselines(spark, data_dir, "test"), ["model", "product"])
+    return metrics.confusion(_test_scores(spark, data_dir), ["model", "product"])
 
 
 def decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +42,12 @@ def decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each baseline's exact ROC curve on the test set."""
-    return metrics.roc_points(_baselines(spark, data_dir, "test"))
+    return metrics.roc_points(_test_scores(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under each baseline's test ROC curve."""
-    return metrics.roc_auc(_baselines(spark, data_dir, "test"))
+    return metrics.roc_auc(_test_scores(spark, data_dir))
 
 
 def thinned_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,76 +57,28 @@ def thinned_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the baselines' test predictions in ``target`` in place of earlier ones, and read them back."""
-    scores = materialize(_baselines(spark, data_dir, "test"), "scores")
+    scores = materialize(_test_scores(spark, data_dir), "scores")
     accuracies = dict(metrics.accuracy_report(scores).select("model", "accuracy_text").collect())
     warehouse = Warehouse.open(spark, target)
     with warehouse.change() as change:
-        change.publish("predictions", lambda folder: write_prediction_files(scores, accuracies, folder))
+        change.publish("predictions", partial(write_prediction_files, scores, accuracies))
     return read_prediction_files(spark, warehouse.published("predictions"))
 
 
 def naive_bayes_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes accuracy with each quarter of the bugs held out in turn."""
-    rows = feature_set(spark, data_dir).standardised
-    train = rows.withColumn("fold", F.explode(F.lit(list(range(BUCKETS))))).where("fold != bucket")
-    models = naive_bayes.fit_each(train, FEATURES, "fold")
-    predicted = naive_bayes.predict_each(models, rows.withColumnRenamed("bucket", "fold"), "fold")
-    return metrics.accuracy(predicted, ["fold", "train_bugs"])
+    return baselines.cross_validation(feature_set(spark, data_dir))
 
 
 def leakage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many right naive Bayes predictions are owed to fitting rates and scaling on all bugs."""
-    tables = derived_tables(spark, data_dir)
+    return baselines.leakage_gap(derived_tables(spark, data_dir))
 
-    def scores(name: str, features: FeatureSet) -> DataFrame:
-        model = naive_bayes.fit(features.part("train"), FEATURES)
-        return score_with(model, features.part("cv", "test")).withColumn("fitted_on", F.lit(name))
 
-    leaky, honest = concurrently(
-        spark,
-        [
-            lambda: scores("all_rows", FeatureSet.fitted_on_all(tables)),
-            lambda: scores("train_only", FeatureSet.fitted_on_train(tables)),
-        ],
-    )
-    honestly = F.expr("max(if(fitted_on = 'train_only', correct, NULL))").over(Window.partitionBy("split"))
-    accuracies = metrics.accuracy(leaky.union(honest), ["fitted_on", "split"])
-    return accuracies.withColumn("extra_correct", F.col("correct") - honestly)
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes as it would have been used: each year's bugs predicted from those closed before it."""
+    return track_record.yearly_backtest(bug_facts.closed(Tracker.in_folder(spark, data_dir)))
 
 
-def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive Bayes as it would have been used: each year's bugs predicted from those closed before it.
-
-    The features are the track records that the people involved had when a bug was filed.
-    """
-    groups = {"assignee": ["assignee_id"], "reporter": ["reporter_id"], "pair": PAIR}
-    features = {
-        "assignee_rate": F.coalesce(F.try_divide("assignee.fixed", "assignee.bugs"), F.lit(0.5)),
-        "reporter_rate": F.coalesce(F.try_divide("reporter.fixed", "reporter.bugs"), F.lit(0.5)),
-        "past_social": F.col("pair.bugs"),
-    }
-    rows = with_past(stored_closed_bugs(spark, data_dir), groups).select(
-        utc_year(F.col("opening")).alias("opening_year"),
-        utc_year(F.col("closing")).alias("closing_year"),
-        label().alias("label"),
-        *[value.alias(name) for name, value in features.items()],
-    )
-    rows = materialize(rows, "track-records")
-    years = sorted(row.opening_year for row in rows.select("opening_year").distinct().collect())
-    train = rows.withColumn("year", F.explode(F.lit(years).cast("array<int>")))
-    models = naive_bayes.fit_each(train.where("closing_year < year AND opening_year != year"), features, "year")
-    predicted = naive_bayes.predict_each(models, rows, "opening_year")
-    return metrics.accuracy(predicted, ["opening_year", "train_bugs"])
-
-
-def _baselines(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
-    features = feature_set(spark, data_dir)
-    scores = {"Assignee Rate": F.col("assignee_rate"), "Reporter Rate": F.col("reporter_rate")}
-    if model := naive_bayes.fit(features.part("train"), FEATURES):
-        scores["Naive Bayes"] = F.round(model.probability(model.margin()), 6)
-    rates = features.raw.selectExpr("*", "success_assignee AS assignee_rate", "success_reporter AS reporter_rate")
-    entries = [F.struct(F.lit(name).alias("model"), score.alias("score")) for name, score in scores.items()]
-    held_out = features.scaler.apply(rates.where(F.col("split").isin(*splits)))
-    return held_out.select("*", F.inline(F.array(*entries))).selectExpr(
-        "model", "bug_id", "split", "label", "score", "int(score > 0.5) AS prediction", "product_name AS product"
-    )
+def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baselines.scores(feature_set(spark, data_dir), "test")

@@ -36,7 +36,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def fix_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fix rate and median time to close of all usable bugs: per component, per product and overall."""
     facts = bug_facts.bug_facts(Tracker.in_folder(spark, data_dir))
-    usable = facts.where(bug_facts.counts_for_pair() & bug_facts.has_activity() & bug_facts.has_snapshot())
+    usable = facts.where(bug_facts.IS_USABLE)
     by = ["level", "product", "component"]
     levels = usable.selectExpr(
         "stack(3, 'component', product, component, 'product', product, '', 'all', '', '') "

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from fixcast.functions.encoding import OS_FAMILIES, encode, first_keyword, label
 from fixcast.functions.outcomes import is_open
 from fixcast.jobs import bug_facts, dictionaries
-from fixcast.jobs.build import BugTables
 from fixcast.jobs.features import FEATURES, FeatureSet, feature_rows
 from fixcast.operators.splitting import with_exact_split, with_split
+from fixcast.plans.inputs import derived_tables, feature_set
 from fixcast.sources.scratch import materialize
 from fixcast.sources.tracker import Tracker, read_table
 
@@ -61,17 +61,9 @@ def os_family_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.withColumn("code", encode(F.col("keyword"), OS_FAMILIES, default=0))
 
 
-def derived_tables(spark: SparkSession, data_dir: str) -> BugTables:
-    return BugTables.derived(Tracker.in_folder(spark, data_dir))
-
-
-def feature_set(spark: SparkSession, data_dir: str) -> FeatureSet:
-    return FeatureSet.fitted_on_all(derived_tables(spark, data_dir))
-
-
 def _bugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return bug_facts.bug_rows(bug_facts.bug_facts(Tracker.in_folder(spark, data_dir)))
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _bugs(spark, data_dir).select("bug_id", label().alias("label"))
+    return _bugs(spark, data_dir).select("bug_id", label())

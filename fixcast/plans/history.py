@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixcast.functions import dates
-from fixcast.functions.text import ascii_lower, list_entries
+from fixcast.functions.text import ascii_lower
 from fixcast.jobs import bug_facts
 from fixcast.jobs.track_record import with_past
 from fixcast.operators.changelog import timed, value_intervals, values_as_of
 from fixcast.operators.skew import lookup
-from fixcast.sources.scratch import materialize
 from fixcast.sources.tracker import SINGLE_VALUE_LOGS, Tracker, read_table
 
 # Sketches of 2 ** 15 registers have a standard error of 0.6 percent.
@@ -20,34 +19,34 @@ _SKETCH_BITS = 15
 
 def past_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per closed bug, the bugs that its assignee and reporter had finished together when it was filed."""
-    return with_past(stored_closed_bugs(spark, data_dir), {"pair": bug_facts.PAIR}).selectExpr(
-        "bug_id", *bug_facts.PAIR, "pair.bugs AS past_social", "pair.fixed AS past_fixed", "pair.last_closing"
+    return with_past(bug_facts.closed(Tracker.in_folder(spark, data_dir)), ["pair"]).selectExpr(
+        "bug_id",
+        *bug_facts.PAIR,
+        "pair_bugs AS past_social",
+        "pair_fixed AS past_fixed",
+        "pair_last_closing AS last_closing",
     )
 
 
 def past_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per closed bug, its assignee's and its reporter's success rates as they stood when it was filed."""
-    roles = {"assignee": ["assignee_id"], "reporter": ["reporter_id"]}
-    return with_past(stored_closed_bugs(spark, data_dir), roles).selectExpr(
+    return with_past(bug_facts.closed(Tracker.in_folder(spark, data_dir)), ["assignee", "reporter"]).selectExpr(
         "bug_id",
-        "assignee.bugs AS assignee_bugs",
-        "try_divide(assignee.fixed, assignee.bugs) AS assignee_rate",
-        "reporter.bugs AS reporter_bugs",
-        "try_divide(reporter.fixed, reporter.bugs) AS reporter_rate",
+        "assignee_bugs",
+        "try_divide(assignee_fixed, assignee_bugs) AS assignee_rate",
+        "reporter_bugs",
+        "try_divide(reporter_fixed, reporter_bugs) AS reporter_rate",
     )
 
 
 def distinct_people_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bug's distinct assignees and watchers, and how many are both. ASCII case does not count."""
     logs = Tracker.in_folder(spark, data_dir).logs(["assigned_to_log", "cc_log"])
-    address = F.explode_outer(list_entries(ascii_lower(F.col("what")))).alias("address")
-    roles = (
-        logs.select("bug_id", "log_name", address)
-        .groupBy("bug_id", "address")
-        .agg(
-            F.expr("bool_or(address IS NOT NULL AND log_name = 'assigned_to_log') AS assigned"),
-            F.expr("bool_or(address IS NOT NULL AND log_name = 'cc_log') AS watching"),
-        )
+    pieces = logs.selectExpr("bug_id", "log_name", "explode_outer(split(what, ',')) AS piece")
+    addresses = pieces.withColumn("address", F.trim(ascii_lower(F.col("piece"))))
+    roles = addresses.groupBy("bug_id", "address").agg(
+        F.expr("bool_or(address != '' AND log_name = 'assigned_to_log') AS assigned"),
+        F.expr("bool_or(address != '' AND log_name = 'cc_log') AS watching"),
     )
     return roles.groupBy("bug_id").agg(
         F.count_if("assigned").alias("assignees"),
@@ -85,7 +84,8 @@ def bug_state_after_one_week(spark: SparkSession, data_dir: str, age: int = date
 def field_value_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs as validity intervals, in which any field can be looked up at any time."""
     logs = Tracker.in_folder(spark, data_dir).logs(SINGLE_VALUE_LOGS)
-    return value_intervals(logs, ["log_name", "bug_id"]).drop("next_value")
+    intervals = value_intervals(logs, ["bug_id", "log_name"])
+    return intervals.selectExpr("log_name", "bug_id", "interval_no", "value", "valid_from", "valid_to")
 
 
 def monthly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,3 @@ def monthly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.groupBy("month_start", "status").agg(
         F.sum("bugs").alias("bugs"), (F.sum(ages).cast("double") / F.sum("bugs")).alias("mean_age")
     )
-
-
-def stored_closed_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(bug_facts.closed(Tracker.in_folder(spark, data_dir)), "closed-bugs")

@@ -39,7 +39,7 @@ def collaboration_groups(spark: SparkSession, data_dir: str, min_shared_bugs: in
     """The groups of accounts that are linked, directly or through others, by repeatedly sharing bugs."""
     tracker = Tracker.in_folder(spark, data_dir)
     bugs = bug_facts.closed(tracker).join(bug_facts.components(tracker), "bug_id")
-    pairs = bugs.where(bug_facts.counts_for_pair()).groupBy(*bug_facts.PAIR).count()
+    pairs = bugs.where(bug_facts.COUNTS_FOR_PAIR).groupBy(*bug_facts.PAIR).count()
     strong = pairs.where(F.col("count") >= min_shared_bugs).where("assignee_id != reporter_id")
     links = strong.select(F.greatest(*bug_facts.PAIR).alias("source"), F.least(*bug_facts.PAIR).alias("target"))
     links = materialize(links.distinct(), "links")

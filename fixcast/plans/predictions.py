@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from fixcast.functions.encoding import label
 from fixcast.functions.outcomes import is_open
 from fixcast.jobs import analysis, bug_facts, triage, tuning
-from fixcast.jobs.features import FEATURES, FeatureSet
+from fixcast.jobs.features import FeatureSet
 from fixcast.models import naive_bayes
-from fixcast.models.base import Model, score_with
+from fixcast.models.base import Model, score_with, spread_for_scoring
 from fixcast.models.person_effects import fit_effects
-from fixcast.operators.skew import lookup, spread
+from fixcast.operators.skew import lookup
 from fixcast.operators.splitting import with_split
-from fixcast.plans.bug_tables import built_warehouse
-from fixcast.plans.features import feature_set
+from fixcast.plans.inputs import built_warehouse, feature_set
 from fixcast.session import small_frame
 from fixcast.sources.scratch import materialize
 from fixcast.sources.tracker import Tracker
@@ -53,15 +52,14 @@ def final_test_run(spark: SparkSession, data_dir: str, target: str | None = None
 
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gaussian naive Bayes model: each label's prior, and its mean and variance of each feature."""
-    model = naive_bayes.fit(feature_set(spark, data_dir).part("train"), FEATURES)
+    model = feature_set(spark, data_dir).naive_bayes()
     return small_frame(spark, model.parameters() if model else [], naive_bayes.PARAMETER_SCHEMA)
 
 
 def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian naive Bayes' probability and prediction for each held-out bug."""
     features = feature_set(spark, data_dir)
-    model = naive_bayes.fit(features.part("train"), FEATURES)
-    return score_with(model, features.part("cv", "test")).select(_PREDICTIONS)
+    return score_with(features.naive_bayes(), features.part("cv", "test")).select(_PREDICTIONS)
 
 
 def logistic_regression_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,4 +137,4 @@ def _fit(features: FeatureSet, name: str) -> Model | None:
 
 def _held_out(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     features = feature_set(spark, data_dir)
-    return score_with(_fit(features, name), spread(features.part("cv", "test"), "bug_id"))
+    return score_with(_fit(features, name), spread_for_scoring(features.part("cv", "test")))

@@ -24,13 +24,16 @@ FATES = ["open", "duplicate", "incomplete", "no_activity", "no_snapshot", "no_co
 def creation_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed bugs whose repeated filing rows would give several rows, and whether those disagree."""
     tracker = Tracker.in_folder(spark, data_dir)
-    repeated = bug_facts.filings(tracker).where(bug_facts.has_repeated_filing())
+    repeated = bug_facts.filings(tracker).where(bug_facts.HAS_REPEATED_FILING)
+    conflicts = [
+        f"({name} IS NOT NULL AND ({name}_nulls > 0 OR {name} != {name}_least))" for name in ("product", "os")
+    ]
     return repeated.join(bug_facts.closed(tracker), bug_facts.FILING).selectExpr(
         "bug_id",
         "product_rows",
         "os_rows",
         "product_rows * os_rows AS key_rows",
-        "product_conflict OR os_conflict AS conflicting",
+        f"{' OR '.join(conflicts)} AS conflicting",
     )
 
 
@@ -78,13 +81,11 @@ def bug_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     early = F.when(is_open(), 1).when(has_own_outcome(), 3).otherwise(2)
     reports = tracker.reports.groupBy(early.alias("step"), is_fixed("current_resolution").alias("fixed")).count()
 
-    late = (
-        F.when(~bug_facts.has_activity(), 4)
-        .when(~bug_facts.has_snapshot(), 5)
-        .when(~bug_facts.counts_for_pair(), 6)
-        .otherwise(7)
+    late = F.expr(
+        f"CASE WHEN NOT {bug_facts.HAS_ACTIVITY} THEN 4 WHEN NOT {bug_facts.HAS_SNAPSHOT} THEN 5 "
+        f"WHEN NOT {bug_facts.COUNTS_FOR_PAIR} THEN 6 ELSE 7 END"
     )
-    facts = materialize(bug_facts.bug_facts(tracker).where(bug_facts.is_complete()), "facts")
+    facts = materialize(bug_facts.bug_facts(tracker).where(bug_facts.IS_COMPLETE), "facts")
     closed = facts.groupBy(late.alias("step"), is_fixed().alias("fixed")).count()
     kept = bug_facts.bug_rows(facts).groupBy(is_fixed().alias("fixed")).count()
 

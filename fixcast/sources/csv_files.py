@@ -41,7 +41,7 @@ def read_export_files(spark: SparkSession, *folders: str) -> DataFrame:
     )
     lines = materialize(lines, "lines")
     blocks = lines.groupBy("file_id", "block").agg(F.min("position").alias("start"), F.count("*").alias("size"))
-    blocks = with_running(blocks, ["file_id"], "block", earlier=sum_before(F.col("size")))
+    blocks = with_running(blocks, ["file_id"], ["block"], earlier=sum_before("size"))
     return lookup(lines, (blocks, ["file_id", "block"])).selectExpr(
         "file_id", "earlier + position - start + 1 AS line_no", "source_table", "exported_at", "line"
     )

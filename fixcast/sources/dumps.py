@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixcast.functions.text import list_entries, parse_integer
+from fixcast.operators.skew import spread
 
 UPDATE_COLUMNS = ["dump_id", "update_no", "source_table", "bug_id", "what", "changed_at", "who"]
 
@@ -29,12 +30,13 @@ _XML_ENVELOPE = """
 _XML_OPTIONS = {"columnNameOfCorruptRecord": "broken", "ignoreSurroundingSpaces": "false"}
 # What may stand around an XML document's root: declarations, comments and white space.
 _XML_MISC = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+>)*+"
+_XML_DOCUMENT = rf"(?s)\A\uFEFF?{_XML_MISC}(<reports\b(?:.*</reports\s*>|[^<]*/>)){_XML_MISC}\z"
 
 
 def parse_dumps(dumps: DataFrame, dump_format: str) -> DataFrame:
     """Per dump of that format, its ``updates`` in document order; null if it is unreadable."""
     parse, updates = {"json": (_parse_json, _json_updates), "xml": (_parse_xml, _xml_updates)}[dump_format]
-    chosen = dumps.where(F.col("dump_format") == dump_format)
+    chosen = spread(dumps.where(F.col("dump_format") == dump_format), "dump_id", bytes_per_task=500_000)
     parsed = chosen.withColumn("document", parse(F.col("body")))
     return parsed.select("dump_id", "source_table", "dump_format", updates(F.col("document")).alias("updates"))
 
@@ -71,7 +73,7 @@ def _json_updates(document: Column) -> Column:
 
 
 def _parse_xml(body: Column) -> Column:
-    root = F.regexp_extract(body, rf"(?s)\A﻿?{_XML_MISC}(<reports\b(?:.*</reports\s*>|[^<]*/>)){_XML_MISC}\z", 1)
+    root = F.regexp_extract(body, _XML_DOCUMENT, 1)
     envelope = F.concat(F.lit("<body>"), root, F.lit("<ended>true</ended></body>"))
     return F.from_xml(envelope, _XML_ENVELOPE, _XML_OPTIONS)
 

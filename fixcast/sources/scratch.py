@@ -73,5 +73,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now with a reliable checkpoint, which keeps their order and any column type."""
     spark = rows.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(Scratch(spark, "checkpoints").path)
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return rows.checkpoint()

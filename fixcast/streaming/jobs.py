@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fixcast.functions.dates import week_start
 from fixcast.functions.outcomes import has_own_outcome
-from fixcast.jobs import load, merge, rates
+from fixcast.jobs import bug_facts, load, merge, rates
 from fixcast.operators.changelog import latest_change, timed
 from fixcast.sources.scratch import materialize
 from fixcast.sources.tracker import STORED_REPORTS, Tracker
@@ -52,12 +52,7 @@ def latest_resolution(streams: Tracker, warehouse: Warehouse) -> DataStreamWrite
 
 def activity_counts(streams: Tracker, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the assignment and watcher counts of each bug that has rows in both logs."""
-    bugs = streams.logs(["assigned_to_log", "cc_log"]).groupBy("bug_id")
-    counts = bugs.agg(
-        F.expr("count_if(log_name = 'assigned_to_log') AS assignments"),
-        F.expr("sum(if(log_name = 'cc_log', int(what IS NOT NULL), NULL)) - 1 AS cc"),
-    )
-    return _upserts(counts.where("assignments > 0 AND cc IS NOT NULL"), warehouse, ACTIVITY_COUNTS)
+    return _upserts(bug_facts.activity(streams), warehouse, ACTIVITY_COUNTS)
 
 
 def weekly_resolutions(streams: Tracker, warehouse: Warehouse) -> DataStreamWriter:

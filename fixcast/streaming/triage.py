@@ -33,7 +33,7 @@ def store_model(tracker: Tracker, warehouse: Warehouse) -> None:
     """Fit naive Bayes on the closed bugs, and store it with everything that scoring looks up."""
     spark, tables = warehouse.spark, BugTables.derived(tracker)
     features = FeatureSet.fitted_on_all(tables)
-    model, scaler = naive_bayes.fit(features.part("train"), FEATURES), features.scaler
+    model, scaler = features.naive_bayes(), features.scaler
     fitted = {
         PARAMETERS: model.parameters() if model else [],
         SCALING: [(name, scaler.means[name], scaler.deviations[name]) for name in FEATURES],

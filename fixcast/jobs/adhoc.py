@@ -7,26 +7,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from fixcast.errors import QueryError
-from fixcast.jobs.build import BugTables
+from fixcast.jobs.build import require_finished
 from fixcast.sources.scratch import checkpoint
 from fixcast.sources.warehouse import Warehouse
 
-_TABLES = (
-    "WITH bugs AS (SELECT * FROM {bugs}), assignees AS (SELECT * FROM {assignees}), "
-    "reporters AS (SELECT * FROM {reporters})"
-)
-
 
 def run_query(warehouse: Warehouse, query: str) -> DataFrame:
-    """The result of a query over ``bugs``, ``assignees`` and ``reporters``.
+    """The result of a query over ``bugs``, ``assignees``, ``reporters`` and the warehouse's other tables.
 
-    The names are visible to this query only, and a statement that would change anything does not
-    parse. The query runs at once, so that any failure is raised here, as a ``QueryError``.
+    The names are visible to this query only. It is run as a subquery, so a command such as ``DROP``
+    or ``INSERT`` does not parse. It runs at once, so that any failure is raised here, as a ``QueryError``.
     """
-    tables = BugTables.stored(warehouse)
+    require_finished(warehouse)
+    tables = {name: warehouse.read(table) for name, table in warehouse.tables().items()}
+    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     try:
-        result = warehouse.spark.sql(f"{_TABLES} (\n{body}\n)", **vars(tables))
-        return checkpoint(result)
+        return checkpoint(warehouse.spark.sql(f"WITH {names} (\n{body}\n)", **tables))
     except (PySparkException, Py4JJavaError) as error:
         raise QueryError(f"The query failed: {str(error).strip().splitlines()[0]}") from error

@@ -40,8 +40,7 @@ class BugTables:
     @classmethod
     def stored(cls, warehouse: Warehouse) -> BugTables:
         """The tables of a finished build."""
-        if finished_source(warehouse) is None:
-            raise MissingTableError(f"There is no finished build of the bug tables in {warehouse.path}.")
+        require_finished(warehouse)
         return _read(warehouse)
 
     @classmethod
@@ -69,6 +68,11 @@ def finished_source(warehouse: Warehouse) -> str | int | None:
     return progress["source"] if progress.get("done") == list(STAGES) else None
 
 
+def require_finished(warehouse: Warehouse) -> None:
+    if finished_source(warehouse) is None:
+        raise MissingTableError(f"There is no finished build of the bug tables in {warehouse.path}.")
+
+
 def mark_done(change: Change, source: str | int, stage: str = STAGES[-1]) -> None:
     """Note that the stages up to this one are done for ``source``."""
     change.mark("build", {"source": source, "done": list(STAGES[: STAGES.index(stage) + 1])})

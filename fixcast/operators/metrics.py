@@ -1,6 +1,6 @@
 """Measure classifiers from their scores.
 
-Scores are rows of ``model``, ``split``, ``label`` (0 or 1), ``score`` and ``prediction``.
+Scores are rows of ``model``, ``bug_id``, ``split``, ``label`` (0 or 1), ``score`` and ``prediction``.
 """
 
 from __future__ import annotations
@@ -69,6 +69,32 @@ def confusion(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return scores.groupBy(*by).agg(*counts).withColumns(ratios)
 
 
+def reliability(scores: DataFrame, bands: int = 10) -> DataFrame:
+    """Per model and ``band`` of scores, the mean score beside the share of label 1 that it promises."""
+    band = F.expr(f"int(least(floor(score * {bands}), {bands - 1})) AS band")
+    return scores.groupBy("model", band).agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(score) AS mean_score"),
+        F.expr("avg(label) AS fixed_share"),
+        F.expr("avg(pow(score - label, 2)) AS squared_error"),
+    )
+
+
+def paired_tests(scores: DataFrame, rival: str) -> DataFrame:
+    """McNemar's test of each other model against the model ``rival``, on the bugs that both scored.
+
+    A model ``wins`` where it alone is right. Beyond a ``z`` of 2 or -2, the difference is hardly noise.
+    """
+    verdicts = scores.selectExpr("model", "bug_id", "prediction = label AS is_right")
+    rivals = verdicts.where(F.col("model") == rival).selectExpr("bug_id", "is_right AS rival_is_right")
+    models = verdicts.where(F.col("model") != rival).join(rivals, "bug_id").groupBy("model")
+    return models.agg(
+        F.expr("count(*) AS n"),
+        F.expr("count_if(is_right AND NOT rival_is_right) AS wins"),
+        F.expr("count_if(rival_is_right AND NOT is_right) AS losses"),
+    ).selectExpr("*", "try_divide(wins - losses, sqrt(wins + losses)) AS z")
+
+
 def roc_points(scores: DataFrame) -> DataFrame:
     """Each model's exact ROC curve: the origin as ``point`` 0, then one point per distinct score."""
     point = F.expr(

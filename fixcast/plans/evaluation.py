@@ -30,6 +30,16 @@ def accuracy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy_intervals(_test_scores(spark, data_dir))
 
 
+def paired_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each other baseline really differs from the reporter's rate, judged bug by bug on the test set."""
+    return metrics.paired_tests(_test_scores(spark, data_dir), "Reporter Rate")
+
+
+def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the baselines' test scores can be read as chances: per tenth of the scale, how many got fixed."""
+    return metrics.reliability(_test_scores(spark, data_dir))
+
+
 def confusion_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which products each baseline goes wrong on the test set, and in which direction."""
     return metrics.confusion(_test_scores(spark, data_dir), ["model", "product"])

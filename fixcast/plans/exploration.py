@@ -33,6 +33,13 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.correlations(_stored_features(spark, data_dir))
 
 
+def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten features ranked by how strongly each goes with, or against, being fixed."""
+    with_label = feature_correlations(spark, data_dir).where("feature_a = 'label' AND feature_b != 'label'")
+    place = "row_number() OVER (PARTITION BY feature_a ORDER BY abs(r) DESC, feature_b) AS place"
+    return with_label.selectExpr("feature_b AS feature", "r", place)
+
+
 def fix_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fix rate and median time to close of all usable bugs: per component, per product and overall."""
     facts = bug_facts.bug_facts(Tracker.in_folder(spark, data_dir))

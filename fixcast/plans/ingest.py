@@ -1,6 +1,7 @@
 """From delivered CSV files and archived dumps to tables.
 
-Each query stores its results in the warehouse at ``target``, by default a temporary one.
+Each query stores its results in the warehouse at ``target``, by default a temporary one, in place
+of those of an earlier run.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fixcast.jobs import convert, load
 from fixcast.jobs.build import BugTables
+from fixcast.sources.csv_files import read_export_files
 from fixcast.sources.tracker import fingerprint, read_table
 from fixcast.sources.warehouse import Warehouse
 
@@ -24,16 +26,19 @@ def import_csv_exports(spark: SparkSession, data_dir: str, target: str | None =
     """Import the delivered files into a raw text table per source, quarantining unreadable lines."""
     warehouse = Warehouse.open(spark, target)
     with warehouse.change() as change:
+        change.clear(*load.IMPORTED_TABLES)
         load.import_lines(change, read_table(spark, data_dir, "export_lines"))
     return load.read_all(warehouse, load.RAW_TABLES).drop("exported_at")
 
 
 def load_typed_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the delivered files into a typed table per source, setting aside unreadable ids and times."""
-    warehouse = Warehouse.open(spark, target)
-    with warehouse.change() as change:
-        load.load_lines(change, read_table(spark, data_dir, "export_lines"))
-    return load.read_all(warehouse, load.TYPED_TABLES)
+    return _loaded(read_table(spark, data_dir, "export_lines"), Warehouse.open(spark, target))
+
+
+def unusable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: the delivered lines that it would set aside, and why."""
+    return load.unusable_lines(read_table(spark, data_dir, "export_lines"))
 
 
 def convert_json_dumps(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -52,3 +57,19 @@ def clean_cc_lists(spark: SparkSession, data_dir: str, target: str | None = None
     """Rewrite the dumped watcher history as CSV files with one address per row."""
     dumps = read_table(spark, data_dir, "history_dumps")
     return convert.clean_watchers(dumps, Warehouse.open(spark, target))
+
+
+def import_converted_dumps(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Convert all dumps to CSV files, load those files from disk, and return the typed changes."""
+    dumps, warehouse = read_table(spark, data_dir, "history_dumps"), Warehouse.open(spark, target)
+    for dump_format in convert.FORMATS:
+        convert.convert_dumps(dumps, dump_format, warehouse)
+    lines = read_export_files(spark, *[warehouse.published(f"{name}_dumps") for name in convert.FORMATS])
+    return _loaded(lines, warehouse).select("source_table", "bug_id", "what", "changed_at", "who")
+
+
+def _loaded(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    with warehouse.change() as change:
+        change.clear(*load.LOADED_TABLES)
+        load.load_lines(change, lines)
+    return load.read_all(warehouse, load.TYPED_TABLES)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fixcast.functions.outcomes import has_own_outcome, is_fixed, is_open
 from fixcast.jobs import bug_facts
-from fixcast.jobs.build import BugTables
+from fixcast.jobs.build import QUARANTINED_BUGS, BugTables
 from fixcast.operators.changelog import timed
-from fixcast.operators.constraints import missing_parents
+from fixcast.operators.constraints import audit, missing_parents
 from fixcast.operators.profile import profile
 from fixcast.operators.skew import lookup
+from fixcast.plans.inputs import built_warehouse
 from fixcast.sources.scratch import materialize
 from fixcast.sources.tracker import LOGS, Tracker
 
@@ -48,6 +49,16 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return bug_facts.violations(facts).where("rule = 'not_null'").drop("rule")
 
 
+def quarantined_bugs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The bugs that the build set aside, with each column and rule that they break."""
+    return built_warehouse(spark, data_dir, target).read(QUARANTINED_BUGS)
+
+
+def bug_table_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The size of each stored bug table, and its repeated keys, rows with nulls and missing keys."""
+    return audit(BugTables.stored(built_warehouse(spark, data_dir, target)).constraints())
+
+
 def accounts_without_rates(tables: BugTables) -> DataFrame:
     """The accounts that bugs refer to but that the rate table of their role lacks."""
     assignees, reporters = (
@@ -126,6 +137,20 @@ def report_log_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return mismatches("status").union(mismatches("resolution"))
 
 
+def overturned_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How final a fresh label is: per first resolution, the outcomes that the bugs ended with, and how much later."""
+    tracker = Tracker.in_folder(spark, data_dir)
+    verdicts = timed(tracker.table("resolution_log")).where("what != ''")
+    first = verdicts.groupBy("bug_id").agg(F.expr("min(struct(changed_at, what)) AS first"))
+    return (
+        bug_facts.closed(tracker)
+        .join(first, "bug_id")
+        .groupBy(F.expr("first.what AS first_resolution"), "outcome")
+        .agg(F.expr("count(*) AS bugs"), F.expr("avg(closing - first.changed_at) AS mean_delay"))
+        .withColumn("share", F.expr("bugs / sum(bugs) OVER (PARTITION BY first_resolution)"))
+    )
+
+
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, nulls, empty texts, distinct values and lengths of every column of the reports and logs."""
     tracker = Tracker.in_folder(spark, data_dir)

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ class Warehouse:
     def has(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 
-    def mark(self, name: str, default=None):
+    def mark(self, name: str, default: Any = None) -> Any:
         return self._state["marks"].get(name, default)
 
     def published(self, name: str) -> str:
@@ -89,6 +90,7 @@ class Warehouse:
         return f"{self.path}/{self._state['published'][name]}"
 
     def read(self, table: Table) -> DataFrame:
+        """The table's rows. They stay readable whatever is committed later."""
         entry = self._entry(table)
         rows = self._scan(table.schema, entry["rows"], entry["linked"])
         if not entry["upserts"]:
@@ -142,18 +144,27 @@ class Change:
         self.writes: list[Callable[[], None]] = []
 
     def create(self, *tables: Table) -> None:
+        """Create the tables that do not exist yet."""
         for table in tables:
             self._entry(table)
 
-    def mark(self, name: str, value) -> None:
+    def clear(self, *tables: Table) -> None:
+        """Start the tables afresh, without rows."""
+        for table in tables:
+            self._entry(table).update(linked=[], rows=[], upserts=[])
+
+    def mark(self, name: str, value: Any) -> None:
+        """Store a JSON value with this commit, such as how far a job has come."""
         self.state["marks"][name] = value
 
     def clone(self, table: Table, path: str) -> None:
         """Start ``table`` as a copy of the Parquet data at ``path``, sharing its unchanging files."""
-        self._entry(table).update(linked=[path], rows=[], upserts=[])
+        self.clear(table)
+        self._entry(table)["linked"].append(path)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._entry(table).update(linked=[], rows=[self._write(table, table.conform(rows))], upserts=[])
+        self.clear(table)
+        self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame, by_position: bool = False) -> None:
         """Add rows, matching their columns to the table's by name or by position."""

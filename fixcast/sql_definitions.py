@@ -14,6 +14,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def definition_names() -> list[str]:
+    return sorted(_FILES)
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement over the tracker's tables that computes ``name``."""
     return with_definitions([name], f"SELECT * FROM {name}")

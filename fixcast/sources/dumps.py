@@ -79,14 +79,12 @@ def _parse_xml(body: Column) -> Column:
 
 
 def _xml_updates(document: Column) -> Column:
-    texts = _flatten(F.get(document["reports"], 0)["report"], "_id", "update")
-
-    def is_readable(update: Column) -> Column:
-        numbers = F.array(update["bug_id"], update["changed_at"], update["who"])
-        return F.forall(numbers, lambda text: text.isNull() | parse_integer(text).isNotNull())
-
+    reports = F.coalesce(F.get(document["reports"], 0)["report"], F.array())
+    texts = _flatten(reports, "_id", "update")
+    numbers = F.concat(reports["_id"], texts["changed_at"], texts["who"])
+    are_readable = F.forall(numbers, lambda text: text.isNull() | parse_integer(text).isNotNull())
     typed = texts.cast("array<struct<bug_id: bigint, what: string, changed_at: bigint, who: bigint>>")
-    return F.when(_is_whole(document, "reports") & F.forall(texts, is_readable), typed)
+    return F.when(_is_whole(document, "reports") & are_readable, typed)
 
 
 def _is_whole(document: Column, root: str) -> Column:

@@ -28,13 +28,14 @@ _IDS_PER_PARTITION = 2**33
 def write_prediction_files(scores: DataFrame, accuracy_texts: Mapping[str, str], folder: str) -> None:
     """Write ``<Model>Predictions.out`` under ``folder`` for each model in ``accuracy_texts``.
 
-    Every task writes one file and puts the header before its first row, so the rows need no shuffle.
+    Every task writes one range of ids to one file, and puts the header before its first row.
     """
 
     def write(model: str, accuracy: str) -> None:
         is_first = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
         header = F.when(is_first, f"{_ACCURACY}{accuracy}\n{_COLUMNS}\n").otherwise("")
-        lines = scores.where(F.col("model") == model).select(F.concat(header, "bug_id", F.lit(","), "prediction"))
+        predictions = scores.where(F.col("model") == model).repartitionByRange("bug_id").sortWithinPartitions("bug_id")
+        lines = predictions.select(F.concat(header, "bug_id", F.lit(","), "prediction"))
         lines.write.option("maxRecordsPerFile", 0).text(f"{folder}/{model.replace(' ', '')}{_SUFFIX}")
 
     Folder(scores.sparkSession, folder).create()

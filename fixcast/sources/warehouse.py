@@ -189,7 +189,7 @@ class Change:
 
         ``rows`` holds each key at most once. Only they are written, not the whole table.
         """
-        flagged = rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
+        flagged = rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted.eqNullSafe(True))
         changes = table.conform(flagged, "_deleted", f"{self.before.version + 1}L AS _version")
         entry = self._entry(table)
         if len(entry["upserts"]) < MAX_PENDING_UPSERTS:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from fixcast.session import build_session
+from fixcast.session import build_session, small_frame
+from fixcast.sources.files import Folder
 from fixcast.sources.tracker import SCHEMAS
 from fixcast.sql_definitions import sql_definition
 
@@ -57,6 +61,13 @@ def running(
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def stopping_at_commit() -> Iterator[None]:
+    """Expect the block to write its files and then be stopped, just before they become visible."""
+    with patch.object(Folder, "publish_text", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
 def selected_names(request) -> list[str]:
     """The ``name`` parameters of the tests in this run that use the requesting fixture."""
     return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
@@ -108,6 +119,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same, found, wanted)), f"{doubles_last}: {found} instead of {wanted}"
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """What a column function gives for each of the values."""
+    frame = small_frame(spark, zip(values), f"value {kind}")
+    return [row[0] for row in frame.select(function(frame.value)).collect()]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
     """The area under the ROC curve, by comparing every label 1 row with every label 0 row."""
     scores, labels = np.asarray(scores), np.asarray(labels)

@@ -2,106 +2,111 @@
 
 The model is a logistic regression with one coefficient per account and role, which minimises the
 summed log loss plus half the squared effects. The number of accounts grows with the data, so the
-effects are only held as one vector while they are few; beyond that they stay a table.
+effects are tables and never one vector. Given the assignees' effects, every reporter can take a
+Newton step of their own, and the other way about; the two roles take turns until no gradient is left.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixcast.errors import ConvergenceError
-from fixcast.models.base import logistic
-from fixcast.models.linear import LogisticRegression
 from fixcast.operators.skew import find_hot_keys, salted_join
 from fixcast.session import small_frame
 from fixcast.sources.scratch import Scratch
 
-MAX_ACCOUNTS_IN_A_VECTOR = 1_000_000
-_EFFECTS = "role string, person_id bigint, effect double"
-_ROLES = "stack(2, 'reporter', reporter_id, 'assignee', assignee_id) AS (role, person_id)"
+_ROLES = ("reporter", "assignee")
+_RESULT = "role string, person_id bigint, bugs bigint, effect double, intercept double"
 # The penalty makes the Hessian diagonally dominant by 1, so no effect is off by much more than
 # the largest gradient.
-_MAX_GRADIENT, _MAX_SWEEPS = 0.005, 1000
+_MAX_GRADIENT, _MAX_SWEEPS = 0.005, 2000
 
 
-def fit_effects(bugs: DataFrame, max_vector_size: int = MAX_ACCOUNTS_IN_A_VECTOR) -> DataFrame:
+@dataclass(frozen=True)
+class _Step:
+    """One role's stored ``accounts`` before a step, their ``effects`` after it, and what goes to the intercept."""
+
+    accounts: DataFrame
+    effects: DataFrame
+    shift: float
+    steepest: float
+    folder: Scratch
+
+
+def fit_effects(bugs: DataFrame) -> DataFrame:
     """Per ``role`` and ``person_id``: its ``bugs``, its ``effect`` and the common ``intercept``.
 
     ``bugs`` has ``reporter_id``, ``assignee_id`` and ``label``. Without both labels there are no rows.
     """
-    scratch = Scratch(bugs.sparkSession, "effects")
-    pairs, totals = scratch.keep_measured(
+    pairs, totals = Scratch(bugs.sparkSession, "pairs").keep_measured(
         bugs.groupBy("reporter_id", "assignee_id").agg(F.count("*").alias("bugs"), F.sum("label").alias("fixed")),
         bugs=F.sum("bugs"),
         fixed=F.sum("fixed"),
     )
-    people = pairs.selectExpr(_ROLES, "bugs").groupBy("role", "person_id").agg(F.sum("bugs").alias("bugs"))
     if not totals["fixed"] or totals["fixed"] == totals["bugs"]:
-        effects, intercept = small_frame(bugs.sparkSession, [], _EFFECTS), 0.0
-    elif (accounts := people.count()) <= max_vector_size:
-        effects, intercept = _fit_as_vector(pairs, totals["bugs"], accounts)
-    else:
-        effects, intercept = _fit_as_tables(pairs, math.log(totals["fixed"] / (totals["bugs"] - totals["fixed"])))
-    return people.join(effects, ["role", "person_id"]).withColumn("intercept", F.lit(intercept))
-
-
-def _fit_as_vector(pairs: DataFrame, bugs: int, accounts: int) -> tuple[DataFrame, float]:
-    """MLlib's L-BFGS on one-hot accounts, with each pair's bugs as two weighted rows."""
-    rows = pairs.selectExpr(
-        "array('reporter ' || reporter_id, 'assignee ' || assignee_id) AS accounts",
-        "stack(2, 1, fixed, 0, bugs - fixed) AS (label, weight)",
-    ).where("weight > 0")
-    encoder = CountVectorizer(inputCol="accounts", outputCol="features", vocabSize=accounts).fit(rows)
-    fitted = LogisticRegression().estimator(bugs).setWeightCol("weight").fit(encoder.transform(rows))
-    coefficients = zip(map(str.split, encoder.vocabulary), fitted.coefficients.toArray().tolist(), strict=True)
-    effects = [(role, int(person), effect) for (role, person), effect in coefficients]
-    return small_frame(pairs.sparkSession, effects, _EFFECTS), fitted.intercept
-
-
-def _fit_as_tables(pairs: DataFrame, intercept: float) -> tuple[DataFrame, float]:
-    """Newton steps for all reporters, then for all assignees, until no gradient is left.
-
-    The intercept moves with each step. An assignee's step allows for how its reporters will react
-    (the diagonal of the Schur complement); without that, a pair that mostly works with each other
-    would take as many sweeps as it has bugs.
-    """
-    roles = ("reporter", "assignee")
-    hot = {role: find_hot_keys(pairs, [f"{role}_id"]) for role in roles}
-    effects = {role: pairs.select(f"{role}_id").distinct().withColumn(role, F.lit(0.0)) for role in roles}
-    folders: dict[str, Scratch] = {}
+        return small_frame(bugs.sparkSession, [], _RESULT)
+
+    intercept = math.log(totals["fixed"] / (totals["bugs"] - totals["fixed"]))
+    hot = {role: find_hot_keys(pairs, [f"{role}_id"]) for role in _ROLES}
+    steps: dict[str, _Step] = {}
+
+    def with_effects(rows: DataFrame, role: str) -> DataFrame:
+        if role in steps:
+            return salted_join(rows, steps[role].effects, hot[role])
+        return rows.selectExpr("*", f"0D AS {role}_effect", f"0D AS {role}_boost", f"0 AS {role}_streak")
+
     for _ in range(_MAX_SWEEPS):
-        steepest = 0.0
-        for role in roles:
-            joined = salted_join(pairs, effects["reporter"], hot["reporter"])
-            joined = salted_join(joined, effects["assignee"].drop("curvature"), hot["assignee"])
-            folder = Scratch(pairs.sparkSession, "effects")
-            effects[role], shift, gradient = _newton_step(joined, role, intercept, folder)
-            intercept, steepest = intercept + shift, max(steepest, gradient)
-            if role in folders:
-                folders[role].remove()
-            folders[role] = folder
-        if steepest <= _MAX_GRADIENT:
-            reporters, assignees = (effects[role].select(F.lit(role), f"{role}_id", role) for role in roles)
-            return reporters.union(assignees).toDF("role", "person_id", "effect"), intercept
+        for role in _ROLES:
+            superseded = steps.get(role)
+            steps[role] = _newton_step(with_effects(with_effects(pairs, "reporter"), "assignee"), role, intercept)
+            if superseded:
+                superseded.folder.remove()
+            if role == "assignee" and all(step.steepest <= _MAX_GRADIENT for step in steps.values()):
+                reporters, assignees = (
+                    step.accounts.selectExpr(f"'{name}' AS role", "person_id", "bugs", "effect")
+                    for name, step in steps.items()
+                )
+                return reporters.union(assignees).withColumn("intercept", F.lit(intercept))
+            intercept += steps[role].shift
     raise ConvergenceError(f"The person effects did not settle in {_MAX_SWEEPS} sweeps.")
 
 
-def _newton_step(pairs: DataFrame, role: str, intercept: float, folder: Scratch) -> tuple[DataFrame, float, float]:
-    """One role's new effects, the intercept's shift, and the largest gradient before the step."""
-    chance = logistic(F.col("reporter") + F.col("assignee") + intercept)
-    weight = F.col("bugs") * chance * (1 - chance)
-    if role == "assignee":
-        weight *= F.greatest(1 - weight / F.col("curvature"), F.lit(0.0))
-    effect, gradient, curvature = F.col(role), F.col("gradient"), F.col("curvature")
-    accounts = pairs.groupBy(f"{role}_id").agg(
-        F.max(role).alias(role),
-        (F.sum(F.col("bugs") * chance - F.col("fixed")) + F.max(role)).alias("gradient"),
-        (F.sum(weight) + 1).alias("curvature"),
+def _newton_step(pairs: DataFrame, role: str, intercept: float) -> _Step:
+    """Move each account of one role by at most 1, and hand their mean effect to the intercept.
+
+    A circle that works only among itself would creep, because its two roles keep undoing each other.
+    So an assignee whose steps keep their direction gathers momentum (Nesterov, 1983), as a ``boost``.
+    """
+    chance = f"1 / (1 + exp(-reporter_effect - assignee_effect - {intercept!r}D)) AS chance"
+    sums = (
+        pairs.selectExpr("*", chance, f"{role}_id AS person_id")
+        .groupBy("person_id")
+        .agg(
+            F.expr("sum(bugs) AS bugs"),
+            F.expr(f"sum(bugs * chance - fixed) + max({role}_effect) AS gradient"),
+            F.expr("sum(bugs * chance * (1 - chance)) + 1 AS curvature"),
+            *[F.expr(f"max({role}_{name}) AS {name}") for name in ("effect", "boost", "streak")],
+        )
+        .selectExpr("*", "greatest(-1, least(1, -gradient / curvature)) AS step")
+    )
+    keeps_direction = "step * (step + boost) > 0" if role == "assignee" else "false"
+    boosted = "greatest(-1, least(1, step + streak / (streak + 3) * (step + boost)))"
+    moves = sums.selectExpr(
+        "*", f"if({keeps_direction}, {boosted}, step) AS move", f"if({keeps_direction}, streak + 1, 0) AS next_streak"
+    )
+
+    folder = Scratch(pairs.sparkSession, "effects")
+    accounts, found = folder.keep_measured(
+        moves, mean=F.expr("avg(effect + move)"), steepest=F.expr("max(abs(gradient))")
+    )
+    effects = accounts.selectExpr(
+        f"person_id AS {role}_id",
+        f"effect + move - {found['mean']!r}D AS {role}_effect",
+        f"move - step AS {role}_boost",
+        f"next_streak AS {role}_streak",
     )
-    moved = effect - F.greatest(F.least(gradient / curvature, F.lit(1.0)), F.lit(-1.0))
-    accounts, found = folder.keep_measured(accounts, mean=F.avg(moved), steepest=F.max(F.abs(gradient)))
-    return accounts.select(f"{role}_id", (moved - found["mean"]).alias(role), curvature), found["mean"], found["steepest"]
+    return _Step(accounts, effects, found["mean"], found["steepest"], folder)

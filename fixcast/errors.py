@@ -6,7 +6,7 @@ class FixcastError(Exception):
 
 
 class MissingTableError(FixcastError):
-    """A table is not in the warehouse, or its build has not finished."""
+    """A table does not exist, or its build has not finished."""
 
 
 class ConstraintError(FixcastError):

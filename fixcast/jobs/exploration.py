@@ -21,12 +21,8 @@ def outliers(features: DataFrame) -> DataFrame:
 
 def approximate_quartiles(features: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """Each column's quartiles from mergeable sketches: one scan, and no shuffle of values."""
-    shares = list(quantiles.QUARTILES.values())
-    sketches = [
-        F.percentile_approx(F.col(name).cast("double"), shares, round(1 / rank_error)).alias(name)
-        for name in DESCRIBED
-    ]
-    columns = features.agg(F.count("*").alias("n"), *sketches).unpivot("n", DESCRIBED, "feature", "quartiles")
+    sketch = F.percentile_approx("value", list(quantiles.QUARTILES.values()), round(1 / rank_error))
+    columns = _long_form(features).groupBy("feature").agg(F.count("*").alias("n"), sketch.alias("quartiles"))
     numbered = columns.select("feature", "n", F.posexplode("quartiles").alias("index", "value"))
     return numbered.selectExpr("feature", "index + 1 AS quartile", "n", "value")
 

@@ -13,8 +13,8 @@ from fixcast.operators.changelog import timed, value_intervals, values_as_of
 from fixcast.operators.skew import lookup
 from fixcast.sources.tracker import SINGLE_VALUE_LOGS, Tracker, read_table
 
-# Sketches of 2 ** 15 registers have a standard error of 0.6 percent.
-_SKETCH_BITS = 15
+# Sketches of 2 ** 14 registers have a standard error of 0.8 percent.
+_SKETCH_BITS = 14
 
 
 def past_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:

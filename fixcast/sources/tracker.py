@@ -6,9 +6,10 @@ import hashlib
 from collections.abc import Callable, Iterable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fixcast.errors import MissingTableError
 from fixcast.sources.files import Folder
 from fixcast.sources.warehouse import Table, Warehouse
 
@@ -55,7 +56,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of ``data_dir``, which is one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingTableError(f"There is no table {name} in {data_dir}.") from error
+        raise
 
 
 def fingerprint(spark: SparkSession, data_dir: str) -> str:
@@ -84,5 +90,5 @@ class Tracker:
 
     def logs(self, names: Iterable[str] = LOGS) -> DataFrame:
         """Several logs as one, with each row's table in ``log_name``."""
-        named = [self.table(name).select(F.lit(name).alias("log_name"), "*") for name in names]
+        named = [self.table(name).selectExpr(f"'{name}' AS log_name", "*") for name in names]
         return reduce(DataFrame.unionByName, named)

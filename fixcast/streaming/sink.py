@@ -20,6 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# A stream that stops once it has caught up tidies and releases its state with each batch.
+_CATCH_UP_SETTINGS = {**_STATE_SETTINGS, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def into_warehouse(
@@ -46,8 +48,11 @@ def into_warehouse(
 
 def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     """Start a stream. It runs at the interval ``every``, or else stops once it has caught up."""
-    with _defaults(spark, _STATE_SETTINGS):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    if every:
+        with _defaults(spark, _STATE_SETTINGS):
+            return writer.trigger(processingTime=every).start()
+    with _defaults(spark, _CATCH_UP_SETTINGS):
+        return writer.trigger(availableNow=True).start()
 
 
 @contextmanager

@@ -23,6 +23,12 @@ from fixcast.sources.tracker import SCHEMAS
 from fixcast.sql_definitions import sql_definition
 
 LARGE_TABLE_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.fixcast.hotKeyRows": "12"}
+# Iterations over a few rows spend their time on planning and compiling, which these settings shorten.
+MANY_SHORT_JOBS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+}
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string()}
 
 

@@ -39,6 +39,8 @@ def test_a_build_is_done_once_and_then_analysed(tiny_dir, tmp_path, capsys):
 def test_missing_tables_end_with_a_message_and_status_one(tmp_path, capsys):
     assert main(["analyse", str(tmp_path)]) == 1
     assert "no finished build" in capsys.readouterr().err
+    assert main(["run", "closed_bugs", str(tmp_path)]) == 1
+    assert "no table bug_reports" in capsys.readouterr().err
 
 
 def test_named_queries_are_listed_and_run(spark, tiny_dir, tmp_path, capsys):

@@ -16,8 +16,7 @@ from fixcast.session import build_session
 from fixcast.sources.csv_files import read_export_files
 from fixcast.sources.tracker import Tracker, fingerprint
 from fixcast.sources.warehouse import Warehouse
-from fixcast.streaming import jobs, sink, triage
-from fixcast.streaming.landing import landing_streams
+from fixcast.streaming import jobs, landing, triage
 
 STREAM_JOBS = {
     "csv_ingest": jobs.csv_ingest,
@@ -76,8 +75,7 @@ def _stream(options: argparse.Namespace) -> None:
         merge.copy_tracker(warehouse, options.data_dir)
     if options.data_dir and options.job == "triage_scores":
         triage.store_model(Tracker.in_folder(warehouse.spark, options.data_dir), warehouse)
-    writer = STREAM_JOBS[options.job](landing_streams(warehouse.spark, options.landing), warehouse)
-    sink.start(warehouse.spark, writer, options.every).awaitTermination()
+    landing.start(STREAM_JOBS[options.job], options.landing, warehouse, options.every).awaitTermination()
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -115,14 +113,14 @@ def _parser() -> argparse.ArgumentParser:
     command(_sql, stored, emitted).add_argument("query")
 
     analyse = command(_analyse, stored)
-    analyse.add_argument("-c", "--calibration", action="store_true", help="judge on the cross-validation quarter")
+    analyse.add_argument("-c", "--calibration", action="store_true", help="score the cross-validation quarter")
     analyse.add_argument("-e", "--explore", action="store_true", help="store box-plot numbers and correlations")
     analyse.add_argument("--fit-on-train", action="store_true", help="keep held-out labels out of the features")
 
     stream = command(_stream, stored)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("landing", help="the folder with one subfolder of Parquet files per table")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up once")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--data-dir", help="the tracker's tables, from which success_rates and triage_scores start")
 
     run = command(_run, emitted)

@@ -19,8 +19,9 @@ from fixcast.session import concurrently
 def scores(features: FeatureSet, *splits: str) -> DataFrame:
     """The bugs of these splits, with their ``product``, scored by either success rate and by naive Bayes."""
     held_out = features.raw.where(F.col("split").isin(*splits))
-    rows = features.scaler.apply(held_out.selectExpr("*", "success_assignee AS assignee", "success_reporter AS reporter"))
-    baselines = ["'Assignee Rate', assignee", "'Reporter Rate', reporter"]
+    with_rates = held_out.selectExpr("*", "success_assignee AS assignee_rate", "success_reporter AS reporter_rate")
+    rows = features.scaler.apply(with_rates)
+    baselines = ["'Assignee Rate', assignee_rate", "'Reporter Rate', reporter_rate"]
     if model := features.naive_bayes():
         rows = rows.withColumn("probability", model.probability(model.margin()))
         baselines.append("'Naive Bayes', round(probability, 6)")

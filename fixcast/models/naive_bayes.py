@@ -100,9 +100,8 @@ def predict_each(models: Mapping[int, NaiveBayesModel | None], rows: DataFrame,
     example = next(iter(models.values()))
     constants = [f"_model.constants[{index}]" for index in range(len(example.constants()))]
     known = rows.selectExpr("*", f"try_element_at(map({', '.join(entries)}), {group}) AS _model")
-    return known.where("_model IS NOT NULL").selectExpr(
-        *rows.columns, f"int({_log_odds(list(example.normals), constants)} > 0) AS prediction", "_model.size AS train_bugs"
-    )
+    prediction = f"int({_log_odds(list(example.normals), constants)} > 0) AS prediction"
+    return known.where("_model IS NOT NULL").selectExpr(*rows.columns, prediction, "_model.size AS train_bugs")
 
 
 def _log_odds(features: Sequence[str], constants: Sequence[str]) -> str:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fixcast.operators.skew import HotKeys, probe, sized
+from fixcast.operators.skew import HotKeys, fits_one_task, probe, sized
 
 
 @dataclass(frozen=True)
@@ -124,8 +124,8 @@ class GroupOrder:
 
 
 def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
-    """Store ``rows`` unless they are small, plan their ranges, and add the running values."""
-    rows = sized(rows)
+    """Store ``rows`` unless they are few, plan their ranges, and add the running values."""
+    rows = sized(rows, fits_one_task)
     return GroupOrder.planned(rows, by, order).add(rows, **values)
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixcast.operators.ordered import GroupOrder, sum_before, sum_overall
-from fixcast.operators.skew import lookup, sized
+from fixcast.operators.skew import fits_one_task, lookup, sized
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def value_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``count`` of each non-null ``value`` per group, stored unless it is small."""
-    return sized(rows.where("value IS NOT NULL").groupBy(*by, "value").count())
+    return sized(rows.where("value IS NOT NULL").groupBy(*by, "value").count(), fits_one_task)
 
 
 def exact_quantiles(

@@ -7,7 +7,7 @@ here choose a plan from measured sizes; the choice never affects which rows come
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +23,7 @@ HOT_KEY_ROWS = "spark.fixcast.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_PIECES = 16_384
 _PROBES_PER_PIECE = 100
+_MIN_BYTES_PER_ROW = 8
 # With this many bytes per core, a scan has enough row groups to keep all cores busy.
 _AMPLE_BYTES_PER_CORE = 32 * 2**20
 
@@ -37,9 +38,14 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def sized(rows: DataFrame) -> DataFrame:
-    """``rows`` if they are known to be small; else a stored copy, whose true size is known."""
-    return rows if is_small(rows) else materialize(rows, "sized")
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows take too few bytes to hold a hot key."""
+    return estimated_bytes(rows) <= _hot_key_rows(rows) * _MIN_BYTES_PER_ROW
+
+
+def sized(rows: DataFrame, is_small_enough: Callable[[DataFrame], bool] = is_small) -> DataFrame:
+    """``rows`` if they are known to be small enough; else a stored copy, whose true size is known."""
+    return rows if is_small_enough(rows) else materialize(rows, "sized")
 
 
 def spread(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
@@ -55,10 +61,10 @@ def probe(rows: DataFrame) -> tuple[DataFrame, int] | None:
 
     Range partitioning plans in the same way. None if all the rows are few enough for one task.
     """
-    if is_small(rows):
+    if fits_one_task(rows):
         return None
     size = rows.count()
-    piece = max(int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))), size // MAX_PIECES)
+    piece = max(_hot_key_rows(rows), size // MAX_PIECES)
     probes = min(piece, _PROBES_PER_PIECE)
     return (rows.sample(probes / piece, seed=0), probes) if size > piece else None
 
@@ -89,7 +95,7 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """The keys that hold more than one piece of ``rows``. There can be no more than ``MAX_PIECES``."""
+    """The keys that hold more than one piece of ``rows``. There are at most about ``MAX_PIECES``."""
     probed = probe(rows.select(*columns))
     if not probed:
         return HotKeys(columns, {})
@@ -127,3 +133,7 @@ def lookup(facts: DataFrame, *dimensions: tuple[DataFrame, str | Sequence[str]],
         else:
             joined = salted_join(joined, table, find_hot_keys(facts, columns), how)
     return joined
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))

@@ -20,6 +20,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(self / name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         return sorted(entry.getPath().getName() for entry in self._entries())
@@ -57,8 +60,7 @@ class Folder:
 
     def receive(self, source: str, name: str) -> None:
         """Move ``source`` into this folder in one step. An existing entry is never replaced."""
-        target = self._hadoop_path(self / name)
-        if self._fs.exists(target) or not self._fs.rename(self._hadoop_path(source), target):
+        if self.has(name) or not self._fs.rename(self._hadoop_path(source), self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
     def _entries(self) -> list:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -57,13 +58,10 @@ class Warehouse:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._manifests = Folder(spark, f"{self.path}/_manifests")
-        if version is None:
-            names = [name.removesuffix(".json") for name in self._manifests.names()]
-            version = max((int(name) for name in names if name.isdigit()), default=0)
-        self.version = version
+        self.version = self._newest_version() if version is None else version
         self._state = {"tables": {}, "marks": {}, "published": {}}
-        if version:
-            self._state = json.loads(self._manifests.read_text(_manifest_name(version)))
+        if self.version:
+            self._state = json.loads(self._manifests.read_text(_manifest_name(self.version)))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str | None = None) -> Warehouse:
@@ -123,6 +121,13 @@ class Warehouse:
             raise CommitConflictError(f"Another job changed {self.path}; run this one again.") from error
         self.version, self._state = self.version + 1, change.state
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing a long-running stream's many."""
+        beyond = 1
+        while self._manifests.has(_manifest_name(beyond)):
+            beyond *= 2
+        return bisect(range(1, beyond), False, key=lambda version: not self._manifests.has(_manifest_name(version)))
+
     def _entry(self, table: Table) -> dict:
         if not self.has(table):
             raise MissingTableError(f"There is no table {table.name} in {self.path}.")

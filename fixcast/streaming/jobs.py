@@ -1,4 +1,4 @@
-"""The streaming jobs. Each returns a writer for ``sink.start``, and keeps one warehouse table current.
+"""The streaming jobs. Each is run by ``landing.start`` and keeps one warehouse table current.
 
 Rows may come in any order and however late, so there are no watermarks.
 """

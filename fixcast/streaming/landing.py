@@ -1,62 +1,96 @@
-"""Landing folders, from which the streaming jobs read, and replays of stored tables into them."""
+"""Run the streaming jobs on a landing folder, or replay stored tables through them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fixcast.operators.skew import estimated_bytes
 from fixcast.session import concurrently
 from fixcast.sources.files import Folder
 from fixcast.sources.scratch import Scratch, scratch_scope
 from fixcast.sources.tracker import SCHEMAS, Tracker, read_table
 from fixcast.sources.warehouse import Warehouse
-from fixcast.streaming.sink import start
 
 StreamJob = Callable[[Tracker, Warehouse], DataStreamWriter]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_BYTES_PER_PARTITION = 500_000
+_STREAM_SETTINGS = {
+    # Without this, every start would compile its code again and launch its own Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # No row is ever too late, so state is never dropped. RocksDB keeps it on disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# A stream that stops once it has caught up tidies and releases its state with each batch.
+_CATCH_UP_SETTINGS = {**_STREAM_SETTINGS, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
-def landing_streams(spark: SparkSession, landing: str) -> Tracker:
-    """The tracker's tables as streams of the Parquet files that appear under ``<landing>/<table>/``.
 
+def start(
+    job: StreamJob, landing: str, warehouse: Warehouse, every: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
+    """Start or resume a job on the Parquet files that appear under ``<landing>/<table>/``.
+
+    It runs at the interval ``every``, or else stops once it has caught up. The first start fixes the
+    number of state ``partitions`` for good; by default it is the session's number of shuffle partitions.
     A delivery of several files should be written elsewhere and moved in as one folder.
     """
+    session = _own_session(warehouse.spark, _STREAM_SETTINGS if every else _CATCH_UP_SETTINGS)
+    if partitions:
+        session.conf.set(_PARTITIONS, partitions)
 
     def stream(name: str) -> DataFrame:
-        return spark.readStream.schema(SCHEMAS[name]).parquet(f"{landing}/{name}", recursiveFileLookup=True)
+        Folder(session, f"{landing}/{name}").create()
+        return session.readStream.schema(SCHEMAS[name]).parquet(f"{landing}/{name}", recursiveFileLookup=True)
 
-    return Tracker(stream)
+    writer = job(Tracker(stream), Warehouse(session, warehouse.path))
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def replay(
-    data_dir: str, tables: Sequence[str], job: StreamJob, warehouse: Warehouse, deliveries: int = 3
+    data_dir: str, names: Sequence[str], job: StreamJob, warehouse: Warehouse, deliveries: int = 3
 ) -> Warehouse:
-    """Feed stored tables through a streaming job, and return the warehouse as that leaves it.
+    """Feed stored tables through a job that is new to the warehouse, and return the warehouse after that.
 
     The rows land unchanged but out of order, in several deliveries. The job is started for each and
     stops when it has caught up, as under a scheduler, so it resumes from its checkpoint every time.
+    Spark never merges small state partitions, so small tables get fewer of them.
     """
     spark = warehouse.spark
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    size = sum(map(estimated_bytes, tables.values()))
+    partitions = min(int(spark.conf.get(_PARTITIONS)), 2 + size // _MIN_BYTES_PER_PARTITION)
     with scratch_scope():
         staging, landing = Scratch(spark, "staging"), Scratch(spark, "landing")
-        routes = [(Folder(spark, staging / name), Folder(spark, landing / name)) for name in tables]
-        concurrently(
-            spark, [partial(_deal, read_table(spark, data_dir, name), deliveries, staging / name) for name in tables]
-        )
-        for _, inbox in routes:
-            inbox.create()
-        writer = job(landing_streams(spark, landing.path), warehouse)
+        concurrently(spark, [partial(_deal, rows, deliveries, staging / name) for name, rows in tables.items()])
         for number in range(deliveries):
-            for staged, inbox in routes:
-                if f"delivery={number}" in staged.names():
+            for name in names:
+                staged, inbox = Folder(spark, staging / name), Folder(spark, landing / name)
+                inbox.create()
+                if staged.has(f"delivery={number}"):
                     inbox.receive(staged / f"delivery={number}", str(number))
-            start(spark, writer).awaitTermination()
+            start(job, landing.path, warehouse, partitions=partitions).awaitTermination()
     return Warehouse(spark, warehouse.path)
 
 
+def _own_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark``, and ``defaults`` for those that it leaves open."""
+    session = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def _deal(rows: DataFrame, deliveries: int, path: str) -> None:
     """Write one folder per delivery. The lines of an export file stay together."""
     unit = ["file_id"] if "file_id" in rows.columns else rows.columns

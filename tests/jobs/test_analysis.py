@@ -129,8 +129,11 @@ def test_estimated_quartiles_have_nearly_the_right_rank(results, sample_dir):
 def test_an_honest_calibration_prints_the_accuracy_without_leakage(spark, sample_dir, results, targets):
     printed, only_bayes = [], {"Naive Bayes": NaiveBayes()}
     warehouse = Warehouse(spark, targets["calibration"])
-    found = analysis.analyse(warehouse, calibration=True, fit_on_train=True, classifiers=only_bayes, show=printed.append)
-    expected = defined(sample_dir, "leakage_gap").to_pandas().query("fitted_on == 'train_only' and split == 'cv'").iloc[0]
+    found = analysis.analyse(
+        warehouse, calibration=True, fit_on_train=True, classifiers=only_bayes, show=printed.append
+    )
+    gaps = defined(sample_dir, "leakage_gap").to_pandas()
+    expected = gaps.query("fitted_on == 'train_only' and split == 'cv'").iloc[0]
     assert rows(found.accuracies) == [("Naive Bayes", 1, expected.n, expected.correct, expected.accuracy)]
     assert f"{expected.accuracy:.4%}" in printed[0]
 

@@ -37,12 +37,13 @@ def test_every_open_bug_gets_a_stored_score(spark, scored, sample_dir, target):
     backlog = scored[scored.kind == "open"]
     assert sorted(backlog.bug_id) == sorted(defined(sample_dir, "encode_with_stored_codes")["bug_id"].to_pylist())
     assert backlog.label.isna().all() and scored.probability.between(0, 1).all()
-    assert rows(Warehouse(spark, target).read(triage.OPEN_BUG_SCORES)) == rows(backlog[["bug_id", "probability"]].values)
+    stored = Warehouse(spark, target).read(triage.OPEN_BUG_SCORES)
+    assert rows(stored) == rows(backlog[["bug_id", "probability"]].values)
 
 
 def test_the_saved_model_treats_unseen_and_missing_inputs_alike(spark, scored, target):
-    schema = f"{' string, '.join(triage.INPUTS)} string"
-    unseen, missing = triage.score(small_frame(spark, [["new"] * 4, [None] * 4], schema), Warehouse(spark, target)).collect()
+    bugs = small_frame(spark, [["new"] * 4, [None] * 4], f"{' string, '.join(triage.INPUTS)} string")
+    unseen, missing = triage.score(bugs, Warehouse(spark, target)).collect()
     assert 0 < unseen.probability == missing.probability < 1
 
 

@@ -46,7 +46,7 @@ ODD_XML = [
     in_xml("<update><what>null</what></update><update><what>007</what></update>"),
     in_xml("<update><what> A@x.example ,, b@x.example</what></update>"),
     *[in_xml(f"<update><what>{text}</what></update>") for text in ("a & b", "&nbsp;", "a < b")],
-    *[in_xml(f"<update><when>{number}</when></update>") for number in ("", "x", "1.0", "1e3", "1,000", 2**63, -5, " 5 ")],
+    *[in_xml(f"<update><when>{text}</when></update>") for text in ("", "x", "1.0", "1e3", "1,000", 2**63, -5, " 5 ")],
     *[in_xml("<update><who>2</who></update>", bug) for bug in ("", 'id=""', 'id="x"', "id='8' more='y'")],
     in_xml("", 'id="x"'),
 ]

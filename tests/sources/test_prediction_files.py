@@ -4,6 +4,7 @@ from fixcast.sources.prediction_files import read_prediction_files, write_predic
 from tests.support import assert_same_rows, defined, rows, session_with
 
 ACCURACIES = {"Naive Bayes": "75.0000%", "Support Vector Machine": "100.0000%"}
+NAMES = {"Naive Bayes": "NaiveBayesPredictions.out", "Support Vector Machine": "SupportVectorMachinePredictions.out"}
 
 
 def test_every_file_is_headed_by_its_own_accuracy_and_ids_survive(spark, tmp_path):
@@ -13,11 +14,10 @@ def test_every_file_is_headed_by_its_own_accuracy_and_ids_survive(spark, tmp_pat
     frame = small_frame(session, scores, "model string, bug_id bigint, prediction int")
     write_prediction_files(frame, ACCURACIES, str(tmp_path))
 
-    names = {"Naive Bayes": "NaiveBayesPredictions.out", "Support Vector Machine": "SupportVectorMachinePredictions.out"}
-    for model, name in names.items():
+    for model, name in NAMES.items():
         headers = [file.read_text().splitlines()[:2] for file in (tmp_path / name).glob("part-*")]
         assert headers == [[f"# ACCURACY: {ACCURACIES[model]}", "# BugID,Prediction"]] * 3
-    expected = [(names[model], bug, prediction, ACCURACIES[model]) for model, bug, prediction in scores]
+    expected = [(NAMES[model], bug, prediction, ACCURACIES[model]) for model, bug, prediction in scores]
     assert rows(read_prediction_files(spark, str(tmp_path))) == sorted(expected)
 
 

@@ -14,7 +14,7 @@ def test_csv_files_on_disk_become_tables_that_sql_can_read(spark, tmp_path):
     (tmp_path / "csv/reports.csv").write_text(
         "id,current_resolution,current_status,opening,reporter\n7,FIXED,CLOSED,100,1\n8,,NEW,100,1\n"
     )
-    values = {"resolution": "", "assigned_to": "q", "cc_cleaned": "", "product": '"A, B"', "op_sys": "Mac", "component": "ui"}
+    values = dict(resolution="", assigned_to="q", cc_cleaned="", product='"A, B"', op_sys="Mac", component="ui")
     for name, value in values.items():
         (tmp_path / f"csv/{name}.csv").write_text(f"id,what,when,who\n007,{value},100,1\n7,later,200,2\n")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -32,6 +33,8 @@ STREAM_JOBS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1, with a message instead of a traceback, for errors that the caller can mend."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fixcast").setLevel(logging.INFO)
     try:
         options.run(options)
     except FixcastError as error:

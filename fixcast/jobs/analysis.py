@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,8 @@ from fixcast.sources.prediction_files import write_prediction_files
 from fixcast.sources.scratch import materialize
 from fixcast.sources.warehouse import Table, Warehouse
 
+_log = logging.getLogger(__name__)
+
 CLASSIFIERS: dict[str, Classifier] = {
     "Naive Bayes": NaiveBayes(),
     "Logistic Regression": LogisticRegression(),
@@ -61,7 +64,9 @@ def train(features: FeatureSet, classifiers: Mapping[object, Classifier]) -> dic
     """Fit the classifiers side by side on one cached training set. Without both labels, none is fitted."""
     with TrainingSet(features.part("train"), FEATURES) as data:
         if not data.has_both_labels:
+            _log.warning("No model is trained, because the %d training bugs lack a label", data.size)
             return {}
+        _log.info("Training %d models on %d bugs in %d shards", len(classifiers), data.size, data.shards)
         fits = [partial(classifier.fit, data) for classifier in classifiers.values()]
         models = zip(classifiers, concurrently(features.raw.sparkSession, fits), strict=True)
     return {name: model for name, model in models if model}

@@ -6,6 +6,8 @@ long a bug's history is. Logs that are aggregated by the same key share one shuf
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,10 +115,13 @@ def first_of_each_pair(facts: DataFrame, *columns: str) -> DataFrame:
     return pairs.selectExpr(*PAIR, "first.*", "social")
 
 
-def bug_rows(facts: DataFrame) -> DataFrame:
-    """The bugs table: each pair's first bug, if its activity and its state at filing are known."""
-    own = [name for name in BUG_COLUMNS if name not in (*PAIR, "social")]
-    return first_of_each_pair(facts, *own, f"{IS_USABLE} AS usable").where("usable").selectExpr(*BUG_COLUMNS)
+def bug_rows(facts: DataFrame, columns: Sequence[str] = BUG_COLUMNS) -> DataFrame:
+    """The bugs table: each pair's first bug, if its activity and its state at filing are known.
+
+    Catalyst cannot prune the columns that travel with the first bug, so ask only for those needed.
+    """
+    own = [name for name in columns if name not in (*PAIR, "social")]
+    return first_of_each_pair(facts, *own, f"{IS_USABLE} AS usable").where("usable").selectExpr(*columns)
 
 
 def violations(facts: DataFrame) -> DataFrame:

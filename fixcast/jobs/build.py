@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from fixcast.sources.scratch import materialize, scratch_scope
 from fixcast.sources.tracker import Tracker
 from fixcast.sources.warehouse import Change, Table, Warehouse
 
+_log = logging.getLogger(__name__)
+
 BUGS = Table(
     "bugs",
     "bug_id bigint, outcome string, opening bigint, closing bigint, reporter_id bigint, assignee_id bigint, "
@@ -89,6 +92,7 @@ def build(tracker: Tracker, warehouse: Warehouse, source: str | int, stop_after:
     done = len(progress["done"]) if progress.get("source") == source else 0
     pending = STAGES[done : STAGES.index(stop_after) + 1]
     for stage in pending:
+        _log.info("Running the %s stage of the build in %s", stage, warehouse.path)
         with scratch_scope(), warehouse.change() as change:
             change.create(BUGS, ASSIGNEES, REPORTERS, QUARANTINED_BUGS)
             if stage == "bugs":

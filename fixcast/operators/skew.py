@@ -122,18 +122,33 @@ def lookup(facts: DataFrame, *dimensions: tuple[DataFrame, str | Sequence[str]],
     """Join ``facts`` to each ``(dimension, key)``, where a dimension holds each key once.
 
     A dimension is broadcast if it is known to be small, or turns out so once it is stored.
-    Otherwise the join is a shuffle in which the facts' hot keys are salted.
+    Otherwise the join is a shuffle in which the facts' hot keys are salted. Facts that are too few
+    to have hot keys are simply joined.
     """
+    joined, keys = facts, [[key] if isinstance(key, str) else list(key) for _, key in dimensions]
+    if fits_one_task(facts):
+        for (table, _), key in zip(dimensions, keys, strict=True):
+            joined = joined.join(table, key, how)
+        return joined
+
     tables = concurrently(facts.sparkSession, [partial(sized, table) for table, _ in dimensions])
-    joined = facts
-    for table, (_, key) in zip(tables, dimensions, strict=True):
-        columns = [key] if isinstance(key, str) else list(key)
+    for table, key in zip(tables, keys, strict=True):
         if is_small(table):
-            joined = joined.join(F.broadcast(table), columns, how)
+            joined = joined.join(F.broadcast(table), key, how)
         else:
-            joined = salted_join(joined, table, find_hot_keys(facts, columns), how)
+            joined = salted_join(joined, table, find_hot_keys(facts, key), how)
     return joined
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match ``keys`` in its columns.
+
+    If the keys are few enough to broadcast, the others are skipped at the scan, before any shuffle.
+    """
+    if not is_small(keys):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi").selectExpr(*rows.columns)
+
+
 def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))

@@ -11,8 +11,8 @@ from fixcast.jobs import bug_facts, build, rates
 from fixcast.jobs.adhoc import run_query
 from fixcast.jobs.build import BugTables
 from fixcast.operators.skew import lookup
-from fixcast.plans.inputs import built_warehouse, derived_tables
-from fixcast.sources.scratch import materialize
+from fixcast.plans.inputs import bug_columns, built_warehouse
+from fixcast.sources.scratch import materialize, scratch_scope
 from fixcast.sources.tracker import Tracker, fingerprint
 from fixcast.sources.warehouse import Warehouse
 
@@ -85,8 +85,8 @@ def rebuild_bug_tables_after_stop(spark: SparkSession, data_dir: str) -> DataFra
 def person_success_rates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the share of fixed bugs of every assignee and reporter, and read both tables back."""
     warehouse = Warehouse.open(spark, target)
-    with warehouse.change() as change:
-        build.store_rates(change, derived_tables(spark, data_dir).bugs)
+    with scratch_scope(), warehouse.change() as change:
+        build.store_rates(change, materialize(bug_columns(spark, data_dir, *bug_facts.PAIR, "outcome"), "bugs"))
     assignees, reporters = (
         warehouse.read(table).select(F.lit(role).alias("role"), "*").withColumnRenamed(f"{role}_id", "person_id")
         for role, table in build.RATE_TABLES.items()

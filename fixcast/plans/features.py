@@ -10,7 +10,7 @@ from fixcast.functions.outcomes import is_open
 from fixcast.jobs import bug_facts, dictionaries
 from fixcast.jobs.features import FEATURES, FeatureSet, feature_rows
 from fixcast.operators.splitting import with_exact_split, with_split
-from fixcast.plans.inputs import derived_tables, feature_set
+from fixcast.plans.inputs import bug_columns, derived_tables, feature_set
 from fixcast.sources.scratch import materialize
 from fixcast.sources.tracker import Tracker, read_table
 
@@ -43,7 +43,7 @@ def exact_size_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionaries that number products and components in order of first appearance."""
-    return dictionaries.learn_codes(_bugs(spark, data_dir))
+    return dictionaries.learn_codes(bug_columns(spark, data_dir, "bug_id", *dictionaries.FIELDS))
 
 
 def encode_with_stored_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +61,5 @@ def os_family_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.withColumn("code", encode(F.col("keyword"), OS_FAMILIES, default=0))
 
 
-def _bugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bug_facts.bug_rows(bug_facts.bug_facts(Tracker.in_folder(spark, data_dir)))
-
-
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _bugs(spark, data_dir).select("bug_id", label())
+    return bug_columns(spark, data_dir, "bug_id", "outcome").select("bug_id", label())

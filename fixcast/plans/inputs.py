@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from fixcast.jobs.bug_facts import bug_facts, bug_rows
 from fixcast.jobs.build import BugTables, build
 from fixcast.jobs.features import FeatureSet
 from fixcast.sources.tracker import Tracker, fingerprint
 from fixcast.sources.warehouse import Warehouse
 
 
+def bug_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the bugs table, as a plan that stores nothing."""
+    return bug_rows(bug_facts(Tracker.in_folder(spark, data_dir)), columns)
+
+
 def derived_tables(spark: SparkSession, data_dir: str) -> BugTables:
+    """The bugs table in scratch space, with the rates among its bugs."""
     return BugTables.derived(Tracker.in_folder(spark, data_dir))
 
 
 def feature_set(spark: SparkSession, data_dir: str) -> FeatureSet:
+    """The features in scratch space, with rates and scaling from all bugs."""
     return FeatureSet.fitted_on_all(derived_tables(spark, data_dir))
 
 

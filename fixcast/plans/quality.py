@@ -15,6 +15,7 @@ from fixcast.operators.constraints import audit, missing_parents
 from fixcast.operators.profile import profile
 from fixcast.operators.skew import lookup
 from fixcast.plans.inputs import built_warehouse
+from fixcast.session import small_frame
 from fixcast.sources.scratch import materialize
 from fixcast.sources.tracker import LOGS, Tracker
 
@@ -85,28 +86,29 @@ def orphan_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def bug_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which step reports drop out of the bugs table, and the share of fixed bugs at each.
 
-    Each step's losses are the reports that reach it less those that reach the next, so no report
-    has to be joined back to its pair.
+    No report is joined back to its pair. Instead all finished reports are first booked as incomplete;
+    the closed bugs are then moved on to a later step, and each pair's first bug from there to the last.
     """
-    tracker = Tracker.in_folder(spark, data_dir)
-    early = F.when(is_open(), 1).when(has_own_outcome(), 3).otherwise(2)
-    reports = tracker.reports.groupBy(early.alias("step"), is_fixed("current_resolution").alias("fixed")).count()
-
-    late = F.expr(
-        f"CASE WHEN NOT {bug_facts.HAS_ACTIVITY} THEN 4 WHEN NOT {bug_facts.HAS_SNAPSHOT} THEN 5 "
-        f"WHEN NOT {bug_facts.COUNTS_FOR_PAIR} THEN 6 ELSE 7 END"
+    tracker, step = Tracker.in_folder(spark, data_dir), {fate: number for number, fate in enumerate(FATES, start=1)}
+    early = F.when(is_open(), step["open"]).when(has_own_outcome(), step["incomplete"]).otherwise(step["duplicate"])
+    late = (
+        F.when(~F.expr(bug_facts.HAS_ACTIVITY), step["no_activity"])
+        .when(~F.expr(bug_facts.HAS_SNAPSHOT), step["no_snapshot"])
+        .when(~F.expr(bug_facts.COUNTS_FOR_PAIR), step["no_component"])
+        .otherwise(step["same_pair"])
     )
-    facts = materialize(bug_facts.bug_facts(tracker).where(bug_facts.IS_COMPLETE), "facts")
-    closed = facts.groupBy(late.alias("step"), is_fixed().alias("fixed")).count()
-    kept = bug_facts.bug_rows(facts).groupBy(is_fixed().alias("fixed")).count()
-
-    moves = [
-        spark.range(1, len(FATES) + 1, numPartitions=1).selectExpr("int(id) AS step", "0L AS bugs", "false AS fixed"),
-        reports.select("step", "count", "fixed"),
-        closed.selectExpr("stack(2, 3, -count, step, count)", "fixed"),
-        kept.selectExpr("stack(2, 7, -count, 8, count)", "fixed"),
+    facts = bug_facts.bug_facts(tracker).where(bug_facts.IS_COMPLETE)
+    closed = facts.select("bug_id", *bug_facts.REQUIRED, "component", late.alias("step"), is_fixed().alias("fixed"))
+    closed = materialize(closed, "fates")
+    kept = bug_facts.first_of_each_pair(closed, "step", "fixed").where(F.col("step") == step["same_pair"])
+
+    bookings = [
+        small_frame(spark, [(number, 0, False) for number in step.values()], "step int, bugs bigint, fixed boolean"),
+        tracker.reports.select(early, F.lit(1), is_fixed("current_resolution")),
+        closed.selectExpr(f"stack(2, {step['incomplete']}, -1, step, 1)", "fixed"),
+        kept.selectExpr(f"stack(2, step, -1, {step['kept']}, 1)", "fixed"),
     ]
-    steps = reduce(DataFrame.union, moves).groupBy("step")
+    steps = reduce(DataFrame.union, bookings).groupBy("step")
     totals = steps.agg(F.sum("bugs").alias("bugs"), F.expr("sum(if(fixed, bugs, 0)) AS fixed_bugs"))
     fate = F.element_at(F.lit(FATES), F.col("step")).alias("fate")
     share = F.try_divide("fixed_bugs", "bugs").alias("fixed_share")

@@ -13,7 +13,7 @@ from fixcast.jobs.features import FEATURES, FeatureSet
 from fixcast.models import naive_bayes
 from fixcast.models.base import score_with
 from fixcast.operators.scaling import Scaler
-from fixcast.operators.skew import lookup
+from fixcast.operators.skew import lookup, narrowed
 from fixcast.session import small_frame
 from fixcast.sources.tracker import Tracker
 from fixcast.sources.warehouse import Change, Table, Warehouse
@@ -56,7 +56,7 @@ def triage_scores(streams: Tracker, warehouse: Warehouse) -> DataStreamWriter:
     def apply(change: Change, reports: DataFrame) -> None:
         stored = change.before
         known = lookup(
-            reports.join(stored.read(PLACEMENTS), "bug_id", "left"),
+            reports.join(narrowed(stored.read(PLACEMENTS), reports.select("bug_id")), "bug_id", "left"),
             *dictionaries.code_dimensions(stored.read(CODES)),
             rates.rate_dimension(stored.read(RATES), "reporter"),
             how="left",

@@ -20,7 +20,7 @@ def test_a_lookup_equals_the_plain_join(any_spark, how):
 
 
 def test_only_a_dimension_of_checked_size_is_broadcast(spark, large_spark):
-    for session, is_broadcast in ((spark, True), (large_spark, False)):
+    for session, is_broadcast in ((session_with(spark, {skew.HOT_KEY_ROWS: "12"}), True), (large_spark, False)):
         facts, dimension = tables(session)
         assert ("Broadcast" in physical_plan(skew.lookup(facts, (dimension, "key")))) == is_broadcast
 
@@ -47,6 +47,12 @@ def test_the_number_of_pieces_is_bounded(large_spark, monkeypatch):
     assert sorted(hot.pieces_by_hash.values()) == [4, 4, 4]
 
 
+def test_narrowing_never_loses_or_repeats_a_wanted_row(any_spark):
+    facts, _ = tables(any_spark)
+    kept = skew.narrowed(facts, small_frame(any_spark, [(7,), (7,), (9,)], "key bigint"))
+    assert rows(kept.where("key IN (7, 9)")) == rows(facts.where("key IN (7, 9)"))
+
+
 def test_costly_work_on_one_partition_is_spread(spark):
     one = spark.range(10_000, numPartitions=1)
     assert skew.spread(one, "id", bytes_per_task=10**9) is one

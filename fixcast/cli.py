@@ -78,11 +78,12 @@ def _stream(options: argparse.Namespace) -> None:
         merge.copy_tracker(warehouse, options.data_dir)
     if options.data_dir and options.job == "triage_scores":
         triage.store_model(Tracker.in_folder(warehouse.spark, options.data_dir), warehouse)
-    landing.start(STREAM_JOBS[options.job], options.landing, warehouse, options.every).awaitTermination()
+    running = landing.start(STREAM_JOBS[options.job], options.landing, warehouse, options.every, options.partitions)
+    running.awaitTermination()
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Run a named query on the tracker's Parquet tables."""
+    """Run a named query."""
     query = named_queries()[options.query]
     stored = {"target": options.warehouse} if options.warehouse else {}
     if stored and "target" not in inspect.signature(query).parameters:
@@ -124,11 +125,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("landing", help="the folder with one subfolder of Parquet files per table")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--partitions", type=int, help="the number of state partitions, fixed by the first start")
     stream.add_argument("--data-dir", help="the tracker's tables, from which success_rates and triage_scores start")
 
     run = command(_run, emitted)
     run.add_argument("query", choices=named_queries(), metavar="query", help="a name that 'fixcast list' shows")
-    run.add_argument("data_dir", help="the folder of the tracker's tables")
+    run.add_argument("data_dir", help="the folder of the tracker's tables, or a warehouse to report on")
     run.add_argument("--warehouse", help="where to keep the tables that the query stores")
     command(_list)
     return parser

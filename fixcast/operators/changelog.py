@@ -74,7 +74,8 @@ def _moments(changes: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _intervals(moments: DataFrame, history: GroupOrder) -> DataFrame:
-    starts = history.add(moments, before=previous_row("value")).where("before IS NULL OR NOT before.value <=> value")
+    compared = history.add(history.ranged(moments), before=previous_row("value"))
+    starts = compared.where("before IS NULL OR NOT before.value <=> value")
     numbered = history.add(starts, earlier=sum_before("1"), after=next_row("changed_at", "value"))
     return numbered.selectExpr(
         *history.by,

@@ -7,12 +7,14 @@ which makes the result equal to that of the plain window.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fixcast.operators.skew import HotKeys, fits_one_task, probe, sized
 
@@ -75,14 +77,14 @@ def next_row(*columns: str) -> Running:
 class GroupOrder:
     """The rows of each group ``by``, ascending in the numeric columns ``order``.
 
-    No two rows of a group may tie in the order, and none of the columns may hold nulls. ``ranges``
-    numbers a row's range from 1 in a large group, and is 0 in the others. Without it, all groups are
-    taken to be small.
+    No two rows of a group may tie in the order, and none of the columns may hold nulls. Each of the
+    sorted ``cuts`` is a large group's hash and the order values at which one of its ranges starts.
+    Without cuts, all groups are taken to be small.
     """
 
     by: Sequence[str]
     order: Sequence[str]
-    ranges: Column | None = None
+    cuts: Sequence[tuple] = ()
 
     @classmethod
     def planned(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> GroupOrder:
@@ -91,35 +93,46 @@ class GroupOrder:
         if not probed:
             return cls(by, order)
         selection, per_range = probed
-        place = F.struct(F.xxhash64(*by).alias("group_hash"), *order)
-        number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        numbered = selection.select(place.alias("place"), number.alias("number"))
-        cuts = sorted(row.place for row in numbered.where(F.col("number") % per_range == 0).collect())
-        if not cuts:
-            return cls(by, order)
-        large = HotKeys(by, Counter(cut.group_hash for cut in cuts))
-        position = _count_at_most(cuts, numbered.schema["place"].dataType.simpleString(), place)
-        return cls(by, order, F.when(large.is_hot, position + 1).otherwise(0))
+        numbered = selection.withColumn("_number", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        cuts = numbered.where(F.col("_number") % per_range == 0).select(F.xxhash64(*by), *order)
+        return cls(by, order, sorted(cuts.collect()))
+
+    def ranged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``_range``, if there are cuts. Several ``add`` steps then share one shuffle.
+
+        A row's range is the number of cuts at or before it. The binary search is written out step by
+        step, so that it is compiled; a higher-order function would be interpreted, far more slowly.
+        """
+        if not self.cuts or "_range" in rows.columns:
+            return rows
+        place = F.struct(F.xxhash64(*self.by).alias("_group"), *self.order)
+        cut_type = rows.select(place).schema[0].dataType.toNullable()
+        cuts = F.lit(json.dumps([dict(zip(cut_type.names, cut, strict=True)) for cut in self.cuts]))
+        searched = rows.withColumns(
+            {"_place": place.cast(cut_type), "_cuts": F.from_json(cuts, ArrayType(cut_type)), "_range": F.lit(0)}
+        )
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            advance = f"_range + if(get(_cuts, _range + {2**bit - 1}) <= _place, {2**bit}, 0)"
+            searched = searched.withColumn("_range", F.expr(advance))
+        return searched.drop("_place", "_cuts")
 
     def add(self, rows: DataFrame, **values: Running) -> DataFrame:
         """``rows`` with a column for each of the running values."""
-        if self.ranges is None:
-            group = Window.partitionBy(*self.by).orderBy(*self.order)
-            return rows.select("*", *[run.over(run.value, group).alias(name) for name, run in values.items()])
-
-        keys = [*self.by, "_range"]
-        ranged = rows.withColumn("_range", self.ranges)
+        ranged, keys = self.ranged(rows), [*self.by, "_range"] if self.cuts else self.by
         inside = Window.partitionBy(*keys).orderBy(*self.order)
-        partial = ranged.select("*", *[run.over(run.value, inside).alias(name) for name, run in values.items()])
+        within = ranged.select("*", *[run.over(run.value, inside).alias(name) for name, run in values.items()])
+        if not self.cuts:
+            return within
         whole = [run.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, run in values.items()]
-        return partial.join(self._carried(ranged, values), keys, "left").select(*rows.columns, *whole)
+        return within.join(self._carried(ranged, values), keys, "left").select(*rows.columns, *whole)
 
     def _carried(self, ranged: DataFrame, values: dict[str, Running]) -> DataFrame:
         """One row per range of a large group, with what the group's other ranges contribute."""
+        large = HotKeys(self.by, Counter(group for group, *_ in self.cuts))
         summaries = [run.summarise(run.value, F.struct(*self.order)).alias(name) for name, run in values.items()]
         across = Window.partitionBy(*self.by).orderBy("_range")
         carried = F.struct(*[run.over(F.col(name), across).alias(name) for name, run in values.items()])
-        ranges = ranged.where("_range > 0").groupBy(*self.by, "_range").agg(*summaries)
+        ranges = ranged.where(large.is_hot).groupBy(*self.by, "_range").agg(*summaries)
         return ranges.select(*self.by, "_range", carried.alias("_carried"))
 
 
@@ -135,15 +148,3 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _count_at_most(cuts: Sequence[tuple], cut_type: str, place: Column) -> Column:
-    """How many of the sorted cuts are at most ``place``, by binary search in a constant array."""
-    texts = ", ".join(f"struct{tuple(map(str, cut))}" for cut in cuts)
-    table = F.expr(f"CAST(array({texts}) AS array<{cut_type}>)")
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(table, count + stride - 1) <= place, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)

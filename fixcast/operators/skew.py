@@ -21,7 +21,7 @@ from fixcast.sources.scratch import materialize
 # grow, so that there are never more than MAX_PIECES of them and the plan stays small.
 HOT_KEY_ROWS = "spark.fixcast.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
-MAX_PIECES = 16_384
+MAX_PIECES = 8_192
 _PROBES_PER_PIECE = 100
 _MIN_BYTES_PER_ROW = 8
 # With this many bytes per core, a scan has enough row groups to keep all cores busy.
@@ -33,9 +33,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether the rows, or each of that many equal parts, are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= parts * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def fits_one_task(rows: DataFrame) -> bool:
@@ -135,6 +135,9 @@ def lookup(facts: DataFrame, *dimensions: tuple[DataFrame, str | Sequence[str]],
     for table, key in zip(tables, keys, strict=True):
         if is_small(table):
             joined = joined.join(F.broadcast(table), key, how)
+        elif is_small(table, parts=int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))):
+            # Each task can hash its share of the dimension, which saves sorting the facts.
+            joined = salted_join(joined, table.hint("shuffle_hash"), find_hot_keys(facts, key), how)
         else:
             joined = salted_join(joined, table, find_hot_keys(facts, key), how)
     return joined

@@ -11,7 +11,7 @@ from fixcast.jobs import bug_facts, build, rates
 from fixcast.jobs.adhoc import run_query
 from fixcast.jobs.build import BugTables
 from fixcast.operators.skew import lookup
-from fixcast.plans.inputs import bug_columns, built_warehouse
+from fixcast.plans.inputs import bug_columns, built_warehouse, stored_build
 from fixcast.sources.scratch import materialize, scratch_scope
 from fixcast.sources.tracker import Tracker, fingerprint
 from fixcast.sources.warehouse import Warehouse
@@ -106,8 +106,8 @@ def all_closed_bug_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_bug_tables(spark: SparkSession, data_dir: str, query: str = BUGS_WITH_RATES_QUERY) -> DataFrame:
-    """Build the tables and run SQL over ``bugs``, ``assignees`` and ``reporters``."""
-    return run_query(built_warehouse(spark, data_dir), query)
+    """Run SQL over the stored ``bugs``, ``assignees`` and ``reporters``, building them first if need be."""
+    return run_query(stored_build(spark, data_dir), query)
 
 
 def _screened(facts: DataFrame, step: str, target: str | None) -> DataFrame:

@@ -1,4 +1,8 @@
-"""What the named queries start from, given the folder that holds the tracker's tables."""
+"""What the named queries start from.
+
+Their ``data_dir`` is a folder of the tracker's tables. Queries that only read may be given a warehouse
+instead; they then use its stored bug tables and never touch the logs again.
+"""
 
 from __future__ import annotations
 
@@ -13,11 +17,15 @@ from fixcast.sources.warehouse import Warehouse
 
 def bug_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the bugs table, as a plan that stores nothing."""
+    if warehouse := Warehouse.find(spark, data_dir):
+        return BugTables.stored(warehouse).bugs.select(*columns)
     return bug_rows(bug_facts(Tracker.in_folder(spark, data_dir)), columns)
 
 
 def derived_tables(spark: SparkSession, data_dir: str) -> BugTables:
-    """The bugs table in scratch space, with the rates among its bugs."""
+    """The bugs table, stored so that it can be read repeatedly, with the rates among its bugs."""
+    if warehouse := Warehouse.find(spark, data_dir):
+        return BugTables.stored(warehouse)
     return BugTables.derived(Tracker.in_folder(spark, data_dir))
 
 
@@ -31,3 +39,8 @@ def built_warehouse(spark: SparkSession, data_dir: str, target: str | None = Non
     warehouse = Warehouse.open(spark, target)
     build(Tracker.in_folder(spark, data_dir), warehouse, fingerprint(spark, data_dir))
     return warehouse
+
+
+def stored_build(spark: SparkSession, data_dir: str) -> Warehouse:
+    """``data_dir`` if it is a warehouse; else a temporary one that is built from it."""
+    return Warehouse.find(spark, data_dir) or built_warehouse(spark, data_dir)

@@ -14,7 +14,7 @@ from fixcast.operators.changelog import timed
 from fixcast.operators.constraints import audit, missing_parents
 from fixcast.operators.profile import profile
 from fixcast.operators.skew import lookup
-from fixcast.plans.inputs import built_warehouse
+from fixcast.plans.inputs import stored_build
 from fixcast.session import small_frame
 from fixcast.sources.scratch import materialize
 from fixcast.sources.tracker import LOGS, Tracker
@@ -50,14 +50,14 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return bug_facts.violations(facts).where("rule = 'not_null'").drop("rule")
 
 
-def quarantined_bugs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def quarantined_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bugs that the build set aside, with each column and rule that they break."""
-    return built_warehouse(spark, data_dir, target).read(QUARANTINED_BUGS)
+    return stored_build(spark, data_dir).read(QUARANTINED_BUGS)
 
 
-def bug_table_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def bug_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each stored bug table, and its repeated keys, rows with nulls and missing keys."""
-    return audit(BugTables.stored(built_warehouse(spark, data_dir, target)).constraints())
+    return audit(BugTables.stored(stored_build(spark, data_dir)).constraints())
 
 
 def accounts_without_rates(tables: BugTables) -> DataFrame:

@@ -77,12 +77,15 @@ class Tracker:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Tracker:
+        """The Parquet tables in ``data_dir``; or its copy of the tracker, if it is a warehouse."""
+        if warehouse := Warehouse.find(spark, data_dir):
+            return cls.in_warehouse(warehouse)
         return cls(lambda name: read_table(spark, data_dir, name))
 
     @classmethod
     def in_warehouse(cls, warehouse: Warehouse) -> Tracker:
         tables = {STORED_REPORTS.name: STORED_REPORTS, **STORED_LOGS}
-        return cls(lambda name: warehouse.read(tables[name]))
+        return cls(lambda name: Table(name, SCHEMAS[name]).conform(warehouse.read(tables[name])))
 
     @property
     def reports(self) -> DataFrame:

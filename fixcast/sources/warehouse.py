@@ -68,6 +68,12 @@ class Warehouse:
         """The warehouse at ``path``, or else a new one that lasts as long as the application."""
         return cls(spark, path or Scratch(spark, "warehouse").path)
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> Warehouse | None:
+        """The warehouse at ``path``, if anything was ever committed there."""
+        warehouse = cls(spark, path)
+        return warehouse if warehouse.version else None
+
     def as_of(self, version: int) -> Warehouse:
         return Warehouse(self.spark, self.path, version)
 

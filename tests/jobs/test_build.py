@@ -6,7 +6,7 @@ from fixcast.errors import ConstraintError, MissingTableError, QueryError
 from fixcast.jobs import build, load
 from fixcast.jobs.adhoc import run_query
 from fixcast.jobs.build import BugTables
-from fixcast.plans import bug_tables, ingest
+from fixcast.plans import bug_tables, features, ingest, quality
 from fixcast.plans.inputs import built_warehouse
 from fixcast.sources.tracker import Tracker
 from fixcast.sources.warehouse import Warehouse
@@ -122,6 +122,11 @@ def test_populating_keeps_only_the_bug_tables_and_what_was_set_aside(spark, mess
     assert Warehouse(spark, str(tmp_path)).version == warehouse.version
 
 
+@pytest.mark.parametrize("query", [features.bug_features, features.category_codes, quality.quarantined_bugs])
+def test_reports_can_read_a_warehouse_instead_of_the_logs(spark, data_dir, built, query):
+    assert_same_rows(query(spark, built.path), defined(data_dir, query.__name__))
+
+
 def test_callers_can_query_the_stored_tables(spark, built):
     query = """
         WITH rated AS (SELECT * FROM bugs JOIN assignees USING (assignee_id))

@@ -47,9 +47,15 @@ def test_running_values_equal_those_by_hand(any_spark):
 def test_no_window_holds_more_than_a_piece(large_spark):
     frame = small_frame(large_spark, make_rows(), SCHEMA)
     order = ordered.GroupOrder.planned(frame, ["team"], ["major", "minor"])
-    assert max(row["count"] for row in frame.groupBy("team", order.ranges).count().collect()) == 12
+    assert max(row["count"] for row in order.ranged(frame).groupBy("team", "_range").count().collect()) == 12
 
 
 def test_small_groups_get_a_plain_window(large_spark):
     frame = large_spark.range(500).selectExpr("id % 100 AS team", "id")
-    assert ordered.GroupOrder.planned(frame, ["team"], ["id"]).ranges is None
+    assert not ordered.GroupOrder.planned(frame, ["team"], ["id"]).cuts
+
+
+def test_a_group_can_have_thousands_of_ranges(large_spark):
+    frame = large_spark.range(30_000).selectExpr("int(id > 5) AS team", "id")
+    ranked = ordered.with_running(frame, ["team"], ["id"], earlier=ordered.sum_before("1"))
+    assert ranked.where("earlier = id - 6 * team").count() == 30_000

@@ -19,10 +19,15 @@ def test_a_lookup_equals_the_plain_join(any_spark, how):
     assert rows(skew.lookup(facts, (dimension, "key"), how=how)) == rows(facts.join(dimension, "key", how))
 
 
-def test_only_a_dimension_of_checked_size_is_broadcast(spark, large_spark):
-    for session, is_broadcast in ((session_with(spark, {skew.HOT_KEY_ROWS: "12"}), True), (large_spark, False)):
-        facts, dimension = tables(session)
-        assert ("Broadcast" in physical_plan(skew.lookup(facts, (dimension, "key")))) == is_broadcast
+@pytest.mark.parametrize(
+    "threshold, join", [("1m", "BroadcastHashJoin"), ("1500b", "ShuffledHashJoin"), ("-1", "SortMergeJoin")]
+)
+def test_the_kind_of_join_follows_from_the_checked_size_of_the_dimension(spark, threshold, join):
+    session = session_with(spark, {**LARGE_TABLE_PLANS, "spark.sql.autoBroadcastJoinThreshold": threshold})
+    facts, dimension = tables(session)
+    joined = skew.lookup(facts, (dimension, "key"), how="left")
+    assert join in physical_plan(joined)
+    assert rows(joined) == rows(facts.join(dimension, "key", "left"))
 
 
 def test_hot_keys_are_found_with_null_among_them(large_spark):

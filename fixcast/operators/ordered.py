@@ -8,13 +8,11 @@ which makes the result equal to that of the plain window.
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from fixcast.operators.skew import HotKeys, fits_one_task, probe, sized
 
@@ -77,44 +75,37 @@ def next_row(*columns: str) -> Running:
 class GroupOrder:
     """The rows of each group ``by``, ascending in the numeric columns ``order``.
 
-    No two rows of a group may tie in the order, and none of the columns may hold nulls. Each of the
-    sorted ``cuts`` is a large group's hash and the order values at which one of its ranges starts.
-    Without cuts, all groups are taken to be small.
+    No two rows of a group may tie in the order, and none of the columns may hold nulls. ``cuts`` maps
+    the hash of each large group to the sorted order values at which its further ranges start. Without
+    any, all groups are taken to be small.
     """
 
     by: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[tuple] = ()
+    cuts: Mapping[int, list[list]] = field(default_factory=dict)
 
     @classmethod
     def planned(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> GroupOrder:
         """An order whose ranges suit ``rows``, and anything that is filtered from them."""
-        probed = probe(rows.select(*by, *order))
-        if not probed:
-            return cls(by, order)
-        selection, per_range = probed
-        numbered = selection.withColumn("_number", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-        cuts = numbered.where(F.col("_number") % per_range == 0).select(F.xxhash64(*by), *order)
-        return cls(by, order, sorted(cuts.collect()))
+        cuts = {}
+        if probed := probe(rows.select(*by, *order)):
+            selection, per_range = probed
+            numbered = selection.withColumn("_number", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+            starts = numbered.where(F.col("_number") % per_range == 0).select(F.xxhash64(*by), *order)
+            for group, *values in sorted(starts.collect()):
+                cuts.setdefault(group, []).append(values)
+        return cls(by, order, cuts)
 
     def ranged(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their ``_range``, if there are cuts. Several ``add`` steps then share one shuffle.
-
-        A row's range is the number of cuts at or before it. The binary search is written out step by
-        step, so that it is compiled; a higher-order function would be interpreted, far more slowly.
-        """
+        """``rows`` with their ``_range``, if there are cuts. Several ``add`` steps then share one shuffle."""
         if not self.cuts or "_range" in rows.columns:
             return rows
-        place = F.struct(F.xxhash64(*self.by).alias("_group"), *self.order)
-        cut_type = rows.select(place).schema[0].dataType.toNullable()
-        cuts = F.lit(json.dumps([dict(zip(cut_type.names, cut, strict=True)) for cut in self.cuts]))
-        searched = rows.withColumns(
-            {"_place": place.cast(cut_type), "_cuts": F.from_json(cuts, ArrayType(cut_type)), "_range": F.lit(0)}
-        )
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            advance = f"_range + if(get(_cuts, _range + {2**bit - 1}) <= _place, {2**bit}, 0)"
-            searched = searched.withColumn("_range", F.expr(advance))
-        return searched.drop("_place", "_cuts")
+        arrays = f"struct<{', '.join(f'{name}: array<{kind}>' for name, kind in rows.select(*self.order).dtypes)}>"
+        columns = {group: dict(zip(self.order, zip(*cuts))) for group, cuts in self.cuts.items()}
+        by_group = F.from_json(F.lit(json.dumps(columns)), f"map<string, {arrays}>").cast(f"map<bigint, {arrays}>")
+        # The array of one element makes Spark look the group up once, not in every step of the search.
+        found = F.transform(F.array(by_group[F.xxhash64(*self.by)]), self._cuts_passed)[0]
+        return rows.withColumn("_range", F.when(self._is_large, found).otherwise(0))
 
     def add(self, rows: DataFrame, **values: Running) -> DataFrame:
         """``rows`` with a column for each of the running values."""
@@ -126,13 +117,30 @@ class GroupOrder:
         whole = [run.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, run in values.items()]
         return within.join(self._carried(ranged, values), keys, "left").select(*rows.columns, *whole)
 
+    @property
+    def _is_large(self) -> Column:
+        return HotKeys(self.by, {group: len(cuts) + 1 for group, cuts in self.cuts.items()}).is_hot
+
+    def _cuts_passed(self, cuts: Column) -> Column:
+        """How many of a group's cuts are at or before the row, by binary search."""
+        *leading, last = self.order
+        strides = [2**bit for bit in reversed(range(max(map(len, self.cuts.values())).bit_length()))]
+
+        def advance(count: Column, stride: Column) -> Column:
+            tried = {name: F.get(cuts[name], count + stride - 1) for name in self.order}
+            is_passed = tried[last] <= F.col(last)
+            for name in reversed(leading):
+                is_passed = F.when(tried[name] == F.col(name), is_passed).otherwise(tried[name] < F.col(name))
+            return F.when(is_passed, count + stride).otherwise(count)
+
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
     def _carried(self, ranged: DataFrame, values: dict[str, Running]) -> DataFrame:
         """One row per range of a large group, with what the group's other ranges contribute."""
-        large = HotKeys(self.by, Counter(group for group, *_ in self.cuts))
         summaries = [run.summarise(run.value, F.struct(*self.order)).alias(name) for name, run in values.items()]
         across = Window.partitionBy(*self.by).orderBy("_range")
         carried = F.struct(*[run.over(F.col(name), across).alias(name) for name, run in values.items()])
-        ranges = ranged.where(large.is_hot).groupBy(*self.by, "_range").agg(*summaries)
+        ranges = ranged.where(self._is_large).groupBy(*self.by, "_range").agg(*summaries)
         return ranges.select(*self.by, "_range", carried.alias("_carried"))
 
 

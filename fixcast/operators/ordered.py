@@ -109,7 +109,8 @@ class GroupOrder:
 
     def add(self, rows: DataFrame, **values: Running) -> DataFrame:
         """``rows`` with a column for each of the running values."""
-        ranged, keys = self.ranged(rows), [*self.by, "_range"] if self.cuts else self.by
+        ranged = self.ranged(rows)
+        keys = [*self.by, "_range"] if self.cuts else self.by
         inside = Window.partitionBy(*keys).orderBy(*self.order)
         within = ranged.select("*", *[run.over(run.value, inside).alias(name) for name, run in values.items()])
         if not self.cuts:

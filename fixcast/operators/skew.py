@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixcast.session import concurrently
+from fixcast.session import broadcast_threshold, concurrently, estimated_bytes
 from fixcast.sources.scratch import materialize
 
 # A key with more rows than this setting is cut into pieces of that size. In a huge table the pieces
@@ -28,14 +28,9 @@ _MIN_BYTES_PER_ROW = 8
 _AMPLE_BYTES_PER_CORE = 32 * 2**20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's estimate: the size of the files for stored rows, and far too high after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def is_small(rows: DataFrame, parts: int = 1) -> bool:
     """Whether the rows, or each of that many equal parts, are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= parts * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= parts * broadcast_threshold(rows.sparkSession)
 
 
 def fits_one_task(rows: DataFrame) -> bool:

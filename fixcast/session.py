@@ -1,4 +1,4 @@
-"""The Spark session, and two small conveniences for working with it."""
+"""The Spark session, and small conveniences for working with it."""
 
 from __future__ import annotations
 
@@ -34,6 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate: the size of the files for stored rows, and far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as fitted parameters, as a local relation whose size Catalyst knows."""
     struct = StructType.fromDDL(schema)

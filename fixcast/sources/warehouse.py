@@ -21,12 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixcast.errors import CommitConflictError, ConstraintError, MissingTableError
-from fixcast.session import concurrently, small_frame
+from fixcast.session import concurrently, estimated_bytes, small_frame
 from fixcast.sources.files import Folder
 from fixcast.sources.scratch import Scratch, materialize
 
-# Upserts are stored beside a table and resolved on reading. After this many it is rewritten.
+# Upserts are stored beside a table and resolved on reading. After this many they are merged into one,
+# or into the table itself once they have reached this share of its size.
 MAX_PENDING_UPSERTS = 8
+_SHARE_WORTH_A_REWRITE = 0.25
 
 
 @dataclass(frozen=True)
@@ -99,12 +101,8 @@ class Warehouse:
         rows = self._scan(table.schema, entry["rows"], entry["linked"])
         if not entry["upserts"]:
             return rows
-        changes = self._scan(f"{table.schema}, _deleted boolean, _version bigint", entry["upserts"])
-        if len(entry["upserts"]) > 1:
-            values = [name for name in table.columns if name not in table.key]
-            newest = F.max_by(F.struct("_deleted", *values), "_version").alias("newest")
-            changes = changes.groupBy(*table.key).agg(newest).select(*table.key, "newest.*")
-        return _apply(table, rows, changes)
+        changes = self._pending(table)
+        return _apply(table, rows, _newest(table, changes) if len(entry["upserts"]) > 1 else changes)
 
     def written_since(self, table: Table, earlier: Warehouse) -> DataFrame:
         """The rows that were appended, upserted, deleted or rewritten after ``earlier``."""
@@ -139,6 +137,9 @@ class Warehouse:
             raise MissingTableError(f"There is no table {table.name} in {self.path}.")
         return self._state["tables"][table.name]
 
+    def _pending(self, table: Table) -> DataFrame:
+        return self._scan(f"{table.schema}, _deleted boolean, _version bigint", self._entry(table)["upserts"])
+
     def _scan(self, schema: str, folders: list[str], linked: Iterable[str] = ()) -> DataFrame:
         paths = [*linked, *(f"{self.path}/{folder}" for folder in folders)]
         if not paths:
@@ -205,9 +206,13 @@ class Change:
         entry = self._entry(table)
         if len(entry["upserts"]) < MAX_PENDING_UPSERTS:
             entry["upserts"].append(self._write(table, changes))
+            return
+        stored, pending = self.before._scan(table.schema, entry["rows"], entry["linked"]), self.before._pending(table)
+        merged = _newest(table, pending.union(changes))
+        if estimated_bytes(pending) < estimated_bytes(stored) * _SHARE_WORTH_A_REWRITE:
+            entry["upserts"] = [self._write(table, merged)]
         else:
-            changes = materialize(changes, "upsert")
-            self.replace(table, _apply(table, self.before.read(table), changes))
+            self.replace(table, _apply(table, stored, materialize(merged, "upserts")))
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Replace the files of that name by those that ``write`` puts into a new folder."""
@@ -235,6 +240,12 @@ def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"
 
 
+def _newest(table: Table, changes: DataFrame) -> DataFrame:
+    values = [name for name in changes.columns if name not in table.key]
+    newest = F.max_by(F.struct(*values), "_version").alias("newest")
+    return changes.groupBy(*table.key).agg(newest).select(*table.key, "newest.*")
+
+
 def _apply(table: Table, rows: DataFrame, changes: DataFrame) -> DataFrame:
     untouched = rows.join(changes, list(table.key), "left_anti").select(table.columns)
     return untouched.union(changes.where(~F.col("_deleted")).select(table.columns))

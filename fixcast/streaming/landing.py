@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fixcast.operators.skew import estimated_bytes
-from fixcast.session import concurrently
+from fixcast.session import concurrently, estimated_bytes
 from fixcast.sources.files import Folder
 from fixcast.sources.scratch import Scratch, scratch_scope
 from fixcast.sources.tracker import SCHEMAS, Tracker, read_table

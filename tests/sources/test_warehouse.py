@@ -70,6 +70,18 @@ def test_upserts_and_deletes_act_like_a_dictionary_also_across_a_rewrite(spark,
         assert rows(warehouse.read(NOTES)) == sorted(expected.items())
 
 
+def test_a_few_changes_never_rewrite_a_large_table(spark, warehouse):
+    with warehouse.change() as change:
+        change.append(NOTES, spark.range(20_000).selectExpr("id", "md5(string(id)) AS note"))
+    files, steps = set(warehouse.read(NOTES).inputFiles()), MAX_PENDING_UPSERTS + 2
+    for step in range(steps):
+        with warehouse.change() as change:
+            change.upsert(NOTES, notes(spark, (step, None), (-1, str(step))).coalesce(1), deleted=F.isnull("note"))
+    assert files < set(warehouse.read(NOTES).inputFiles())
+    assert len(warehouse.read(NOTES).inputFiles()) == len(files) + 2
+    assert rows(warehouse.read(NOTES).where(F.col("id") < steps)) == [(-1, str(steps - 1))]
+
+
 def test_earlier_versions_stay_readable(spark, warehouse):
     for record in [(1, "a"), (2, "b")]:
         with warehouse.change() as change:

@@ -6,7 +6,7 @@ import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
+from contextlib import chdir, contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -33,14 +33,20 @@ _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string()}
 
 
 def local_session(checkpoints: Path) -> SparkSession:
-    """A local session. Its time zone is far from UTC, on which no result may depend."""
+    """A local session whose JVM is set up for short jobs.
+
+    Its time zone is far from UTC, and it starts in a folder from which its Python workers cannot import
+    the package. No result may depend on either.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(checkpoints),
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    spark = build_session("local[*]", settings)
+    with chdir(checkpoints):
+        spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

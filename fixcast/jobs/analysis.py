@@ -28,6 +28,7 @@ from fixcast.sources.warehouse import Table, Warehouse
 
 _log = logging.getLogger(__name__)
 
+# The classifiers that are compared, by the names and in the order under which they are reported.
 CLASSIFIERS: dict[str, Classifier] = {
     "Naive Bayes": NaiveBayes(),
     "Logistic Regression": LogisticRegression(),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The seed of the published splits. Of the four buckets, 2 is for cross-validation and 3 for testing.
 SEED = 29
 BUCKETS = 4
 TRAIN_BUCKETS = (0, 1)

@@ -37,6 +37,7 @@ _MODULES = (
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Each query by its name, roughly in the order in which the data flows."""
     return {
         name: function
         for module in _MODULES

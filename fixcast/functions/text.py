@@ -13,15 +13,17 @@ _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line with their quotes still on, or null if its quoting is invalid."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    """The unquoted fields of one CSV line, or null if its quoting is invalid.
 
+    Spark's own CSV parser would repair invalid quoting silently, and read empty fields as null.
+    """
 
-def unquote(field: Column) -> Column:
-    """The text that one of the ``csv_fields`` stands for."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    def unquoted(field: Column) -> Column:
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), fields)
 
 
 def parse_integer(text: Column) -> Column:

@@ -72,6 +72,7 @@ def finished_source(warehouse: Warehouse) -> str | int | None:
 
 
 def require_finished(warehouse: Warehouse) -> None:
+    """Raise unless the last build ran to its end, so that nobody reads half of one."""
     if finished_source(warehouse) is None:
         raise MissingTableError(f"There is no finished build of the bug tables in {warehouse.path}.")
 
@@ -106,6 +107,7 @@ def build(tracker: Tracker, warehouse: Warehouse, source: str | int, stop_after:
 
 
 def store_rates(change: Change, bugs: DataFrame) -> None:
+    """Replace both rate tables by the rates among ``bugs``."""
     for role, table in RATE_TABLES.items():
         change.replace(table, rates.success_rates(bugs, role))
 

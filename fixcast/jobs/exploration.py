@@ -12,10 +12,12 @@ DESCRIBED = ["label", *FEATURES]
 
 
 def box_statistics(features: DataFrame) -> DataFrame:
+    """The exact quartiles, whiskers and outlier count of each column."""
     return quantiles.box_statistics(_long_form(features), ["feature"])
 
 
 def outliers(features: DataFrame) -> DataFrame:
+    """One row per bug and column whose value lies beyond the whiskers."""
     return quantiles.outliers(_long_form(features), ["feature"])
 
 
@@ -28,6 +30,7 @@ def approximate_quartiles(features: DataFrame, rank_error: float = 0.0002) -> Da
 
 
 def correlations(features: DataFrame) -> DataFrame:
+    """Pearson's ``r`` for every pair of columns, also to two decimals with halves to even."""
     return scaling.correlations(features, DESCRIBED).withColumn("r_rounded", F.bround("r", 2))
 
 

@@ -25,9 +25,11 @@ class Model(ABC):
         """The model's raw output. It grows with the chance of label 1."""
 
     def probability(self, margin: Column) -> Column:
+        """The chance of label 1. By default the margin is its log odds."""
         return logistic(margin)
 
     def prediction(self, margin: Column) -> Column:
+        """Whether the model predicts label 1."""
         return self.probability(margin) > 0.5
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -84,6 +84,8 @@ class NaiveBayesModel(Model):
 
 
 class NaiveBayes:
+    """The learner. It has no settings."""
+
     def fit(self, data: TrainingSet) -> NaiveBayesModel | None:
         return NaiveBayesModel.from_moments(GroupedMoments.of(data.rows, data.features, ["label"]))
 

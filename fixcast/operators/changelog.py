@@ -17,6 +17,7 @@ from fixcast.sources.scratch import materialize
 
 
 def timed(log: DataFrame) -> DataFrame:
+    """The changes that have a time."""
     return log.where("changed_at IS NOT NULL")
 
 

@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def full_path(self) -> str:
+        """The path with its file system, so that it means the same from any working folder."""
+        return self._fs.makeQualified(self._location).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self / name))
 

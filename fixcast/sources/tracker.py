@@ -84,6 +84,7 @@ class Tracker:
 
     @classmethod
     def in_warehouse(cls, warehouse: Warehouse) -> Tracker:
+        """The warehouse's copy of the tracker, with all deliveries that were merged into it."""
         tables = {STORED_REPORTS.name: STORED_REPORTS, **STORED_LOGS}
         return cls(lambda name: Table(name, SCHEMAS[name]).conform(warehouse.read(tables[name])))
 

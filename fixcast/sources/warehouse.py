@@ -87,6 +87,7 @@ class Warehouse:
         return table.name in self._state["tables"]
 
     def mark(self, name: str, default: Any = None) -> Any:
+        """The value that a job last stored under that name."""
         return self._state["marks"].get(name, default)
 
     def published(self, name: str) -> str:
@@ -172,7 +173,7 @@ class Change:
     def clone(self, table: Table, path: str) -> None:
         """Start ``table`` as a copy of the Parquet data at ``path``, sharing its unchanging files."""
         self.clear(table)
-        self._entry(table)["linked"].append(path)
+        self._entry(table)["linked"].append(Folder(self.before.spark, path).full_path())
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.clear(table)

@@ -33,7 +33,7 @@ _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string()}
 
 
 def local_session(checkpoints: Path) -> SparkSession:
-    """A local session whose JVM is set up for short jobs.
+    """A local session.
 
     Its time zone is far from UTC, and it starts in a folder from which its Python workers cannot import
     the package. No result may depend on either.
@@ -41,7 +41,6 @@ def local_session(checkpoints: Path) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(checkpoints),
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -94,7 +94,7 @@ def _newton_step(pairs: DataFrame, role: str, intercept: float) -> _Step:
         .selectExpr("*", "greatest(-1, least(1, -gradient / curvature)) AS step")
     )
     keeps_direction = "step * (step + boost) > 0" if role == "assignee" else "false"
-    boosted = "greatest(-1, least(1, step + streak / (streak + 3) * (step + boost)))"
+    boosted = "greatest(-1, least(1, step + streak / (streak + 1.5D) * (step + boost)))"
     moves = sums.selectExpr(
         "*", f"if({keeps_direction}, {boosted}, step) AS move", f"if({keeps_direction}, streak + 1, 0) AS next_streak"
     )

@@ -107,8 +107,9 @@ def salted_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str =
     """
     if not hot:
         return facts.join(dimension, list(hot.columns), how)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), hot.pieces)
-    key_types = {name: F.col(name).cast(facts.schema[name].dataType) for name in hot.columns}
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), hot.pieces)
+    key_types = {name: F.col(name).cast(dict(facts.dtypes)[name]) for name in hot.columns}
     copies = dimension.withColumns(key_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return facts.withColumn("_salt", salt).join(copies, [*hot.columns, "_salt"], how).drop("_salt")
 

@@ -6,12 +6,14 @@ of those of an earlier run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fixcast.jobs import convert, load
 from fixcast.jobs.build import BugTables
 from fixcast.sources.csv_files import read_export_files
-from fixcast.sources.tracker import fingerprint, read_table
+from fixcast.sources.tracker import DUMPS, fingerprint, read_table
 from fixcast.sources.warehouse import Warehouse
 
 
@@ -60,8 +62,9 @@ def clean_cc_lists(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def import_converted_dumps(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Convert all dumps to CSV files, load those files from disk, and return the typed changes."""
-    dumps, warehouse = read_table(spark, data_dir, "history_dumps"), Warehouse.open(spark, target)
+    """Convert all dumps, pasted texts included, to CSV files, load those from disk, and return the typed changes."""
+    warehouse = Warehouse.open(spark, target)
+    dumps = reduce(DataFrame.union, [read_table(spark, data_dir, name) for name in DUMPS])
     for dump_format in convert.FORMATS:
         convert.convert_dumps(dumps, dump_format, warehouse)
     lines = read_export_files(spark, *[warehouse.published(f"{name}_dumps") for name in convert.FORMATS])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixcast.operators.ordered import sum_before, with_running
 from fixcast.operators.skew import lookup
+from fixcast.session import small_frame
+from fixcast.sources.csv_records import join_records
 from fixcast.sources.scratch import materialize
 
 
@@ -19,29 +22,42 @@ def write_log_files(log: DataFrame, folder: str) -> None:
 
 
 def read_export_files(spark: SparkSession, *folders: str) -> DataFrame:
-    """The lines of all ``*.csv`` files under the folders, in the columns of ``export_lines``.
+    """The records of all ``*.csv`` files under the folders, in the columns of ``export_lines``, and each one's ``path``.
 
     A file's source is that of its ``source_table=<source>`` folder, or else the letters and
-    underscores that its name starts with, less a final ``_cleaned``. It counts as exported when it
-    was last modified, and its id is a hash of its path. Large files are read in blocks by many
-    tasks; line numbers come from each block's line count.
+    underscores that its name starts with, less a final ``_cleaned``. Files are numbered in the
+    order of their names, then of their paths, and a later one counts as newer; modification times
+    play no part, so ``exported_at`` is null. A quoted field may span lines (see ``csv_records``).
+    Large files are read in blocks by many tasks; line numbers come from each block's line count.
     """
-    files = spark.read.text(list(folders), recursiveFileLookup=True, pathGlobFilter="*.csv*")
+    files = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv*")
     source = F.coalesce(
         F.regexp_substr("_metadata.file_path", F.lit("(?<=/source_table=)[^/]+")),
         F.regexp_extract("_metadata.file_name", "^([a-z_]*?)(?:_cleaned)?_*[^a-z_]", 1),
     )
     lines = files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         source.alias("source_table"),
-        F.unix_seconds("_metadata.file_modification_time").alias("exported_at"),
         F.col("value").alias("line"),
     )
     lines = materialize(lines, "lines")
-    blocks = lines.groupBy("file_id", "block").agg(F.min("position").alias("start"), F.count("*").alias("size"))
-    blocks = with_running(blocks, ["file_id"], ["block"], earlier=sum_before("size"))
-    return lookup(lines, (blocks, ["file_id", "block"])).selectExpr(
-        "file_id", "earlier + position - start + 1 AS line_no", "source_table", "exported_at", "line"
+    extents = lines.groupBy("path", "block").agg(F.min("position").alias("start"), F.count("*").alias("size"))
+
+    # One row per block is no more than Spark itself has listed in order to plan the scan.
+    blocks, file_id, earlier = [], 0, 0
+    for path, block, start, size in sorted(extents.collect(), key=lambda row: (_name(row.path), *row)):
+        if not blocks or path != blocks[-1][0]:
+            file_id, earlier = file_id + 1, 0
+        blocks.append((path, block, file_id, earlier + 1 - start))
+        earlier += size
+    numbering = small_frame(spark, blocks, "path string, block bigint, file_id bigint, shift bigint")
+    numbered = lookup(lines, (numbering, ["path", "block"])).selectExpr(
+        "file_id", "position + shift AS line_no", "source_table", "bigint(NULL) AS exported_at", "line", "path"
     )
+    return join_records(numbered)
+
+
+def _name(path: str) -> str:
+    return unquote(path.rpartition("/")[2])

@@ -33,12 +33,14 @@ LOG_OF_SOURCE = {
 LOGS = tuple(LOG_OF_SOURCE.values())
 # In these logs a row replaces the field's value; in the watcher log it adds to a list.
 SINGLE_VALUE_LOGS = tuple(name for name in LOGS if name != "cc_log")
+# Archived histories. The second table holds those of free-text fields, whose values may span lines.
+DUMPS = ("history_dumps", "pasted_dumps")
 
 SCHEMAS = {
     "bug_reports": REPORT_SCHEMA,
     **dict.fromkeys(LOGS, LOG_SCHEMA),
     "export_lines": "file_id bigint, line_no bigint, source_table string, exported_at bigint, line string",
-    "history_dumps": "dump_id bigint, source_table string, dump_format string, body string",
+    **dict.fromkeys(DUMPS, "dump_id bigint, source_table string, dump_format string, body string"),
 }
 
 # A warehouse's copy of the tracker. A delivered report remembers the line that it came from.

@@ -1,4 +1,7 @@
 import gzip
+import os
+import random
+import re
 
 from fixcast.plans import ingest
 from fixcast.session import small_frame
@@ -72,6 +75,7 @@ def test_the_source_follows_from_the_file_name(spark, tmp_path):
 
 def test_written_logs_are_read_back_unchanged(spark, tmp_path):
     texts = ["", " outer ", 'say "hi"', "a,b", "C:\\tmp\\", '\\"', "größe \U0001f41b", "#1", "x" * 20_000]
+    texts += ["one\ntwo", "\r\nthree\r\n\r\n", "lone\r", "\n", '"\n"', "trace\n99,FIXED,4,6\nend", "a\n" * 1000]
     log = [("cc", 2**62 + index, text, None, -1) for index, text in enumerate(texts)]
     write_log_files(small_frame(spark, log, f"source_table string, {LOG_SCHEMA}"), str(tmp_path / "out"))
     typed = csv_exports.type_records(csv_exports.parse_lines(read_export_files(spark, str(tmp_path / "out"))))
@@ -79,6 +83,38 @@ def test_written_logs_are_read_back_unchanged(spark, tmp_path):
     assert {path.read_text().splitlines()[0] for path in tmp_path.glob("out/*/*.csv")} == {"id,what,when,who"}
 
 
+def records_from_the_top(lines, width):
+    field = r'(?:"(?:[^"]|"")*"|[^",\n]*)'
+    start = 0
+    while start < len(lines):
+        spans = ("\n".join(lines[start:end]).removesuffix("\r") for end in range(start + 2, len(lines) + 1))
+        whole = (text for text in spans if re.fullmatch(",".join([field] * width), text))
+        record = next(whole, lines[start].removesuffix("\r"))
+        yield start + 1, record
+        start += record.count("\n") + 1
+
+
+def test_fields_that_span_lines_are_found_as_by_reading_from_the_top(spark, tmp_path):
+    # These fragments are made up, and most are broken on purpose. Some can both open and close a field.
+    fragments = ['1,"open', 'shut",2', 'shut"\r', '"', '",', '","x",', '",3,"x"', ',"', '","', "4,plain", "", 'a""b', 'x"y']
+    draw, expected = random.Random(1), []
+    for file_id, header in enumerate(["id,what", "id,what,who"], start=1):
+        lines = [header, *draw.choices(fragments, k=300), *[',"'] * 5, *['"', '",', ',"'] * 3]
+        (tmp_path / f"cc{file_id}.csv").write_bytes("\n".join(lines).encode())
+        expected += [(file_id, *record) for record in records_from_the_top(lines, header.count(",") + 1)]
+    session = session_with(spark, {**LARGE_TABLE_PLANS, "spark.sql.files.maxPartitionBytes": "500"})
+    assert rows(read_export_files(session, str(tmp_path)).select("file_id", "line_no", "line")) == expected
+    assert sum("\n" in record for _, _, record in expected) > 20
+
+
+def test_files_are_numbered_by_name_whatever_their_age(spark, tmp_path):
+    for age, name in enumerate(["z/reports-1.csv", "a/reports-2.csv", "reports-3.csv"]):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"{age + 1}\n")
+        os.utime(tmp_path / name, (10**9 - age, 10**9 - age))
+    assert rows(read_export_files(spark, str(tmp_path)).select("file_id", "line")) == [(1, "1"), (2, "2"), (3, "3")]
+
+
 def test_a_repeated_import_doubles_nothing(spark, tiny_dir, warehouse):
     for query in (ingest.import_csv_exports, ingest.load_typed_records):
         assert rows(query(spark, tiny_dir, warehouse.path)) == rows(query(spark, tiny_dir, warehouse.path))

@@ -2,6 +2,8 @@
 
 Spark's parsers stop at the end of the first value and ignore what follows. Each body is therefore
 parsed inside an envelope, whose closing part is reached only if the body is one whole document.
+A JSON body stands in an array between two seals that hold its SHA-256 digest, which no body can
+supply itself.
 """
 
 from __future__ import annotations
@@ -11,13 +13,14 @@ from pyspark.sql import functions as F
 
 from fixcast.functions.text import list_entries, parse_integer
 from fixcast.operators.skew import spread
+from fixcast.sources import unusual_xml
 
 UPDATE_COLUMNS = ["dump_id", "update_no", "source_table", "bug_id", "what", "changed_at", "who"]
 
 _JSON_ENVELOPE = """
-    body array<struct<reports: array<struct<
+    body array<struct<seal: string, reports: array<struct<
         id: bigint, updates: array<struct<when: bigint, what: string, who: bigint>>>>>>,
-    ended boolean, broken string"""
+    broken string"""
 _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "broken",
     "allowSingleQuotes": "false",
@@ -28,17 +31,24 @@ _XML_ENVELOPE = """
         _id: string, update: array<struct<when: string, what: string, who: string>>>>>>,
     ended boolean, broken string"""
 _XML_OPTIONS = {"columnNameOfCorruptRecord": "broken", "ignoreSurroundingSpaces": "false"}
-# What may stand around an XML document's root: declarations, comments and white space.
-_XML_MISC = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+>)*+"
-_XML_DOCUMENT = rf"(?s)\A\uFEFF?{_XML_MISC}(<reports\b(?:.*</reports\s*>|[^<]*/>)){_XML_MISC}\z"
+_XML_DOCUMENT = r"(?s)\A﻿?(?:<\?xml [^>]*\?>)?\s*+(<reports\b(?:.*</reports>|/>))\s*+\z"
+# Markup that the tracker does not write: another tag, attribute or declaration, or an element within a value.
+_UNUSUAL_XML = (
+    r'<(?!/?(?:reports|report|update|when|what|who)/?>|report id="[^"<]*+"/?>|\?xml )|<(?:when|what|who)>[^<]*+<[^/]'
+)
 
 
 def parse_dumps(dumps: DataFrame, dump_format: str) -> DataFrame:
     """Per dump of that format, its ``updates`` in document order; null if it is unreadable."""
-    parse, updates = {"json": (_parse_json, _json_updates), "xml": (_parse_xml, _xml_updates)}[dump_format]
     chosen = spread(dumps.where(F.col("dump_format") == dump_format), "dump_id", bytes_per_task=500_000)
-    parsed = chosen.withColumn("document", parse(F.col("body")))
-    return parsed.select("dump_id", "source_table", "dump_format", updates(F.col("document")).alias("updates"))
+    body, document = F.col("body"), F.col("document")
+    if dump_format == "json":
+        parsed, updates = chosen.withColumn("document", _parse_json(body)), _json_updates(document, body)
+    else:
+        flagged, is_unusual = chosen.withColumn("is_unusual", body.rlike(_UNUSUAL_XML)), F.col("is_unusual")
+        parsed = flagged.withColumn("document", _parse_xml(F.when(~is_unusual, body)))
+        updates = F.coalesce(_xml_updates(document), unusual_xml.parsed_updates(F.when(is_unusual, body)))
+    return parsed.select("dump_id", "source_table", "dump_format", updates.alias("updates"))
 
 
 def update_rows(parsed: DataFrame) -> DataFrame:
@@ -63,13 +73,15 @@ def one_address_per_row(updates: DataFrame) -> DataFrame:
 
 
 def _parse_json(body: Column) -> Column:
-    envelope = F.concat(F.lit('{"body":['), body, F.lit('],"ended":true}'))
+    seal = F.concat(F.lit('{"seal":"'), F.sha2(body, 256), F.lit('"}'))
+    envelope = F.concat(F.lit('{"body":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
     return F.from_json(envelope, _JSON_ENVELOPE, _JSON_OPTIONS)
 
 
-def _json_updates(document: Column) -> Column:
-    updates = _flatten(F.get(document["body"], 0)["reports"], "id", "updates")
-    return F.when(_is_whole(document, "body"), updates)
+def _json_updates(document: Column, body: Column) -> Column:
+    before, inside, after = (F.get(document["body"], place) for place in range(3))
+    is_sealed = (F.size(document["body"]) == 3) & (before["seal"] == after["seal"]) & (after["seal"] == F.sha2(body, 256))
+    return F.when(document["broken"].isNull() & is_sealed, _flatten(inside["reports"], "id", "updates"))
 
 
 def _parse_xml(body: Column) -> Column:
@@ -83,12 +95,8 @@ def _xml_updates(document: Column) -> Column:
     texts = _flatten(reports, "_id", "update")
     numbers = F.concat(reports["_id"], texts["changed_at"], texts["who"])
     are_readable = F.forall(numbers, lambda text: text.isNull() | parse_integer(text).isNotNull())
-    typed = texts.cast("array<struct<bug_id: bigint, what: string, changed_at: bigint, who: bigint>>")
-    return F.when(_is_whole(document, "reports") & are_readable, typed)
-
-
-def _is_whole(document: Column, root: str) -> Column:
-    return document["broken"].isNull() & document["ended"] & (F.size(document[root]) == 1)
+    is_whole = document["broken"].isNull() & document["ended"] & (F.size(document["reports"]) == 1)
+    return F.when(is_whole & are_readable, texts.cast(unusual_xml.UPDATES))
 
 
 def _flatten(reports: Column, id_field: str, updates_field: str) -> Column:

@@ -1,5 +1,6 @@
 """The dump converters against Python's own JSON and XML parsers."""
 
+import csv
 import json
 import re
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 
 from fixcast.jobs.convert import quarantine_table
 from fixcast.plans import ingest
+from fixcast.sources.tracker import DUMPS
 from fixcast.sources.warehouse import Warehouse
 from tests.support import rows, run_sql, write_tracker
 
@@ -33,6 +35,8 @@ ODD_JSON = [
     *[in_json(f'{{"when":{number}}}') for number in ('"5"', '""', "1.0", "1e3", "true", "[1]", 2**63, -(2**63), "01")],
     *[in_json("{}", bug) for bug in ("null", '"x"', "2.5")],
     in_json("", '"x"'),
+    *[in_json("{}") + tail for tail in ('],"x":[1', '],"ended":true} junk', ',{"seal":""}]}', '],"body":[{},{}')],
+    in_json('{"what":"line one\\nline two"},{"what":"trace\\r\\n99,FIXED,4,6\\nend"}'),
 ]
 ODD_XML = [
     *[None, "", "text", "<reports/>", "<reports></reports>", '<reports><report id="3"/></reports>'],
@@ -49,6 +53,11 @@ ODD_XML = [
     *[in_xml(f"<update><when>{text}</when></update>") for text in ("", "x", "1.0", "1e3", "1,000", 2**63, -5, " 5 ")],
     *[in_xml("<update><who>2</who></update>", bug) for bug in ("", 'id=""', 'id="x"', "id='8' more='y'")],
     in_xml("", 'id="x"'),
+    in_xml("<update><who>2</who></update>", 'ID="7"'),
+    in_xml("<update><When>x</When></update>"),
+    *[in_xml(f"<update><what>a{inner}</what></update>") for inner in ("<note/>", "<who>1</who>")],
+    "<!DOCTYPE reports [<!ELEMENT reports ANY>]>" + in_xml("<update/>"),
+    '<?xml version="1.0" encoding="UTF-8"?>\n' + in_xml("<update><what>a&#13;&#10;b\nc</what></update>"),
 ]
 
 
@@ -75,9 +84,9 @@ def xml_updates(body):
             yield bug, update.findtext("what"), number(update.findtext("when")), number(update.findtext("who"))
 
 
-def convert_by_hand(data_dir, *formats):
+def convert_by_hand(data_dir, *formats, table="history_dumps"):
     updates, unreadable = [], []
-    for dump_id, source, dump_format, body in rows(run_sql(data_dir, "SELECT * FROM history_dumps")):
+    for dump_id, source, dump_format, body in rows(run_sql(data_dir, f"SELECT * FROM {table}")):
         if dump_format in formats:
             try:
                 found = list({"json": json_updates, "xml": xml_updates}[dump_format](body))
@@ -92,8 +101,8 @@ def convert_by_hand(data_dir, *formats):
 def dumps_dir(tmp_path_factory, sample_dir):
     odd = [("json", body) for body in ODD_JSON] + [("xml", body) for body in ODD_XML] + [("JSON", in_json("{}"))]
     dumps = [(-number, "cc", *dump) for number, dump in enumerate(odd, start=1)]
-    usual = rows(run_sql(sample_dir, "SELECT * FROM history_dumps"))
-    return write_tracker(tmp_path_factory.mktemp("dumps"), history_dumps=dumps + usual)
+    usual, pasted = (rows(run_sql(sample_dir, f"SELECT * FROM {table}")) for table in DUMPS)
+    return write_tracker(tmp_path_factory.mktemp("dumps"), history_dumps=dumps + usual, pasted_dumps=pasted)
 
 
 @pytest.mark.parametrize("dump_format, query", [("json", ingest.convert_json_dumps), ("xml", ingest.convert_xml_dumps)])
@@ -107,16 +116,22 @@ def test_dumps_are_converted_or_quarantined_as_by_hand(spark, dumps_dir, tmp_pat
     assert {file.parent.name for file in files} == {f"source_table={update[2]}" for update in updates}
 
 
-def test_watcher_lists_get_one_address_per_row(spark, dumps_dir):
+def test_watcher_lists_get_one_address_per_row_also_in_the_files(spark, dumps_dir, tmp_path):
     expected = []
     for dump_id, update_no, source, bug, what, *rest in convert_by_hand(dumps_dir, "json", "xml")[0]:
         pieces = [piece.strip(" ") for piece in (what or "").split(",") if piece.strip(" ")] or [what and ""]
         if source == "cc":
             expected += [(dump_id, update_no, entry, bug, piece, *rest) for entry, piece in enumerate(pieces, start=1)]
-    assert rows(ingest.clean_cc_lists(spark, dumps_dir)) == expected
+    assert rows(ingest.clean_cc_lists(spark, dumps_dir, str(tmp_path))) == expected
+
+    written = []
+    for path in Path(Warehouse(spark, str(tmp_path)).published("cc_dumps")).glob("source_table=cc/*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            written += [(row["id"], row["what"], row["when"], row["who"]) for row in csv.DictReader(file)]
+    assert sorted(written) == sorted(tuple("" if value is None else str(value) for value in row[3:]) for row in expected)
 
 
 def test_converted_dumps_survive_the_import_with_null_text_as_empty(spark, dumps_dir):
-    updates, _ = convert_by_hand(dumps_dir, "json", "xml")
+    updates = [update for table in DUMPS for update in convert_by_hand(dumps_dir, "json", "xml", table=table)[0]]
     expected = [(source, bug, what or "", *rest) for _, _, source, bug, what, *rest in updates if bug is not None]
     assert rows(ingest.import_converted_dumps(spark, dumps_dir)) == rows(expected)

@@ -2,27 +2,42 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fixcast.errors import QueryError
-from fixcast.jobs.build import require_finished
-from fixcast.sources.scratch import checkpoint
+from fixcast.jobs.build import BugTables
+from fixcast.sources.scratch import materialize
 from fixcast.sources.warehouse import Warehouse
 
 
 def run_query(warehouse: Warehouse, query: str) -> DataFrame:
     """The result of a query over ``bugs``, ``assignees``, ``reporters`` and the warehouse's other tables.
 
+    ``bugs_with_rates`` is the first three joined, in a way that also spreads the bugs of very busy accounts.
     The names are visible to this query only. It is run as a subquery, so a command such as ``DROP``
     or ``INSERT`` does not parse. It runs at once, so that any failure is raised here, as a ``QueryError``.
     """
-    require_finished(warehouse)
+    built = BugTables.stored(warehouse)
     tables = {name: warehouse.read(table) for name, table in warehouse.tables().items()}
+    if "bugs_with_rates" in query.lower():
+        tables["bugs_with_rates"] = built.with_rates()
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     try:
-        return checkpoint(warehouse.spark.sql(f"WITH {names} (\n{body}\n)", **tables))
+        result = warehouse.spark.sql(f"WITH {names} (\n{body}\n)", **tables)
+        return _stored(result, in_order=bool(re.search(r"\border\b", query, re.IGNORECASE)))
     except (PySparkException, Py4JJavaError) as error:
         raise QueryError(f"The query failed: {str(error).strip().splitlines()[0]}") from error
+
+
+def _stored(result: DataFrame, in_order: bool) -> DataFrame:
+    """A copy in scratch space. Parquet keeps no order, no repeated names, no untyped nulls and no mixed intervals."""
+    plain = result.toDF(*[f"column_{place}" for place in range(len(result.columns))])
+    as_text = {name: F.col(name).cast("string") for name, kind in plain.dtypes if kind in ("void", "interval")}
+    stored = materialize(plain.withColumns({**as_text, "position": F.monotonically_increasing_id()}), "query")
+    return (stored.orderBy("position") if in_order else stored).drop("position").toDF(*result.columns)

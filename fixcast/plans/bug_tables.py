@@ -16,12 +16,7 @@ from fixcast.sources.scratch import materialize, scratch_scope
 from fixcast.sources.tracker import Tracker, fingerprint
 from fixcast.sources.warehouse import Warehouse
 
-BUGS_WITH_RATES_QUERY = """
-SELECT bugs.*, a.success_rate AS success_assignee, r.success_rate AS success_reporter
-FROM bugs
-JOIN assignees a ON a.assignee_id = bugs.assignee_id
-JOIN reporters r ON r.reporter_id = bugs.reporter_id
-"""
+BUGS_WITH_RATES_QUERY = "SELECT * FROM bugs_with_rates"
 
 
 def closed_bugs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

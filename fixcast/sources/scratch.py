@@ -6,7 +6,6 @@ loss of executors, lets each reader prune columns, and tells Catalyst its true s
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,13 +20,14 @@ _SCOPE: ContextVar[list[Scratch]] = ContextVar("scratch folders of the current s
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in Spark's warehouse if all executors share that."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.split("[")[0] == "local":
-        return f"file:{tempfile.gettempdir()}"
-    raise FixcastError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    tables = spark.conf.get("spark.sql.warehouse.dir")
+    if tables.startswith(("file:", "/")) and spark.sparkContext.master.split("[")[0] != "local":
+        raise FixcastError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return f"{tables.rstrip('/')}/fixcast-checkpoints"
 
 
 class Scratch(OwnFolder):
@@ -69,9 +69,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return Scratch(rows.sparkSession, label).keep(rows)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now with a reliable checkpoint, which keeps their order and any column type."""
-    spark = rows.sparkSession
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Give MLlib's iterative learners a place for their checkpoints, which they remove when they are done."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return rows.checkpoint()

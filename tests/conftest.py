@@ -31,12 +31,12 @@ def any_spark(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +52,9 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folders sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

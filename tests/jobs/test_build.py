@@ -8,6 +8,7 @@ from fixcast.jobs.adhoc import run_query
 from fixcast.jobs.build import BugTables
 from fixcast.plans import bug_tables, features, ingest, quality
 from fixcast.plans.inputs import built_warehouse
+from fixcast.sources.scratch import scratch_scope
 from fixcast.sources.tracker import Tracker
 from fixcast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, defined, rows, write_tracker
@@ -106,6 +107,16 @@ def test_tables_that_break_a_constraint_are_never_finished(spark, data_dir, ware
     assert build.finished_source(warehouse) is None
 
 
+def test_the_audit_finds_the_faults_of_a_damaged_warehouse(spark, data_dir):
+    damaged = built_warehouse(spark, data_dir)
+    with damaged.change() as change:
+        change.append(build.BUGS, damaged.read(build.BUGS).where("bug_id = 10").replace("Linux", None))
+        change.replace(build.ASSIGNEES, damaged.read(build.ASSIGNEES).where("assignee_id = 2"))
+    audit = [("assignees", 1, 0, 0, 1), ("bugs", 3, 1, 1, 0), ("reporters", 1, 0, 0, 0)]
+    assert rows(quality.bug_table_audit(spark, damaged.path)) == audit
+    assert rows(quality.accounts_without_rates(BugTables.stored(damaged))) == [("assignee", 1, 2, 10)]
+
+
 def test_populating_keeps_only_the_bug_tables_and_what_was_set_aside(spark, messy_dir, tmp_path):
     before = scratch_entries(spark)
     first = rows(ingest.populate_database_from_csv(spark, messy_dir, str(tmp_path)))
@@ -135,6 +146,14 @@ def test_callers_can_query_the_stored_tables(spark, built):
     assert not spark.catalog.tableExists("bugs")
 
 
+def test_a_query_may_return_any_columns_and_leaves_no_files_behind(spark, built):
+    before = set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*"))
+    with scratch_scope():
+        found = run_query(built, "SELECT bug_id, bug_id, NULL, map(1, os) FROM bugs_with_rates WHERE cc = 1")
+        assert found.collect() == [(10, 10, None, {1: "Linux"})]
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*")) == before
+
+
 @pytest.mark.parametrize(
     "query", ["SELEC 1", "SELECT colour FROM bugs", "DROP TABLE bugs", "SELECT raise_error(os) FROM bugs"]
 )

@@ -26,11 +26,15 @@ def test_a_scope_removes_only_what_it_made_also_in_threads(spark):
     assert outside.exists() and not any(file.exists() for file in inside)
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+def test_without_the_setting_a_cluster_uses_a_shared_warehouse_and_never_a_local_folder():
+    def cluster(warehouse):
+        session = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+        session.conf = {"spark.sql.warehouse.dir": warehouse}
+        return session
+
+    assert checkpoint_root(cluster("hdfs:///tables")) == "hdfs:///tables/fixcast-checkpoints"
     with pytest.raises(FixcastError, match="spark.checkpoint.dir"):
-        checkpoint_root(cluster)
+        checkpoint_root(cluster("file:/home/someone/spark-warehouse"))
 
 
 def test_rows_are_measured_while_they_are_stored(spark):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from fixcast.errors import MissingTableError
 from fixcast.jobs import bug_facts, rates
 from fixcast.operators.constraints import Keyed, enforce
+from fixcast.operators.pruning import clustered
 from fixcast.sources.scratch import materialize, scratch_scope
 from fixcast.sources.tracker import Tracker
 from fixcast.sources.warehouse import Change, Table, Warehouse
@@ -28,6 +29,14 @@ RATE_TABLES = {"assignee": ASSIGNEES, "reporter": REPORTERS}
 QUARANTINED_BUGS = Table(
     "quarantined_bugs", "bug_id bigint, column_name string, rule string", ("bug_id", "column_name")
 )
+# What the logs say about each closed bug. It is kept only where the tables are to be refreshed.
+BUG_FACTS = Table(
+    "bug_facts",
+    "bug_id bigint, outcome string, opening bigint, closing bigint, reporter_id bigint, assignee_id bigint, "
+    "assignments bigint, cc bigint, product string, product_rows bigint, product_nulls bigint, "
+    "os string, os_rows bigint, os_nulls bigint, component string, moved_at bigint",
+    ("bug_id",),
+)
 
 STAGES = ("bugs", "rates", "checks")
 
@@ -42,8 +51,9 @@ class BugTables:
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> BugTables:
-        """The tables of a finished build."""
-        require_finished(warehouse)
+        """The tables of a finished build. Raises unless the last one ran to its end, so nobody reads half of one."""
+        if finished_source(warehouse) is None:
+            raise MissingTableError(f"There is no finished build of the bug tables in {warehouse.path}.")
         return _read(warehouse)
 
     @classmethod
@@ -65,24 +75,20 @@ class BugTables:
         ]
 
 
-def finished_source(warehouse: Warehouse) -> str | int | None:
-    """The ``source`` of the warehouse's build, or None if there is no finished one."""
+def finished_source(warehouse: Warehouse, stage: str = STAGES[-1]) -> str | int | None:
+    """The ``source`` of the warehouse's build, or None if there is none that has finished that stage."""
     progress = warehouse.mark("build", {})
-    return progress["source"] if progress.get("done") == list(STAGES) else None
-
-
-def require_finished(warehouse: Warehouse) -> None:
-    """Raise unless the last build ran to its end, so that nobody reads half of one."""
-    if finished_source(warehouse) is None:
-        raise MissingTableError(f"There is no finished build of the bug tables in {warehouse.path}.")
+    return progress["source"] if stage in progress.get("done", []) else None
 
 
-def mark_done(change: Change, source: str | int, stage: str = STAGES[-1]) -> None:
+def mark_done(change: Change, source: str | int, stage: str) -> None:
     """Note that the stages up to this one are done for ``source``."""
     change.mark("build", {"source": source, "done": list(STAGES[: STAGES.index(stage) + 1])})
 
 
-def build(tracker: Tracker, warehouse: Warehouse, source: str | int, stop_after: str = STAGES[-1]) -> list[str]:
+def build(
+    tracker: Tracker, warehouse: Warehouse, source: str | int, stop_after: str = STAGES[-1], keep_facts: bool = False
+) -> list[str]:
     """Run the ``STAGES`` that are not done yet, up to ``stop_after``, and return their names.
 
     Each stage commits its tables together with the note that it is done. So a stopped build goes
@@ -97,7 +103,7 @@ def build(tracker: Tracker, warehouse: Warehouse, source: str | int, stop_after:
         with scratch_scope(), warehouse.change() as change:
             change.create(BUGS, ASSIGNEES, REPORTERS, QUARANTINED_BUGS)
             if stage == "bugs":
-                _store_bugs(change, materialize(bug_facts.bug_facts(tracker), "facts"))
+                _store_bugs(change, materialize(bug_facts.bug_facts(tracker), "facts"), keep_facts)
             elif stage == "rates":
                 store_rates(change, warehouse.read(BUGS))
             else:
@@ -112,7 +118,9 @@ def store_rates(change: Change, bugs: DataFrame) -> None:
         change.replace(table, rates.success_rates(bugs, role))
 
 
-def _store_bugs(change: Change, facts: DataFrame) -> None:
+def _store_bugs(change: Change, facts: DataFrame, keep_facts: bool) -> None:
+    if keep_facts:
+        change.replace(BUG_FACTS, clustered(facts, "bug_id"))
     change.replace(BUGS, bug_facts.bug_rows(facts))
     change.replace(QUARANTINED_BUGS, bug_facts.violations(facts))
 

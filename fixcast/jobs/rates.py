@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixcast.functions.outcomes import is_fixed
+from fixcast.operators.pruning import skipping
 from fixcast.operators.skew import lookup
 from fixcast.sources.warehouse import Table
 
@@ -37,7 +38,7 @@ def adjusted_rates(stored: DataFrame, withdrawn: DataFrame, added: DataFrame, ro
 
     moves = signed(withdrawn, -1).union(signed(added, 1))
     net = moves.groupBy(key).agg(F.sum("bug").alias("bugs"), F.sum("fix").alias("fixes"))
-    counts = net.where("bugs != 0 OR fixes != 0").join(stored, key, "left")
+    counts = net.where("bugs != 0 OR fixes != 0").join(skipping(moves.select(key))(stored), key, "left")
     return _with_ratio(
         counts.selectExpr(
             key, "coalesce(total, 0) + bugs AS total", "coalesce(fixed_bugs, 0) + fixes AS fixed_bugs"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, product
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from fixcast.operators.moments import GroupedMoments, Moments
 
+SCALING_SCHEMA = "feature string, mean double, deviation double"
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -30,6 +32,16 @@ class Scaler:
             {name: found.variance**0.5 for name, found in moments.items()},
         )
 
+    @classmethod
+    def from_rows(cls, rows: Iterable[Sequence]) -> Scaler:
+        """The scaler whose ``rows`` these are."""
+        rows = list(rows)
+        return cls({name: mean for name, mean, _ in rows}, {name: deviation for name, _, deviation in rows})
+
+    def rows(self) -> list[tuple]:
+        """The scaler as rows of ``SCALING_SCHEMA``."""
+        return [(name, mean, self.deviations[name]) for name, mean in self.means.items()]
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the known columns at zero mean and unit variance. A constant gives 0; null stays."""
 

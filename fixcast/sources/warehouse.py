@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixcast.errors import CommitConflictError, ConstraintError, MissingTableError
+from fixcast.operators.pruning import clustered
 from fixcast.session import concurrently, estimated_bytes, small_frame
 from fixcast.sources.files import Folder
 from fixcast.sources.scratch import Scratch, materialize
@@ -213,7 +214,7 @@ class Change:
         if estimated_bytes(pending) < estimated_bytes(stored) * _SHARE_WORTH_A_REWRITE:
             entry["upserts"] = [self._write(table, merged)]
         else:
-            self.replace(table, _apply(table, stored, materialize(merged, "upserts")))
+            self.replace(table, clustered(_apply(table, stored, materialize(merged, "upserts")), *table.key))
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Replace the files of that name by those that ``write`` puts into a new folder."""

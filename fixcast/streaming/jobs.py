@@ -16,6 +16,7 @@ from fixcast.functions.dates import week_start
 from fixcast.functions.outcomes import has_own_outcome
 from fixcast.jobs import bug_facts, load, merge, rates
 from fixcast.operators.changelog import latest_change, timed
+from fixcast.operators.pruning import clustered
 from fixcast.sources.scratch import materialize
 from fixcast.sources.tracker import STORED_REPORTS, Tracker
 from fixcast.sources.warehouse import Change, Table, Warehouse
@@ -85,7 +86,8 @@ def creation_match(streams: Tracker, warehouse: Warehouse) -> DataStreamWriter:
 def success_rates(streams: Tracker, warehouse: Warehouse) -> DataStreamWriter:
     """Merge arriving reports into the warehouse's copy, and keep each reporter's success rate.
 
-    A newer report withdraws what the one before contributed. Both tables change in one commit.
+    A newer report withdraws what the one before contributed. Both tables change in one commit, and
+    of each a batch reads only the key ranges that it touches.
     """
 
     def counting(reports: DataFrame) -> DataFrame:
@@ -101,8 +103,9 @@ def success_rates(streams: Tracker, warehouse: Warehouse) -> DataStreamWriter:
         change.upsert(REPORTER_RATES, adjusted, deleted=F.col("total") == 0)
 
     if not warehouse.has(REPORTER_RATES):
+        initial = rates.success_rates(counting(warehouse.read(STORED_REPORTS)), "reporter")
         with warehouse.change() as change:
-            change.replace(REPORTER_RATES, rates.success_rates(counting(warehouse.read(STORED_REPORTS)), "reporter"))
+            change.replace(REPORTER_RATES, clustered(initial, "reporter_id"))
     return into_warehouse(streams.table("export_lines"), warehouse, REPORTER_RATES.name, apply)
 
 

@@ -9,18 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from fixcast.functions.outcomes import is_open
 from fixcast.jobs import bug_facts, dictionaries, rates
 from fixcast.jobs.build import BugTables
-from fixcast.jobs.features import FEATURES, FeatureSet
+from fixcast.jobs.features import FeatureSet
 from fixcast.models import naive_bayes
 from fixcast.models.base import score_with
-from fixcast.operators.scaling import Scaler
-from fixcast.operators.skew import lookup, narrowed
+from fixcast.operators.pruning import clustered, skipping
+from fixcast.operators.scaling import SCALING_SCHEMA, Scaler
+from fixcast.operators.skew import lookup
 from fixcast.session import small_frame
+from fixcast.sources.scratch import materialize
 from fixcast.sources.tracker import Tracker
 from fixcast.sources.warehouse import Change, Table, Warehouse
 from fixcast.streaming.sink import into_warehouse
 
 PARAMETERS = Table("scoring_parameters", naive_bayes.PARAMETER_SCHEMA)
-SCALING = Table("scoring_scaling", "feature string, mean double, deviation double")
+SCALING = Table("scoring_scaling", SCALING_SCHEMA)
 CODES = Table("scoring_codes", dictionaries.CATEGORY_CODES.schema)
 RATES = rates.rate_table("scoring_reporters", "reporter")
 PLACEMENTS = Table("scoring_placements", "bug_id bigint, product string, component string")
@@ -33,36 +35,39 @@ def store_model(tracker: Tracker, warehouse: Warehouse) -> None:
     """Fit naive Bayes on the closed bugs, and store it with everything that scoring looks up."""
     spark, tables = warehouse.spark, BugTables.derived(tracker)
     features = FeatureSet.fitted_on_all(tables)
-    model, scaler = features.naive_bayes(), features.scaler
-    fitted = {
-        PARAMETERS: model.parameters() if model else [],
-        SCALING: [(name, scaler.means[name], scaler.deviations[name]) for name in FEATURES],
-    }
+    model = features.naive_bayes()
+    fitted = {PARAMETERS: model.parameters() if model else [], SCALING: features.scaler.rows()}
     with warehouse.change() as change:
         for table, rows in fitted.items():
             change.replace(table, small_frame(spark, rows, table.schema).coalesce(1))
         change.replace(CODES, dictionaries.learn_codes(tables.bugs))
-        change.replace(RATES, tables.reporters)
-        change.replace(PLACEMENTS, bug_facts.placements(tracker))
+        change.replace(RATES, clustered(tables.reporters, "reporter_id"))
+        change.replace(PLACEMENTS, clustered(bug_facts.placements(tracker), "bug_id"))
         change.create(SCORES)
 
 
 def triage_scores(streams: Tracker, warehouse: Warehouse) -> DataStreamWriter:
     """Append a score for each arriving open report, from what ``store_model`` stored."""
     model = naive_bayes.NaiveBayesModel.from_parameters(warehouse.read(PARAMETERS).collect())
-    scaling = warehouse.read(SCALING).collect()
-    scaler = Scaler({row.feature: row.mean for row in scaling}, {row.feature: row.deviation for row in scaling})
+    scaler = Scaler.from_rows(warehouse.read(SCALING).collect())
 
     def apply(change: Change, reports: DataFrame) -> None:
-        stored = change.before
-        known = lookup(
-            reports.join(narrowed(stored.read(PLACEMENTS), reports.select("bug_id")), "bug_id", "left"),
-            *dictionaries.code_dimensions(stored.read(CODES)),
-            rates.rate_dimension(stored.read(RATES), "reporter"),
-            how="left",
-        ).selectExpr("bug_id", "product_code AS product", "component_code AS component", "success_reporter")
+        known = early_features(materialize(reports, "reports"), change.before)
         scored = score_with(model and model.only(_EARLY), scaler.apply(known))
         change.append(SCORES, scored.withColumn("known_features", F.size(F.array_compact(F.array(*_EARLY)))))
 
     open_reports = streams.reports.where(is_open()).selectExpr("bug_id", "reporter AS reporter_id")
     return into_warehouse(open_reports, warehouse, SCORES.name, apply)
+
+
+def early_features(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Per report, the features that are stored for its bug and reporter. Only their key ranges are read."""
+    placements = skipping(reports.select("bug_id"))(warehouse.read(PLACEMENTS))
+    reporters = skipping(reports.select("reporter_id"))(warehouse.read(RATES))
+    known = lookup(
+        reports.join(placements, "bug_id", "left"),
+        *dictionaries.code_dimensions(warehouse.read(CODES)),
+        rates.rate_dimension(reporters, "reporter"),
+        how="left",
+    )
+    return known.selectExpr("bug_id", "product_code AS product", "component_code AS component", "success_reporter")

@@ -1,18 +1,22 @@
 """Properties of the plans that decide how they scale, and the one estimate among the history queries."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
-from fixcast.jobs import bug_facts
+from fixcast.jobs import bug_facts, merge, rates
+from fixcast.jobs.load import SOURCES, accepted_records
 from fixcast.plans import bug_tables, features, history, quality
-from fixcast.sources.tracker import Tracker
+from fixcast.sources.tracker import STORED_REPORTS, Tracker, read_table
+from fixcast.sources.warehouse import Change, Warehouse
+from fixcast.streaming import triage
 from tests.support import LARGE_TABLE_PLANS, defined, physical_plan, rows, session_with
 
 
 @pytest.fixture(scope="module")
 def explaining(spark):
-    return session_with(spark, {**LARGE_TABLE_PLANS, "spark.sql.maxMetadataStringLength": "1000"})
+    return session_with(spark, {**LARGE_TABLE_PLANS, "spark.sql.maxMetadataStringLength": "10000"})
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +39,33 @@ def test_filters_and_column_choices_reach_the_scans(bugs_plan):
     assert "what" not in scans(bugs_plan, "resolution_log")[0]
 
 
+def has_pushed_range(frame, folder, column):
+    found = [line for line in physical_plan(frame).splitlines() if "FileScan" in line and folder in line]
+    return found and all(re.search(rf"PushedFilters: .*GreaterThanOrEqual\({column},", scan) for scan in found)
+
+
+def test_merging_a_delivery_reads_only_its_ranges_of_the_stored_tables(explaining, messy_dir):
+    warehouse = Warehouse.open(explaining)
+    merge.copy_tracker(warehouse, messy_dir)
+    records = accepted_records(read_table(explaining, messy_dir, "export_lines"), SOURCES)
+    assert has_pushed_range(merge.report_changes(warehouse.read(STORED_REPORTS), records), "bug_reports", "bug_id")
+    with patch.object(Change, "append_routed") as append:
+        merge.append_changes(warehouse, records)
+    assert has_pushed_range(append.call_args.args[1], "_log.parquet", "changed_at")
+
+
+def test_a_micro_batch_reads_only_its_ranges_of_the_lookup_tables(spark, messy_dir):
+    explaining = session_with(spark, {"spark.sql.maxMetadataStringLength": "10000"})
+    warehouse = Warehouse.open(explaining)
+    triage.store_model(Tracker.in_folder(explaining, messy_dir), warehouse)
+    batch = explaining.range(5, 9).selectExpr("id AS bug_id", "id + 1 AS reporter_id", "'FIXED' AS outcome")
+    known = triage.early_features(batch, warehouse)
+    assert has_pushed_range(known, triage.PLACEMENTS.name, "bug_id")
+    assert has_pushed_range(known, triage.RATES.name, "reporter_id")
+    adjusted = rates.adjusted_rates(warehouse.read(triage.RATES), batch.where("false"), batch, "reporter")
+    assert has_pushed_range(adjusted, triage.RATES.name, "reporter_id")
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -21,6 +21,7 @@ from fixcast.models.naive_bayes import NaiveBayes
 from fixcast.models.network import NeuralNetwork
 from fixcast.models.training import TrainingSet
 from fixcast.operators import metrics
+from fixcast.operators.splitting import with_exact_buckets, with_split
 from fixcast.session import concurrently, small_frame
 from fixcast.sources.prediction_files import write_prediction_files
 from fixcast.sources.scratch import materialize
@@ -50,17 +51,23 @@ ROC_POINTS = Table(
     "tpr double, fpr double",
 )
 ROC_AUC = Table("roc_auc", "model string, positives bigint, negatives bigint, auc double")
-_ACCURACIES = "model string, model_no int, n bigint, correct bigint, accuracy double"
+_ACCURACIES = "model string, model_no int, split string, n bigint, correct bigint, accuracy double"
+_TITLES = {"cv": "Cross-validation set", "test": "Test set"}
 
 
 @dataclass(frozen=True)
 class Comparison:
-    """Every model's score for every evaluated bug, and one row of accuracy per model."""
+    """Every model's score for every evaluated bug, and one row of accuracy per model and split."""
 
     scores: DataFrame
     accuracies: DataFrame
 
 
+def bounded_classifiers(max_train_rows: int) -> dict[str, Classifier]:
+    """The ``CLASSIFIERS`` with a forest that learns from at most that many bugs. The others always use all."""
+    return {**CLASSIFIERS, "Random Forest": replace(CLASSIFIERS["Random Forest"], max_train_rows=max_train_rows)}
+
+
 def train(features: FeatureSet, classifiers: Mapping[object, Classifier]) -> dict[object, Model]:
     """Fit the classifiers side by side on one cached training set. Without both labels, none is fitted."""
     with TrainingSet(features.part("train"), FEATURES) as data:
@@ -78,6 +85,8 @@ def analyse(
     calibration: bool = False,
     explore: bool = False,
     fit_on_train: bool = False,
+    exact_split: bool = False,
+    also_judged: Sequence[str] = (),
     classifiers: Mapping[str, Classifier] = CLASSIFIERS,
     show: Callable[[str], None] = print,
 ) -> Comparison:
@@ -86,28 +95,32 @@ def analyse(
     By default the models are judged on the test quarter, and their predictions, ROC points and
     areas are stored. With ``calibration`` they are judged on the cross-validation quarter and none
     of that is written. ``explore`` first stores the features' box-plot numbers and correlations.
-    ``fit_on_train`` keeps held-out labels out of the success rates.
+    ``fit_on_train`` keeps held-out labels out of the success rates. ``exact_split`` gives the sets
+    exactly 50, 25 and 25 percent of the bugs; by default a bug's set depends on its id alone, and so
+    stays the same as bugs are added. The splits in ``also_judged`` are scored and printed too.
     """
-    tables = BugTables.stored(warehouse)
-    features = FeatureSet.fitted_on_train(tables) if fit_on_train else FeatureSet.fitted_on_all(tables)
+    fit = FeatureSet.fitted_on_train if fit_on_train else FeatureSet.fitted_on_all
+    features = fit(BugTables.stored(warehouse), with_exact_buckets if exact_split else with_split)
     if explore:
         with warehouse.change() as change:
             change.replace(BOX_STATISTICS, exploration.box_statistics(features.raw))
             change.replace(CORRELATIONS, exploration.correlations(features.raw))
 
-    judged = features.part("cv" if calibration else "test")
-    scores = materialize(score_with_all(train(features, classifiers), judged), "scores")
+    splits = sorted({"cv" if calibration else "test", *also_judged})
+    scores = materialize(score_with_all(train(features, classifiers), features.part(*splits)), "scores")
     numbers = {name: number for number, name in enumerate(classifiers, start=1)}
     report = sorted(metrics.accuracy_report(scores).collect(), key=lambda row: numbers[row.model])
-    show(accuracy_table("Cross-validation set" if calibration else "Test set", report))
+    for split in splits:
+        show(accuracy_table(_TITLES[split], [row for row in report if row.split == split]))
 
     if not calibration:
-        texts = {row.model: row.accuracy_text for row in report}
+        tested = scores.where("split = 'test'")
+        texts = {row.model: row.accuracy_text for row in report if row.split == "test"}
         with warehouse.change() as change:
-            change.publish("predictions", partial(write_prediction_files, scores, texts))
-            change.replace(ROC_POINTS, metrics.roc_points(scores))
-            change.replace(ROC_AUC, metrics.roc_auc(scores))
-    accuracies = [(row.model, numbers[row.model], row.n, row.correct, row.accuracy) for row in report]
+            change.publish("predictions", partial(write_prediction_files, tested, texts))
+            change.replace(ROC_POINTS, metrics.roc_points(tested))
+            change.replace(ROC_AUC, metrics.roc_auc(tested))
+    accuracies = [(row.model, numbers[row.model], row.split, row.n, row.correct, row.accuracy) for row in report]
     return Comparison(scores, small_frame(warehouse.spark, accuracies, _ACCURACIES))
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -33,13 +33,19 @@ _DEFINITIONS = {
     "equal": "int(reporter_id = assignee_id)",
 }
 FEATURES = list(_DEFINITIONS)
+_KEPT = ("product AS product_name", "bucket", "split")
+# Adds ``bucket`` and ``split`` to rows with a ``bug_id``.
+Splitter = Callable[[DataFrame], DataFrame]
 
 
-def feature_rows(tables: BugTables, *extra: str) -> DataFrame:
-    """Per bug, its ``label`` and ``FEATURES``, and any ``extra`` expressions over the bugs table."""
+def feature_rows(tables: BugTables, *extra: str, codes: DataFrame | None = None) -> DataFrame:
+    """Per bug, its ``label`` and ``FEATURES``, and any ``extra`` expressions over the bugs table.
+
+    Products and components are numbered by ``codes``, by default those that these bugs teach.
+    """
     enriched = lookup(
         tables.bugs.select("*", label(), encode_by_keyword(F.col("os"), OS_FAMILIES).alias("os_code")).drop("os"),
-        *dictionaries.code_dimensions(dictionaries.learn_codes(tables.bugs)),
+        *dictionaries.code_dimensions(dictionaries.learn_codes(tables.bugs) if codes is None else codes),
         rates.rate_dimension(tables.assignees, "assignee"),
         rates.rate_dimension(tables.reporters, "reporter"),
         how="left",
@@ -60,22 +66,23 @@ class FeatureSet:
     scaler: Scaler
 
     @classmethod
-    def fitted_on_all(cls, tables: BugTables) -> FeatureSet:
+    def fitted_on_all(cls, tables: BugTables, split: Splitter = with_split) -> FeatureSet:
         """Rates and scaling come from all bugs, so each bug's own label leaks into its rates."""
-        raw, moments = _measured(feature_rows(tables, "product AS product_name"))
+        raw, moments = _measured(feature_rows(replace(tables, bugs=split(tables.bugs)), *_KEPT))
         return cls(raw, moments, Scaler.from_moments(moments.pooled()))
 
     @classmethod
-    def fitted_on_train(cls, tables: BugTables) -> FeatureSet:
+    def fitted_on_train(cls, tables: BugTables, split: Splitter = with_split) -> FeatureSet:
         """Rates and scaling come from training bugs alone, so held-out labels cannot leak in.
 
         An account without training bugs gets the overall rate. Without any, there are no rows.
         """
-        train = with_split(tables.bugs).where("split = 'train'")
+        bugs = split(tables.bugs)
+        train = bugs.where("split = 'train'")
         overall = train.agg(F.avg(label())).collect()[0][0]
-        bugs = tables.bugs.where(F.lit(overall is not None))
+        bugs = bugs.where(F.lit(overall is not None))
         honest = BugTables(bugs, rates.success_rates(train, "assignee"), rates.success_rates(train, "reporter"))
-        rows = feature_rows(honest, "product AS product_name")
+        rows = feature_rows(honest, *_KEPT)
         raw, moments = _measured(rows.fillna(overall or 0.0, rates.RATE_COLUMNS))
         in_train = moments.where(lambda group: group.bucket in TRAIN_BUCKETS)
         return cls(raw, moments, Scaler.from_moments(in_train.pooled()))
@@ -94,5 +101,5 @@ class FeatureSet:
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, GroupedMoments]:
-    stored = materialize(with_split(rows), "features")
+    stored = materialize(rows, "features")
     return stored, GroupedMoments.of(stored, FEATURES, ["bucket", "label"])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from typing import Protocol
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +14,27 @@ from pyspark.sql import functions as F
 
 from fixcast.models.training import TrainingSet
 from fixcast.operators.skew import spread
+from fixcast.sources.files import Folder
 
+MODEL_FILE = "model.json"
 _SCORE = "struct<model: string, score: double, prediction: int>"
 
 
 class Model(ABC):
-    """A fitted classifier, as column expressions over its features."""
+    """A fitted classifier."""
 
     @abstractmethod
-    def margin(self) -> Column:
-        """The model's raw output. It grows with the chance of label 1."""
+    def with_margin(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with the model's raw output under that name. It grows with the chance of label 1."""
+
+    @abstractmethod
+    def save(self, folder: Folder) -> None:
+        """Write the model to a new folder, as JSON and Parquet."""
+
+    @classmethod
+    @abstractmethod
+    def load(cls, folder: Folder) -> Self:
+        """The model that ``save`` wrote."""
 
     def probability(self, margin: Column) -> Column:
         """The chance of label 1. By default the margin is its log odds."""
@@ -36,7 +48,28 @@ class Model(ABC):
         """``rows`` with ``margin``, ``probability`` and ``prediction`` (0 or 1)."""
         margin = F.col("margin")
         outputs = {"probability": self.probability(margin), "prediction": self.prediction(margin).cast("int")}
-        return rows.withColumn("margin", self.margin()).withColumns(outputs)
+        return self.with_margin(rows, "margin").withColumns(outputs)
+
+
+class ColumnModel(Model):
+    """A dataclass of a few parameters whose output is one column expression over its features."""
+
+    @abstractmethod
+    def margin(self) -> Column:
+        """The model's raw output."""
+
+    def with_margin(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, self.margin())
+
+    def save(self, folder: Folder) -> None:
+        folder.publish_text(MODEL_FILE, json.dumps(vars(self), default=lambda array: {"_array": array.tolist()}))
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        def restored(fields: dict) -> dict | np.ndarray:
+            return np.array(fields["_array"]) if "_array" in fields else fields
+
+        return cls(**json.loads(folder.read_text(MODEL_FILE), object_hook=restored))
 
 
 class Classifier(Protocol):
@@ -55,15 +88,12 @@ def score_with(model: Model | None, rows: DataFrame) -> DataFrame:
 
 
 def score_with_all(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
-    """One row per model and bug, with its probability as ``score``, from one scan of ``rows``."""
-    margins, outputs = [], []
+    """One row per model and bug, with its probability as ``score``."""
+    rows, outputs = spread_for_scoring(rows), []
     for index, (name, model) in enumerate(models.items()):
-        margin = F.col(f"margin_{index}")
-        margins.append(model.margin().alias(f"margin_{index}"))
+        rows, margin = model.with_margin(rows, f"margin_{index}"), F.col(f"margin_{index}")
         outputs.append(F.struct(F.lit(name), model.probability(margin), model.prediction(margin)).cast(_SCORE))
-    scores = F.array(*outputs).cast(f"array<{_SCORE}>")
-    bugs = ["bug_id", "split", "label"]
-    return spread_for_scoring(rows).select(*bugs, *margins).select(*bugs, F.inline(scores))
+    return rows.select("bug_id", "split", "label", F.inline(F.array(*outputs).cast(f"array<{_SCORE}>")))
 
 
 def spread_for_scoring(rows: DataFrame) -> DataFrame:

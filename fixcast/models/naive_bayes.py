@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fixcast.models.base import Model
+from fixcast.models.base import ColumnModel
 from fixcast.models.training import TrainingSet
 from fixcast.operators.moments import GroupedMoments
 from fixcast.operators.scaling import Scaler
@@ -21,7 +21,7 @@ _SMOOTHING = 1e-9
 
 
 @dataclass(frozen=True)
-class NaiveBayesModel(Model):
+class NaiveBayesModel(ColumnModel):
     """The number of training rows per label, and per feature a (mean, variance) for each label."""
 
     counts: tuple[int, int]

@@ -44,6 +44,14 @@ def exact_quantiles(
     return ranked.groupBy(*by).agg(F.sum("count").alias("n"), *quantiles, *totals)
 
 
+def evenly_ranked_values(counts: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
+    """Per group of ``value_counts``, each distinct ``value`` with which one of that many equal parts of it starts."""
+    order = GroupOrder.planned(counts, by, ["value"])
+    ranked = order.add(counts, below=sum_before("count"), size=sum_overall("count"))
+    before, after = (f"(({rank}) * {parts} + size - 1) div size" for rank in ("below", "below + count"))
+    return ranked.where(f"{before} < {after}").select(*by, "value")
+
+
 def box_statistics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the extremes, whiskers and quartiles of ``value``, and its number of outliers."""
     counts = value_counts(rows, by)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The seed of the published splits. Of the four buckets, 2 is for cross-validation and 3 for testing.
@@ -27,8 +27,7 @@ def with_exact_split(rows: DataFrame, seed: int = SEED) -> DataFrame:
     Bugs are ordered by a seeded hash of their id, which has no ties because XXH64 is a bijection
     on 64-bit values. Only the two borders are searched for; no row is sorted or shuffled.
     """
-    place = F.xxhash64(F.lit(seed), F.col("bug_id").cast("bigint"))
-    size = rows.count()
+    place, size = _place(seed), rows.count()
     if not size:
         return rows.withColumn("split", F.lit("test"))
     train = size // 2
@@ -37,6 +36,22 @@ def with_exact_split(rows: DataFrame, seed: int = SEED) -> DataFrame:
     return rows.withColumn("split", split)
 
 
+def with_exact_buckets(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """``with_exact_split`` in the columns of ``with_split``. All training bugs share one bucket."""
+    bucket = f"CASE split WHEN 'train' THEN {TRAIN_BUCKETS[0]} WHEN 'cv' THEN 2 ELSE 3 END AS bucket"
+    return with_exact_split(rows, seed).selectExpr(*rows.columns, bucket, "split")
+
+
+def hash_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """Exactly ``size`` out of more rows: those with the least seeded hashes of ``bug_id``."""
+    (border,) = _borders(rows.select(_place(seed).alias("place")), [size])
+    return rows.where(_place(seed) < border)
+
+
+def _place(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col("bug_id").cast("bigint"))
+
+
 def _borders(places: DataFrame, ranks: Sequence[int]) -> list[int]:
     """For each rank, a number with exactly that many of the distinct places below it.
 

@@ -1,6 +1,7 @@
 """Train classifiers on the training half and predict which bugs get fixed.
 
 A query returns no rows if its model cannot be fitted, as when the training bugs lack a label.
+``max_train_rows`` bounds the bugs from which the forest learns; the other classifiers use all.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from fixcast.jobs import analysis, bug_facts, triage, tuning
 from fixcast.jobs.features import FeatureSet
 from fixcast.models import naive_bayes
 from fixcast.models.base import Model, score_with, spread_for_scoring
+from fixcast.models.forest import MAX_TRAIN_ROWS
 from fixcast.models.person_effects import fit_effects
 from fixcast.operators.skew import lookup
 from fixcast.operators.splitting import with_split
@@ -26,15 +28,20 @@ from fixcast.sources.warehouse import Warehouse
 _PREDICTIONS = ["bug_id", "split", "label", "probability", "prediction"]
 
 
-def calibration_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def calibration_run(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Build the tables, train all six classifiers, and compare them on the cross-validation quarter."""
-    return analysis.analyse(built_warehouse(spark, data_dir, target), calibration=True).accuracies
+    warehouse, classifiers = built_warehouse(spark, data_dir, target), analysis.bounded_classifiers(max_train_rows)
+    return analysis.analyse(warehouse, calibration=True, classifiers=classifiers).accuracies.drop("split")
 
 
-def calibration_run_with_statistics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def calibration_run_with_statistics(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """``calibration_run`` with exploration: a row per feature with its statistics, then one per model."""
-    warehouse = built_warehouse(spark, data_dir, target)
-    models = analysis.analyse(warehouse, calibration=True, explore=True).accuracies
+    warehouse, classifiers = built_warehouse(spark, data_dir, target), analysis.bounded_classifiers(max_train_rows)
+    models = analysis.analyse(warehouse, calibration=True, explore=True, classifiers=classifiers).accuracies
     with_label = warehouse.read(analysis.CORRELATIONS).where("feature_a = 'label'")
     features = with_label.join(warehouse.read(analysis.BOX_STATISTICS), F.expr("feature_b = feature"), "left")
     return features.selectExpr(
@@ -42,14 +49,27 @@ def calibration_run_with_statistics(spark: SparkSession, data_dir: str, target:
     ).unionByName(models.selectExpr("'model' AS kind", "model AS item", "accuracy"), allowMissingColumns=True)
 
 
-def final_test_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def final_test_run(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Build the tables, train all six classifiers, and publish their results on the test quarter."""
     warehouse = built_warehouse(spark, data_dir, target)
-    result = analysis.analyse(warehouse)
-    measured = lookup(result.scores, (result.accuracies, "model"), (warehouse.read(analysis.ROC_AUC), "model"))
+    result = analysis.analyse(warehouse, classifiers=analysis.bounded_classifiers(max_train_rows))
+    areas = warehouse.read(analysis.ROC_AUC)
+    measured = lookup(result.scores, (result.accuracies, ["model", "split"]), (areas, "model"))
     return measured.selectExpr("model", "bug_id", "label", "score AS probability", "prediction", "accuracy", "auc")
 
 
+def exact_split_run(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
+    """Train all six classifiers on exactly half of the bugs, and score them on both exact quarters."""
+    warehouse, classifiers = built_warehouse(spark, data_dir, target), analysis.bounded_classifiers(max_train_rows)
+    result = analysis.analyse(warehouse, exact_split=True, also_judged=["cv"], classifiers=classifiers)
+    measured = lookup(result.scores, (result.accuracies, ["model", "split"]))
+    return measured.selectExpr("model", "bug_id", "split", "label", "score AS probability", "prediction", "accuracy")
+
+
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gaussian naive Bayes model: each label's prior, and its mean and variance of each feature."""
     model = feature_set(spark, data_dir).naive_bayes()
@@ -74,9 +94,9 @@ def logistic_regression_predictions(spark: SparkSession, data_dir: str) -> DataF
     return _held_out(spark, data_dir, "Logistic Regression").select(_PREDICTIONS)
 
 
-def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_predictions(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
     """For each held-out bug, the verdict of a forest of 1,000 trees of depth 15."""
-    return _held_out(spark, data_dir, "Random Forest").select(_PREDICTIONS)
+    return _held_out(spark, data_dir, "Random Forest", max_train_rows).select(_PREDICTIONS)
 
 
 def boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +115,14 @@ def neural_network_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out(spark, data_dir, "Neural Network").select(_PREDICTIONS)
 
 
-def calibrate_model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_model_parameters(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
     """Try three values of each classifier's main parameter, and test only the best on cross-validation."""
-    return tuning.tune(feature_set(spark, data_dir))
+    return tuning.tune(feature_set(spark, data_dir), defaults=analysis.bounded_classifiers(max_train_rows))
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
     """The features ranked by their share of the impurity that the random forest removes."""
-    model = _fit(feature_set(spark, data_dir), "Random Forest")
+    model = _fit(feature_set(spark, data_dir), "Random Forest", max_train_rows)
     ranked = sorted(model.importances().items() if model else [], key=lambda entry: (-entry[1], entry[0]))
     rows = [(*entry, place) for place, entry in enumerate(ranked, start=1)]
     return small_frame(spark, rows, "feature string, importance double, place int")
@@ -131,10 +151,10 @@ def person_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_effects(bug_facts.closed(Tracker.in_folder(spark, data_dir)).withColumn("label", label()))
 
 
-def _fit(features: FeatureSet, name: str) -> Model | None:
-    return analysis.train(features, {name: analysis.CLASSIFIERS[name]}).get(name)
+def _fit(features: FeatureSet, name: str, max_train_rows: int = MAX_TRAIN_ROWS) -> Model | None:
+    return analysis.train(features, {name: analysis.bounded_classifiers(max_train_rows)[name]}).get(name)
 
 
-def _held_out(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _held_out(spark: SparkSession, data_dir: str, name: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
     features = feature_set(spark, data_dir)
-    return score_with(_fit(features, name), spread_for_scoring(features.part("cv", "test")))
+    return score_with(_fit(features, name, max_train_rows), spread_for_scoring(features.part("cv", "test")))

@@ -10,12 +10,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fixcast.catalog import named_queries
 from fixcast.errors import FixcastError
-from fixcast.jobs import adhoc, analysis, build, load, merge
+from fixcast.jobs import adhoc, analysis, build, load, merge, model_store
+from fixcast.models.forest import MAX_TRAIN_ROWS
 from fixcast.session import build_session
-from fixcast.sources.csv_files import read_export_files
 from fixcast.sources.tracker import Tracker, fingerprint
 from fixcast.sources.warehouse import Warehouse
 from fixcast.streaming import jobs, landing, triage
@@ -47,9 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _populate(options: argparse.Namespace) -> None:
     """Load CSV exports from disk and build the bug tables from them."""
-    warehouse = _warehouse(options)
-    source = " ".join(fingerprint(warehouse.spark, folder) for folder in options.folders)
-    load.populate(read_export_files(warehouse.spark, *options.folders), warehouse, source)
+    load.populate_from_files(_warehouse(options), *options.folders)
 
 
 def _build(options: argparse.Namespace) -> None:
@@ -63,11 +62,24 @@ def _build(options: argparse.Namespace) -> None:
 def _analyse(options: argparse.Namespace) -> None:
     """Train the six classifiers on the stored bug tables and compare them."""
     warehouse = _warehouse(options)
-    analysis.analyse(warehouse, options.calibration, options.explore, options.fit_on_train)
+    switches = options.calibration, options.explore, options.fit_on_train, options.exact_split
+    analysis.analyse(warehouse, *switches, classifiers=analysis.bounded_classifiers(options.max_train_rows))
     if not options.calibration:
         print(f"The predictions are in {warehouse.published('predictions')}.")
 
 
+def _train(options: argparse.Namespace) -> None:
+    """Train the six classifiers on the stored bug tables and store them."""
+    model_store.train_and_store(_warehouse(options), analysis.bounded_classifiers(options.max_train_rows))
+
+
+def _predict(options: argparse.Namespace) -> None:
+    """Score the current bugs table with the stored classifiers, without training."""
+    warehouse = _warehouse(options)
+    bugs = build.BugTables.stored(warehouse).bugs.withColumn("kind", F.lit("current"))
+    _emit(model_store.predict(warehouse, bugs), options)
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run a query over the stored tables, such as bugs, assignees and reporters."""
     _emit(adhoc.run_query(_warehouse(options), options.query), options)
@@ -108,6 +120,8 @@ def _parser() -> argparse.ArgumentParser:
     emitted = argparse.ArgumentParser(add_help=False)
     emitted.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing some")
     emitted.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    trained = argparse.ArgumentParser(add_help=False)
+    trained.add_argument("--max-train-rows", type=int, default=MAX_TRAIN_ROWS, help="the most bugs for the forest")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, description=run.__doc__, parents=parents)
@@ -117,11 +131,14 @@ def _parser() -> argparse.ArgumentParser:
     command(_populate, stored).add_argument("folders", nargs="+", help="folders with reports.csv, cc.csv and so on")
     command(_build, stored).add_argument("data_dir", help="the folder of the tracker's tables")
     command(_sql, stored, emitted).add_argument("query")
+    command(_train, stored, trained)
+    command(_predict, stored, emitted)
 
-    analyse = command(_analyse, stored)
+    analyse = command(_analyse, stored, trained)
     analyse.add_argument("-c", "--calibration", action="store_true", help="score the cross-validation quarter")
     analyse.add_argument("-e", "--explore", action="store_true", help="store box-plot numbers and correlations")
     analyse.add_argument("--fit-on-train", action="store_true", help="keep held-out labels out of the features")
+    analyse.add_argument("--exact-split", action="store_true", help="split into exactly 50, 25 and 25 percent")
 
     stream = command(_stream, stored)
     stream.add_argument("job", choices=STREAM_JOBS)

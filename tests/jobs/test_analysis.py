@@ -1,21 +1,37 @@
-"""The classifiers at their full size, judged on held-out bugs against naive Bayes, which SQL states exactly."""
+"""The classifiers, judged on held-out bugs against naive Bayes, which SQL states exactly.
 
+A thousand boosted trees take minutes, so they are grown once here. The runs that combine the models grow the first
+few of those trees, and all other classifiers at their full size.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from fixcast.errors import MissingTableError
-from fixcast.jobs import analysis
+from fixcast.jobs import analysis, model_store, tuning
 from fixcast.jobs.features import FEATURES
 from fixcast.models.naive_bayes import NaiveBayes
-from fixcast.plans import exploration, predictions
-from fixcast.plans.inputs import built_warehouse
+from fixcast.plans import deliveries, evaluation, exploration, predictions
+from fixcast.plans.features import exact_size_split
+from fixcast.plans.inputs import built_warehouse, feature_set
 from fixcast.sources.prediction_files import read_prediction_files
 from fixcast.sources.warehouse import Warehouse
 from tests.messy_tracker import messy_tables
-from tests.support import assert_same_rows, defined, pairwise_auc, rows, running, write_tracker
-
-MODELS = list(analysis.CLASSIFIERS)
+from tests.support import assert_same_rows, boosting_rounds, defined, pairwise_auc, rows, running, write_tracker
+
+MODELS = [
+    "Naive Bayes",
+    "Logistic Regression",
+    "Random Forest",
+    "Boosting Classifier",
+    "Support Vector Machine",
+    "Neural Network",
+]
+ROUNDS = (5, 10, 20)
 SINGLE_MODELS = {
     "Logistic Regression": predictions.logistic_regression_predictions,
     "Random Forest": predictions.random_forest_predictions,
@@ -34,22 +50,49 @@ def area(scored):
     return pairwise_auc(scored.probability, scored.label)
 
 
+def bayes_by_hand(train, bugs):
+    """The chance of label 1 for ``bugs`` under Gaussian naive Bayes."""
+    weights = []
+    for _, known in train.groupby("label")[FEATURES]:
+        variance = known.var(ddof=0) + 1e-9 * train[FEATURES].var(ddof=0).max()
+        distances = (bugs[FEATURES] - known.mean()) ** 2 / variance + np.log(variance)
+        weights.append(np.log(len(known)) - distances.sum(axis=1) / 2)
+    return np.exp(weights[1] - np.logaddexp(*weights))
+
+
 @pytest.fixture(scope="module")
 def targets(tmp_path_factory):
-    return {mode: str(tmp_path_factory.mktemp(mode)) for mode in ("test", "calibration")}
+    return {mode: str(tmp_path_factory.mktemp(mode)) for mode in ("test", "calibration", "stored")}
 
 
 @pytest.fixture(scope="module")
-def results(spark, sample_dir, targets):
+def full_boosting(spark, sample_dir):
+    def predict(booster):
+        features = feature_set(spark, sample_dir)
+        model = analysis.train(features, {"booster": booster})["booster"]
+        return model.ensemble.getNumTrees, model.score(features.part("test")).toPandas()
+
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(predict, analysis.CLASSIFIERS["Boosting Classifier"])
+
+
+@pytest.fixture(scope="module")
+def results(spark, sample_dir, targets, full_boosting):
     queries = {
+        "stored": partial(deliveries.apply_stored_models, target=targets["stored"]),
+        "exact": predictions.exact_split_run,
+        "accuracies": predictions.calibration_run,
         "test": partial(predictions.final_test_run, target=targets["test"]),
         "calibration": partial(predictions.calibration_run_with_statistics, target=targets["calibration"]),
         "tuning": predictions.calibrate_model_parameters,
         "importance": predictions.forest_feature_importance,
         "quartiles": exploration.approx_feature_quartiles,
+        "exact sets": exact_size_split,
+        "thinned": evaluation.thinned_roc_curves,
+        "intervals": evaluation.accuracy_intervals,
         **SINGLE_MODELS,
     }
-    with running(spark, queries, sample_dir) as futures:
+    with boosting_rounds(*ROUNDS), running(spark, queries, sample_dir) as futures:
         return {name: future.result().to_pandas() for name, future in futures.items()}
 
 
@@ -101,7 +144,7 @@ def test_calibration_stores_statistics_but_no_predictions(spark, sample_dir, res
         warehouse.published("predictions")
 
 
-@pytest.mark.parametrize("model, default", list(zip(SINGLE_MODELS, [1, 15, 1000, 0.8, 50], strict=True)))
+@pytest.mark.parametrize("model, default", list(zip(SINGLE_MODELS, [1, 15, ROUNDS[-1], 0.8, 50], strict=True)))
 def test_tuning_tests_only_the_best_value(results, model, default):
     tried = results["tuning"][results["tuning"].model == model]
     tried = tried.sort_values(["cv_accuracy", "value"], ascending=[False, True])
@@ -109,6 +152,68 @@ def test_tuning_tests_only_the_best_value(results, model, default):
     assert list(tried[tried.value == default].cv_accuracy) == [accuracy(results[model], "cv")]
 
 
+def test_calibration_numbers_the_models_in_their_stated_order(results, bayes):
+    found = results["accuracies"].sort_values("model_no")
+    assert list(zip(found.model_no, found.model)) == list(enumerate(MODELS, start=1))
+    assert list(found.accuracy) == [accuracy(results.get(name, bayes), "cv") for name in MODELS]
+    assert set(found.n) == {(bayes.split == "cv").sum()} and (found.correct / found.n == found.accuracy).all()
+
+
+def test_the_exact_run_trains_on_exactly_half_and_scores_both_quarters(results, sample_dir):
+    bugs = defined(sample_dir, "standardised_features").to_pandas().merge(results["exact sets"]).set_index("bug_id")
+    n_bugs, train = len(results["exact sets"]), bugs[bugs.split == "train"]
+    assert (len(bugs), len(train), (bugs.split == "cv").sum()) == (n_bugs, n_bugs // 2, (n_bugs - n_bugs // 2) // 2)
+    by_model = {name: scored.set_index("bug_id").sort_index() for name, scored in results["exact"].groupby("model")}
+    held_out = bugs.drop(train.index).sort_index()
+    assert list(by_model["Naive Bayes"].probability) == pytest.approx(list(bayes_by_hand(train, held_out)))
+    for scored in (by_model[name] for name in MODELS):
+        assert scored.split.to_dict() == held_out.split.to_dict()
+        assert all(set(part.accuracy) == {accuracy(scored, split)} for split, part in scored.groupby("split"))
+        assert accuracy(scored, "test") >= accuracy(by_model["Naive Bayes"], "test") - 0.05
+
+
+@pytest.mark.parametrize("model", MODELS)
+def test_a_stored_model_predicts_what_it_did_before_it_was_stored(results, model):
+    stored, fresh = (results[run].query(f"model == '{model}'").sort_values("bug_id") for run in ("stored", "test"))
+    assert list(stored[stored.kind == "test"].probability) == pytest.approx(list(fresh.probability), abs=1e-6)
+    assert stored.probability.between(0, 1).all()
+
+
+def test_new_bugs_are_scored_under_the_stored_encoding(results, sample_dir):
+    old = defined(sample_dir, "bug_features").to_pandas()[FEATURES]
+    new = defined(sample_dir, "new_bug_values").to_pandas().pivot(index="bug_id", columns="feature", values="value")
+    scaled = ((new[FEATURES] - old.mean()) / old.std(ddof=0)).fillna(0)
+    train = defined(sample_dir, "standardised_features").to_pandas().merge(defined(sample_dir, "bug_split").to_pandas())
+    found = results["stored"].query("model == 'Naive Bayes' and kind == 'new'").set_index("bug_id")
+    assert found.label.to_dict() == new.label.to_dict() and new.isna().any(axis=None)
+    assert found.probability.to_dict() == pytest.approx(bayes_by_hand(train.query("split == 'train'"), scaled).to_dict())
+
+
+def test_scoring_stops_if_the_stored_models_are_missing_or_incomplete(spark, warehouse, results, targets):
+    with pytest.raises(MissingTableError, match="No models"):
+        model_store.stored_models(warehouse)
+    stored = Warehouse(spark, targets["stored"])
+    # This file is emptied on purpose.
+    next(Path(stored.published("models")).glob("*/grove-0/*.parquet")).write_bytes(b"")
+    with pytest.raises(MissingTableError, match="incomplete"):
+        model_store.stored_models(stored)
+
+
+def test_thinned_curves_are_points_of_the_exact_ones_with_nearly_their_area(results, sample_dir):
+    thin, exact = results["thinned"], defined(sample_dir, "roc_points").to_pandas()
+    assert len(thin.merge(exact, on=["model", "fpr", "tpr"])) == len(thin) and thin.step.max() < 250
+    areas = dict(rows(defined(sample_dir, "roc_auc").select(["model", "auc"])))
+    assert thin.groupby("model").auc.first().to_dict() == pytest.approx(areas, abs=0.005)
+
+
+def test_intervals_lie_about_two_standard_errors_around_each_test_accuracy(results, sample_dir):
+    report = defined(sample_dir, "accuracy_report").to_pandas().query("split == 'test'")
+    found = results["intervals"].merge(report, on=["model", "n", "accuracy"])
+    reach = 1.96 * np.sqrt(found.accuracy * (1 - found.accuracy) / found.n)
+    assert len(found) == len(report) == 3
+    assert [*found.low, *found.high] == pytest.approx([*(found.accuracy - reach), *(found.accuracy + reach)], abs=0.005)
+
+
 def test_the_forest_relies_on_the_feature_that_goes_most_with_the_label(results, sample_dir):
     ranked = results["importance"].sort_values("place")
     assert sorted(ranked.feature) == sorted(FEATURES) and list(ranked.place) == list(range(1, 11))
@@ -148,3 +253,10 @@ def test_nothing_is_trained_without_both_labels(spark, tmp_path):
 def test_the_analysis_needs_built_tables(warehouse):
     with pytest.raises(MissingTableError, match="no finished build"):
         analysis.analyse(warehouse)
+
+
+def test_a_thousand_boosted_trees_hold_their_own_against_naive_bayes(full_boosting, bayes):
+    trees, scored = full_boosting.result()
+    assert trees == 1000 and trees in tuning.GRIDS["Boosting Classifier"].values
+    assert accuracy(scored, "test") >= accuracy(bayes, "test") - 0.03
+    assert area(scored) >= area(bayes[bayes.split == "test"]) - 0.01

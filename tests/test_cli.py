@@ -4,7 +4,7 @@ from fixcast.catalog import named_queries
 from fixcast.cli import main
 from fixcast.sources.warehouse import Warehouse
 from fixcast.streaming.jobs import LATEST_RESOLUTIONS
-from tests.support import assert_same_rows, defined, rows, write_table
+from tests.support import assert_same_rows, boosting_rounds, defined, rows, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -31,11 +31,22 @@ def test_a_build_is_done_once_and_then_analysed(tiny_dir, tmp_path, capsys):
         "Finished the stages: bugs, rates, checks.",
         "The bug tables are up to date.",
     ]
-    assert main(["analyse", str(tmp_path), "--calibration"]) == 0
+    with boosting_rounds(10):
+        assert main(["analyse", str(tmp_path), "--calibration", "--exact-split", "--max-train-rows", "50"]) == 0
     printed = capsys.readouterr().out
     assert printed.startswith("Cross-validation set") and printed.count("%") == 6
 
 
+def test_stored_models_score_the_bugs_in_a_later_run(spark, tiny_dir, tmp_path):
+    warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "output")
+    assert main(["build", warehouse, tiny_dir]) == 0
+    assert main(["predict", warehouse]) == 1
+    with boosting_rounds(3):
+        assert main(["train", warehouse]) == 0
+    assert main(["predict", warehouse, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 6 * defined(tiny_dir, "bugs_with_rates").num_rows
+
+
 def test_missing_tables_end_with_a_message_and_status_one(tmp_path, capsys):
     assert main(["analyse", str(tmp_path)]) == 1
     assert "no finished build" in capsys.readouterr().err

@@ -53,7 +53,11 @@ _FURNITURE, _HEADER, _ARTICLE, _MAIN, _LINKS = "furniture", "header", "article",
 
 
 class Element(NamedTuple):
-    """An element that holds the pieces from ``start`` to ``end``, with ``size`` characters of text."""
+    """An element that holds the pieces from ``start`` to ``end``, with ``size`` characters of text.
+
+    ``digest`` is a hash of the tags and texts of its subtree. ``place`` is a hash of the tags and classes of the blocks
+    that lead to it; within an article it is None.
+    """
 
     tag: str
     role: str | None
@@ -61,6 +65,19 @@ class Element(NamedTuple):
     end: int
     size: int
     digest: int
+    place: int | None
+
+
+class _Open(NamedTuple):
+    """An element that has not ended yet, and how far the page had come at its start."""
+
+    tag: str
+    role: str | None
+    place: int | None
+    n_pieces: int
+    n_contents: int
+    size: int
+    link_size: int
 
 
 class Page:
@@ -69,7 +86,7 @@ class Page:
     def __init__(self, source: str):
         self.pieces: list[str | None] = []
         self.elements: list[Element] = []
-        self._open: list[tuple] = []
+        self._open: list[_Open] = []
         self._open_blocks = [-1]
         self._open_by_tag: dict[str, list[int]] = defaultdict(list)
         self._content: list[str] = []
@@ -86,21 +103,20 @@ class Page:
         self._add_text(parts[-1])
         self._close_down_to(0)
 
-    def subtrees(self) -> list[int]:
-        """The distinct hashes of the block elements that hold text. A hash covers the tags and texts of a subtree."""
-        return sorted({element.digest for element in self.elements if element.tag in _BLOCKS and element.size})
+    def subtrees(self) -> list[tuple[int, int | None, int]]:
+        """Digest, place and size of each distinct block element that holds text."""
+        blocks = {element.digest: element for element in self.elements if element.tag in _BLOCKS and element.size}
+        return [(digest, block.place, block.size) for digest, block in blocks.items()]
 
     def main_text(self, template: Container[int] = ()) -> str:
-        """The blocks that are left without the ``template`` subtrees and what the page marks as furniture.
+        """The blocks that are left without the digests and places in ``template`` and what is marked as furniture.
 
         If the page marks an article, or else a main region, only the largest one is read. If not, blocks that consist
         of links go as well.
         """
-        dropped = [
-            element
-            for element in self.elements
-            if element.role == _FURNITURE or (element.tag in _BLOCKS and element.digest in template)
-        ]
+        blocks = [element for element in self.elements if element.tag in _BLOCKS]
+        dropped = [block for block in blocks if block.digest in template or block.place in template]
+        dropped += [element for element in self.elements if element.role == _FURNITURE]
         pieces = _blanked(self.pieces, dropped)
         marked = [element for element in self.elements if element.role in (_ARTICLE, _MAIN)]
         # An element's first piece is a block boundary, unless it was blanked.
@@ -127,13 +143,16 @@ class Page:
         is_block = tag in _BLOCKS
         if is_block:
             ended = ("p", *_ENDED_BY.get(tag, ()))
-            while self._open_blocks[-1] >= 0 and self._open[self._open_blocks[-1]][0] in ended:
+            while self._open_blocks[-1] >= 0 and self._open[self._open_blocks[-1]].tag in ended:
                 self._close_down_to(self._open_blocks[-1])
         if tag in _VOID or (not is_block and attributes[-2:] in _SELF_CLOSING):
             self.pieces += [None] if is_block else [" "] if tag == "br" else []
             return
         self._open_by_tag[tag].append(len(self._open))
-        self._open.append((tag, attributes, len(self.pieces), len(self._content), self._size, self._link_size))
+        role, classes = _role_and_classes(tag, attributes)
+        outer = self._open[self._open_blocks[-1]].place if self._open_blocks[-1] >= 0 else 0
+        place = digest_of(f"{outer} {tag} {classes}") if is_block and outer is not None and role != _ARTICLE else None
+        self._open.append(_Open(tag, role, place, len(self.pieces), len(self._content), self._size, self._link_size))
         self._content.append(tag)
         if is_block:
             self._open_blocks.append(len(self._open) - 1)
@@ -147,9 +166,9 @@ class Page:
 
     def _close_down_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            tag, attributes, start, content_start, size_before, link_size_before = self._open.pop()
+            tag, role, place, start, content_start, size_before, link_size_before = self._open.pop()
             self._open_by_tag[tag].pop()
-            role, size = _role(tag, attributes), self._size - size_before
+            size = self._size - size_before
             if tag in _BLOCKS:
                 self._open_blocks.pop()
                 self.pieces.append(None)
@@ -160,31 +179,37 @@ class Page:
                 role = None if self._last_landmark > start else role
             if role == _MAIN or tag == "h1":
                 self._last_landmark = start
-            digest = xxh64_intdigest("\0".join(self._content[content_start:]).encode()) - 2**63
+            digest = digest_of("\0".join(self._content[content_start:]))
             self._content[content_start:] = [str(digest)]
-            self.elements.append(Element(tag, role, start, len(self.pieces), size, digest))
+            self.elements.append(Element(tag, role, start, len(self.pieces), size, digest, place))
+
+
+def digest_of(text: str) -> int:
+    """A hash that fits Spark's signed 64-bit integers."""
+    return xxh64_intdigest(text.encode()) - 2**63
 
 
-def _role(tag: str, attributes: str) -> str | None:
-    """What an element says about itself."""
+def _role_and_classes(tag: str, attributes: str) -> tuple[str | None, str]:
+    """What an element says about itself. The attributes of the outermost elements speak of the whole page."""
     role = _FURNITURE if tag in _FURNITURE_TAGS else tag if tag in (_ARTICLE, _MAIN, _HEADER) else None
-    if not attributes or role == _FURNITURE or tag in ("html", "body", "main") or not _TELLING_ATTRIBUTE.search(attributes):
-        return role
+    if not attributes or tag in ("html", "body", "main") or not _TELLING_ATTRIBUTE.search(attributes):
+        return role, ""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     words = re.findall("[a-z0-9]+", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if is_hidden or not _FURNITURE_WORDS.isdisjoint(words):
-        return _FURNITURE
-    if tag in _BLOCKS and values.get("role") in (_ARTICLE, _MAIN):
-        return values["role"]
-    return role or (_HEADER if _HEADER in words else None)
+        role = _FURNITURE
+    elif not role and tag in _BLOCKS and values.get("role") in (_ARTICLE, _MAIN):
+        role = values["role"]
+    elif not role and _HEADER in words:
+        role = _HEADER
+    return role, values.get("class", "")
 
 
 def _blanked(pieces: list[str | None], elements: list[Element]) -> list[str | None]:
-    """The pieces with a block's replaced by empty texts, which separate blocks too, and an inline element's by spaces."""
+    """A block's pieces become empty texts, which separate blocks too, and an inline element's become spaces."""
     pieces, done = list(pieces), 0
-    for element in sorted(elements, key=lambda element: (element.start, -element.end)):
-        if element.start >= done:
-            pieces[element.start : element.end] = ["" if element.tag in _BLOCKS else " "] * (element.end - element.start)
-            done = element.end
+    for tag, _, start, end, *_ in sorted(elements, key=lambda element: (element.start, -element.end)):
+        if start >= done:
+            pieces[start:end], done = ["" if tag in _BLOCKS else " "] * (end - start), end
     return pieces

@@ -1,4 +1,4 @@
-"""HTML extraction by site template removal: what most pages of a host have in common is not their content.
+"""HTML extraction by site template removal: what recurs across the pages of a host is not their content.
 
 One pass hashes every element's subtree, and Spark counts the hashes per host. A second pass deletes the subtrees that
 recur, along with whatever a page itself marks as menu, advert or comment.
@@ -9,42 +9,58 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from pyspark.sql.pandas.types import from_arrow_type
 
 from fixcast.llm.buffers import chunks
 from fixcast.llm.columns import or_empty, with_results, working_frame
-from fixcast.llm.html_page import Page
+from fixcast.llm.html_page import Page, digest_of
 from fixcast.llm.urls import url_host
 from fixcast.operators.skew import lookup
 from fixcast.sources.scratch import materialize
 
+_SUBTREE = pa.struct({"digest": pa.int64(), "place": pa.int64(), "size": pa.int64()})
+_OUTLINE = pa.struct({"content": pa.int64(), "subtrees": pa.list_(_SUBTREE)})
+# A place belongs to the template if this share of the text that is found there recurs.
+_RECURRING_TEXT = 0.9
+
 
 def find_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6) -> DataFrame:
-    """Per ``host``, its ``template``: the subtrees on at least ``min_pages`` and ``min_share`` of its pages.
+    """Per ``host``, its ``template``: the hashes of its recurring subtrees and of the places where these take turns.
+
+    A subtree recurs if at least ``min_pages`` of the host's pages have it. That alone may be a sentence that articles
+    quote. So it has to be on ``min_share`` of the pages, like a menu, or to lie in a place that is as common and holds
+    little but recurring subtrees, like the slot of rotating adverts.
 
     Pages with the same main text count once, so an article does not become a template by being served under many
-    addresses. However large a host is, its template has at most 1 / ``min_share`` times the subtrees of its
-    average page.
+    addresses. However large a host is, its template has at most 2 / ``min_share`` times as many entries as its
+    average page has subtrees.
     """
     if not 0 < min_share <= 1:
         raise ValueError("The share of pages must be above 0 and at most 1.")
 
-    @F.arrow_udf("content bigint, subtrees array<bigint>")
+    @F.arrow_udf(from_arrow_type(_OUTLINE))
     def outline(sources: pa.Array) -> pa.Array:
-        parsed = (Page(source.as_py()) for source in sources)
-        outlines = [(xxh64_intdigest(page.main_text().encode()) - 2**63, page.subtrees()) for page in parsed]
-        return pa.array(outlines, pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())}))
+        def outlines(rows: slice) -> pa.Array:
+            parsed = map(Page, sources[rows].to_pylist())
+            return pa.array([(digest_of(page.main_text()), page.subtrees()) for page in parsed], _OUTLINE)
+
+        return pa.concat_arrays([outlines(rows) for rows in chunks(sources)])
 
     hosted = pages.select(url_host(or_empty("url")).alias("host"), _source().alias("source")).where("host != ''")
-    outlines = hosted.select("host", outline("source").alias("page"))
-    distinct = outlines.groupBy("host", "page.content").agg(F.min("page.subtrees").alias("subtrees"))
+    outlined = hosted.select("host", outline("source").alias("page"))
+    distinct = outlined.groupBy("host", "page.content").agg(F.min("page.subtrees").alias("subtrees"))
     # Every page also has the null subtree, whose count is thus the host's number of pages.
-    subtrees = distinct.select("host", F.explode(F.array_append("subtrees", F.lit(None).cast("long"))).alias("subtree"))
-    counts = materialize(subtrees.groupBy("host", "subtree").count().where(F.col("count") >= min_pages), "subtrees")
-    totals = counts.where("subtree IS NULL").select("host", F.col("count").alias("n_pages"))
-    shared = lookup(counts.where("subtree IS NOT NULL"), (totals, "host"))
-    recurring = shared.where(F.col("count") / F.col("n_pages") >= min_share)
-    return recurring.groupBy("host").agg(F.sort_array(F.collect_list("subtree")).alias("template"))
+    subtrees = distinct.select("host", F.inline(F.concat("subtrees", F.array(F.lit(None)))))
+    counts = materialize(subtrees.groupBy("host", "digest", "place", "size").count(), "subtrees")
+
+    recurs, text = F.col("count") >= min_pages, F.col("count") * F.col("size")
+    places = counts.where("place IS NOT NULL").groupBy("host", F.col("place").alias("digest"))
+    places = places.agg(F.sum("count").alias("count"), (F.sum(F.when(recurs, text)) / F.sum(text)).alias("recurring"))
+    candidates = counts.where(recurs & F.col("digest").isNotNull()).select("host", "digest", "count")
+    candidates = candidates.union(places.where(F.col("recurring") >= _RECURRING_TEXT).drop("recurring"))
+    totals = counts.where(recurs & F.col("digest").isNull()).select("host", F.col("count").alias("n_pages"))
+    common = lookup(materialize(candidates, "recurring"), (totals, "host")).where(f"count / n_pages >= {min_share}D")
+    return common.groupBy("host").agg(F.sort_array(F.collect_set("digest")).alias("template"))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:

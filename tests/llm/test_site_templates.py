@@ -55,6 +55,14 @@ def test_unmarked_subtrees_go_only_where_most_pages_of_the_host_have_them(any_sp
     ]
 
 
+def test_rotating_adverts_go_but_sentences_that_articles_share_stay(spark):
+    stories = [f"<p>Story {number}</p><p>Quote {number % 10}</p>" for number in range(41)]
+    adverts = [*[f"Advert {number % 10}" for number in range(40)], "A new advert"]
+    sources = [f"<div class=a>{advert}</div><div class=b>{story}</div>" for advert, story in zip(adverts, stories)]
+    found = texts(pages(spark, [("http://a.example/", source) for source in sources]))
+    assert found == [f"Story {number}\n\nQuote {number % 10}" for number in range(41)]
+
+
 def test_an_article_served_many_times_is_no_template(spark):
     copies = [("http://a.example/", f"<nav>{number}</nav><p>The same story</p>") for number in range(9)]
     assert texts(pages(spark, [*copies, copies[0], ("http://a.example/", None)])) == ["The same story"] * 10 + [""]

@@ -106,6 +106,7 @@ def _dominant_filling(stock: _Stock, item: int, capacity: int) -> list[int] | No
     if third := stock.longest(room - partner, [item, partner]):
         return None if stock.some_fit(2, room, [item], longer_than=third) else [item, partner, third]
     for shorter in itertools.takewhile(lambda length: 2 * length <= room, stock.lengths):
-        if stock.counts[shorter] > (shorter == item) and shorter + stock.longest(room - shorter, [item, shorter]) > partner:
+        is_free = stock.counts[shorter] > (shorter == item)
+        if is_free and shorter + stock.longest(room - shorter, [item, shorter]) > partner:
             return None
     return [item, partner]

@@ -48,7 +48,9 @@ class Trie(NamedTuple):
         return cls(keys, forks, depth, first, last, left, right)
 
 
-def spanning_links(trie: Trie, forks: np.ndarray, names: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+def spanning_links(
+    trie: Trie, forks: np.ndarray, names: np.ndarray, max_distance: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Joins the two branches of each fork, and links each key's name to the least name that it is then connected to.
 
     The walk is depth first in steps of bounded size. It skips two nodes whose keys are all connected already.

@@ -161,11 +161,11 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
         F.concat_ws("", F.transform("loss_spans", masked)).alias("loss"),
         F.length("text").cast("long").alias("chars"),
     )
-    joined = (
-        parts.where("is_split")
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("part", "turns", "loss"))).alias("parts"), F.sum("chars").alias("chars"))
-        .select("conv_id", F.flatten("parts.turns").alias("turns"), F.concat_ws("", "parts.loss").alias("loss"), "chars")
+    gathered = parts.where("is_split").groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("part", "turns", "loss"))).alias("parts"), F.sum("chars").alias("chars")
+    )
+    joined = gathered.select(
+        "conv_id", F.flatten("parts.turns").alias("turns"), F.concat_ws("", "parts.loss").alias("loss"), "chars"
     )
     return joined.union(parts.where("NOT is_split").select(*joined.columns)).select(
         "conv_id",

@@ -34,7 +34,7 @@ _GRAMS_PER_TASK = 250_000
 
 
 def code_length_table(texts: DataFrame, depth: int) -> KeyTable:
-    """The ``code_bits`` of every byte of ``text`` after ``depth`` others, learned from rows that are not ``held_out``."""
+    """The ``code_bits`` of every byte of ``text`` after ``depth`` others. Rows that are ``held_out`` do not teach."""
     if not _SUBTREE_DEPTH <= depth <= _MAX_DEPTH:
         raise ValueError(f"The depth must lie between {_SUBTREE_DEPTH} and {_MAX_DEPTH} bytes.")
     spark, grams_of = texts.sparkSession, partial(_grams, depth=depth)

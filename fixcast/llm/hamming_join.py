@@ -31,7 +31,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, task_rows: int = 2
     """Links (``source``, ``target``) that connect the same fingerprints as all pairs within ``max_distance`` would.
 
     ``fingerprints`` is a stored table in which each ``fingerprint`` occurs once. No task gets a pair of nodes with
-    more than ``task_rows`` fingerprints, and a task returns fewer links than it got fingerprints, however close they are.
+    more than ``task_rows`` fingerprints, and however close they are, it returns fewer links than it got fingerprints.
     """
     if not 0 <= max_distance < BITS or task_rows < 2:
         raise ValueError(f"The distance must lie between 0 and {BITS - 1} bits, and a task needs two rows.")

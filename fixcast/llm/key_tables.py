@@ -34,7 +34,8 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
                 keys, bounds = keys_of(batch["text"][rows])
                 numbered = keys.dictionary_encode()
                 is_held_out = np.repeat(batch["held_out"][rows].to_numpy(zero_copy_only=False), np.diff(bounds))
-                tally = np.bincount(2 * numbered.indices.to_numpy() + is_held_out, minlength=2 * len(numbered.dictionary))
+                cells = 2 * numbered.indices.to_numpy() + is_held_out
+                tally = np.bincount(cells, minlength=2 * len(numbered.dictionary))
                 yield pa.record_batch({"key": numbered.dictionary, "count": tally[::2], "held_out": tally[1::2]})
 
     partial = texts.select("text", "held_out").mapInArrow(count, f"key {key_type}, count bigint, held_out bigint")

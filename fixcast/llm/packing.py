@@ -84,7 +84,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of packed pieces: all its ``ids``, and the ``doc_ids`` and ``offsets`` for attention masks."""
+    """Per ``sequence_id`` of packed pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` for attention masks."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

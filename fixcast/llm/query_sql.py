@@ -4,7 +4,8 @@ _LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
 BENCHMARK_OVERLAP_SQL = rf"""
 WITH texts AS (
-    SELECT kind, id, regexp_extract_all(translate(coalesce(text, ''), {_LOWER}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    SELECT kind, id,
+           regexp_extract_all(translate(coalesce(text, ''), {_LOWER}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT 'item' AS kind, item_id AS id, text FROM benchmark UNION ALL SELECT 'doc', doc_id, text FROM documents)
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS width,

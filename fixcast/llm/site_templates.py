@@ -69,9 +69,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     ``templates`` is a result of ``find_templates``, by default that of these pages. Character references are decoded
     and white space within a block becomes one space.
 
-    A null or empty page has an empty text, and pages of any size or nesting take near-linear time. A page whose ``url`` is
-    null or has no host has no template. Repeated rows get equal texts, and an empty table stays empty. Other columns
-    are kept as they are, unless they are called ``text``.
+    A null or empty page has an empty text, and pages of any size or nesting take near-linear time. A page whose
+    ``url`` is null or has no host has no template. Of equally large articles the first is read. Repeated rows get equal
+    texts, and an empty table stays empty. Other columns are kept as they are, unless they are called ``text``.
     """
 
     @F.arrow_udf("string")

@@ -71,7 +71,8 @@ def write_token_store(
     encoded = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode_shard, _TOKENS)
     encoded.write.options(**_ORC_OPTIONS, **{"orc.stripe.size": stripe_bytes}).orc(f"{path}/tokens")
 
-    totals = _tokens(spark, path).groupBy("shard").agg(F.min("doc_id"), F.max("doc_id"), F.count("*"), F.sum("n_tokens"))
+    by_shard = _tokens(spark, path).groupBy("shard")
+    totals = by_shard.agg(F.min("doc_id"), F.max("doc_id"), F.count("*"), F.sum("n_tokens"))
     shards = sorted(totals.collect())
     starts = itertools.accumulate([shard[-1] for shard in shards], initial=0)
     index = small_frame(spark, [(*shard, start) for shard, start in zip(shards, starts)], _SHARDS)

@@ -29,7 +29,8 @@ def expected_digests(records):
 
 
 def digests(frame, template=TEMPLATE, **options):
-    return rows(conversation_digests(format_conversations(frame, template, **options), template).drop("formatted_chars"))
+    formatted = format_conversations(frame, template, **options)
+    return rows(conversation_digests(formatted, template).drop("formatted_chars"))
 
 
 def test_a_turn_gets_no_more_escaping_than_it_needs(spark):
@@ -59,7 +60,7 @@ def test_a_long_conversation_comes_in_parts_that_join_to_the_whole(any_spark):
 
 
 def test_nulls_ties_repeats_and_extra_columns_have_defined_results(spark):
-    records = [(None, 0, "user", "x"), (1, 0, "user", "a"), (1, 0, "user", "b"), (1, 0, "user", "b"), (1, None, None, None)]
+    records = [(None, 0, "user", "x"), (1, 0, "user", "a"), *[(1, 0, "user", "b")] * 2, (1, None, None, None)]
     frame = with_clashing_columns(turns(spark, reversed(records)), "part", "offset", "rendered")
     assert digests(frame) == list(expected_digests(records))
     assert digests(turns(spark, [])) == []

@@ -12,7 +12,8 @@ FOOTER = "\nAll rights of the footer reserved"
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    small_frame(spark, [(1, ITEM), (2, None)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = small_frame(spark, [(1, ITEM), (2, None)], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -26,7 +27,8 @@ def test_the_decision_of_every_stage_reaches_the_sequences(spark, data_dir):
     texts += [texts[0], (20, None), (21, "too short"), (22, clean[1].upper()), (23, f"{prose(23)} {ITEM}")]
     corpus(spark, texts).write.parquet(f"{data_dir}/documents.parquet")
     packed = corpus_pipeline.run(spark, data_dir)
-    assert rows(packed.select("doc_id", "ids_crc32")) == [(n, checksum(token_ids(text, 0))) for n, text in clean.items()]
+    expected = [(number, checksum(token_ids(text, 0))) for number, text in clean.items()]
+    assert rows(packed.select("doc_id", "ids_crc32")) == expected
 
 
 def test_stages_keep_the_columns_and_a_long_text_and_update_the_length(spark, data_dir):

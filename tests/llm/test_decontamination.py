@@ -73,7 +73,8 @@ def test_a_hash_collision_is_not_a_hit():
 def test_documents_are_dropped_whatever_their_ids_and_other_columns(spark):
     docs = documents(spark, ["a leak", "a leak", "clean", "clean", None], [1, 1, 1, None, 2])
     docs = with_clashing_columns(docs, "found", "item_ids", "n_hit")
-    assert drop_contaminated(docs, with_clashing_columns(benchmark(spark, [(1, "Leak")]), "words")).collect() == docs.collect()[2:]
+    items = with_clashing_columns(benchmark(spark, [(1, "Leak")]), "words")
+    assert drop_contaminated(docs, items).collect() == docs.collect()[2:]
 
 
 def test_empty_tables_hit_nothing(spark):

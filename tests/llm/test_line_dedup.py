@@ -19,7 +19,8 @@ def test_a_line_goes_everywhere_once_enough_documents_hold_it(any_spark):
 
 
 def test_short_keys_are_spared(spark):
-    assert results(documents(spark, ["ok\nlonger"] * 2), min_documents=2, min_length=3) == [(0, 2, 1, "ok"), (1, 2, 1, "ok")]
+    docs = documents(spark, ["ok\nlonger"] * 2)
+    assert results(docs, min_documents=2, min_length=3) == [(0, 2, 1, "ok"), (1, 2, 1, "ok")]
 
 
 def test_rows_with_one_id_count_once_and_keep_their_own_results(spark):

@@ -50,7 +50,7 @@ def brute_force(training, text, depth):
 
 def scores(docs, *arguments, **options):
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    return [tuple(row) for row in score_documents(docs, *arguments, **options).orderBy("doc_id").select(columns).collect()]
+    return list(map(tuple, score_documents(docs, *arguments, **options).orderBy("doc_id").select(columns).collect()))
 
 
 @pytest.mark.parametrize("depth, broadcast_bytes", [(2, 0), (4, 400), (6, 2**20)])

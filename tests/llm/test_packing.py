@@ -11,7 +11,16 @@ from fixcast.llm.packing import assemble_sequences, cut_into_pieces, pack
 from fixcast.llm.queries import TOKENIZER, packed_sequences
 from fixcast.llm.tokens import tokenizer_file
 from fixcast.session import small_frame
-from tests.llm.corpus import ODD_TEXTS, checksum, documents, id_bytes, prose, stored_rows, token_ids, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    checksum,
+    documents,
+    id_bytes,
+    prose,
+    stored_rows,
+    token_ids,
+    with_clashing_columns,
+)
 from tests.support import rows
 
 
@@ -92,7 +101,8 @@ def test_sequences_hold_the_ids_of_odd_long_and_repeated_documents(spark):
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     found = packed.collect()
     sequence_lengths(found, 16)
-    assert rows((row.doc_id, row.start, sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in found) == rows(
+    read = [(row.doc_id, row.start, sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in found]
+    assert rows(read) == rows(
         (doc_id, 16 * number, id_bytes(piece))
         for doc_id, text in zip(ids, texts, strict=True)
         for number, piece in enumerate(itertools.batched(token_ids(text, 0), 16))

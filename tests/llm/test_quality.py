@@ -22,7 +22,8 @@ def base_measures(text):
 
 
 def test_measures_equal_a_plain_count_on_odd_and_long_texts(spark):
-    texts = [*ODD_TEXTS, "a b c", "a b c a b c", "a a a a", "x\n \nx\n \nx \nX", prose(1, 60_000) + "\n" + prose(1, 900)]
+    texts = [*ODD_TEXTS, "a b c", "a b c a b c", "a a a a", "x\n \nx\n \nx \nX"]
+    texts.append(prose(1, 60_000) + "\n" + prose(1, 900))
     found = judge_quality(documents(spark, texts)).select("doc_id", *BASE)
     assert rows(found) == [(number, *base_measures(text)) for number, text in enumerate(texts)]
 

@@ -90,7 +90,8 @@ def test_one_row_of_each_group_stays_even_if_a_group_is_hot(large_spark):
     docs = with_clashing_columns(documents(large_spark, texts, [2, 1, 3, 3, 3, *range(10, 70)]), "is_leader")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows(kept.select("doc_id", "text")) == rows([(1, original.upper()), (3, prose(2)), (3, prose(3)), (10, prose(4))])
+    expected = [(1, original.upper()), (3, prose(2)), (3, prose(3)), (10, prose(4))]
+    assert rows(kept.select("doc_id", "text")) == rows(expected)
 
 
 def test_the_query_equals_a_comparison_of_all_pairs(spark, sample_dir):

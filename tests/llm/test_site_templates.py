@@ -15,20 +15,31 @@ PAGES = {
     "": "",
     "bare &amp; 1 < 2 &#x41;&#0000000066; &#" + "9" * 5000 + ";": "bare & 1 < 2 AB \ufffd",
     "<title>t</title><script>a='</p>'</script><STYLE>p{}</STYLE ><!-- <p>x --><p>kept<script>open": "kept",
-    "<p>one\n  <b>t</b>wo<br>three<p><b>four<br><p title='a>b'>five</b> six</p></i><hr>seven": "one two three\n\nfour\n\nfive six\n\nseven",
+    "<p>one\n  <b>t</b>wo<br>three<p><b>four<br><p title='a>b'>five</b> six</p></i><hr>seven": (
+        "one two three\n\nfour\n\nfive six\n\nseven"
+    ),
     "<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>": "a\n\nb\n\nc\n\nd\n\ne\n\nf",
-    "<header>site</header><nav>menu</nav><div><a href=/>home</a></div><p>a <a>link</a> in prose</p><footer>c": "a link in prose",
-    "<p>out</p><main>rest<article>teaser</article><article><header><h1>T</h1></header><p>the body</article></main>": "T\n\nthe body",
-    "<article>a<div class='Top-Ad x'>buy</div>b <span hidden>no</span>c<form>f</form><aside>s</aside></article>": "a\n\nb c",
+    "<header>site</header><nav>menu</nav><div><a href=/>home</a></div><p>a <a>link</a> in prose</p><footer>c": (
+        "a link in prose"
+    ),
+    "<p>out</p><main>rest<article>teaser</article><article><header><h1>T</h1></header><p>the body</article></main>": (
+        "T\n\nthe body"
+    ),
+    "<article>a<div class='Top-Ad x'>buy</div>b <span hidden>no</span>c<form>f</form><aside>s</aside></article>": (
+        "a\n\nb c"
+    ),
     "<article>post</article><div id=comments><article>a much longer comment</article></div>": "post",
-    "<form><div class='with-sidebar'><h1>T</h1><p class=shadow>body</p><div class=sidebar>s</div></div></form>": "T\n\nbody",
+    "<form><div class='with-sidebar'><h1>T</h1><p class=shadow>body</p><div class=sidebar>s</div></div></form>": (
+        "T\n\nbody"
+    ),
     "<p>out</p><div role='main'><p>in</p><p style='display: none'>no</p></div><p": "in",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
 }
 
 
 def pages(spark, records):
-    return small_frame(spark, [(number, *record) for number, record in enumerate(records)], "page_id bigint, url string, html string")
+    numbered = [(number, *record) for number, record in enumerate(records)]
+    return small_frame(spark, numbered, "page_id bigint, url string, html string")
 
 
 def texts(frame, *templates):

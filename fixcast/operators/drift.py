@@ -26,7 +26,11 @@ def drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = materialize(both.agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new")), "values")
     known = counts.where("value IS NOT NULL")
     ranked = GroupOrder.planned(known, ["feature"], ["value"]).add(
-        known, old_below=sum_before("old"), new_below=sum_before("new"), olds=sum_overall("old"), news=sum_overall("new")
+        known,
+        old_below=sum_before("old"),
+        new_below=sum_before("new"),
+        olds=sum_overall("old"),
+        news=sum_overall("new"),
     )
     figures = ranked.groupBy("feature").agg(
         F.expr("try_divide(sum(value * new), sum(new)) - try_divide(sum(value * old), sum(old)) AS mean_shift"),

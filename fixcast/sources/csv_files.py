@@ -22,7 +22,7 @@ def write_log_files(log: DataFrame, folder: str) -> None:
 
 
 def read_export_files(spark: SparkSession, *folders: str) -> DataFrame:
-    """The records of all ``*.csv`` files under the folders, in the columns of ``export_lines``, and each one's ``path``.
+    """The records of all ``*.csv`` files under the folders, in the columns of ``export_lines`` and with their ``path``.
 
     A file's source is that of its ``source_table=<source>`` folder, or else the letters and
     underscores that its name starts with, less a final ``_cleaned``. Files are numbered in the

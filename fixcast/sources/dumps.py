@@ -80,7 +80,8 @@ def _parse_json(body: Column) -> Column:
 
 def _json_updates(document: Column, body: Column) -> Column:
     before, inside, after = (F.get(document["body"], place) for place in range(3))
-    is_sealed = (F.size(document["body"]) == 3) & (before["seal"] == after["seal"]) & (after["seal"] == F.sha2(body, 256))
+    seal = F.sha2(body, 256)
+    is_sealed = (F.size(document["body"]) == 3) & (before["seal"] == after["seal"]) & (after["seal"] == seal)
     return F.when(document["broken"].isNull() & is_sealed, _flatten(inside["reports"], "id", "updates"))
 
 

@@ -186,7 +186,8 @@ def test_new_bugs_are_scored_under_the_stored_encoding(results, sample_dir):
     train = defined(sample_dir, "standardised_features").to_pandas().merge(defined(sample_dir, "bug_split").to_pandas())
     found = results["stored"].query("model == 'Naive Bayes' and kind == 'new'").set_index("bug_id")
     assert found.label.to_dict() == new.label.to_dict() and new.isna().any(axis=None)
-    assert found.probability.to_dict() == pytest.approx(bayes_by_hand(train.query("split == 'train'"), scaled).to_dict())
+    expected = bayes_by_hand(train.query("split == 'train'"), scaled)
+    assert found.probability.to_dict() == pytest.approx(expected.to_dict())
 
 
 def test_scoring_stops_if_the_stored_models_are_missing_or_incomplete(spark, warehouse, results, targets):

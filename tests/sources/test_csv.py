@@ -96,7 +96,8 @@ def records_from_the_top(lines, width):
 
 def test_fields_that_span_lines_are_found_as_by_reading_from_the_top(spark, tmp_path):
     # These fragments are made up, and most are broken on purpose. Some can both open and close a field.
-    fragments = ['1,"open', 'shut",2', 'shut"\r', '"', '",', '","x",', '",3,"x"', ',"', '","', "4,plain", "", 'a""b', 'x"y']
+    fragments = ['1,"open', 'shut",2', 'shut"\r', '"', '",', '","x",', '",3,"x"', ',"', '","']
+    fragments += ["4,plain", "", 'a""b', 'x"y']
     draw, expected = random.Random(1), []
     for file_id, header in enumerate(["id,what", "id,what,who"], start=1):
         lines = [header, *draw.choices(fragments, k=300), *[',"'] * 5, *['"', '",', ',"'] * 3]

@@ -128,7 +128,8 @@ def test_watcher_lists_get_one_address_per_row_also_in_the_files(spark, dumps_di
     for path in Path(Warehouse(spark, str(tmp_path)).published("cc_dumps")).glob("source_table=cc/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             written += [(row["id"], row["what"], row["when"], row["who"]) for row in csv.DictReader(file)]
-    assert sorted(written) == sorted(tuple("" if value is None else str(value) for value in row[3:]) for row in expected)
+    as_text = [tuple("" if value is None else str(value) for value in row[3:]) for row in expected]
+    assert sorted(written) == sorted(as_text)
 
 
 def test_converted_dumps_survive_the_import_with_null_text_as_empty(spark, dumps_dir):

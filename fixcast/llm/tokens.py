@@ -17,11 +17,13 @@ from fixcast.errors import FixcastError
 from fixcast.llm.buffers import bounds_of, chunks, list_array
 from fixcast.llm.columns import WHITE_SPACE
 
-_CHUNK_BYTES = 6 * 2**20
-_LIBRARY_BYTES = 64 * 2**10
+_CHUNK_BYTES = 14 * 2**20
+_LIBRARY_BYTES = 8 * 2**10
 _MAX_CACHED_WORD_BYTES = 48
+_NO_IDS = pa.array([], pa.list_(pa.int32()))
+_MARK_AFTER_LETTER = "([A-Za-zß-öø-ÿ])([.,])$"
 # One word of each kind that normalisers and split patterns tell apart.
-_PROBE_WORDS = ("the", "New", "12", "it's", "'s", "...", "(a)", "é", "́", "ΟΔΟΣ", "漢字")
+_PROBE_WORDS = ("the", "New", "12", "it's,", "'s", "...", "(a)", "end.", "é,", "\u0301", "ΟΔΟΣ", "漢字")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,8 +50,9 @@ def shipped_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Ca
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, followed by ``end_id``.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Then the ids of up to
-    ``cache_words`` frequent words are kept and looked up in bulk. Other tokenizers get the whole texts.
+    If the tokenizer drops white space and sets punctuation apart, which a probe finds out, a text's ids are those of
+    its words in turn. Then the ids of up to ``cache_words`` frequent words are kept and looked up in bulk. Other
+    tokenizers get the whole texts.
     """
 
     def __init__(self, definition: str, end_id: int, cache_words: int = 1_000_000):
@@ -59,32 +62,43 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._cache_words = end_id, cache_words
-        self._words, self._uses = pa.array([], pa.string()), np.zeros(0, np.int64)
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
-        self.works_by_word = self._drops_white_space()
+        self._words, self._word_ids, self._uses = pa.array([], pa.string()), _NO_IDS, np.zeros(0, np.int64)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+        words = [word for pair in itertools.product(_PROBE_WORDS, repeat=2) for word in pair]
+        probes = pa.array([space.join(["", *words, ""]) for space in (*WHITE_SPACE, "  ", " \n\n")])
+        self.works_by_word = self._by_word(probes).equals(self._by_library(probes))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For consecutive ranges of the non-null texts: the range, all its ids, and the bounds of each text's ids."""
         for rows in chunks(texts, _CHUNK_BYTES):
-            ids, bounds = self._by_word(texts[rows]) if self.works_by_word else self._by_library(texts[rows])
-            yield rows, np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+            ids = self._by_word(texts[rows]) if self.works_by_word else self._by_library(texts[rows])
+            bounds = ids.offsets.to_numpy()
+            yield rows, np.insert(ids.values.to_numpy(), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _by_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, np.int32)], []
+    def _by_library(self, texts: pa.Array) -> pa.Array:
+        parts = [_NO_IDS]
         for rows in chunks(texts, _LIBRARY_BYTES):
             encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(itertools.chain.from_iterable(lists), np.int32))
-            lengths += map(len, lists)
-        return np.concatenate(ids), bounds_of(lengths)
-
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split, n_known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
+            parts.append(pa.array([encoding.ids for encoding in encodings], _NO_IDS.type))
+        return pa.concat_arrays(parts)
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        """Each distinct spelling is looked up once, and apart from a full stop or comma behind it."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        spellings = split.values.dictionary_encode()
+        parts = pc.split_pattern(pc.replace_substring_regex(spellings.dictionary, _MARK_AFTER_LETTER, r"\1 \2"), " ")
+        spelling_ids = _concatenated(self._cached(parts.values), parts)
+        return _concatenated(spelling_ids.take(spellings.indices), split)
+
+    def _cached(self, wanted: pa.Array) -> pa.Array:
         # Words are numbered in order of appearance, so the known ones keep their numbers.
-        numbered = pa.chunked_array([self._words, split.flatten()]).dictionary_encode().chunks[-1]
-        words, numbers = numbered.dictionary, numbered.indices
-        word_ids = pa.concat_arrays([self._word_ids, list_array(*self._by_library(words[n_known:]))])
-        in_text_order = word_ids.take(numbers)
+        numbered, n_known = pa.concat_arrays([self._words, wanted]).dictionary_encode(), len(self._words)
+        words, numbers = numbered.dictionary, numbered.indices[n_known:]
+        word_ids = pa.concat_arrays([self._word_ids, self._of_new_words(words[n_known:])])
 
         uses = np.bincount(numbers.to_numpy(), minlength=len(words))
         uses[:n_known] += self._uses
@@ -92,11 +106,20 @@ class Encoder:
         if len(kept) > self._cache_words:
             kept = np.sort(kept[np.argpartition(uses[kept], -self._cache_words)[-self._cache_words :]])
         self._words, self._word_ids, self._uses = words.take(kept), word_ids.take(kept), uses[kept]
-        bounds = in_text_order.offsets.to_numpy()[split.offsets.to_numpy()]
-        return in_text_order.flatten().to_numpy(), bounds.astype(np.int64)
-
-    def _drops_white_space(self) -> bool:
-        words = [word for pair in itertools.product(_PROBE_WORDS, repeat=2) for word in pair]
-        apart = self._by_library(pa.array(words))[0]
-        texts = [space.join(["", *words, ""]) for space in (*WHITE_SPACE, "  ", " \n\n")]
-        return all(np.array_equal(self._by_library(pa.array([text]))[0], apart) for text in texts)
+        return word_ids.take(numbers)
+
+    def _of_new_words(self, words: pa.Array) -> pa.Array:
+        """Words of letters go to the library as one text, if the ids that end a word then show where each one ends."""
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        plain, parts = words.filter(is_plain), [self._by_library(words.filter(~is_plain))]
+        for rows in chunks(plain, _LIBRARY_BYTES):
+            ids = self._by_library(pc.binary_join(list_array(plain[rows], [0, len(plain[rows])]), " ")).values
+            ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+            is_clear = len(ends) == len(plain[rows])
+            parts.append(list_array(ids, np.append(0, ends)) if is_clear else self._by_library(plain[rows]))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+
+def _concatenated(ids: pa.Array, groups: pa.Array) -> pa.Array:
+    """Given a list of ids for each element of the ``groups``, one list per group."""
+    return list_array(ids.values, ids.offsets.to_numpy()[groups.offsets.to_numpy()])

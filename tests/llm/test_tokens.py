@@ -27,7 +27,8 @@ def encoded(encoder, texts):
 def test_encoding_by_word_equals_the_library_while_the_cache_overflows():
     encoder = encoder_of(TOKENIZER, cache_words=5)
     assert encoder.works_by_word
-    piece = st.one_of(st.text(max_size=4), st.sampled_from([*ODD_TEXTS[1:], " ", "'s", "x" * 60]))
+    fragments = [*ODD_TEXTS[1:], " ", "'s", "x" * 60, "İ", "É", "word", ".", ", "]
+    piece = st.one_of(st.text(max_size=4), st.sampled_from(fragments))
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.lists(piece, max_size=6).map("".join), max_size=4))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fixcast.catalog import named_queries
 from fixcast.errors import FixcastError
 from fixcast.jobs import adhoc, analysis, build, load, merge, model_store
-from fixcast.models.forest import MAX_TRAIN_ROWS
+from fixcast.models.trees import MAX_TRAIN_ROWS
 from fixcast.session import build_session
 from fixcast.sources.tracker import Tracker, fingerprint
 from fixcast.sources.warehouse import Warehouse
@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     emitted.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing some")
     emitted.add_argument("--rows", type=int, default=20, help="how many rows to show")
     trained = argparse.ArgumentParser(add_help=False)
-    trained.add_argument("--max-train-rows", type=int, default=MAX_TRAIN_ROWS, help="the most bugs for the forest")
+    trained.add_argument("--max-train-rows", type=int, default=MAX_TRAIN_ROWS, help="the most bugs to grow trees on")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, description=run.__doc__, parents=parents)

@@ -64,8 +64,9 @@ class Comparison:
 
 
 def bounded_classifiers(max_train_rows: int) -> dict[str, Classifier]:
-    """The ``CLASSIFIERS`` with a forest that learns from at most that many bugs. The others always use all."""
-    return {**CLASSIFIERS, "Random Forest": replace(CLASSIFIERS["Random Forest"], max_train_rows=max_train_rows)}
+    """The ``CLASSIFIERS`` with both tree learners fitted on at most that many bugs. The others always use all."""
+    names = "Random Forest", "Boosting Classifier"
+    return CLASSIFIERS | {name: replace(CLASSIFIERS[name], max_train_rows=max_train_rows) for name in names}
 
 
 def train(features: FeatureSet, classifiers: Mapping[object, Classifier]) -> dict[object, Model]:

@@ -1,7 +1,7 @@
 """Train classifiers on the training half and predict which bugs get fixed.
 
 A query returns no rows if its model cannot be fitted, as when the training bugs lack a label.
-``max_train_rows`` bounds the bugs from which the forest learns; the other classifiers use all.
+``max_train_rows`` bounds the bugs from which the forest and the booster learn; the other classifiers use all.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from fixcast.jobs import analysis, bug_facts, triage, tuning
 from fixcast.jobs.features import FeatureSet
 from fixcast.models import naive_bayes
 from fixcast.models.base import Model, score_with, spread_for_scoring
-from fixcast.models.forest import MAX_TRAIN_ROWS
 from fixcast.models.person_effects import fit_effects
+from fixcast.models.trees import MAX_TRAIN_ROWS
 from fixcast.operators.skew import lookup
 from fixcast.operators.splitting import with_split
 from fixcast.plans.inputs import built_warehouse, feature_set

@@ -51,6 +51,20 @@ class Scratch(OwnFolder):
         return self.keep(rows.observe(observation, *named)), observation.get
 
 
+class Checkpoints:
+    """The states of an iteration. Each is removed as soon as the next is stored."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label, self._latest = spark, label, None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        previous, self._latest = self._latest, Scratch(self._spark, self._label)
+        stored = self._latest.keep(rows)
+        if previous:
+            previous.remove()
+        return stored
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove all scratch folders that the block makes. For jobs whose results are stored elsewhere."""
@@ -67,9 +81,3 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and return a copy that is stored in a scratch folder."""
     return Scratch(rows.sparkSession, label).keep(rows)
-
-
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Give MLlib's iterative learners a place for their checkpoints, which they remove when they are done."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))

@@ -1,10 +1,5 @@
-"""The classifiers, judged on held-out bugs against naive Bayes, which SQL states exactly.
+"""The classifiers at their full size, judged on held-out bugs against naive Bayes, which SQL states exactly."""
 
-A thousand boosted trees take minutes, so they are grown once here. The runs that combine the models grow the first
-few of those trees, and all other classifiers at their full size.
-"""
-
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -12,7 +7,7 @@ import numpy as np
 import pytest
 
 from fixcast.errors import MissingTableError
-from fixcast.jobs import analysis, model_store, tuning
+from fixcast.jobs import analysis, model_store
 from fixcast.jobs.features import FEATURES
 from fixcast.models.naive_bayes import NaiveBayes
 from fixcast.plans import deliveries, evaluation, exploration, predictions
@@ -21,7 +16,7 @@ from fixcast.plans.inputs import built_warehouse, feature_set
 from fixcast.sources.prediction_files import read_prediction_files
 from fixcast.sources.warehouse import Warehouse
 from tests.messy_tracker import messy_tables
-from tests.support import assert_same_rows, boosting_rounds, defined, pairwise_auc, rows, running, write_tracker
+from tests.support import assert_same_rows, defined, pairwise_auc, rows, running, write_tracker
 
 MODELS = [
     "Naive Bayes",
@@ -31,7 +26,6 @@ MODELS = [
     "Support Vector Machine",
     "Neural Network",
 ]
-ROUNDS = (5, 10, 20)
 SINGLE_MODELS = {
     "Logistic Regression": predictions.logistic_regression_predictions,
     "Random Forest": predictions.random_forest_predictions,
@@ -66,18 +60,7 @@ def targets(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def full_boosting(spark, sample_dir):
-    def predict(booster):
-        features = feature_set(spark, sample_dir)
-        model = analysis.train(features, {"booster": booster})["booster"]
-        return model.ensemble.getNumTrees, model.score(features.part("test")).toPandas()
-
-    with ThreadPoolExecutor(1) as pool:
-        yield pool.submit(predict, analysis.CLASSIFIERS["Boosting Classifier"])
-
-
-@pytest.fixture(scope="module")
-def results(spark, sample_dir, targets, full_boosting):
+def results(spark, sample_dir, targets):
     queries = {
         "stored": partial(deliveries.apply_stored_models, target=targets["stored"]),
         "exact": predictions.exact_split_run,
@@ -92,7 +75,7 @@ def results(spark, sample_dir, targets, full_boosting):
         "intervals": evaluation.accuracy_intervals,
         **SINGLE_MODELS,
     }
-    with boosting_rounds(*ROUNDS), running(spark, queries, sample_dir) as futures:
+    with running(spark, queries, sample_dir) as futures:
         return {name: future.result().to_pandas() for name, future in futures.items()}
 
 
@@ -144,7 +127,7 @@ def test_calibration_stores_statistics_but_no_predictions(spark, sample_dir, res
         warehouse.published("predictions")
 
 
-@pytest.mark.parametrize("model, default", list(zip(SINGLE_MODELS, [1, 15, ROUNDS[-1], 0.8, 50], strict=True)))
+@pytest.mark.parametrize("model, default", list(zip(SINGLE_MODELS, [1, 15, 1000, 0.8, 50], strict=True)))
 def test_tuning_tests_only_the_best_value(results, model, default):
     tried = results["tuning"][results["tuning"].model == model]
     tried = tried.sort_values(["cv_accuracy", "value"], ascending=[False, True])
@@ -240,7 +223,7 @@ def test_an_honest_calibration_prints_the_accuracy_without_leakage(spark, sample
     )
     gaps = defined(sample_dir, "leakage_gap").to_pandas()
     expected = gaps.query("fitted_on == 'train_only' and split == 'cv'").iloc[0]
-    assert rows(found.accuracies) == [("Naive Bayes", 1, expected.n, expected.correct, expected.accuracy)]
+    assert rows(found.accuracies) == [("Naive Bayes", 1, "cv", expected.n, expected.correct, expected.accuracy)]
     assert f"{expected.accuracy:.4%}" in printed[0]
 
 
@@ -254,10 +237,3 @@ def test_nothing_is_trained_without_both_labels(spark, tmp_path):
 def test_the_analysis_needs_built_tables(warehouse):
     with pytest.raises(MissingTableError, match="no finished build"):
         analysis.analyse(warehouse)
-
-
-def test_a_thousand_boosted_trees_hold_their_own_against_naive_bayes(full_boosting, bayes):
-    trees, scored = full_boosting.result()
-    assert trees == 1000 and trees in tuning.GRIDS["Boosting Classifier"].values
-    assert accuracy(scored, "test") >= accuracy(bayes, "test") - 0.03
-    assert area(scored) >= area(bayes[bayes.split == "test"]) - 0.01

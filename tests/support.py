@@ -7,7 +7,6 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import chdir, contextmanager, redirect_stdout
-from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
@@ -18,7 +17,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from fixcast.jobs import analysis, tuning
 from fixcast.session import build_session, small_frame
 from fixcast.sources.files import Folder
 from fixcast.sources.tracker import SCHEMAS
@@ -81,17 +79,6 @@ def stopping_at_commit() -> Iterator[None]:
         yield
 
 
-@contextmanager
-def boosting_rounds(*rounds: int) -> Iterator[None]:
-    """Within the block, tuning tries these numbers of boosted trees, and all other jobs grow the last."""
-    name = "Boosting Classifier"
-    with (
-        patch.dict(analysis.CLASSIFIERS, {name: replace(analysis.CLASSIFIERS[name], trees=rounds[-1])}),
-        patch.dict(tuning.GRIDS, {name: replace(tuning.GRIDS[name], values=rounds)}),
-    ):
-        yield
-
-
 def selected_names(request) -> list[str]:
     """The ``name`` parameters of the tests in this run that use the requesting fixture."""
     return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]

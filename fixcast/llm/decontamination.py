@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fixcast.llm.buffers import Words, chunks, list_array, rows_of
 from fixcast.llm.columns import ascii_lower, let, or_empty, with_results, working_frame
-from fixcast.sources.scratch import Scratch
+from fixcast.sources.scratch import Checkpoints, Scratch
 
 # Words are runs of digits, ASCII letters and all characters beyond ASCII: as a pattern, and as a table of bytes.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -75,14 +75,11 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes
     n_passes = max(1, math.ceil((measured["size"] or 0) / broadcast_bytes))
 
     frame = working_frame(docs, text=or_empty("text"), item_ids=F.array().cast("array<string>"))
-    spans, stored = F.array().cast(_SPANS), []
+    spans, checkpoints = F.array().cast(_SPANS), Checkpoints(spark, "scanned")
     for number in range(n_passes):
         if number:
             # Storing each pass keeps only one share of the windows in a worker's memory.
-            stored.append(Scratch(spark, "scanned"))
-            frame, spans = stored[-1].keep(frame), F.col("found.spans")
-            if len(stored) > 1:
-                stored.pop(0).remove()
+            frame, spans = checkpoints.keep(frame), F.col("found.spans")
         share = windows.where(F.pmod(F.xxhash64("words", "item_id"), F.lit(n_passes)) == number)
         table = share.groupBy("words").agg(F.collect_list("item_id").alias("item_ids")).toArrow()
         scan = _scanner(spark.sparkContext.broadcast(_hash_sets(table)))

@@ -20,16 +20,16 @@ from fixcast.sources.scratch import materialize
 
 _SUBTREE = pa.struct({"digest": pa.int64(), "place": pa.int64(), "size": pa.int64()})
 _OUTLINE = pa.struct({"content": pa.int64(), "subtrees": pa.list_(_SUBTREE)})
-# A place belongs to the template if this share of the text that is found there recurs.
-_RECURRING_TEXT = 0.9
+# A place holds content if subtrees that do not recur make up more than this share of its text, or of the host's pages.
+_ONE_OFF_SHARE = 0.3
 
 
 def find_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6) -> DataFrame:
     """Per ``host``, its ``template``: the hashes of its recurring subtrees and of the places where these take turns.
 
-    A subtree recurs if at least ``min_pages`` of the host's pages have it. That alone may be a sentence that articles
-    quote. So it has to be on ``min_share`` of the pages, like a menu, or to lie in a place that is as common and holds
-    little but recurring subtrees, like the slot of rotating adverts.
+    A subtree that merely recurs may be a sentence that articles quote. So it has to be on at least ``min_pages`` and
+    ``min_share`` of the host's pages, like a menu. Or it has to lie in a place that is as often filled by recurring
+    subtrees and holds little else, like the slot of rotating adverts.
 
     Pages with the same main text count once, so an article does not become a template by being served under many
     addresses. However large a host is, its template has at most 2 / ``min_share`` times as many entries as its
@@ -53,13 +53,18 @@ def find_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6)
     subtrees = distinct.select("host", F.inline(F.concat("subtrees", F.array(F.lit(None)))))
     counts = materialize(subtrees.groupBy("host", "digest", "place", "size").count(), "subtrees")
 
-    recurs, text = F.col("count") >= min_pages, F.col("count") * F.col("size")
-    places = counts.where("place IS NOT NULL").groupBy("host", F.col("place").alias("digest"))
-    places = places.agg(F.sum("count").alias("count"), (F.sum(F.when(recurs, text)) / F.sum(text)).alias("recurring"))
-    candidates = counts.where(recurs & F.col("digest").isNotNull()).select("host", "digest", "count")
-    candidates = candidates.union(places.where(F.col("recurring") >= _RECURRING_TEXT).drop("recurring"))
-    totals = counts.where(recurs & F.col("digest").isNull()).select("host", F.col("count").alias("n_pages"))
-    common = lookup(materialize(candidates, "recurring"), (totals, "host")).where(f"count / n_pages >= {min_share}D")
+    recurs, count, text = F.col("count") > 1, F.col("count"), F.col("count") * F.col("size")
+    places = counts.where("place IS NOT NULL").groupBy("host", F.col("place").alias("digest")).agg(
+        F.sum(F.when(recurs, count)).alias("count"),
+        F.count_if(~recurs).alias("one_offs"),
+        (F.sum(F.when(recurs, 0).otherwise(text)) / F.sum(text)).alias("one_off_text"),
+    )
+    single = counts.selectExpr("host", "digest", "count", "0L AS one_offs", "0D AS one_off_text")
+    candidates = materialize(single.union(places).where(count >= min_pages), "recurring")
+    totals = candidates.where("digest IS NULL").select("host", count.alias("n_pages"))
+    common = lookup(candidates.where("digest IS NOT NULL"), (totals, "host")).where(
+        f"count / n_pages >= {min_share}D AND greatest(one_offs / n_pages, one_off_text) <= {_ONE_OFF_SHARE}D"
+    )
     return common.groupBy("host").agg(F.sort_array(F.collect_set("digest")).alias("template"))
 
 

@@ -74,6 +74,12 @@ def test_rotating_adverts_go_but_sentences_that_articles_share_stay(spark):
     assert found == [f"Story {number}\n\nQuote {number % 10}" for number in range(41)]
 
 
+def test_a_short_article_survives_in_the_same_place_as_a_long_menu(spark):
+    sources = [f"<div>{'Menu ' * 200}</div><div>Story {number}</div>" for number in range(10)]
+    found = texts(pages(spark, [("http://a.example/", source) for source in sources]))
+    assert found == [f"Story {number}" for number in range(10)]
+
+
 def test_an_article_served_many_times_is_no_template(spark):
     copies = [("http://a.example/", f"<nav>{number}</nav><p>The same story</p>") for number in range(9)]
     assert texts(pages(spark, [*copies, copies[0], ("http://a.example/", None)])) == ["The same story"] * 10 + [""]

@@ -17,6 +17,7 @@ from fixcast.llm.columns import let, or_empty
 from fixcast.operators.skew import lookup
 
 _ESCAPE = "&"
+_LAST_PART = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ def format_conversations(
 
     ``turns`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``; others are ignored. A span is a ``start``
     from 0 and a ``length``, in code points. A conversation of more than ``max_turns`` rows ``is_split``: it comes as
-    several parts, each an equal range of its turn numbers, which give the whole when joined in ascending order.
+    several parts, each a range of that many turn numbers, which give the whole when joined in ascending order.
     Every part is parsed once more as a whole, and the job fails rather than emit one that differs from its source.
 
     A null role or text is empty, and texts of any length stay whole. Turns without a number come last, ties are
@@ -179,14 +180,11 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     """Long conversations are found from ids and turn numbers alone, before any text is shuffled."""
-    number = F.col("turn").cast("double")
-    extents = turns.groupBy("conversation").agg(
-        F.ceil(F.count("*") / max_turns).alias("n_parts"), F.min(number).alias("first"), F.max(number).alias("last")
-    )
-    sized = lookup(turns, (extents.where("n_parts > 1"), "conversation"), how="left")
-    share = (number - F.col("first")) / (F.col("last") - F.col("first") + 1)
-    part = F.coalesce(F.floor(share * F.col("n_parts")), F.col("n_parts"), F.lit(0))
-    return sized.select(*turns.columns, part.alias("part"), F.col("n_parts").isNotNull().alias("is_split"))
+    long = turns.groupBy("conversation").count().where(F.col("count") > max_turns)
+    is_split, block = F.col("count").isNotNull(), F.expr(f"turn div {max_turns} - int(turn % {max_turns} < 0)")
+    part = F.when(is_split, F.coalesce(block, F.lit(_LAST_PART))).otherwise(0)
+    sized = lookup(turns, (long, "conversation"), how="left")
+    return sized.select(*turns.columns, part.alias("part"), is_split.alias("is_split"))
 
 
 def _reference(character: str) -> str:

@@ -52,10 +52,10 @@ def test_hostile_roles_and_texts_survive_the_round_trip(spark, template):
 
 
 def test_a_long_conversation_comes_in_parts_that_join_to_the_whole(any_spark):
-    records = [(1, 3 * turn, ["user", "assistant"][turn % 2], f"text {turn}") for turn in range(200)]
-    records += [(1, None, "assistant", "unnumbered"), (2, 0, "user", "short")]
+    records = [(1, turn - 50, ["user", "assistant"][turn % 2], f"text {turn}") for turn in range(200)]
+    records += [(1, 2**62, "user", "far off"), (1, None, "assistant", "unnumbered"), (2, 0, "user", "short")]
     parts = format_conversations(turns(any_spark, records), max_turns=20).collect()
-    assert max(part.text.count(TEMPLATE.end) for part in parts) <= 21
+    assert max(part.text.count(TEMPLATE.end) for part in parts) == 20
     assert digests(turns(any_spark, records), max_turns=20) == list(expected_digests(records))
 
 

@@ -27,10 +27,10 @@ def judge_urls(
     then the one that blocks. Without a rule, a page is blocked if its canonical URL is that of a ``url`` in
     ``blocked_urls``, and else allowed. ``max_filter_bytes`` affects only the speed.
 
-    A URL that is null or lacks ``://`` has an empty host and path, and is allowed. A rule without host or verdict
-    is ignored, and its null path is empty. However long a URL is, it is tried only at the lengths that rules have.
-    Repeated rows get equal verdicts, and an empty table stays empty. Other columns are kept as they are, unless they
-    have the name of a result.
+    A URL that is null or lacks ``://`` has an empty host and path, and is allowed. A rule's null path is empty, and a
+    rule without a proper host, path or verdict is ignored. However long a URL is, it is tried only at the lengths that
+    rules have. Repeated rows get equal verdicts, and an empty table stays empty. Other columns are kept as they are,
+    unless they have the name of a result.
     """
     scratch = Scratch(pages.sparkSession, "url-filter")
     listed, found = scratch.keep_measured(
@@ -70,7 +70,8 @@ def judge_urls(
 
 def _listed_keys(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
     host, path = ascii_lower(or_empty("host")), or_empty("path")
-    entries = rules.where((host != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
+    is_well_formed = host.rlike("^[^/?#]+$") & path.rlike("^(/|$)") & F.col("verdict").isin(ALLOW, BLOCK)
+    entries = rules.where(is_well_formed).select(
         F.concat(host, path).alias("key"),
         F.concat(host, path).alias("rule"),
         F.size(F.split(host, r"\.")).alias("host_labels"),

@@ -114,12 +114,18 @@ def salted_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str =
     return facts.withColumn("_salt", salt).join(copies, [*hot.columns, "_salt"], how).drop("_salt")
 
 
-def lookup(facts: DataFrame, *dimensions: tuple[DataFrame, str | Sequence[str]], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    *dimensions: tuple[DataFrame, str | Sequence[str]],
+    how: str = "inner",
+    keys_in: DataFrame | None = None,
+) -> DataFrame:
     """Join ``facts`` to each ``(dimension, key)``, where a dimension holds each key once.
 
     A dimension is broadcast if it is known to be small, or turns out so once it is stored.
     Otherwise the join is a shuffle in which the facts' hot keys are salted. Facts that are too few
-    to have hot keys are simply joined.
+    to have hot keys are simply joined. If the keys are costly to read from the facts, ``keys_in``
+    names a narrower table to find the hot ones in.
     """
     joined, keys = facts, [[key] if isinstance(key, str) else list(key) for _, key in dimensions]
     if fits_one_task(facts):
@@ -127,15 +133,16 @@ def lookup(facts: DataFrame, *dimensions: tuple[DataFrame, str | Sequence[str]],
             joined = joined.join(table, key, how)
         return joined
 
+    probed = facts if keys_in is None else keys_in
     tables = concurrently(facts.sparkSession, [partial(sized, table) for table, _ in dimensions])
     for table, key in zip(tables, keys, strict=True):
         if is_small(table):
             joined = joined.join(F.broadcast(table), key, how)
         elif is_small(table, parts=int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))):
             # Each task can hash its share of the dimension, which saves sorting the facts.
-            joined = salted_join(joined, table.hint("shuffle_hash"), find_hot_keys(facts, key), how)
+            joined = salted_join(joined, table.hint("shuffle_hash"), find_hot_keys(probed, key), how)
         else:
-            joined = salted_join(joined, table, find_hot_keys(facts, key), how)
+            joined = salted_join(joined, table, find_hot_keys(probed, key), how)
     return joined
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fixcast.errors import FixcastError
-from fixcast.llm.buffers import bounds_of, chunks, list_array
+from fixcast.llm.buffers import chunks, list_array
 from fixcast.llm.columns import WHITE_SPACE
 
-_CHUNK_BYTES = 14 * 2**20
+_CHUNK_BYTES = 6 * 2**20
 _LIBRARY_BYTES = 8 * 2**10
 _MAX_CACHED_WORD_BYTES = 48
 _NO_IDS = pa.array([], pa.list_(pa.int32()))
@@ -78,6 +78,8 @@ class Encoder:
             ids = self._by_word(texts[rows]) if self.works_by_word else self._by_library(texts[rows])
             bounds = ids.offsets.to_numpy()
             yield rows, np.insert(ids.values.to_numpy(), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+        # An idle worker would otherwise keep its peak memory while the executor runs other stages.
+        pa.default_memory_pool().release_unused()
 
     def _by_library(self, texts: pa.Array) -> pa.Array:
         parts = [_NO_IDS]
@@ -95,17 +97,24 @@ class Encoder:
         return _concatenated(spelling_ids.take(spellings.indices), split)
 
     def _cached(self, wanted: pa.Array) -> pa.Array:
-        # Words are numbered in order of appearance, so the known ones keep their numbers.
-        numbered, n_known = pa.concat_arrays([self._words, wanted]).dictionary_encode(), len(self._words)
-        words, numbers = numbered.dictionary, numbered.indices[n_known:]
-        word_ids = pa.concat_arrays([self._word_ids, self._of_new_words(words[n_known:])])
-
-        uses = np.bincount(numbers.to_numpy(), minlength=len(words))
+        numbered, n_known = wanted.dictionary_encode(), len(self._words)
+        # The cache probes a hash table of the wanted words, which is far smaller than one of the cache would be.
+        places = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(numbered.dictionary), -1)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new_words = numbered.dictionary.filter(slots < 0)
+        slots[slots < 0] = n_known + np.arange(len(new_words))
+        words, numbers = pa.concat_arrays([self._words, new_words]), slots[numbered.indices.to_numpy()]
+        word_ids = pa.concat_arrays([self._word_ids, self._of_new_words(new_words)])
+
+        uses = np.bincount(numbers, minlength=len(words))
         uses[:n_known] += self._uses
         kept = np.flatnonzero(pc.binary_length(words).to_numpy() <= _MAX_CACHED_WORD_BYTES)
         if len(kept) > self._cache_words:
             kept = np.sort(kept[np.argpartition(uses[kept], -self._cache_words)[-self._cache_words :]])
-        self._words, self._word_ids, self._uses = words.take(kept), word_ids.take(kept), uses[kept]
+        self._words, self._word_ids, self._uses = (
+            column if len(kept) == len(words) else column.take(kept) for column in (words, word_ids, uses)
+        )
         return word_ids.take(numbers)
 
     def _of_new_words(self, words: pa.Array) -> pa.Array:

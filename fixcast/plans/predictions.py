@@ -99,9 +99,9 @@ def random_forest_predictions(spark: SparkSession, data_dir: str, max_train_rows
     return _held_out(spark, data_dir, "Random Forest", max_train_rows).select(_PREDICTIONS)
 
 
-def boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_predictions(spark: SparkSession, data_dir: str, max_train_rows: int = MAX_TRAIN_ROWS) -> DataFrame:
     """For each held-out bug, the verdict of 1,000 gradient-boosted trees of depth 6."""
-    return _held_out(spark, data_dir, "Boosting Classifier").select(_PREDICTIONS)
+    return _held_out(spark, data_dir, "Boosting Classifier", max_train_rows).select(_PREDICTIONS)
 
 
 def svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fixcast.operators.skew import find_hot_keys, salted_join
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -31,6 +33,15 @@ def row_identity() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
+def with_findings(frame: DataFrame, findings: DataFrame, identities: DataFrame) -> DataFrame:
+    """Left-joins what was found about some documents, on their ``row_identity`` in the column ``row``.
+
+    Findings grow with the corpus, so they are never broadcast. Each task hashes its share of them, which saves sorting
+    the texts. Hot identities are salted; they are looked for in the narrow table ``identities``, which spares a scan.
+    """
+    return salted_join(frame, findings.hint("shuffle_hash"), find_hot_keys(identities, ["row"]), "left")
+
+
 def working_frame(rows: DataFrame, **columns: Column) -> DataFrame:
     """These columns, then those of ``rows`` under neutral names with which no working column can clash."""
     return rows.select(*columns.values(), "*").toDF(*columns, *_neutral_names(rows))

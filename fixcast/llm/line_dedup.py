@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixcast.llm.columns import WHITE_SPACE, ascii_lower, let, or_empty, row_identity, with_results, working_frame
+from fixcast.llm.columns import (
+    WHITE_SPACE,
+    ascii_lower,
+    let,
+    or_empty,
+    row_identity,
+    with_findings,
+    with_results,
+    working_frame,
+)
 from fixcast.operators.skew import lookup
 from fixcast.sources.scratch import materialize
 
@@ -37,7 +46,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_length: int
 
 
 def _with_dropped_positions(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
-    """Only 128-bit hashes and positions are counted and joined. The texts move once at most, in the last join."""
+    """Only 128-bit hashes and positions are counted and joined. The texts move once, in the last join."""
     identified = docs.select(_once(row_identity()).alias("row"), "text")
     lines = identified.select("row", F.posexplode(F.split(or_empty("text"), "\n")).alias("pos", "line"))
     keys = lines.select("row", "pos", _once(ascii_lower(F.btrim("line", F.lit(WHITE_SPACE)))).alias("key"))
@@ -50,7 +59,7 @@ def _with_dropped_positions(docs: DataFrame, min_documents: int, min_length: int
     holders = hashed.select("high", "low", "row.doc_id").distinct()
     shared = holders.groupBy("high", "low").count().where(F.col("count") >= min_documents).drop("count")
     dropped = lookup(hashed, (shared, ["high", "low"])).groupBy("row").agg(F.collect_set("pos").alias("dropped"))
-    return lookup(working_frame(docs, row=row_identity(), text=or_empty("text")), (dropped, "row"), how="left")
+    return with_findings(working_frame(docs, row=row_identity(), text=or_empty("text")), dropped, hashed)
 
 
 def _once(value: Column) -> Column:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fixcast.llm.buffers import Words, bounds_of, chunks, ranges
-from fixcast.llm.columns import or_empty, row_identity, with_results, working_frame
+from fixcast.llm.columns import or_empty, row_identity, with_findings, with_results, working_frame
 from fixcast.llm.hamming_join import hamming_links
 from fixcast.operators.graph import connected_components
 from fixcast.operators.skew import lookup
-from fixcast.sources.scratch import Scratch
+from fixcast.sources.scratch import Scratch, materialize
 
 _SEED = 42
 
@@ -47,7 +47,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Ids link nothing: rows that share one are grouped by their texts, and a component whose ids are all null has a null
     name. An empty table stays empty. Other columns are ignored.
     """
-    grouped = _with_leaders(docs, shingle_words, max_distance)
+    grouped = _with_leaders(_fingerprinted(docs, shingle_words), max_distance)
     return grouped.select("row.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
@@ -57,27 +57,31 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     The row with the least id stays. A hash of the text decides among rows that share that id, and of rows that are
     equal in both, any one stays.
     """
-    copies = _with_leaders(docs, shingle_words, max_distance).groupBy("row", "leader").count()
+    rows = _fingerprinted(docs, shingle_words)
+    copies = _with_leaders(rows, max_distance).groupBy("row", "leader").count()
     contested, found = Scratch(docs.sparkSession, "duplicates").keep_measured(
         copies.where("row != leader OR count > 1").selectExpr("row", "row = leader AS is_leader"),
         n_repeated=F.count_if("is_leader"),
     )
-    marked = lookup(working_frame(docs, row=row_identity()), (contested, "row"), how="left")
+    marked = with_findings(working_frame(docs, row=row_identity()), contested, rows)
     kept = marked.where("is_leader IS NULL")
     if found["n_repeated"]:
         kept = kept.union(marked.where("is_leader").dropDuplicates(["row"]))
     return with_results(docs, kept)
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's identity and fingerprint, and the identity of the row that leads its component."""
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    fingerprint = simhash(or_empty("text"), shingle_words)
+    return materialize(docs.select(row_identity().alias("row"), fingerprint.alias("fingerprint")), "fingerprints")
+
+
+def _with_leaders(rows: DataFrame, max_distance: int) -> DataFrame:
+    """The fingerprinted rows, each with the identity of the row that leads its component."""
 
     def least(identity: str) -> Column:
         return F.min(F.struct(F.isnull(f"{identity}.doc_id"), F.col(identity).alias("identity")))["identity"]
 
-    scratch = Scratch(docs.sparkSession, "simhash")
-    fingerprint = simhash(or_empty("text"), shingle_words)
-    rows = scratch.keep(docs.select(row_identity().alias("row"), fingerprint.alias("fingerprint")))
+    scratch = Scratch(rows.sparkSession, "simhash")
     distinct = scratch.keep(rows.groupBy("fingerprint").agg(least("row").alias("first")))
     components = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     placed = distinct.join(components, "fingerprint", "left")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from fixcast.llm.columns import let, or_empty
 from fixcast.operators.skew import lookup
+from fixcast.sources.scratch import Scratch
 
 _ESCAPE = "&"
-_LAST_PART = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -103,13 +103,15 @@ def format_conversations(
 
     ``turns`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``; others are ignored. A span is a ``start``
     from 0 and a ``length``, in code points. A conversation of more than ``max_turns`` rows ``is_split``: it comes as
-    several parts, each a range of that many turn numbers, which give the whole when joined in ascending order.
+    parts of that many turns and a last one with the rest, numbered from 0, which give the whole when joined in order.
     Every part is parsed once more as a whole, and the job fails rather than emit one that differs from its source.
 
     A null role or text is empty, and texts of any length stay whole. Turns without a number come last, ties are
     ordered by their rendered form, and repeated rows are repeated turns. Rows without an id form one conversation.
     An empty table stays empty.
     """
+    if max_turns < 1:
+        raise ValueError("A part needs at least one turn.")
     role, text = or_empty("role"), or_empty("text")
     rendered = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -119,12 +121,9 @@ def format_conversations(
         (role == loss_role).alias("has_loss"),
     )
     part = ["conversation", "part", "is_split"]
-    order = Window.partitionBy(*part).orderBy(F.asc_nulls_last("turn"), "rendered")
     length = F.length("rendered")
     head = F.instr("rendered", template.separator) - 1 + len(template.separator)
-    placed = _in_parts(rendered, max_turns).withColumn(
-        "offset", F.sum(length).over(order.rowsBetween(Window.unboundedPreceding, 0)) - length
-    )
+    placed = _in_parts(rendered, max_turns).withColumn("offset", _sum_before(length, part, _turn_order()))
     span = F.struct((F.col("offset") + head).alias("start"), (length - head - len(template.end)).alias("length"))
     gathered = placed.groupBy(*part).agg(
         F.sort_array(F.collect_list(F.struct("offset", "rendered", "source"))).alias("turns"),
@@ -179,12 +178,44 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Long conversations are found from ids and turn numbers alone, before any text is shuffled."""
-    long = turns.groupBy("conversation").count().where(F.col("count") > max_turns)
-    is_split, block = F.col("count").isNotNull(), F.expr(f"turn div {max_turns} - int(turn % {max_turns} < 0)")
-    part = F.when(is_split, F.coalesce(block, F.lit(_LAST_PART))).otherwise(0)
+    """Long conversations are found from their ids alone, so the texts of all others are shuffled only once."""
+    scratch, is_long = Scratch(turns.sparkSession, "conversations"), F.col("count") > max_turns
+    long, found = scratch.keep_measured(turns.groupBy("conversation").count().where(is_long), n_long=F.count("*"))
+    unsplit = {"part": F.lit(0).cast("long"), "is_split": F.lit(False)}
+    if not found["n_long"]:
+        return turns.withColumns(unsplit)
     sized = lookup(turns, (long, "conversation"), how="left")
-    return sized.select(*turns.columns, part.alias("part"), is_split.alias("is_split"))
+    ranked = _ranked(sized.where(is_long).drop("count"), scratch)
+    # Repeats are spelled out part by part, so no array has an element for each of them.
+    parts = F.expr(f"sequence(first_rank DIV {max_turns}, (end_rank - 1) DIV {max_turns})")
+    copies = F.expr(f"least(end_rank, (part + 1) * {max_turns}) - greatest(first_rank, part * {max_turns})")
+    dealt = ranked.withColumn("part", F.explode(parts)).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    split = dealt.select(*turns.columns, "part", F.lit(True).alias("is_split"))
+    return split.unionByName(sized.where("count IS NULL").drop("count").withColumns(unsplit))
+
+
+def _ranked(turns: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each distinct turn, with the places from ``first_rank`` to ``end_rank`` that its repeats take.
+
+    Conversations are cut into ranges of their order, and no window spans more than a range. The cuts come from a
+    sample, so they are stored before anything reads them.
+    """
+    distinct = scratch.keep(turns.groupBy(*turns.columns).count())
+    cut = distinct.repartitionByRange("conversation", *_turn_order())
+    ranged, keys = scratch.keep(cut.withColumn("range", F.spark_partition_id())), ["conversation", "range"]
+    sizes = ranged.groupBy(*keys).agg(F.sum("count").alias("count"))
+    starts = sizes.select(*keys, _sum_before(F.col("count"), ["conversation"], [F.col("range")]).alias("start"))
+    first_rank = F.col("start") + _sum_before(F.col("count"), keys, _turn_order())
+    placed = ranged.join(starts, keys).withColumn("first_rank", first_rank)
+    return placed.withColumn("end_rank", F.col("first_rank") + F.col("count"))
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("rendered")]
+
+
+def _sum_before(value: Column, by: list[str], order: list[Column]) -> Column:
+    return F.sum(value).over(Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - value
 
 
 def _reference(character: str) -> str:

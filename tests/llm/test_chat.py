@@ -59,6 +59,21 @@ def test_a_long_conversation_comes_in_parts_that_join_to_the_whole(any_spark):
     assert digests(turns(any_spark, records), max_turns=20) == list(expected_digests(records))
 
 
+def test_parts_stay_bounded_when_turns_share_a_number_lack_one_or_repeat(any_spark):
+    records = [(None, 0, "assistant", "again")] * 45
+    records += [(1, 7, "assistant", f"tied {number:03}") for number in range(70)]
+    records += [(1, 8, "assistant", "again")] * 65
+    records += [(1, None, "user", f"unnumbered {number:03}") for number in range(30)]
+    records += [(2, 1000 * number, "user", "just fits") for number in range(20)]
+    frame = turns(any_spark, random.Random(3).sample(records, len(records)))
+    formatted = format_conversations(frame, max_turns=20)
+    sizes = {(row.conv_id, row.part): row.text.count(TEMPLATE.end) for row in formatted.collect()}
+    expected = {None: [20, 20, 5], 1: [*[20] * 8, 5], 2: [20]}
+    assert sizes == {(conv_id, part): size for conv_id in expected for part, size in enumerate(expected[conv_id])}
+    assert rows(conversation_digests(formatted).drop("formatted_chars")) == list(expected_digests(records))
+    assert not runs_python(formatted)
+
+
 def test_nulls_ties_repeats_and_extra_columns_have_defined_results(spark):
     records = [(None, 0, "user", "x"), (1, 0, "user", "a"), *[(1, 0, "user", "b")] * 2, (1, None, None, None)]
     frame = with_clashing_columns(turns(spark, reversed(records)), "part", "offset", "rendered")

@@ -60,12 +60,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with the ``sequence_id`` that each goes to, counted from 0, and its gapless ``offset`` there.
 
     Every ``length`` must lie between 1 and ``capacity``; a null or other one raises ``ValueError``. Among pieces of one
-    length, ``doc_id`` and ``piece`` decide who gets which place, so the result does not depend on the order of rows.
-    Repeated rows get places of their own, and an empty table stays empty. Other columns are kept as they are, unless
-    they have the name of a result.
+    length, a hash of all columns but maps and variants decides who gets which place. So the result does not depend on
+    the order of rows, even where ids are null or shared, and a retried task places its pieces as before. Repeated rows
+    get places of their own, and an empty table stays empty. Other columns are kept as they are, unless they have the
+    name of a result.
     """
-    tie_break = F.xxhash64("doc_id", "piece")
-    frame = materialize(working_frame(pieces, length=F.col("length").cast("long"), tie_break=tie_break), "pieces")
+    frame = working_frame(pieces, length=F.col("length").cast("long"))
+    hashable = [name for name, kind in frame.dtypes if "map<" not in kind and "variant" not in kind]
+    frame = materialize(frame.withColumn("tie_break", F.xxhash64(*hashable)), "pieces")
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(frame.groupBy(checked).count().collect())
     if None in histogram:

@@ -117,6 +117,14 @@ def test_a_hot_length_is_packed_alike_in_any_row_order(spark):
     assert rows(packed.select(*reordered.columns)) == rows(reordered)
 
 
+def test_different_pieces_under_one_id_are_packed_alike_in_any_row_order(spark):
+    schema = "doc_id bigint, piece int, length bigint, ids binary"
+    records = [(7 if number % 2 else None, 0, 2, id_bytes([number, 0])) for number in range(200)]
+    packed, reordered = (pack(small_frame(spark, order, schema), 10) for order in (records, records[::-1]))
+    assert sequence_lengths(packed.collect(), 10) == [10] * 40
+    assert rows(packed) == rows(reordered)
+
+
 def test_impossible_lengths_are_refused_and_an_empty_table_stays_empty(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack(pieces(spark, [(1, 0, None), (2, 0, 0), (3, 0, 11), (4, 0, 10)]), 10)

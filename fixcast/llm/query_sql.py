@@ -1,5 +1,7 @@
 """Plain DuckDB statements of what some of the corpus queries return. The jobs never run these; the tests do."""
 
+from fixcast.llm.quality import STOP_WORDS
+
 _LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
 BENCHMARK_OVERLAP_SQL = rf"""
@@ -54,3 +56,44 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_shared) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_shared), '')) AS kept_sha256
 FROM lines JOIN keys USING (key) GROUP BY doc_id
 """
+
+QUALITY_VERDICTS_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+), phrases AS (
+    SELECT *, word || ' ' || lead(word) OVER in_text || ' ' || lead(word, 2) OVER in_text AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
+), marked AS (
+    SELECT doc_id, word, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS is_repeated
+    FROM (SELECT *, count(phrase) OVER (PARTITION BY doc_id, phrase) > 1 AS recurs FROM phrases)
+), by_word AS (
+    SELECT doc_id, count(word) AS n_words, coalesce(sum(length(word)), 0)::BIGINT AS word_chars,
+           count(*) FILTER (is_repeated) AS n_repeat_words,
+           count(*) FILTER (word IN {(*STOP_WORDS, *map(str.capitalize, STOP_WORDS))}) AS n_stop_words
+    FROM texts LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+), measures AS (
+    SELECT by_word.*, len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) AS n_lines,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           len([1 FOR line IN lines IF regexp_matches(line, '^[[:space:]]*[-*•‣◦][[:space:]]')]) AS n_bullet_lines,
+           len([1 FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[[:space:]]*$')]) AS n_ellipsis_lines
+    FROM texts JOIN by_word USING (doc_id)
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed, failed_rules = '' AS kept, failed_rules
+FROM (
+    SELECT *, concat_ws(',',
+        if(n_words < 50, 'too_short', NULL),
+        if(2 * n_repeat_words > n_words, 'repeated_phrases', NULL),
+        if(word_chars NOT BETWEEN 3 * n_words AND 12 * n_words, 'word_length', NULL),
+        if(10 * n_symbols > n_words, 'symbols', NULL),
+        if(50 * n_stop_words < n_words, 'stop_words', NULL),
+        if(2 * n_dup_lines > n_lines, 'repeated_lines', NULL),
+        if(10 * n_bullet_lines > 9 * n_lines, 'bullet_lines', NULL),
+        if(2 * n_ellipsis_lines > n_lines, 'ellipsis_lines', NULL)
+    ) AS failed_rules
+    FROM measures
+)
+"""

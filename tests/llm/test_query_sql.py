@@ -8,6 +8,7 @@ from tests.support import assert_same_rows
 STATEMENTS = {
     queries.benchmark_overlap: query_sql.BENCHMARK_OVERLAP_SQL,
     queries.url_verdicts: query_sql.URL_VERDICTS_SQL,
+    queries.quality_verdicts: query_sql.QUALITY_VERDICTS_SQL,
     queries.deduplicated_lines: query_sql.DEDUPLICATED_LINES_SQL,
 }
 

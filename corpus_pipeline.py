@@ -3,20 +3,34 @@
 Each stage takes a session, the documents that its predecessor kept, and the data folder. All but the last return
 the columns that they were given, whatever these are called. Every stage reads whole texts, takes a null text as an
 empty one, and turns an empty table into an empty table.
+
+``run`` returns where each piece of a document goes. ``write_training_data``, or this file as a script, stores the
+sequences themselves and what each stage kept.
 """
 
 from __future__ import annotations
 
+import argparse
+import sys
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fixcast.errors import FixcastError, MissingTableError
 from fixcast.llm.decontamination import drop_contaminated
 from fixcast.llm.line_dedup import drop_shared_lines
 from fixcast.llm.quality import drop_low_quality
-from fixcast.llm.queries import packing_manifest, read_corpus_table
+from fixcast.llm.queries import packing_manifest, read_corpus_table, training_sequences
 from fixcast.llm.simhash import drop_near_duplicates
+from fixcast.llm.stage_store import StageStore
+from fixcast.session import build_session, small_frame
+from fixcast.sources.files import Folder
 from fixcast.sources.scratch import Scratch, scratch_scope
 
+_INPUTS = ("benchmark.parquet", "documents.parquet")
+_REPORT = "stage string, rows bigint, chars bigint, tokens bigint"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, empty ones among them. Repeated rows share their verdict."""
@@ -68,3 +82,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def write_training_data(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Store what each cleaning stage keeps as ``<output>/<stage>``, and the packed ids as ``<output>/sequences``.
+
+    Returns a row for each of these tables with its ``rows`` and its ``chars`` or ``tokens``. A second call for the same
+    folder computes only the tables that are missing, and fails if the input files have changed in between.
+    """
+    inputs = [stamp for stamp in Folder(spark, data_dir).stamps() if stamp[0] in _INPUTS]
+    if len(inputs) < len(_INPUTS):
+        raise MissingTableError(f"{data_dir} must hold {' and '.join(_INPUTS)}.")
+    cleaning = dict(STAGES[:-1])
+    store = StageStore(spark, output, origin={"stages": list(cleaning), "inputs": inputs})
+    chars, tokens = (F.expr(f"coalesce(sum({size}), 0)") for size in ("length(text)", "octet_length(ids) DIV 4"))
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    for name, stage in cleaning.items():
+        docs = store.table(name, partial(stage, spark, docs, data_dir), rows=F.count("*"), chars=chars)
+    store.table("sequences", partial(training_sequences, docs), rows=F.count("*"), tokens=tokens)
+
+    totals = {name: store.totals(name) for name in [*cleaning, "sequences"]}
+    report = [(name, total["rows"], total.get("chars"), total.get("tokens")) for name, total in totals.items()]
+    return small_frame(spark, report, _REPORT)
+
+
+def main(arguments: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help=f"a folder with {' and '.join(_INPUTS)}")
+    parser.add_argument("output", help="a new folder, or that of a run which is to be finished")
+    options = parser.parse_args(arguments)
+    try:
+        write_training_data(build_session(), options.data_dir, options.output).show()
+    except FixcastError as error:
+        print(error, file=sys.stderr)
+        return 1
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fixcast.llm.decontamination import find_contamination
 from fixcast.llm.line_dedup import dedup_lines
 from fixcast.llm.lm_scoring import score_documents
-from fixcast.llm.packing import cut_into_pieces, pack
+from fixcast.llm.packing import assemble_sequences, cut_into_pieces, pack
 from fixcast.llm.quality import judge_quality
 from fixcast.llm.simhash import near_duplicate_groups
 from fixcast.llm.site_templates import extract_main_text
@@ -77,8 +77,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packing of these documents, with a checksum in place of each piece's ids, so that no id is shuffled."""
-    pieces = cut_into_pieces(docs, tokenizer_file(TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """These documents as packed sequences of token ids, with the place of each document in them."""
+    return assemble_sequences(pack(_pieces(docs), SEQUENCE_TOKENS))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +117,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its lines ten or more documents share, and a digest of the text without them."""
     deduplicated = dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     return deduplicated.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_into_pieces(docs, tokenizer_file(TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)

@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from fixcast.session import small_frame
-from tests.llm.corpus import checksum, prose, token_ids, with_clashing_columns
+from tests.llm.corpus import checksum, id_bytes, prose, token_ids, with_clashing_columns
 from tests.support import rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -45,3 +45,29 @@ def test_stages_keep_the_columns_and_a_long_text_and_update_the_length(spark, da
 def test_an_empty_corpus_gives_no_sequences(spark, data_dir):
     corpus(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_the_written_sequences_hold_the_ids_of_the_cleaned_texts(spark, data_dir):
+    clean = {number: prose(number) for number in range(10)}
+    texts = [(number, text + FOOTER) for number, text in clean.items()]
+    texts += [(20, None), (21, clean[1]), (22, f"{prose(22)} {ITEM}")]
+    corpus(spark, texts).write.parquet(f"{data_dir}/documents.parquet")
+    *cleaning, packing = corpus_pipeline.write_training_data(spark, data_dir, f"{data_dir}/out").collect()
+
+    sequences = spark.read.parquet(f"{data_dir}/out/sequences").collect()
+    written = [
+        (doc_id, bytes(row.ids[4 * start : 4 * end]))
+        for row in sequences
+        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], len(row.ids) // 4], strict=True)
+    ]
+    ids = {number: token_ids(text, 0) for number, text in clean.items()}
+    assert sorted(written) == [(number, id_bytes(ids[number])) for number in clean]
+    assert [row.rows for row in cleaning] == [12, 12, 11, 10]
+    assert cleaning[-1].chars == sum(map(len, clean.values()))
+    assert (packing.rows, packing.tokens) == (len(sequences), sum(map(len, ids.values())))
+
+
+def test_the_script_names_missing_tables_and_writes_nothing(spark, data_dir, tmp_path, capsys):
+    assert corpus_pipeline.main([data_dir, f"{tmp_path}/out"]) == 1
+    assert "documents.parquet" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()

@@ -86,7 +86,8 @@ def _own_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSessi
     session = spark.newSession()
     for name, value in {**defaults, **spark.conf.getAll}.items():
         if session.conf.get(name, None) != value:
-            session.conf.set(name, value)
+            # A builder can give a running session settings such as spark.checkpoint.dir, which conf.set refuses.
+            session._jconf.setConfString(name, value)
     return session
 
 

@@ -37,6 +37,9 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
+# Classes that say what an article is about or comes with, not what it is.
+_TOPIC_CLASS = re.compile(r"(?<!\S)(?:category|tag|has|with|no)[-_]\S*+")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -112,8 +115,8 @@ class Page:
     def main_text(self, template: Container[int] = ()) -> str:
         """The blocks that are left without the digests and places in ``template`` and what is marked as furniture.
 
-        If the page marks an article, or else a main region, only the largest one is read. If not, blocks that consist
-        of links go as well.
+        If the page marks an article, or else a main region, only the largest one is read; articles beside the main
+        region do not count. If it marks neither, blocks that consist of links go as well.
         """
         blocks = [element for element in self.elements if element.tag in _BLOCKS]
         dropped = [block for block in blocks if block.digest in template or block.place in template]
@@ -121,8 +124,7 @@ class Page:
         pieces = _blanked(self.pieces, dropped)
         marked = [element for element in self.elements if element.role in (_ARTICLE, _MAIN)]
         # An element's first piece is a block boundary, unless it was blanked.
-        marked = [element for element in marked if pieces[element.start] is None]
-        region = max(marked, key=lambda element: (element.role == _ARTICLE, element.size), default=None)
+        region = _content_region([element for element in marked if pieces[element.start] is None])
         if region is None:
             pieces = _blanked(pieces, [element for element in self.elements if element.role in (_HEADER, _LINKS)])
         else:
@@ -150,7 +152,9 @@ class Page:
             self.pieces += [None] if is_block else [" "] if tag == "br" else []
             return
         self._open_by_tag[tag].append(len(self._open))
-        role, classes = _role_and_classes(tag, attributes)
+        # In source code, a class such as "comment" only picks a colour.
+        is_highlight = tag == "span" and (self._open_by_tag["pre"] or self._open_by_tag["code"])
+        role, classes = _role_and_classes(tag, "" if is_highlight else attributes)
         outer = self._open[self._open_blocks[-1]].place if self._open_blocks[-1] >= 0 else 0
         place = digest_of(f"{outer} {tag} {classes}") if is_block and outer is not None and role != _ARTICLE else None
         self._open.append(_Open(tag, role, place, len(self.pieces), len(self._content), self._size, self._link_size))
@@ -190,13 +194,27 @@ def digest_of(text: str) -> int:
     return xxh64_intdigest(text.encode()) - 2**63
 
 
+def _content_region(marked: list[Element]) -> Element | None:
+    """The largest article, in or around the main region if that holds text; else the largest main region."""
+    by_size = sorted(marked, key=lambda element: -element.size)
+    main = next((element for element in by_size if element.role == _MAIN), None)
+    articles = (element for element in by_size if element.role == _ARTICLE)
+    if main and main.size:
+        articles = (article for article in articles if article.start < main.end and main.start < article.end)
+    return next(articles, main)
+
+
 def _role_and_classes(tag: str, attributes: str) -> tuple[str | None, str]:
-    """What an element says about itself. The attributes of the outermost elements speak of the whole page."""
+    """What an element says about itself.
+
+    The attributes of the outermost elements speak of the whole page, and a heading's id only repeats its words.
+    """
     role = _FURNITURE if tag in _FURNITURE_TAGS else tag if tag in (_ARTICLE, _MAIN, _HEADER) else None
     if not attributes or tag in ("html", "body", "main") or not _TELLING_ATTRIBUTE.search(attributes):
         return role, ""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    words = re.findall("[a-z0-9]+", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = f"{values.get('class', '')} {values.get('role', '')} {'' if tag in _HEADINGS else values.get('id', '')}"
+    words = re.findall("[a-z0-9]+", _TOPIC_CLASS.sub("", names) if tag == _ARTICLE else names)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if is_hidden or not _FURNITURE_WORDS.isdisjoint(words):
         role = _FURNITURE

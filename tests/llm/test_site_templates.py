@@ -33,6 +33,17 @@ PAGES = {
         "T\n\nbody"
     ),
     "<p>out</p><div role='main'><p>in</p><p style='display: none'>no</p></div><p": "in",
+    "<article class='post tag-social category-advertising has-comments'><h2>T</h2><p>body</article>": "T\n\nbody",
+    "<article>post</article><article class='comment has-replies'>a much longer comment</article>": "post",
+    "<article><h2 id='related-work'>Related work</h2><p>body<h3 class=related>More</h3></article>": (
+        "Related work\n\nbody"
+    ),
+    "<article><pre>x = 1 <span class='token comment'># why</span></pre><span class=comment>no</span></article>": (
+        "x = 1 # why"
+    ),
+    "<main><h1>T</h1><p>story</main><article>the teaser of another story</article>": "T\n\nstory",
+    "<p>out</p><article><h1>T</h1><main>story</main></article>": "T\n\nstory",
+    "<main></main><article>story</article>": "story",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
 }
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fixcast.llm.columns import ascii_lower
+from fixcast.llm.columns import ascii_lower, let
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that name the campaign or click that led to a page, not the page.
 _TRACKING_PARAMETER = r"^(utm_[a-z]+|fbclid|gclid|msclkid|ref)(=|$)"
+_ESCAPE = r"^%\p{XDigit}{2}"
+# The escapes of letters, digits and - . _ ~, which mean the same as these characters (RFC 3986, section 2.3).
+_NEEDLESS_ESCAPE = r"(?i)^%([46][1-9A-F]|[57][0-9A]|3[0-9]|2D|2E|5F|7E)"
+_DOT_SEGMENT = r"/\.\.?(/|\z)"
 
 
 def url_host(url: Column) -> Column:
@@ -26,11 +30,39 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the addresses of one page, such as ``example.org/news?page=2``. Empty without ``://``.
 
     Scheme, user, default port, a leading ``www.``, closing slashes, the fragment and tracking parameters go. The
-    other parameters are sorted.
+    other parameters are sorted. Needless percent escapes are decoded, the others upper-cased, and the path's ``.``
+    and ``..`` are resolved, so that none of these takes a page off a block list.
     """
     host = F.regexp_replace(url_host(url), r"^(.*@)?(www\.)?|\.?(:80|:443)?$", "")
-    path = F.rtrim(url_path(url), F.lit("/"))
-    parameters = F.filter(
-        F.split(F.regexp_extract(url, _PARTS, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER)
-    )
+    path = F.rtrim(let(_with_normal_escapes(url_path(url)), _without_dot_segments), F.lit("/"))
+    query = _with_normal_escapes(F.regexp_extract(url, _PARTS, 3))
+    parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
     return F.rtrim(F.concat(host, path, F.lit("?"), F.concat_ws("&", F.sort_array(parameters))), F.lit("?"))
+
+
+def _with_normal_escapes(text: Column) -> Column:
+    def respelled(piece: Column) -> Column:
+        digits, rest = F.substring(piece, 2, 2), F.substr(piece, F.lit(4))
+        return (
+            F.when(piece.rlike(_NEEDLESS_ESCAPE), F.concat(F.unhex(digits).cast("string"), rest))
+            .when(piece.rlike(_ESCAPE), F.concat(F.lit("%"), F.upper(digits), rest))
+            .otherwise(piece)
+        )
+
+    return F.array_join(F.transform(F.split(text, "(?=%)"), respelled), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Read from the end, each ``..`` cancels the next named segment."""
+
+    def read(state: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == ".", state)
+            .when(segment == "..", state.withField("ups", state["ups"] + 1))
+            .when(state["ups"] > 0, state.withField("ups", state["ups"] - 1))
+            .otherwise(state.withField("tail", F.concat(F.lit("/"), segment, state["tail"])))
+        )
+
+    segments = F.reverse(F.split(F.substr(path, F.lit(2)), "/"))
+    resolved = F.aggregate(segments, F.struct(F.lit(0).alias("ups"), F.lit("").alias("tail")), read)["tail"]
+    return F.when(path.rlike(_DOT_SEGMENT), resolved).otherwise(path)

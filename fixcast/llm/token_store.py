@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -82,12 +82,23 @@ def write_token_store(
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Per document: ``doc_id``, its ``start`` in the whole token stream, ``n_tokens`` and ``ids``.
 
-    A filter on ``doc_id`` reaches the ORC reader.
+    A filter on ``doc_id`` reaches the ORC reader, which still opens every file. ``find_documents`` does not.
     """
-    # One short row per task of the write, which bounds this broadcast.
-    shards = spark.read.schema(_SHARDS).orc(f"{path}/shards").select("shard", "start")
-    placed = _tokens(spark, path).join(F.broadcast(shards), "shard")
-    return placed.select("doc_id", (F.col("start") + F.col("start_in_shard")).alias("start"), "n_tokens", "ids")
+    return _placed(_tokens(spark, path), _shards(spark, path))
+
+
+def find_documents(spark: SparkSession, path: str, doc_ids: Iterable[int | None]) -> DataFrame:
+    """The rows of ``read_token_store`` that have one of a few ``doc_ids``. A null or unknown id finds nothing.
+
+    Only the files of the shards whose range holds such an id are opened, however large the store is.
+    """
+    wanted, shards = sorted(set(doc_ids) - {None}), _shards(spark, path)
+    first, last = F.col("first_doc_id"), F.col("last_doc_id")
+    holders = shards.where(F.exists(F.lit(wanted).cast("array<bigint>"), lambda doc_id: doc_id.between(first, last)))
+    # Spark names a file after the task that wrote it, whose number is that of the shard.
+    numbers = ",".join(f"{holder.shard:05d}" for holder in holders.collect())
+    tokens = _tokens(spark, path, pathGlobFilter=f"part-{{{numbers}}}-*")
+    return _placed(tokens.where(F.col("doc_id").isin(wanted)), holders)
 
 
 def token_checksums(stored: DataFrame) -> DataFrame:
@@ -104,5 +115,15 @@ def token_checksums(stored: DataFrame) -> DataFrame:
     return columns.mapInArrow(checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
-def _tokens(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_TOKENS).orc(f"{path}/tokens")
+def _tokens(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    return spark.read.schema(_TOKENS).options(**options).orc(f"{path}/tokens")
+
+
+def _shards(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_SHARDS).orc(f"{path}/shards")
+
+
+def _placed(tokens: DataFrame, shards: DataFrame) -> DataFrame:
+    # One short row per task of the write, which bounds this broadcast.
+    placed = tokens.join(F.broadcast(shards.select("shard", "start")), "shard")
+    return placed.select("doc_id", (F.col("start") + F.col("start_in_shard")).alias("start"), "n_tokens", "ids")

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from fixcast.errors import FixcastError
 from fixcast.llm.queries import TOKENIZER, stored_tokens
-from fixcast.llm.token_store import read_token_store, write_token_store
+from fixcast.llm.token_store import find_documents, read_token_store, write_token_store
 from fixcast.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, checksum, documents, prose, stored_rows, token_ids, with_clashing_columns
 from tests.support import physical_plan, rows, session_with
@@ -81,9 +81,24 @@ def test_files_have_stripes_and_indexes_and_lookups_reach_them(spark, tmp_path):
     assert "EqualTo(doc_id,1234)" in physical_plan(found) and found.first().ids == token_ids(prose(1234, 40), 2)
 
 
+def test_a_lookup_opens_only_the_files_that_can_hold_its_ids(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "6"})
+    # The 40 rows of the id 100 fill the last two of the six shards.
+    ids, path = [None, *range(79), *[100] * 40], str(tmp_path)
+    write_token_store(documents(session, map(prose, range(120)), ids), path, tokenizer_file(TOKENIZER), end_id=2)
+
+    stored = rows(read_token_store(session, path).where("doc_id IS NOT NULL"))
+    for wanted, n_files in [([3], 1), ([3, 3, 70, None], 2), ([100], 2), ([-1, 2**40], 0), ([], 0)]:
+        found = find_documents(session, path, wanted)
+        assert rows(found) == [row for row in stored if row[0] in wanted]
+        assert sum("/tokens/" in file for file in found.inputFiles()) == n_files
+    assert "In(doc_id, [3,70])" in physical_plan(find_documents(session, path, [70, 3]))
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), tokenizer_file(TOKENIZER), end_id=2)
     assert read_token_store(spark, str(tmp_path)).collect() == []
+    assert find_documents(spark, str(tmp_path), [1]).collect() == []
 
 
 def test_the_query_equals_encoding_each_document(spark, sample_dir):

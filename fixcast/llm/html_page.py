@@ -40,6 +40,8 @@ _FURNITURE_WORDS = frozenset(
 # Classes that say what an article is about or comes with, not what it is.
 _TOPIC_CLASS = re.compile(r"(?<!\S)(?:category|tag|has|with|no)[-_]\S*+")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# In the search for a page's story, a paragraph counts this many times as much as other text of its length.
+_PARAGRAPH_WEIGHT = 10
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -54,6 +56,8 @@ _SELF_CLOSING = ("/", " /", '"/', "'/")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _FURNITURE, _HEADER, _ARTICLE, _MAIN, _LINKS = "furniture", "header", "article", "main", "links"
+# The place in which a page's outermost blocks lie.
+WHOLE_PAGE = 0
 
 
 class Element(NamedTuple):
@@ -107,10 +111,29 @@ class Page:
         self._add_text(parts[-1])
         self._close_down_to(0)
 
-    def subtrees(self) -> list[tuple[int, int | None, int]]:
-        """Digest, place and size of each distinct block element that holds text."""
-        blocks = {element.digest: element for element in self.elements if element.tag in _BLOCKS and element.size}
-        return [(digest, block.place, block.size) for digest, block in blocks.items()]
+    def subtrees(self) -> list[tuple[int | None, int | None, int]]:
+        """Digest, place and size of each distinct block element that holds text.
+
+        Each of their places is listed once more without a digest, and so is ``WHOLE_PAGE``.
+        """
+        blocks = [element for element in self.elements if element.tag in _BLOCKS and element.size]
+        subtrees = [(block.digest, block.place, block.size) for block in blocks]
+        places = [(None, block.place, 0) for block in blocks if block.place is not None]
+        return list(dict.fromkeys([*subtrees, *places, (None, WHOLE_PAGE, 0)]))
+
+    def fingerprints(self) -> tuple[int, int]:
+        """Hashes of the page's content and of its story, by which its copies are known.
+
+        The content is the main text, or its paragraphs if they make up most of it. The story is known by its weightiest
+        block, which copies share even if they differ in an advert, a date or a counter.
+        """
+        pieces = self._main_pieces(())
+        texts = _texts(pieces)
+        paragraphs = [text for p in self.elements if p.tag == "p" for text in _texts(pieces[p.start : p.end])]
+        content = paragraphs if 2 * sum(map(len, paragraphs)) > sum(map(len, texts)) else texts
+        weights = dict.fromkeys(paragraphs, _PARAGRAPH_WEIGHT)
+        story = max(texts, key=lambda text: len(text) * weights.get(text, 1), default="")
+        return digest_of("\0".join(content)), digest_of(story)
 
     def main_text(self, template: Container[int] = ()) -> str:
         """The blocks that are left without the digests and places in ``template`` and what is marked as furniture.
@@ -118,6 +141,9 @@ class Page:
         If the page marks an article, or else a main region, only the largest one is read; articles beside the main
         region do not count. If it marks neither, blocks that consist of links go as well.
         """
+        return "\n\n".join(_texts(self._main_pieces(template)))
+
+    def _main_pieces(self, template: Container[int]) -> list[str | None]:
         blocks = [element for element in self.elements if element.tag in _BLOCKS]
         dropped = [block for block in blocks if block.digest in template or block.place in template]
         dropped += [element for element in self.elements if element.role == _FURNITURE]
@@ -126,11 +152,8 @@ class Page:
         # An element's first piece is a block boundary, unless it was blanked.
         region = _content_region([element for element in marked if pieces[element.start] is None])
         if region is None:
-            pieces = _blanked(pieces, [element for element in self.elements if element.role in (_HEADER, _LINKS)])
-        else:
-            pieces = pieces[region.start : region.end]
-        blocks = "".join([piece or "\0" for piece in pieces]).split("\0")
-        return "\n\n".join(filter(None, [" ".join(block.split()) for block in blocks]))
+            return _blanked(pieces, [element for element in self.elements if element.role in (_HEADER, _LINKS)])
+        return [""] * region.start + pieces[region.start : region.end]
 
     def _add_text(self, text: str) -> None:
         if "&" in text:
@@ -155,7 +178,7 @@ class Page:
         # In source code, a class such as "comment" only picks a colour.
         is_highlight = tag == "span" and (self._open_by_tag["pre"] or self._open_by_tag["code"])
         role, classes = _role_and_classes(tag, "" if is_highlight else attributes)
-        outer = self._open[self._open_blocks[-1]].place if self._open_blocks[-1] >= 0 else 0
+        outer = self._open[self._open_blocks[-1]].place if self._open_blocks[-1] >= 0 else WHOLE_PAGE
         place = digest_of(f"{outer} {tag} {classes}") if is_block and outer is not None and role != _ARTICLE else None
         self._open.append(_Open(tag, role, place, len(self.pieces), len(self._content), self._size, self._link_size))
         self._content.append(tag)
@@ -194,6 +217,12 @@ def digest_of(text: str) -> int:
     return xxh64_intdigest(text.encode()) - 2**63
 
 
+def _texts(pieces: list[str | None]) -> list[str]:
+    """The blocks that hold text, with single spaces between their words."""
+    blocks = "".join([piece or "\0" for piece in pieces]).split("\0")
+    return list(filter(None, [" ".join(block.split()) for block in blocks]))
+
+
 def _content_region(marked: list[Element]) -> Element | None:
     """The largest article, in or around the main region if that holds text; else the largest main region."""
     by_size = sorted(marked, key=lambda element: -element.size)

@@ -13,14 +13,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from fixcast.llm.buffers import chunks
 from fixcast.llm.columns import or_empty, with_results, working_frame
-from fixcast.llm.html_page import Page, digest_of
+from fixcast.llm.html_page import WHOLE_PAGE, Page
 from fixcast.llm.urls import url_host
 from fixcast.operators.skew import lookup
 from fixcast.sources.scratch import materialize
 
 _SUBTREE = pa.struct({"digest": pa.int64(), "place": pa.int64(), "size": pa.int64()})
-_OUTLINE = pa.struct({"content": pa.int64(), "subtrees": pa.list_(_SUBTREE)})
-# A place holds content if subtrees that do not recur make up more than this share of its text, or of the host's pages.
+_OUTLINE = pa.struct({"content": pa.int64(), "story": pa.int64(), "subtrees": pa.list_(_SUBTREE)})
+# A place holds content if subtrees that do not recur make up more than this share of its text, or of its stories.
 _ONE_OFF_SHARE = 0.3
 
 
@@ -31,9 +31,11 @@ def find_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6)
     ``min_share`` of the host's pages, like a menu. Or it has to lie in a place that is as often filled by recurring
     subtrees and holds little else, like the slot of rotating adverts.
 
-    Pages with the same main text count once, so an article does not become a template by being served under many
-    addresses. However large a host is, its template has at most 2 / ``min_share`` times as many entries as its
-    average page has subtrees.
+    Pages with the same content count once. Copies that differ in an advert or a counter still have one story (see
+    ``Page.fingerprints``). A share has to be reached among stories too, and a subtree counts towards its place only if
+    it comes with ``min_pages`` stories. So neither an article nor its place becomes a template by being served under
+    many addresses. However large a host is, its template has at most 2 / ``min_share`` times as many entries as its
+    average story has subtrees.
     """
     if not 0 < min_share <= 1:
         raise ValueError("The share of pages must be above 0 and at most 1.")
@@ -42,28 +44,31 @@ def find_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6)
     def outline(sources: pa.Array) -> pa.Array:
         def outlines(rows: slice) -> pa.Array:
             parsed = map(Page, sources[rows].to_pylist())
-            return pa.array([(digest_of(page.main_text()), page.subtrees()) for page in parsed], _OUTLINE)
+            return pa.array([(*page.fingerprints(), page.subtrees()) for page in parsed], _OUTLINE)
 
         return pa.concat_arrays([outlines(rows) for rows in chunks(sources)])
 
     hosted = pages.select(url_host(or_empty("url")).alias("host"), _source().alias("source")).where("host != ''")
     outlined = hosted.select("host", outline("source").alias("page"))
-    distinct = outlined.groupBy("host", "page.content").agg(F.min("page.subtrees").alias("subtrees"))
-    # Every page also has the null subtree, whose count is thus the host's number of pages.
-    subtrees = distinct.select("host", F.inline(F.concat("subtrees", F.array(F.lit(None)))))
-    counts = materialize(subtrees.groupBy("host", "digest", "place", "size").count(), "subtrees")
-
-    recurs, count, text = F.col("count") > 1, F.col("count"), F.col("count") * F.col("size")
-    places = counts.where("place IS NOT NULL").groupBy("host", F.col("place").alias("digest")).agg(
-        F.sum(F.when(recurs, count)).alias("count"),
-        F.count_if(~recurs).alias("one_offs"),
-        (F.sum(F.when(recurs, 0).otherwise(text)) / F.sum(text)).alias("one_off_text"),
+    distinct = outlined.groupBy("host", "page.content", "page.story").agg(F.min("page.subtrees").alias("subtrees"))
+    subtrees = distinct.select("host", "story", F.inline("subtrees")).groupBy("host", *_SUBTREE.names)
+    counts = subtrees.agg(F.count("*").alias("pages"), F.count_distinct("story").alias("stories"))
+    counts = materialize(counts, "subtrees")
+
+    stories, text = F.col("stories"), F.col("stories") * F.col("size")
+    is_place, is_one_off = F.isnull("digest"), F.isnotnull("digest") & (stories < min_pages)
+    places = counts.where(f"place != {WHOLE_PAGE}").groupBy("host", "place").agg(
+        F.max(F.when(is_place, stories)).alias("stories"),
+        F.sum(F.when(is_one_off, stories).otherwise(0)).alias("one_offs"),
+        (F.sum(F.when(is_one_off, text).otherwise(0)) / F.sum(text)).alias("one_off_text"),
     )
-    single = counts.selectExpr("host", "digest", "count", "0L AS one_offs", "0D AS one_off_text")
-    candidates = materialize(single.union(places).where(count >= min_pages), "recurring")
-    totals = candidates.where("digest IS NULL").select("host", count.alias("n_pages"))
-    common = lookup(candidates.where("digest IS NOT NULL"), (totals, "host")).where(
-        f"count / n_pages >= {min_share}D AND greatest(one_offs / n_pages, one_off_text) <= {_ONE_OFF_SHARE}D"
+    slots = places.where(f"greatest(one_offs / stories, one_off_text) <= {_ONE_OFF_SHARE}D")
+    recurring = counts.where(F.col("pages") >= min_pages)
+    slots = slots.selectExpr("host", "place AS digest", "stories")
+    candidates = materialize(recurring.unionByName(slots, allowMissingColumns=True), "recurring")
+    hosts = candidates.where(f"place = {WHOLE_PAGE}").selectExpr("host", "pages AS n_pages", "stories AS n_stories")
+    common = lookup(candidates.where(~is_place), (hosts, "host")).where(
+        f"least(pages / n_pages, stories / n_stories) >= {min_share}D"
     )
     return common.groupBy("host").agg(F.sort_array(F.collect_set("digest")).alias("template"))
 

@@ -96,6 +96,28 @@ def test_an_article_served_many_times_is_no_template(spark):
     assert texts(pages(spark, [*copies, copies[0], ("http://a.example/", None)])) == ["The same story"] * 10 + [""]
 
 
+@pytest.mark.parametrize("extra", ["<div class=a>Advert {}</div>", "<p>Seen {}</p>"])
+def test_copies_that_differ_in_unmarked_text_keep_their_story(spark, extra):
+    hosts = {
+        "pairs": [number // 2 for number in range(10)],
+        "fives": [number // 5 for number in range(30)],
+        "mixed": [0] * 40 + [1, 1, 2, 2, 3, 3, 4, 5, 6],
+        "hot": [0] * 20 + [1],
+    }
+    source = "<div>Imprint</div>" + extra + "<div class=b><h2>Title {story}</h2><p>The story {story}</p></div>"
+    served = [(host, number, story) for host, stories in hosts.items() for number, story in enumerate(stories)]
+    records = [(f"http://{host}.example/", source.format(number, story=story)) for host, number, story in served]
+    assert texts(pages(spark, records)) == [
+        f"{Page(extra.format(number)).main_text()}\n\nTitle {story}\n\nThe story {story}" for _, number, story in served
+    ]
+
+
+def test_the_only_story_of_a_host_survives_changing_adverts(spark):
+    sources = [f"<div class=a>Advert {number}</div><div class=b><p>The same story</p></div>" for number in range(10)]
+    found = texts(pages(spark, [("http://a.example/", source) for source in sources]))
+    assert found == [f"Advert {number}\n\nThe same story" for number in range(10)]
+
+
 def test_stored_templates_apply_to_new_pages(spark):
     templates = find_templates(pages(spark, [("http://a.example/", site_page(number)) for number in range(4)]))
     assert texts(pages(spark, [("https://a.example/new", site_page(9))]), templates) == ["Story 9 by us"]

@@ -40,6 +40,9 @@ _FURNITURE_WORDS = frozenset(
 # Classes that say what an article is about or comes with, not what it is.
 _TOPIC_CLASS = re.compile(r"(?<!\S)(?:category|tag|has|with|no)[-_]\S*+")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Blocks that divide a page into parts, and blocks that belong to running text whatever their class.
+_CONTAINERS = frozenset("body center div form header main section".split())
+_PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption figure li p pre th".split())
 # In the search for a page's story, a paragraph counts this many times as much as other text of its length.
 _PARAGRAPH_WEIGHT = 10
 
@@ -64,7 +67,8 @@ class Element(NamedTuple):
     """An element that holds the pieces from ``start`` to ``end``, with ``size`` characters of text.
 
     ``digest`` is a hash of the tags and texts of its subtree. ``place`` is a hash of the tags and classes of the blocks
-    that lead to it; within an article it is None.
+    that lead to it. ``layout`` is the place of the part of the page that it belongs to: its own if a class names it as
+    such a part, else that of the nearest named part or container around it. Within an article both are None.
     """
 
     tag: str
@@ -74,6 +78,7 @@ class Element(NamedTuple):
     size: int
     digest: int
     place: int | None
+    layout: int | None
 
 
 class _Open(NamedTuple):
@@ -82,6 +87,8 @@ class _Open(NamedTuple):
     tag: str
     role: str | None
     place: int | None
+    layout: int | None
+    inner_layout: int | None
     n_pieces: int
     n_contents: int
     size: int
@@ -111,15 +118,15 @@ class Page:
         self._add_text(parts[-1])
         self._close_down_to(0)
 
-    def subtrees(self) -> list[tuple[int | None, int | None, int]]:
-        """Digest, place and size of each distinct block element that holds text.
+    def subtrees(self) -> list[tuple[int | None, int | None, int | None, int]]:
+        """Digest, place, layout and size of each distinct block element that holds text.
 
         Each of their places is listed once more without a digest, and so is ``WHOLE_PAGE``.
         """
         blocks = [element for element in self.elements if element.tag in _BLOCKS and element.size]
-        subtrees = [(block.digest, block.place, block.size) for block in blocks]
-        places = [(None, block.place, 0) for block in blocks if block.place is not None]
-        return list(dict.fromkeys([*subtrees, *places, (None, WHOLE_PAGE, 0)]))
+        subtrees = [(block.digest, block.place, block.layout, block.size) for block in blocks]
+        places = [(None, block.place, block.layout, 0) for block in blocks if block.place is not None]
+        return list(dict.fromkeys([*subtrees, *places, (None, WHOLE_PAGE, WHOLE_PAGE, 0)]))
 
     def fingerprints(self) -> tuple[int, int]:
         """Hashes of the page's content and of its story, by which its copies are known.
@@ -145,7 +152,7 @@ class Page:
 
     def _main_pieces(self, template: Container[int]) -> list[str | None]:
         blocks = [element for element in self.elements if element.tag in _BLOCKS]
-        dropped = [block for block in blocks if block.digest in template or block.place in template]
+        dropped = [block for block in blocks if _is_in(template, block)] if template else []
         dropped += [element for element in self.elements if element.role == _FURNITURE]
         pieces = _blanked(self.pieces, dropped)
         marked = [element for element in self.elements if element.role in (_ARTICLE, _MAIN)]
@@ -178,14 +185,27 @@ class Page:
         # In source code, a class such as "comment" only picks a colour.
         is_highlight = tag == "span" and (self._open_by_tag["pre"] or self._open_by_tag["code"])
         role, classes = _role_and_classes(tag, "" if is_highlight else attributes)
-        outer = self._open[self._open_blocks[-1]].place if self._open_blocks[-1] >= 0 else WHOLE_PAGE
-        place = digest_of(f"{outer} {tag} {classes}") if is_block and outer is not None and role != _ARTICLE else None
-        self._open.append(_Open(tag, role, place, len(self.pieces), len(self._content), self._size, self._link_size))
+        position = self._position(tag, classes) if is_block and role != _ARTICLE else (None, None, None)
+        progress = len(self.pieces), len(self._content), self._size, self._link_size
+        self._open.append(_Open(tag, role, *position, *progress))
         self._content.append(tag)
         if is_block:
             self._open_blocks.append(len(self._open) - 1)
             self.pieces.append(None)
 
+    def _position(self, tag: str, classes: str) -> tuple[int | None, int | None, int | None]:
+        """The place and layout of a block that starts here, and the layout that it hands to the blocks within."""
+        outer = layout = WHOLE_PAGE
+        if self._open_blocks[-1] >= 0:
+            parent = self._open[self._open_blocks[-1]]
+            outer, layout = parent.place, parent.inner_layout
+        if outer is None:
+            return None, None, None
+        place = digest_of(f"{outer} {tag} {classes}")
+        if classes and tag not in _PROSE:
+            return place, place, place
+        return place, layout, place if tag in _CONTAINERS else layout
+
     def _end(self, tag: str) -> None:
         """An end tag without a start is ignored, and so is an inline one that would end a block."""
         depths = self._open_by_tag[tag]
@@ -194,7 +214,7 @@ class Page:
 
     def _close_down_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            tag, role, place, start, content_start, size_before, link_size_before = self._open.pop()
+            tag, role, place, layout, _, start, content_start, size_before, link_size_before = self._open.pop()
             self._open_by_tag[tag].pop()
             size = self._size - size_before
             if tag in _BLOCKS:
@@ -209,7 +229,7 @@ class Page:
                 self._last_landmark = start
             digest = digest_of("\0".join(self._content[content_start:]))
             self._content[content_start:] = [str(digest)]
-            self.elements.append(Element(tag, role, start, len(self.pieces), size, digest, place))
+            self.elements.append(Element(tag, role, start, len(self.pieces), size, digest, place, layout))
 
 
 def digest_of(text: str) -> int:
@@ -217,6 +237,13 @@ def digest_of(text: str) -> int:
     return xxh64_intdigest(text.encode()) - 2**63
 
 
+def _is_in(template: Container[int], block: Element) -> bool:
+    """A template names a subtree anywhere, a whole place, or one subtree in one place by the XOR of the two."""
+    if block.digest in template:
+        return True
+    return block.place is not None and (block.place in template or block.digest ^ block.place in template)
+
+
 def _texts(pieces: list[str | None]) -> list[str]:
     """The blocks that hold text, with single spaces between their words."""
     blocks = "".join([piece or "\0" for piece in pieces]).split("\0")

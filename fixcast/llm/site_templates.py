@@ -18,7 +18,7 @@ from fixcast.llm.urls import url_host
 from fixcast.operators.skew import lookup
 from fixcast.sources.scratch import materialize
 
-_SUBTREE = pa.struct({"digest": pa.int64(), "place": pa.int64(), "size": pa.int64()})
+_SUBTREE = pa.struct({"digest": pa.int64(), "place": pa.int64(), "layout": pa.int64(), "size": pa.int64()})
 _OUTLINE = pa.struct({"content": pa.int64(), "story": pa.int64(), "subtrees": pa.list_(_SUBTREE)})
 # A place holds content if subtrees that do not recur make up more than this share of its text, or of its stories.
 _ONE_OFF_SHARE = 0.3
@@ -28,14 +28,15 @@ def find_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6)
     """Per ``host``, its ``template``: the hashes of its recurring subtrees and of the places where these take turns.
 
     A subtree that merely recurs may be a sentence that articles quote. So it has to be on at least ``min_pages`` and
-    ``min_share`` of the host's pages, like a menu. Or it has to lie in a place that is as often filled by recurring
-    subtrees and holds little else, like the slot of rotating adverts.
+    ``min_share`` of the host's pages, like a menu. Outside a marked article it is enough to come with that many and
+    that share of the stories that have its layout (see ``Element``), like the menu of one section; it then goes only
+    from that place. Or it has to lie in a place that its layout has as often and that holds little but recurring
+    subtrees, like the slot of rotating adverts.
 
     Pages with the same content count once. Copies that differ in an advert or a counter still have one story (see
     ``Page.fingerprints``). A share has to be reached among stories too, and a subtree counts towards its place only if
     it comes with ``min_pages`` stories. So neither an article nor its place becomes a template by being served under
-    many addresses. However large a host is, its template has at most 2 / ``min_share`` times as many entries as its
-    average story has subtrees.
+    many addresses. A template grows with the number of the host's layouts, not with that of their pages.
     """
     if not 0 < min_share <= 1:
         raise ValueError("The share of pages must be above 0 and at most 1.")
@@ -57,20 +58,24 @@ def find_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6)
 
     stories, text = F.col("stories"), F.col("stories") * F.col("size")
     is_place, is_one_off = F.isnull("digest"), F.isnotnull("digest") & (stories < min_pages)
-    places = counts.where(f"place != {WHOLE_PAGE}").groupBy("host", "place").agg(
+    places = counts.where(f"place != {WHOLE_PAGE}").groupBy("host", "place", "layout").agg(
         F.max(F.when(is_place, stories)).alias("stories"),
         F.sum(F.when(is_one_off, stories).otherwise(0)).alias("one_offs"),
         (F.sum(F.when(is_one_off, text).otherwise(0)) / F.sum(text)).alias("one_off_text"),
     )
     slots = places.where(f"greatest(one_offs / stories, one_off_text) <= {_ONE_OFF_SHARE}D")
-    recurring = counts.where(F.col("pages") >= min_pages)
-    slots = slots.selectExpr("host", "place AS digest", "stories")
-    candidates = materialize(recurring.unionByName(slots, allowMissingColumns=True), "recurring")
-    hosts = candidates.where(f"place = {WHOLE_PAGE}").selectExpr("host", "pages AS n_pages", "stories AS n_stories")
-    common = lookup(candidates.where(~is_place), (hosts, "host")).where(
-        f"least(pages / n_pages, stories / n_stories) >= {min_share}D"
+    recurring = materialize(counts.where(F.col("pages") >= min_pages), "recurring")
+    blocks = recurring.where(~is_place)
+    in_host = blocks.selectExpr("host", "digest AS entry", f"{WHOLE_PAGE}L AS layout", "stories", "pages")
+    in_layout = blocks.where(F.isnotnull("place") & (stories >= min_pages))
+    in_layout = in_layout.selectExpr("host", "digest ^ place AS entry", "layout", "stories", "NULL AS pages")
+    slots = slots.selectExpr("host", "place AS entry", "layout", "stories", "NULL AS pages")
+    candidates = materialize(in_host.union(in_layout).union(slots), "candidates")
+    totals = recurring.where(is_place).selectExpr("host", "place AS layout", "pages AS n_pages", "stories AS n_stories")
+    common = lookup(candidates, (totals, ["host", "layout"])).where(
+        f"stories / n_stories >= {min_share}D AND (pages IS NULL OR pages / n_pages >= {min_share}D)"
     )
-    return common.groupBy("host").agg(F.sort_array(F.collect_set("digest")).alias("template"))
+    return common.groupBy("host").agg(F.sort_array(F.collect_set("entry")).alias("template"))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:

@@ -118,6 +118,25 @@ def test_the_only_story_of_a_host_survives_changing_adverts(spark):
     assert found == [f"Advert {number}\n\nThe same story" for number in range(10)]
 
 
+def test_each_layout_of_a_host_has_its_own_template(any_spark):
+    layouts = [
+        "<div class=news><div>Menu A</div>{story}</div>",
+        "<div class=shop><div>Menu B</div><div class=slot>Offer {offer}</div>{story}</div>",
+        "<div class=top>Menu C</div>{story}",
+    ]
+    quote = "<blockquote class=said><p>Quote</p></blockquote>"
+    stories = [f"<p>Story {number}</p>" + quote * (number < 12) for number in range(36)]
+    sources = [layouts[number % 3].format(story=story, offer=number % 2) for number, story in enumerate(stories)]
+    found = texts(pages(any_spark, [("http://a.example/", source) for source in [*sources, "<div>Menu A</div>"]]))
+    assert found == [*[f"Story {number}" + "\n\nQuote" * (number < 12) for number in range(36)], "Menu A"]
+
+
+def test_a_copied_story_with_a_layout_of_its_own_is_no_template(spark):
+    copies = [f"<div class=post-7><p>The copied story</p><p>Seen {number}</p></div>" for number in range(5)]
+    found = texts(pages(spark, [("http://a.example/", source) for source in [*copies, *map(site_page, range(5))]]))
+    assert found[:5] == [f"The copied story\n\nSeen {number}" for number in range(5)]
+
+
 def test_stored_templates_apply_to_new_pages(spark):
     templates = find_templates(pages(spark, [("http://a.example/", site_page(number)) for number in range(4)]))
     assert texts(pages(spark, [("https://a.example/new", site_page(9))]), templates) == ["Story 9 by us"]

@@ -8,7 +8,8 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Container
+from collections.abc import Container, Iterable
+from itertools import accumulate
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
@@ -145,8 +146,9 @@ class Page:
     def main_text(self, template: Container[int] = ()) -> str:
         """The blocks that are left without the digests and places in ``template`` and what is marked as furniture.
 
-        If the page marks an article, or else a main region, only the largest one is read; articles beside the main
-        region do not count. If it marks neither, blocks that consist of links go as well.
+        If the page marks main regions, only these and the articles around them are read. If not, headers and blocks
+        that consist of links go as well, except within articles. What is left is narrowed to one article only if that
+        holds the whole story.
         """
         return "\n\n".join(_texts(self._main_pieces(template)))
 
@@ -155,12 +157,14 @@ class Page:
         dropped = [block for block in blocks if _is_in(template, block)] if template else []
         dropped += [element for element in self.elements if element.role == _FURNITURE]
         pieces = _blanked(self.pieces, dropped)
-        marked = [element for element in self.elements if element.role in (_ARTICLE, _MAIN)]
-        # An element's first piece is a block boundary, unless it was blanked.
-        region = _content_region([element for element in marked if pieces[element.start] is None])
-        if region is None:
-            return _blanked(pieces, [element for element in self.elements if element.role in (_HEADER, _LINKS)])
-        return [""] * region.start + pieces[region.start : region.end]
+        marked = list(_sizes(pieces, [element for element in blocks if element.role in (_ARTICLE, _MAIN)]))
+        if mains := [element for element in marked if element.role == _MAIN]:
+            pieces = _only(pieces, _sizes(_only(pieces, mains), marked))
+        else:
+            loose = _blanked(pieces, [element for element in self.elements if element.role in (_HEADER, _LINKS)])
+            pieces = _only(pieces, marked, loose)
+        article = _whole_story(pieces, blocks) if marked else None
+        return _only(pieces, [article]) if article else pieces
 
     def _add_text(self, text: str) -> None:
         if "&" in text:
@@ -250,14 +254,27 @@ def _texts(pieces: list[str | None]) -> list[str]:
     return list(filter(None, [" ".join(block.split()) for block in blocks]))
 
 
-def _content_region(marked: list[Element]) -> Element | None:
-    """The largest article, in or around the main region if that holds text; else the largest main region."""
-    by_size = sorted(marked, key=lambda element: -element.size)
-    main = next((element for element in by_size if element.role == _MAIN), None)
-    articles = (element for element in by_size if element.role == _ARTICLE)
-    if main and main.size:
-        articles = (article for article in articles if article.start < main.end and main.start < article.end)
-    return next(articles, main)
+def _whole_story(pieces: list[str | None], blocks: list[Element]) -> Element | None:
+    """The article beside which nothing belongs to the story, if there is one.
+
+    It holds most of the text, or else the title, all prose and more text than lies outside of articles. No title lies
+    only outside of it. Any other article is a further part, unless it is bare text beside this one's paragraphs.
+    """
+    sizes = _sizes(pieces, blocks)
+    articles = _outermost(block for block in sizes if block.role == _ARTICLE)
+    if not articles:
+        return None
+    article = max(articles, key=sizes.get)
+    others = [other for other in articles if other is not article]
+    prose = [block for block in sizes if block.tag in _PROSE]
+    within = {block.tag for block in prose if article.start <= block.start < article.end}
+    beside = {block.tag for block in prose if not article.start <= block.start < article.end}
+    inner = [block for block in sizes if block.role != _ARTICLE and block.place is None]
+    if "h1" in beside - within or (others and ("p" not in within or _sizes(_only(pieces, others), inner))):
+        return None
+    total = sum(len(piece.strip()) for piece in pieces if piece)
+    has_all_prose = {"h1", "p"} <= within and not beside and sizes[article] > total - sum(map(sizes.get, articles))
+    return article if 2 * sizes[article] > total or has_all_prose else None
 
 
 def _role_and_classes(tag: str, attributes: str) -> tuple[str | None, str]:
@@ -283,8 +300,30 @@ def _role_and_classes(tag: str, attributes: str) -> tuple[str | None, str]:
 
 def _blanked(pieces: list[str | None], elements: list[Element]) -> list[str | None]:
     """A block's pieces become empty texts, which separate blocks too, and an inline element's become spaces."""
-    pieces, done = list(pieces), 0
-    for tag, _, start, end, *_ in sorted(elements, key=lambda element: (element.start, -element.end)):
-        if start >= done:
-            pieces[start:end], done = ["" if tag in _BLOCKS else " "] * (end - start), end
+    pieces = list(pieces)
+    for tag, _, start, end, *_ in _outermost(elements):
+        pieces[start:end] = ["" if tag in _BLOCKS else " "] * (end - start)
     return pieces
+
+
+def _only(pieces: list[str | None], blocks: Iterable[Element], rest: Iterable[str | None] = ()) -> list[str | None]:
+    """The pieces within the blocks, and elsewhere those of ``rest`` or else empty texts."""
+    kept = list(rest) or [""] * len(pieces)
+    for block in _outermost(blocks):
+        kept[block.start : block.end] = pieces[block.start : block.end]
+    return kept
+
+
+def _sizes(pieces: list[str | None], elements: list[Element]) -> dict[Element, int]:
+    """The elements that have text left in these pieces, and how much."""
+    before = [0, *accumulate(len(piece.strip()) if piece else 0 for piece in pieces)]
+    return {element: size for element in elements if (size := before[element.end] - before[element.start])}
+
+
+def _outermost(elements: Iterable[Element]) -> list[Element]:
+    """The elements that lie in none of the others, in page order."""
+    found = []
+    for element in sorted(elements, key=lambda element: (element.start, -element.end)):
+        if not found or element.start >= found[-1].end:
+            found.append(element)
+    return found

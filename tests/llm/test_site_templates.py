@@ -44,6 +44,18 @@ PAGES = {
     "<main><h1>T</h1><p>story</main><article>the teaser of another story</article>": "T\n\nstory",
     "<p>out</p><article><h1>T</h1><main>story</main></article>": "T\n\nstory",
     "<main></main><article>story</article>": "story",
+    "<main><h1>T</h1><p>long story</p><article>teaser</article></main>": "T\n\nlong story\n\nteaser",
+    "<main><h1>T</h1><p>story</p><article>a longer teaser</article></main>": "T\n\nstory\n\na longer teaser",
+    "<header>site</header><p>the long story</p><article>teaser</article>": "the long story\n\nteaser",
+    "<article><h1>T</h1><p>the long first part</article><nav>n</nav><article><p>the end</article>": (
+        "T\n\nthe long first part\n\nthe end"
+    ),
+    "<article>the first part</article><article>the end</article>": "the first part\n\nthe end",
+    "<main><p>the story</p><article>teaser<aside>a long list of other stories</aside></article></main>": (
+        "the story\n\nteaser"
+    ),
+    "<main>the first part</main><p>out</p><main>the end</main>": "the first part\n\nthe end",
+    "<p>out</p><article><p>the whole story</article>": "the whole story",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
 }
 

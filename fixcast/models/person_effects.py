@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixcast.errors import ConvergenceError
-from fixcast.operators.skew import find_hot_keys, salted_join
+from fixcast.operators.skew import find_hot_keys, shuffled_join
 from fixcast.session import small_frame
 from fixcast.sources.scratch import Scratch
 
@@ -56,13 +56,14 @@ def fit_effects(bugs: DataFrame) -> DataFrame:
 
     def with_effects(rows: DataFrame, role: str) -> DataFrame:
         if role in steps:
-            return salted_join(rows, steps[role].effects, hot[role])
+            return shuffled_join(rows, steps[role].effects, hot[role])
         return rows.selectExpr("*", f"0D AS {role}_effect", f"0D AS {role}_boost", f"0 AS {role}_streak")
 
     for _ in range(_MAX_SWEEPS):
-        for role in _ROLES:
+        for role, other in (_ROLES, _ROLES[::-1]):
             superseded = steps.get(role)
-            steps[role] = _newton_step(with_effects(with_effects(pairs, "reporter"), "assignee"), role, intercept)
+            # The moving role is joined last, so that its sums need no further shuffle.
+            steps[role] = _newton_step(with_effects(with_effects(pairs, other), role), role, intercept)
             if superseded:
                 superseded.folder.remove()
             if role == "assignee" and all(step.steepest <= _MAX_GRADIENT for step in steps.values()):

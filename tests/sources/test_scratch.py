@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fixcast.errors import FixcastError
 from fixcast.session import concurrently
-from fixcast.sources.scratch import Scratch, checkpoint_root, materialize, scratch_scope
+from fixcast.sources.scratch import CachedCheckpoints, Scratch, checkpoint_root, materialize, scratch_scope
 
 
 def file_of(rows):
@@ -40,3 +40,17 @@ def test_without_the_setting_a_cluster_uses_a_shared_warehouse_and_never_a_local
 def test_rows_are_measured_while_they_are_stored(spark):
     stored, found = Scratch(spark, "test").keep_measured(spark.range(5), total=F.sum("id"))
     assert (stored.count(), found) == (5, {"total": 10})
+
+
+def test_lost_cached_states_are_computed_again_from_the_last_stored_one(spark):
+    state, states = spark.sparkContext.parallelize([0, 10], 2), []
+    with CachedCheckpoints(spark, "test", interval=3) as checkpoints:
+        for _ in range(6):
+            state = checkpoints.keep(state.map(lambda value: value + 1))
+            states.append(state)
+            state.count()
+        cached = [state.prev for state in states if state.prev.is_cached]
+        assert len(cached) == 2
+        for lost in cached:
+            lost.unpersist(blocking=True)
+        assert sorted(state.collect()) == [6, 16]

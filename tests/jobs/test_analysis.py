@@ -2,6 +2,8 @@
 
 from functools import partial
 from pathlib import Path
+from threading import Barrier
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -227,6 +229,24 @@ def test_an_honest_calibration_prints_the_accuracy_without_leakage(spark, sample
     assert f"{expected.accuracy:.4%}" in printed[0]
 
 
+def test_statistics_are_stored_while_the_models_train(spark, tmp_path):
+    warehouse, both_started = built_warehouse(spark, write_tracker(tmp_path, **messy_tables())), Barrier(2, timeout=30)
+
+    def meeting(module, name):
+        step = getattr(module, name)
+
+        def after_meeting(*arguments):
+            both_started.wait()
+            return step(*arguments)
+
+        return patch.object(module, name, after_meeting)
+
+    with meeting(analysis, "train"), meeting(analysis.exploration, "box_statistics"):
+        found = analysis.analyse(warehouse, calibration=True, explore=True, classifiers={"Naive Bayes": NaiveBayes()})
+    assert rows(found.accuracies.select("model")) == [("Naive Bayes",)]
+    assert [warehouse.read(table).count() for table in (analysis.BOX_STATISTICS, analysis.CORRELATIONS)] == [11, 121]
+
+
 def test_nothing_is_trained_without_both_labels(spark, tmp_path):
     tables = messy_tables()
     tables["bug_reports"] = [(bug, "FIXED", *rest) for bug, _, *rest in tables["bug_reports"]]
